@@ -4,7 +4,7 @@ A saved list has no song twice, whatever its case, holds the newest song at ``po
 at ``LIST_LIMIT`` songs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohorts.functions.joins import lookup_join
@@ -19,7 +19,7 @@ LIST_COLUMNS = ("account_id", "position", *NAMES, "committed_at")
 
 # A save is one attempt to put a song on a list. Saves happen by ``moment``, then ``turn``, and the
 # songs that a list starts with count as saved before any event.
-_SAVE = ("moment", "turn", *NAMES, "committed_at")
+_SAVE = ("moment", "turn", *NAMES, "committed_micros")
 _BEFORE_ANY_EVENT = -(2**63) + 1
 
 
@@ -52,7 +52,7 @@ def merge_commits(lists: DataFrame, events: DataFrame, limit: int = LIST_LIMIT)
     """Put the songs that a batch of commits adds in front, marked ``is_new``, and cut each list once."""
     first = _first_saves(_starting_saves(lists).unionByName(_commits(events)))
     ranked = top_per_group(first, ["account_id"], _newest_first(), limit, "position")
-    return ranked.selectExpr(*LIST_COLUMNS, f"moment > {_BEFORE_ANY_EVENT} AS is_new")
+    return _as_lists(ranked, f"moment > {_BEFORE_ANY_EVENT} AS is_new")
 
 
 def replay(lists: DataFrame, events: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
@@ -75,18 +75,16 @@ def replay(lists: DataFrame, events: DataFrame, limit: int = LIST_LIMIT) -> Data
     survivors = lookup_join(first, overflowing, ["account_id"], "anti").unionByName(
         surviving_saves(lookup_join(saves, overflowing, ["account_id"], "semi"), limit).select(*first.columns)
     )
-    return rank_within(survivors, ["account_id"], _newest_first(), limit, "position").select(*LIST_COLUMNS)
+    return _as_lists(rank_within(survivors, ["account_id"], _newest_first(), limit, "position"))
 
 
 def _timed(events: DataFrame, kind: str) -> DataFrame:
     usable = events.where(f"kind = '{kind}' AND account_id != ''")
-    return usable.selectExpr(
-        "account_id", "unix_micros(occurred_at) AS moment", "event_id AS turn", *NAMES, "occurred_at AS committed_at"
-    )
+    return usable.selectExpr("account_id", "unix_micros(occurred_at) AS moment", "event_id AS turn", *NAMES)
 
 
 def _commits(events: DataFrame) -> DataFrame:
-    return songs.with_keys(songs.as_songs(_timed(events, "commit")))
+    return songs.with_keys(songs.as_songs(_timed(events, "commit"))).withColumn("committed_micros", F.col("moment"))
 
 
 def _last_clears(events: DataFrame) -> DataFrame:
@@ -95,7 +93,11 @@ def _last_clears(events: DataFrame) -> DataFrame:
 
 def _starting_saves(lists: DataFrame) -> DataFrame:
     saves = lists.selectExpr(
-        "account_id", f"{_BEFORE_ANY_EVENT} AS moment", "-bigint(position) AS turn", *NAMES, "committed_at"
+        "account_id",
+        f"{_BEFORE_ANY_EVENT} AS moment",
+        "-bigint(position) AS turn",
+        *NAMES,
+        "unix_micros(committed_at) AS committed_micros",
     )
     return songs.with_keys(saves)
 
@@ -105,5 +107,9 @@ def _first_saves(saves: DataFrame) -> DataFrame:
     return first.select("account_id", "first.*")
 
 
-def _newest_first() -> list:
+def _as_lists(ranked: DataFrame, *extra: str) -> DataFrame:
+    return ranked.selectExpr(*LIST_COLUMNS[:-1], "timestamp_micros(committed_micros) AS committed_at", *extra)
+
+
+def _newest_first() -> list[Column]:
     return [F.desc("moment"), F.desc("turn")]

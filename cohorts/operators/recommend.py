@@ -9,8 +9,8 @@ its picks within the first ``limit + s``, so reading only that deep loses nothin
 worked out only for the accounts that earlier ones leave short.
 """
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,84 +18,101 @@ from pyspark.sql import functions as F
 from cohorts.functions.frames import stack
 from cohorts.functions.joins import lookup_join
 from cohorts.functions.ranking import rank_within
+from cohorts.functions.threads import concurrently, once
 from cohorts.operators import segments, songs
 from cohorts.operators.history import LIST_LIMIT
+from cohorts.operators.segments import SEGMENT
 from cohorts.operators.songs import KEYS, NAMES
 from cohorts.workspace import materialize
 
 RECOMMENDATIONS = 20
 
-_CANDIDATE = ("account_id", "tier", "source", "rank", *NAMES)
+# From accounts to the songs that a tier offers them.
+Tier = Callable[[DataFrame], DataFrame]
 
 
 class Recommender:
     """Recommends ``limit`` songs to ``accounts``. ``saved_lists`` are as ``history.saved_lists`` gives."""
 
     def __init__(self, accounts: DataFrame, listens: DataFrame, saved_lists: DataFrame, limit: int = RECOMMENDATIONS):
+        self._spark = accounts.sparkSession
+        self._listeners = accounts.selectExpr("account_id", "nullif(source_userid, '') AS userid")
         self._listens = listens
+        self._saved_lists = saved_lists
         self._limit = limit
-        self._saved = materialize(songs.with_keys(saved_lists).select("account_id", "position", *KEYS))
-        saved_counts = self._saved.groupBy("account_id").agg(F.count("*").alias("saved"))
-        self._accounts = materialize(
-            accounts.join(saved_counts, "account_id", "left").selectExpr(
-                "account_id", "nullif(source_userid, '') AS userid", "coalesce(saved, 0) AS saved"
-            )
-        )
 
     def from_history(self) -> DataFrame:
         """``account_id, rank, artist_name, track_name, tier`` from tiers 1 to 3."""
-        return self._from_history(self._accounts)
+        return self._cascade(self._favourites, [self._saved_artists, self._popular])
 
     def from_peers(self, assignments: DataFrame, models: Sequence[str]) -> DataFrame:
         """Like ``from_history``, for each ``model``, starting with the peers in the listener's segment."""
-        charts = segments.peer_top_tracks(segments.memberships(assignments, models), self._listens, self._accounts)
-        offers = self._read(self._accounts, charts, ["userid"], ["model"], depth=str(segments.TOP_TRACKS))
-        picks = materialize(self._pick(offers.selectExpr("*", "0 AS tier", "0 AS source"), ["model"]))
 
-        served = picks.where(f"rank = {self._limit}").groupBy("account_id").count().where(f"count = {len(models)}")
-        fallback = self._from_history(materialize(self._accounts.join(served, "account_id", "anti")))
-        for_each_model = fallback.withColumn("model", F.explode(F.lit(list(models))))
-        ranked = self._rank(stack([picks, songs.with_keys(for_each_model)]), ["model"])
-        return ranked.select("model", *fallback.columns)
+        def peers(accounts: DataFrame) -> DataFrame:
+            charts = segments.peer_top_tracks(segments.memberships(assignments, models), self._listens, accounts)
+            return self._offer(0, lookup_join(self._readers(accounts), _pack(charts, "model", "userid"), ["userid"]))
+
+        return self._cascade(peers, [self._favourites, self._saved_artists, self._popular], models)
 
     def from_whole_segments(self, assignments: DataFrame) -> DataFrame:
         """For each ``model``, picks from the chart of the listener's entire segment, without fallback."""
         members = segments.memberships(assignments)
-        totals = segments.song_totals(members, self._listens)
-        charts = self._chart(songs.best_spellings(totals, segments.SEGMENT), segments.SEGMENT)
-        offers = self._read(lookup_join(self._accounts, members, ["userid"]), charts, segments.SEGMENT)
-        picks = self._pick(offers.selectExpr("*", "0 AS tier", "0 AS source"), ["model"], ["plays"])
+        totals = songs.best_spellings(segments.song_totals(members, self._listens), SEGMENT)
+        readers, charts = concurrently(
+            self._spark,
+            lambda: lookup_join(self._readers(self._listeners), members, ["userid"]),
+            lambda: materialize(_pack(self._chart(totals, SEGMENT), *SEGMENT)),
+        )
+        picks = self._rank(self._offer(0, lookup_join(readers, charts, SEGMENT)))
         return picks.select("model", "account_id", "rank", *NAMES, "plays")
 
-    def _from_history(self, accounts: DataFrame) -> DataFrame:
-        picks = materialize(self._pick(self._favourites(accounts)))
-        short = materialize(accounts.join(picks.where(f"rank = {self._limit}"), "account_id", "anti"))
-        later_tiers = self._unsaved(stack([self._saved_artists(short), self._popular(short)]))
-        return self._rank(stack([picks, later_tiers])).select("account_id", "rank", *NAMES, "tier")
+    def _cascade(self, first: Tier, later: Sequence[Tier], models: Sequence[str] = ()) -> DataFrame:
+        """Picks from the ``first`` tier, which offers per model if there are ``models``, topped up."""
+        picks, _, _ = concurrently(
+            self._spark, lambda: materialize(self._rank(first(self._listeners))), lambda: self._saved, lambda: self._catalog
+        )
+        full_lists = picks.where(f"rank = {self._limit}").groupBy("account_id").count()
+        served = full_lists.where(f"count >= {len(models)}")
+        short = materialize(self._listeners.join(served, "account_id", "anti"))
+
+        offers = stack(concurrently(self._spark, *(partial(tier, short) for tier in later)))
+        if models:
+            offers = offers.withColumn("model", F.explode(F.lit(list(models))))
+        topped_up = self._rank(picks.join(short, "account_id", "semi").unionByName(offers))
+        complete = picks.join(short, "account_id", "anti").unionByName(topped_up)
+        return complete.select(*_list_key(complete), "rank", *NAMES, "tier")
 
     def _favourites(self, accounts: DataFrame) -> DataFrame:
         own_plays = lookup_join(self._listens, accounts.select("userid").distinct(), ["userid"], "semi")
-        charts = self._chart(songs.best_spellings(songs.play_totals(own_plays, ["userid"]), ["userid"]), ["userid"])
-        return self._read(accounts, charts, ["userid"]).selectExpr("*", "1 AS tier", "0 AS source")
+        totals = songs.best_spellings(songs.play_totals(own_plays, ["userid"]), ["userid"])
+        charts = materialize(_pack(self._chart(totals, ["userid"]), "userid"))
+        return self._offer(1, lookup_join(self._readers(accounts), charts, ["userid"]))
 
     def _saved_artists(self, accounts: DataFrame) -> DataFrame:
         saved = self._saved.join(accounts, "account_id", "semi")
-        interests = saved.groupBy("account_id", F.col("artist_key").alias("term")).agg(F.min("position").alias("source"))
-        charts = materialize(self._chart(songs.mentioning(self._catalog, interests.select("term")), ["term"]))
+        charts = self._chart(songs.mentioning(self._catalog, saved.selectExpr("artist_key AS term")), ["term"])
+        packed = materialize(_pack(charts, "term"))
 
         # An account reads one chart per saved artist, so each depth counts only that chart's songs.
-        saved_counts = (
-            lookup_join(saved, songs.with_keys(charts).select("term", *KEYS), KEYS)
+        saved_in_chart = lookup_join(saved, packed.selectExpr("term", "inline(entries)").select("term", *KEYS), KEYS)
+        facts = [saved.withColumnRenamed("artist_key", "term"), saved_in_chart.select("account_id", "term")]
+        readers = (
+            stack(facts)
             .groupBy("account_id", "term")
-            .agg(F.count("*").alias("saved"))
+            .agg(F.expr("min(position) AS source"), F.expr("count_if(position IS NULL) AS saved"))
+            .where("source IS NOT NULL")
         )
-        readers = interests.join(saved_counts, ["account_id", "term"], "left").fillna(0, ["saved"])
-        return self._read(readers, charts, ["term"]).selectExpr("*", "2 AS tier")
+        return self._offer(2, lookup_join(readers, packed, ["term"]))
 
     def _popular(self, accounts: DataFrame) -> DataFrame:
-        return self._read(accounts, self._chart(self._catalog), []).selectExpr("*", "3 AS tier", "0 AS source")
+        entries = materialize(_pack(self._chart(self._catalog))).select("entries").scalar()
+        return self._offer(3, self._readers(accounts).withColumns({"entries": entries, "repeats": F.lit(0)}))
 
-    @cached_property
+    @once
+    def _saved(self) -> DataFrame:
+        return materialize(songs.with_keys(self._saved_lists).select("account_id", "position", *KEYS))
+
+    @once
     def _catalog(self) -> DataFrame:
         return materialize(songs.best_spellings(songs.play_totals(self._listens)))
 
@@ -103,27 +120,39 @@ class Recommender:
         """Charts as deep as an account with a full saved list can need."""
         return songs.chart(totals, self._limit + LIST_LIMIT, per)
 
-    def _read(
-        self, readers: DataFrame, charts: DataFrame, on: Sequence[str], also: Sequence[str] = (), depth: str = ""
-    ) -> DataFrame:
-        """Give each reader the top of its charts: ``limit`` songs more than it has ``saved``.
-
-        A chart travels as one array, so a reader costs its own depth and not the chart's length.
-        """
-        entries = F.expr("sort_array(collect_list(struct(rank, artist_name, track_name, plays))) AS entries")
-        packed = charts.groupBy(*on, *also).agg(entries)
-        joined = lookup_join(readers, packed, on) if on else readers.withColumn("entries", packed.scalar())
-        top = f"inline(slice(entries, 1, {depth or f'int({self._limit} + saved)'}))"
-        return joined.selectExpr(*readers.columns, *also, top)
-
-    def _pick(self, offers: DataFrame, per: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
-        return self._rank(self._unsaved(offers, [*per, *extra]), per)
-
-    def _unsaved(self, offers: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-        return songs.with_keys(offers.select(*_CANDIDATE, *extra)).join(self._saved, ["account_id", *KEYS], "anti")
-
-    def _rank(self, offers: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-        """Each account's first ``limit`` distinct songs. Chart depths bound its number of offers."""
-        account, order = [*per, "account_id"], ["tier", "source", "rank"]
-        distinct = rank_within(offers.repartition(*account), [*account, *KEYS], order, 1, "_first").drop("_first")
-        return rank_within(distinct, account, order, self._limit)
+    def _readers(self, accounts: DataFrame) -> DataFrame:
+        """Accounts as readers of a single chart, any song of which they may have ``saved``."""
+        counted = accounts.join(self._saved.groupBy("account_id").count(), "account_id", "left")
+        return counted.selectExpr("account_id", "userid", "0 AS source", "coalesce(count, 0) AS saved")
+
+    def _offer(self, tier: int, readers: DataFrame) -> DataFrame:
+        """The unsaved songs at the top of the packed chart that each reader holds."""
+        top = f"inline(slice(entries, 1, int({self._limit} + saved + repeats)))"
+        offers = readers.selectExpr(*_list_key(readers), f"{tier} AS tier", "source", top)
+        return offers.join(self._saved, ["account_id", *KEYS], "anti")
+
+    def _rank(self, offers: DataFrame) -> DataFrame:
+        """Each list's first ``limit`` distinct songs. Chart depths bound its number of offers."""
+        key, order = _list_key(offers), ["tier", "source", "rank"]
+        distinct = rank_within(offers.repartition(*key), [*key, *KEYS], order, 1, "_first").drop("_first")
+        return rank_within(distinct, key, order, self._limit)
+
+
+def _pack(charts: DataFrame, *per: str) -> DataFrame:
+    """Each chart as one array of ``entries``, of which ``repeats`` are other spellings of earlier ones.
+
+    Slicing an array costs a reader only its own depth; a join on rank would cost the chart's length.
+    """
+    return (
+        songs.with_keys(charts)
+        .groupBy(*per)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("rank", *NAMES, "plays", *KEYS))).alias("entries"),
+            (F.count("*") - F.size(F.collect_set(F.concat(*KEYS)))).alias("repeats"),
+        )
+    )
+
+
+def _list_key(rows: DataFrame) -> list[str]:
+    """The columns that tell one list of recommendations from another."""
+    return [column for column in ("model", "account_id") if column in rows.columns]

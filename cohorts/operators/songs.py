@@ -35,7 +35,9 @@ def with_keys(songs: DataFrame) -> DataFrame:
 
 def play_totals(listens: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The ``plays`` of every song, overall or ``per`` some columns."""
-    return as_songs(listens).groupBy(*per, *NAMES).agg(F.count("*").alias("plays"))
+    totals = trim_names(listens).groupBy(*per, *NAMES).agg(F.count("*").alias("plays"))
+    # Mentioning the count keeps the filter above the aggregation; below, it would trim every play again.
+    return totals.where(f"plays * int({HAS_NAMES}) > 0")
 
 
 def by_plays() -> list[Column | str]:

@@ -1,9 +1,12 @@
 """A Spark session with settings that suit these jobs. Results do not depend on any of them."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from cohorts.workspace import is_local
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,10 +17,20 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# For a single machine, where tasks are small: zeroing the default 64 MB pages would dominate them.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("cohorts").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and is_local(master) else {}
+    builder = SparkSession.builder.appName("cohorts").config(map={**SETTINGS, **local, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

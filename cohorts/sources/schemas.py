@@ -10,6 +10,12 @@ TABLES = {
     "profiles": "userid string, gender string, age double, country string, registered string",
     "listen_lines": LINES,
     "profile_lines": LINES,
+    "user_features": (
+        "userid string, total_plays bigint, unique_artists bigint, unique_tracks bigint, "
+        "artist_diversity double, track_diversity double, listening_span_days bigint, "
+        "first_listen timestamp, last_listen timestamp, plays_per_day double, "
+        "top_artist_concentration double, age double, is_male int, is_female int"
+    ),
     "user_segments": "userid string, kmeans_cluster int, bicluster int",
     "artist_segments": "artist_name string, bicluster int",
     "saved_model": "feature string, scaler_mean double, scaler_scale double, centers array<double>",

@@ -64,6 +64,10 @@ class Snapshot:
         reader = self._spark.read.format(entry["format"]).options(**_READ_OPTIONS[entry["format"]])
         return reader.schema(schema).load(self.folders(name)).select(*schema.names)
 
+    def changed_since(self, earlier: "Snapshot") -> list[str]:
+        """The names of the tables that were written after ``earlier`` was taken."""
+        return [name for name in self.manifest["tables"] if self.folders(name) != earlier.folders(name)]
+
     def last_batch(self, stream: str) -> int:
         """The id of the last micro-batch that ``stream`` stored, or -1."""
         return self.manifest["batches"].get(stream, -1)

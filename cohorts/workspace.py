@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(master: str) -> bool:
+    """Whether the Spark ``master`` runs everything in one process."""
+    return master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
 
@@ -20,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     own_folder = tempfile.mkdtemp(prefix="cohorts-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
