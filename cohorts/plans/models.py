@@ -44,14 +44,16 @@ def kmeans_predict(spark: SparkSession, data_dir: str, options: Options = DEFAUL
 def kmeans_resume(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Refit saved centres on today's users, so that cluster numbers keep their meaning between runs.
 
-    The new centres are saved as ``refitted_model``. The old model stays as it is, so a run that is
-    restarted begins from the same centres and ends at the same result.
+    The new model goes to another store than the old one. A run that is restarted therefore begins
+    from the same centres and ends at the same result.
     """
+    if options.results_dir and options.results_dir.rstrip("/") == (options.out_dir or "").rstrip("/"):
+        raise ValueError("refitting would replace the old model; choose another output folder")
     study = Study(spark, data_dir, options)
     model = study.saved_model
     points = model.scaler.points(study.features)
     centers = kmeans.refit(points, model.centers)
-    study.store.put("refitted_model", replace(model, centers=centers).to_table(spark))
+    study.store.put("kmeans_model", replace(model, centers=centers).to_table(spark))
     before = with_nearest(points, model.centers).selectExpr("userid", "vector", "cluster AS first_cluster")
     return with_nearest(before, centers).drop("vector")
 
