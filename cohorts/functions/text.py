@@ -31,4 +31,7 @@ def slug(text: Column | str, default: str = "group") -> Column:
 
 def decimal_text(number: Column | str, places: int) -> Column:
     """``number`` with ``places`` decimals and no thousands separator; ``nan`` where it is null."""
-    return F.coalesce(F.translate(F.format_number(number, places), ",", ""), F.lit("nan"))
+    # Java's formatter mistakes the double nearest to half of the last place for an exact tie.
+    half = float(f"5e-{places + 1}")
+    value = F.coalesce(F.when(F.abs(number) == half, F.signum(number) * round(half, places)), number)
+    return F.coalesce(F.translate(F.format_number(value, places), ",", ""), F.lit("nan"))

@@ -1,7 +1,7 @@
 """Arithmetic on a ``vector`` column of type ``array<double>``.
 
-Sums are written out term by term, which keeps them inside whole-stage code generation; Spark
-interprets higher-order functions such as ``zip_with``.
+A single sum is written out term by term, which keeps it inside whole-stage code generation. Distances
+to many centres use higher-order functions, because written out they outgrow the JVM's method size.
 """
 
 from collections.abc import Iterable, Sequence
@@ -29,11 +29,9 @@ def squared_distance(left: str, right: str, dimensions: int) -> str:
 
 def squared_distances(centers: np.ndarray) -> Column:
     """An array with the squared Euclidean distance from ``vector`` to each of fixed ``centers``."""
-    sums = (
-        _sum([f"pow(vector[{axis}] - {literal(value)}, 2)" for axis, value in enumerate(center)])
-        for center in centers
-    )
-    return F.expr(f"array({', '.join(sums)})")
+    rows = ", ".join(f"array({', '.join(map(literal, center))})" for center in centers)
+    gap = "aggregate(zip_with(vector, center, (x, c) -> x - c), 0D, (total, step) -> total + step * step)"
+    return F.expr(f"transform(array({rows}), center -> {gap})")
 
 
 def with_nearest(points: DataFrame, centers: np.ndarray) -> DataFrame:
