@@ -25,6 +25,7 @@ from cohorts.plans import (
 from cohorts.session import build_session
 from cohorts.sources.store import Store
 from cohorts.streaming.batches import catch_up
+from cohorts.workspace import scratch_space
 
 
 def _jobs_of(*modules: ModuleType) -> dict[str, Callable]:
@@ -46,7 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = Options(**{field.name: getattr(arguments, field.name) for field in fields(Options)})
     spark = SparkSession.getActiveSession() or build_session(arguments.master)
     run = _run_batch if arguments.job in BATCH_JOBS else _run_stream
-    run(spark, arguments, options)
+    with scratch_space():
+        run(spark, arguments, options)
 
 
 def _run_batch(spark: SparkSession, arguments: argparse.Namespace, options: Options) -> None:

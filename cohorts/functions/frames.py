@@ -48,3 +48,8 @@ def as_array(rows: DataFrame) -> Column:
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that the session is configured to run a shuffle with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's estimate of a table's size, as ``explain("cost")`` shows it."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

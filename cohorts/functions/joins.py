@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohorts.functions.frames import task_count
+from cohorts.functions.frames import estimated_bytes, task_count
 from cohorts.workspace import materialize
 
 HOT_KEY_SAMPLE = 0.01
@@ -19,7 +19,7 @@ HOT_KEY_SAMPLE = 0.01
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohorts.functions.frames import estimated_bytes, task_count
 from cohorts.workspace import materialize
 
 Order = Sequence[Column | str]
 
 SALTS = 1000
+BYTES_PER_SCAN_TASK = 128 * 2**20
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str = "rank") -> DataFrame:
@@ -21,12 +23,14 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Order, limit: int,
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str = "rank") -> DataFrame:
     """The first ``limit`` rows of each group of any size, numbered from 1.
 
-    A group is first ranked in slices, and only the slices' winners meet in one task. Slices follow
-    the input partitions, so Spark can still cut each group to ``limit`` rows before the shuffle.
+    Spark cuts each group to ``limit`` rows in every input task, before the shuffle. Where even those
+    rows could be too many for one task, a group is first ranked in slices, and only the slices'
+    winners meet. Slices follow the input tasks, which keeps the early cut.
     """
-    sliced = rows.withColumn("_slice", F.expr(f"spark_partition_id() % {SALTS}"))
-    winners = rank_within(sliced, [*keys, "_slice"], order, limit, "_place").drop("_slice", "_place")
-    return rank_within(winners, keys, order, limit, rank)
+    if not _early_cut_suffices(rows, limit):
+        sliced = rows.withColumn("_slice", F.spark_partition_id() % SALTS)
+        rows = rank_within(sliced, [*keys, "_slice"], order, limit, "_place").drop("_slice", "_place")
+    return rank_within(rows, keys, order, limit, rank)
 
 
 def top_overall(rows: DataFrame, order: Order, limit: int, rank: str = "rank") -> DataFrame:
@@ -66,3 +70,10 @@ def running_total(rows: DataFrame, order: Order, weight: Column, name: str) -> D
         .withColumn(name, F.col("_offset") + F.sum(weight).over(so_far) - weight)
         .drop("_range", "_offset")
     )
+
+
+def _early_cut_suffices(rows: DataFrame, limit: int) -> bool:
+    """Whether Spark cuts groups early for this ``limit``, in no more input tasks than there would be slices."""
+    spark = rows.sparkSession
+    is_cut_early = limit <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    return is_cut_early and max(task_count(spark), estimated_bytes(rows) // BYTES_PER_SCAN_TASK) <= SALTS

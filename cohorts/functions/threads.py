@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import wraps
 from threading import Lock
 from typing import Any
@@ -13,9 +14,9 @@ MAX_THREADS = 6
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """The results of ``actions``, in order. They inherit the caller's job group and tags."""
+    """The results of ``actions``, in order. They inherit the caller's job group, tags and scratch space."""
     with ThreadPoolExecutor(MAX_THREADS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

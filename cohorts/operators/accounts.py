@@ -8,6 +8,7 @@ from cohorts.functions.joins import join_aggregate, lookup_join
 from cohorts.functions.ranking import first_values, top_overall
 from cohorts.functions.text import or_default, slug, strip
 from cohorts.operators.behavior import with_behavior_group
+from cohorts.operators.log import recent_listens
 
 ACCOUNTS_PER_GROUP = 5
 DIRECTORY_SIZE = 1500
@@ -19,6 +20,11 @@ DEFAULT_NAME, DEFAULT_LABEL = "me", "My Custom Account"
 CUSTOM_GROUP = "Custom"
 
 
+def with_listener(accounts: DataFrame) -> DataFrame:
+    """Add the listener behind each account as ``userid``; null if the account names none."""
+    return accounts.withColumn("userid", F.nullif("source_userid", F.lit("")))
+
+
 def representatives(behavior: DataFrame, per_group: int = ACCOUNTS_PER_GROUP) -> DataFrame:
     """Login accounts for the first users of each behaviour group, repeated if too few, and a custom one."""
     slots = (
@@ -41,8 +47,8 @@ def representatives(behavior: DataFrame, per_group: int = ACCOUNTS_PER_GROUP) ->
 def custom_logins(requests: DataFrame) -> DataFrame:
     """The custom account that each login lands in, and the number of ``logins`` that share it."""
     name = slug(or_default(F.col("typed"), DEFAULT_NAME)).alias("name")
-    logins = join_aggregate(_typed(requests, "login").select("request_id", name), ["name"], F.expr("count(*) AS logins"))
-    return logins.select(
+    logins = _typed(requests, "login").select("request_id", name)
+    return join_aggregate(logins, ["name"], F.count("*").alias("logins")).select(
         "request_id",
         F.format_string(CUSTOM_ID, "name").alias("account_id"),
         F.format_string(CUSTOM_LABEL, "name").alias("label"),
@@ -52,9 +58,8 @@ def custom_logins(requests: DataFrame) -> DataFrame:
 
 def overview(accounts: DataFrame, behavior: DataFrame | None, saved_lists: DataFrame) -> DataFrame:
     """Every account's listener, behaviour group and number of saved songs."""
-    sourced = accounts.selectExpr("*", "nullif(source_userid, '') AS userid")
-    counted = with_behavior_group(sourced, behavior).join(saved_lists.groupBy("account_id").count(), "account_id", "left")
-    return counted.selectExpr(
+    grouped = with_behavior_group(with_listener(accounts), behavior)
+    return grouped.join(saved_lists.groupBy("account_id").count(), "account_id", "left").selectExpr(
         "account_id",
         "source_userid",
         f"if(is_custom, '{CUSTOM_GROUP}', behavior_group) AS behavior_group",
@@ -62,6 +67,15 @@ def overview(accounts: DataFrame, behavior: DataFrame | None, saved_lists: DataF
     )
 
 
+def listening_history(accounts: DataFrame, behavior: DataFrame | None, listens: DataFrame) -> DataFrame:
+    """The newest plays and the behaviour group of the listener behind each account."""
+    listeners = with_listener(accounts).select("account_id", "userid")
+    pages = recent_listens(lookup_join(listens, listeners.select("userid").distinct(), ["userid"], "semi"))
+    return lookup_join(with_behavior_group(listeners, behavior), pages, ["userid"]).select(
+        "account_id", "userid", "behavior_group", "position", "played_at", "artist_name", "track_name"
+    )
+
+
 def validate_lookups(requests: DataFrame, assignments: DataFrame, listens: DataFrame) -> DataFrame:
     """Whether each looked-up ``userid`` is that of a segmented user, and whether it has any plays."""
     lookups = _typed(requests, "lookup").withColumnRenamed("typed", "userid")

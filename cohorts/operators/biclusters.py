@@ -1,6 +1,6 @@
 """Describing and scoring biclusters: groups of users together with the artists they play."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohorts.functions.frames import stack
@@ -51,6 +51,26 @@ class Biclusters:
             "coalesce(try_divide(n_cells, double(n_users) * n_artists), 0) AS density",
         )
 
+    def blocks(self) -> DataFrame:
+        """How much the users of each bicluster play the artists of each; pairs without plays have no row."""
+        sides = {"user": ("userid", self.users), "artist": ("artist_name", self.artists)}
+        cells = self._matrix.cells
+        for side, (key, members) in sides.items():
+            cells = lookup_join(cells, members.withColumnRenamed("bicluster", f"{side}_bicluster"), [key])
+        blocks = cells.groupBy("user_bicluster", "artist_bicluster").agg(
+            F.sum("play_count").alias("plays"), F.count("*").alias("n_cells")
+        )
+        for side, (_, members) in sides.items():
+            sizes = members.groupBy("bicluster").count().toDF(f"{side}_bicluster", f"n_{side}s")
+            blocks = blocks.join(sizes, f"{side}_bicluster")
+        return blocks.select(
+            "user_bicluster",
+            "artist_bicluster",
+            "plays",
+            (F.col("plays") / F.sum("plays").over(Window.partitionBy("user_bicluster"))).alias("share"),
+            (F.col("n_cells") / F.col("n_users") / F.col("n_artists")).alias("density"),
+        )
+
     def top_artists(self, limit: int = TOP_ARTISTS) -> DataFrame:
         """The member artists that each bicluster's own users play most; unplayed ones compete with 0."""
         facts = stack([self.artists, self.cells().drop("userid")])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohorts.functions.frames import task_count
-from cohorts.operators.songs import KEYS
+from cohorts.operators.songs import KEY, key
 from cohorts.workspace import materialize
 
 CHUNK_ROWS = 500_000
@@ -29,7 +29,7 @@ _CHUNK = ["account_id", "chunk"]
 def surviving_saves(saves: DataFrame, limit: int) -> DataFrame:
     """The saves whose songs are on their account's list at the end.
 
-    ``saves`` have ``account_id``, the song's keys, and a unique order by ``moment`` and ``turn``.
+    ``saves`` have ``account_id`` and the song's names. Only copies tie in ``moment`` and ``turn``.
     """
     ranges = math.ceil(saves.count() / CHUNK_ROWS)
     if ranges == 0:
@@ -37,7 +37,7 @@ def surviving_saves(saves: DataFrame, limit: int) -> DataFrame:
     if ranges == 1:
         return _play(saves.withColumn("chunk", F.lit(0)), limit).drop("chunk")
 
-    ranged = saves.repartitionByRange(ranges, "account_id", "moment", "turn")
+    ranged = saves.distinct().repartitionByRange(ranges, "account_id", "moment", "turn")
     chunked = materialize(ranged.withColumn("chunk", F.spark_partition_id()))
     chunks = materialize(chunked.select(*_CHUNK).distinct())
     outcomes = changed = materialize(_play(chunked, limit))
@@ -59,13 +59,13 @@ def _play(saves: DataFrame, limit: int) -> DataFrame:
     def play_chunk(chunk: pa.Table) -> pa.Table:
         ordered = chunk.sort_by([("moment", "ascending"), ("turn", "ascending")])
         queue, listed = deque(), {}
-        for row, song in enumerate(zip(*(ordered[key].to_pylist() for key in KEYS))):
+        for row, song in enumerate(ordered[KEY].to_pylist()):
             if song not in listed:
                 listed[song] = row
                 queue.append(song)
                 if len(queue) > limit:
                     del listed[queue.popleft()]
-        return ordered.take(list(listed.values()))
+        return ordered.take(list(listed.values())).drop_columns(KEY)
 
-    spread = saves.repartition(task_count(saves.sparkSession), *_CHUNK)
+    spread = saves.repartition(task_count(saves.sparkSession), *_CHUNK).select("*", key())
     return spread.groupBy(*_CHUNK).applyInArrow(play_chunk, saves.schema)

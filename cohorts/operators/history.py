@@ -11,7 +11,7 @@ from cohorts.functions.joins import lookup_join
 from cohorts.functions.ranking import rank_within, top_per_group
 from cohorts.operators import songs
 from cohorts.operators.eviction import surviving_saves
-from cohorts.operators.songs import KEYS, NAMES
+from cohorts.operators.songs import NAMES
 from cohorts.workspace import materialize
 
 LIST_LIMIT = 1000
@@ -25,9 +25,9 @@ _BEFORE_ANY_EVENT = -(2**63) + 1
 
 def saved_lists(saved_songs: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
     """Clean lists from raw rows of saved songs. Of a song saved twice, the earlier row counts."""
-    named = songs.with_keys(songs.as_songs(saved_songs.where("account_id != ''")))
+    named = songs.as_songs(saved_songs.where("account_id != ''"))
     earliest = F.min(F.struct("committed_at", *NAMES)).alias("earliest")
-    distinct = named.groupBy("account_id", *KEYS).agg(earliest).select("account_id", "earliest.*")
+    distinct = named.groupBy("account_id", songs.key()).agg(earliest).select("account_id", "earliest.*")
     ranked = top_per_group(distinct, ["account_id"], [F.desc("committed_at"), *NAMES], limit, "position")
     return ranked.select(*LIST_COLUMNS)
 
@@ -67,13 +67,12 @@ def replay(lists: DataFrame, events: DataFrame, limit: int = LIST_LIMIT) -> Data
     saves = materialize(
         commits.where("cleared IS NULL OR struct(moment, turn) > cleared")
         .drop("cleared")
-        .distinct()
         .unionByName(_starting_saves(lists.join(clears, "account_id", "anti")))
     )
     first = materialize(_first_saves(saves))
-    overflowing = first.groupBy("account_id").count().where(f"count > {limit}").select("account_id")
+    overflowing = materialize(first.groupBy("account_id").count().where(F.col("count") > limit).drop("count"))
     survivors = lookup_join(first, overflowing, ["account_id"], "anti").unionByName(
-        surviving_saves(lookup_join(saves, overflowing, ["account_id"], "semi"), limit).select(*first.columns)
+        surviving_saves(lookup_join(saves, overflowing, ["account_id"], "semi"), limit)
     )
     return _as_lists(rank_within(survivors, ["account_id"], _newest_first(), limit, "position"))
 
@@ -84,7 +83,7 @@ def _timed(events: DataFrame, kind: str) -> DataFrame:
 
 
 def _commits(events: DataFrame) -> DataFrame:
-    return songs.with_keys(songs.as_songs(_timed(events, "commit"))).withColumn("committed_micros", F.col("moment"))
+    return songs.as_songs(_timed(events, "commit")).select("*", F.col("moment").alias("committed_micros"))
 
 
 def _last_clears(events: DataFrame) -> DataFrame:
@@ -92,18 +91,17 @@ def _last_clears(events: DataFrame) -> DataFrame:
 
 
 def _starting_saves(lists: DataFrame) -> DataFrame:
-    saves = lists.selectExpr(
+    return lists.selectExpr(
         "account_id",
         f"{_BEFORE_ANY_EVENT} AS moment",
         "-bigint(position) AS turn",
         *NAMES,
         "unix_micros(committed_at) AS committed_micros",
     )
-    return songs.with_keys(saves)
 
 
 def _first_saves(saves: DataFrame) -> DataFrame:
-    first = saves.groupBy("account_id", *KEYS).agg(F.min(F.struct(*_SAVE)).alias("first"))
+    first = saves.groupBy("account_id", songs.key()).agg(F.min(F.struct(*_SAVE)).alias("first"))
     return first.select("account_id", "first.*")
 
 

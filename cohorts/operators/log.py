@@ -1,6 +1,6 @@
 """Filtering, cutting and measuring the listening log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohorts.functions.frames import stack
@@ -8,8 +8,8 @@ from cohorts.functions.joins import keep_groups, lookup_join
 from cohorts.functions.ranking import draw, running_total, top_per_group
 
 HISTORY_PAGE = 500
-# The standard error of distinct-count estimates, chosen so that 5% is five standard errors.
-ESTIMATE_ERROR = 0.01
+# Sketches of 2^14 buckets have a standard error of 0.8%, so that 5% is six standard errors.
+SKETCH_BITS = 14
 
 
 def keep_frequent(plays: DataFrame, key: str, minimum: int, weight: str = "1") -> DataFrame:
@@ -37,14 +37,14 @@ def funnel(stages: dict[str, DataFrame]) -> DataFrame:
 
 def statistics(listens: DataFrame, approximate: bool = False) -> DataFrame:
     """One row with the size and time range of a log. Estimates take one scan and shuffle only sketches."""
-    distinct = f"approx_count_distinct({{}}, {ESTIMATE_ERROR})" if approximate else "count(DISTINCT {})"
-    return listens.selectExpr(
-        "count(*) AS total_records",
-        f"{distinct.format('userid')} AS unique_users",
-        f"{distinct.format('artist_name')} AS unique_artists",
-        f"{distinct.format('track_name')} AS unique_tracks",
-        "min(played_at) AS first_listen",
-        "max(played_at) AS last_listen",
+    distinct = _estimate_distinct if approximate else F.count_distinct
+    return listens.agg(
+        F.count("*").alias("total_records"),
+        distinct("userid").alias("unique_users"),
+        distinct("artist_name").alias("unique_artists"),
+        distinct("track_name").alias("unique_tracks"),
+        F.min("played_at").alias("first_listen"),
+        F.max("played_at").alias("last_listen"),
     )
 
 
@@ -95,3 +95,9 @@ def delivery_growth(log: DataFrame, files: DataFrame) -> DataFrame:
         F.expr("count(*) AS plays_after"),
         F.expr("max(played_at) AS last_listen"),
     )
+
+
+def _estimate_distinct(column: str) -> Column:
+    """Values are hashed first, because the sketch would skip empty text as it does nulls."""
+    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))

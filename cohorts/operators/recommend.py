@@ -4,30 +4,32 @@ Candidates come from charts in tiers: 0 the listener's peers, 1 the listener's o
 that mention a saved artist, 3 all songs. An account gets the first candidates that it has neither
 saved nor been offered in another spelling.
 
-No chart is ever paired whole with its accounts. An account that has saved s of a chart's songs finds
-its picks within the first ``limit + s``, so reading only that deep loses nothing. Later tiers are
-worked out only for the accounts that earlier ones leave short.
+A chart meets an account as one array, from which the account takes its offers in place, so no row is
+made per account and candidate. An account that has saved s songs finds its picks among a chart's
+first ``limit + s`` songs, so charts that deep lose nothing. Later tiers are worked out only for the
+accounts that the first leaves short.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohorts.functions.frames import stack
 from cohorts.functions.joins import lookup_join
-from cohorts.functions.ranking import rank_within
 from cohorts.functions.threads import concurrently, once
 from cohorts.operators import segments, songs
+from cohorts.operators.accounts import with_listener
 from cohorts.operators.history import LIST_LIMIT
+from cohorts.operators.peers import PeerCharts
 from cohorts.operators.segments import SEGMENT
-from cohorts.operators.songs import KEYS, NAMES
+from cohorts.operators.songs import KEY, NAMES
 from cohorts.workspace import materialize
 
 RECOMMENDATIONS = 20
 
-# From accounts to the songs that a tier offers them.
+# From accounts to the ``offers`` that a tier makes them.
 Tier = Callable[[DataFrame], DataFrame]
 
 
@@ -36,7 +38,7 @@ class Recommender:
 
     def __init__(self, accounts: DataFrame, listens: DataFrame, saved_lists: DataFrame, limit: int = RECOMMENDATIONS):
         self._spark = accounts.sparkSession
-        self._listeners = accounts.selectExpr("account_id", "nullif(source_userid, '') AS userid")
+        self._accounts = with_listener(accounts).select("account_id", "userid")
         self._listens = listens
         self._saved_lists = saved_lists
         self._limit = limit
@@ -47,11 +49,7 @@ class Recommender:
 
     def from_peers(self, assignments: DataFrame, models: Sequence[str]) -> DataFrame:
         """Like ``from_history``, for each ``model``, starting with the peers in the listener's segment."""
-
-        def peers(accounts: DataFrame) -> DataFrame:
-            charts = segments.peer_top_tracks(segments.memberships(assignments, models), self._listens, accounts)
-            return self._offer(0, lookup_join(self._readers(accounts), _pack(charts, "model", "userid"), ["userid"]))
-
+        peers = partial(self._peers, segments.memberships(assignments, models))
         return self._cascade(peers, [self._favourites, self._saved_artists, self._popular], models)
 
     def from_whole_segments(self, assignments: DataFrame) -> DataFrame:
@@ -60,97 +58,106 @@ class Recommender:
         totals = songs.best_spellings(segments.song_totals(members, self._listens), SEGMENT)
         readers, charts = concurrently(
             self._spark,
-            lambda: lookup_join(self._readers(self._listeners), members, ["userid"]),
-            lambda: materialize(_pack(self._chart(totals, SEGMENT), *SEGMENT)),
+            lambda: lookup_join(self._readers(self._accounts), members, ["userid"]),
+            lambda: self._charts(totals, SEGMENT),
         )
-        picks = self._rank(self._offer(0, lookup_join(readers, charts, SEGMENT)))
-        return picks.select("model", "account_id", "rank", *NAMES, "plays")
+        return _as_rows(self._offer(0, self._skim(lookup_join(readers, charts, SEGMENT)))).drop("tier")
 
     def _cascade(self, first: Tier, later: Sequence[Tier], models: Sequence[str] = ()) -> DataFrame:
-        """Picks from the ``first`` tier, which offers per model if there are ``models``, topped up."""
-        picks, _, _ = concurrently(
-            self._spark, lambda: materialize(self._rank(first(self._listeners))), lambda: self._saved, lambda: self._catalog
+        """The lists of the ``first`` tier, which makes one per model if there are ``models``, topped up."""
+        lists, _, _ = concurrently(
+            self._spark, lambda: materialize(first(self._accounts)), lambda: self._saved, lambda: self._catalog
         )
-        full_lists = picks.where(f"rank = {self._limit}").groupBy("account_id").count()
-        served = full_lists.where(f"count >= {len(models)}")
-        short = materialize(self._listeners.join(served, "account_id", "anti"))
+        full_lists = lists.where(F.size("offers.tier") == self._limit).groupBy("account_id").count()
+        short = materialize(self._accounts.join(full_lists.where(F.col("count") >= len(models)), "account_id", "anti"))
 
-        offers = stack(concurrently(self._spark, *(partial(tier, short) for tier in later)))
+        fallbacks = stack(concurrently(self._spark, *(partial(tier, short) for tier in later)))
         if models:
-            offers = offers.withColumn("model", F.explode(F.lit(list(models))))
-        topped_up = self._rank(picks.join(short, "account_id", "semi").unionByName(offers))
-        complete = picks.join(short, "account_id", "anti").unionByName(topped_up)
-        return complete.select(*_list_key(complete), "rank", *NAMES, "tier")
+            fallbacks = fallbacks.withColumn("model", F.explode(F.lit(list(models))))
+        topped_up = self._merge(lists.join(short, "account_id", "semi").unionByName(fallbacks))
+        return _as_rows(topped_up.unionByName(lists.join(short, "account_id", "anti"))).drop("plays")
+
+    def _peers(self, members: DataFrame, accounts: DataFrame) -> DataFrame:
+        charts = PeerCharts(members, self._listens, accounts)
+        return self._offer(0, charts.attach(self._readers(accounts)))
 
     def _favourites(self, accounts: DataFrame) -> DataFrame:
         own_plays = lookup_join(self._listens, accounts.select("userid").distinct(), ["userid"], "semi")
-        totals = songs.best_spellings(songs.play_totals(own_plays, ["userid"]), ["userid"])
-        charts = materialize(_pack(self._chart(totals, ["userid"]), "userid"))
-        return self._offer(1, lookup_join(self._readers(accounts), charts, ["userid"]))
+        charts = self._charts(songs.best_spellings(songs.play_totals(own_plays, ["userid"]), ["userid"]), ["userid"])
+        return self._offer(1, self._skim(lookup_join(self._readers(accounts), charts, ["userid"])))
 
     def _saved_artists(self, accounts: DataFrame) -> DataFrame:
         saved = self._saved.join(accounts, "account_id", "semi")
-        charts = self._chart(songs.mentioning(self._catalog, saved.selectExpr("artist_key AS term")), ["term"])
-        packed = materialize(_pack(charts, "term"))
+        charts = self._charts(songs.mentioning(self._catalog, saved.select("term")), ["term"])
 
-        # An account reads one chart per saved artist, so each depth counts only that chart's songs.
-        saved_in_chart = lookup_join(saved, packed.selectExpr("term", "inline(entries)").select("term", *KEYS), KEYS)
-        facts = [saved.withColumnRenamed("artist_key", "term"), saved_in_chart.select("account_id", "term")]
+        # An account reads one chart per saved artist, and brings to each only the saved songs that it lists.
+        listed = charts.select("term", F.explode(f"entries.{KEY}").alias(KEY))
         readers = (
-            stack(facts)
+            stack([saved.drop(KEY), lookup_join(saved.select("account_id", KEY), listed, [KEY])])
             .groupBy("account_id", "term")
-            .agg(F.expr("min(position) AS source"), F.expr("count_if(position IS NULL) AS saved"))
+            .agg(F.min("position").alias("source"), F.collect_list(KEY).alias("saved"))
             .where("source IS NOT NULL")
         )
-        return self._offer(2, lookup_join(readers, packed, ["term"]))
+        return self._offer(2, self._skim(lookup_join(readers, charts, ["term"])))
 
     def _popular(self, accounts: DataFrame) -> DataFrame:
-        entries = materialize(_pack(self._chart(self._catalog))).select("entries").scalar()
-        return self._offer(3, self._readers(accounts).withColumns({"entries": entries, "repeats": F.lit(0)}))
+        entries = self._charts(self._catalog, []).scalar()
+        return self._offer(3, self._skim(self._readers(accounts).withColumn("entries", entries)))
 
     @once
     def _saved(self) -> DataFrame:
-        return materialize(songs.with_keys(self._saved_lists).select("account_id", "position", *KEYS))
+        """Every saved song's key, and its artist as a search ``term``."""
+        term = F.lower("artist_name").alias("term")
+        return materialize(self._saved_lists.select("account_id", "position", term, songs.key()))
 
     @once
     def _catalog(self) -> DataFrame:
         return materialize(songs.best_spellings(songs.play_totals(self._listens)))
 
-    def _chart(self, totals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-        """Charts as deep as an account with a full saved list can need."""
-        return songs.chart(totals, self._limit + LIST_LIMIT, per)
+    def _charts(self, totals: DataFrame, per: Sequence[str]) -> DataFrame:
+        """Packed charts, as deep as an account with a full saved list can need."""
+        return materialize(songs.pack(songs.chart(totals, self._limit + LIST_LIMIT, per), per))
 
     def _readers(self, accounts: DataFrame) -> DataFrame:
-        """Accounts as readers of a single chart, any song of which they may have ``saved``."""
-        counted = accounts.join(self._saved.groupBy("account_id").count(), "account_id", "left")
-        return counted.selectExpr("account_id", "userid", "0 AS source", "coalesce(count, 0) AS saved")
+        """Accounts as readers of a single chart, with the keys of the songs that they have ``saved``."""
+        lists = self._saved.groupBy("account_id").agg(F.collect_list(KEY).alias("saved"))
+        readers = accounts.join(lists, "account_id", "left")
+        return readers.selectExpr("account_id", "userid", "0 AS source", "coalesce(saved, array()) AS saved")
+
+    def _skim(self, readers: DataFrame) -> DataFrame:
+        """Cut each reader's chart, which must have one spelling per song, to the depth that they need."""
+        return readers.withColumn("entries", F.slice("entries", 1, F.size("saved") + self._limit))
 
     def _offer(self, tier: int, readers: DataFrame) -> DataFrame:
-        """The unsaved songs at the top of the packed chart that each reader holds."""
-        top = f"inline(slice(entries, 1, int({self._limit} + saved + repeats)))"
-        offers = readers.selectExpr(*_list_key(readers), f"{tier} AS tier", "source", top)
-        return offers.join(self._saved, ["account_id", *KEYS], "anti")
-
-    def _rank(self, offers: DataFrame) -> DataFrame:
-        """Each list's first ``limit`` distinct songs. Chart depths bound its number of offers."""
-        key, order = _list_key(offers), ["tier", "source", "rank"]
-        distinct = rank_within(offers.repartition(*key), [*key, *KEYS], order, 1, "_first").drop("_first")
-        return rank_within(distinct, key, order, self._limit)
-
-
-def _pack(charts: DataFrame, *per: str) -> DataFrame:
-    """Each chart as one array of ``entries``, of which ``repeats`` are other spellings of earlier ones.
-
-    Slicing an array costs a reader only its own depth; a join on rank would cost the chart's length.
-    """
-    return (
-        songs.with_keys(charts)
-        .groupBy(*per)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("rank", *NAMES, "plays", *KEYS))).alias("entries"),
-            (F.count("*") - F.size(F.collect_set(F.concat(*KEYS)))).alias("repeats"),
+        """Each reader's first unsaved songs as ``offers``, which sort by tier, source and chart order."""
+        keyed = readers.withColumn("keys", F.transform("entries", lambda song: song[KEY]))
+        unsaved = self._first_new("entries", excluded=F.col("saved"))
+        offers = F.transform(unsaved, lambda song: F.struct(F.lit(tier).alias("tier"), "source", song.alias("song")))
+        return keyed.select(*_list_key(readers), offers.alias("offers"))
+
+    def _merge(self, lists: DataFrame) -> DataFrame:
+        """The first distinct ``offers`` to each list, which has ``limit`` of them per tier or saved artist."""
+        offers = F.sort_array(F.flatten(F.collect_list("offers"))).alias("offers")
+        return (
+            lists.groupBy(*_list_key(lists))
+            .agg(offers)
+            .withColumn("keys", F.transform("offers", lambda offer: offer["song"][KEY]))
+            .select(*_list_key(lists), self._first_new("offers", excluded=F.array()).alias("offers"))
         )
-    )
+
+    def _first_new(self, items: str, excluded: Column) -> Column:
+        """The first ``items`` whose entry in the array ``keys`` is neither ``excluded`` nor a repeat."""
+        new_keys = F.slice(F.array_except("keys", excluded), 1, self._limit)
+        return F.transform(new_keys, lambda key: F.element_at(items, F.array_position("keys", key).cast("int")))
+
+
+def _as_rows(lists: DataFrame) -> DataFrame:
+    """One row per offer, with its ``rank``."""
+    key = _list_key(lists)
+    # A plain explode makes the planner test for empty lists first, which would work each out twice.
+    places = lists.select(*key, F.posexplode_outer("offers").alias("place", "offer")).where("place IS NOT NULL")
+    songs_offered = places.selectExpr(*key, "place + 1 AS rank", "offer.tier", "offer.song.*")
+    return songs_offered.selectExpr(*key, "rank", *NAMES, "tier", "-negated_plays AS plays")
 
 
 def _list_key(rows: DataFrame) -> list[str]:

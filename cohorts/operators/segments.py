@@ -1,4 +1,4 @@
-"""What the members of a segment have in common: peers, songs and user cards.
+"""What the members of a segment have in common: songs and user cards.
 
 ``assignments`` have one row per ``userid`` with its ``kmeans_cluster`` and ``bicluster``.
 """
@@ -10,19 +10,15 @@ from pyspark.sql import functions as F
 
 from cohorts.functions.frames import stack
 from cohorts.functions.joins import lookup_join
-from cohorts.functions.ranking import first_values, rank_within, top_per_group
+from cohorts.functions.ranking import first_values
 from cohorts.operators import songs
 from cohorts.operators.behavior import with_behavior_group
-from cohorts.operators.log import recent_listens
 from cohorts.operators.matrix import PlayMatrix
-from cohorts.workspace import materialize
 
 # Each segmentation and the column of the assignments that holds its label.
 MODELS = {"clustering": "kmeans_cluster", "biclustering": "bicluster"}
 SEGMENT = ("model", "segment")
 
-PEERS = 8
-PLAYS_PER_PEER = 400
 TOP_TRACKS = 120
 FELLOW_MEMBERS = 20
 
@@ -37,58 +33,6 @@ def memberships(assignments: DataFrame, models: Sequence[str] = tuple(MODELS)) -
     )
 
 
-def peers(members: DataFrame, count: int = PEERS) -> DataFrame:
-    """Each member's peers: the member first, then the first other ids of the segment."""
-    heads = first_values(members, SEGMENT, "userid", count, "heads")
-    lined_up = f"slice(array_prepend(array_remove(heads, userid), userid), 1, {count})"
-    return (
-        lookup_join(members, heads, SEGMENT)
-        .selectExpr("model", "userid", f"posexplode({lined_up}) AS (place, peer_userid)")
-        .selectExpr("model", "userid", "place + 1 AS position", "peer_userid")
-    )
-
-
-def peer_top_tracks(
-    members: DataFrame, listens: DataFrame, users: DataFrame | None = None, limit: int = TOP_TRACKS
-) -> DataFrame:
-    """The chart of the peers' newest plays, for every member or only for ``users``.
-
-    Everyone in a segment shares all peers but one. The shared peers' plays are therefore pooled once
-    per segment. A member's chart is the top of that pool, merged with the songs of the one peer who
-    differs: the member, or for the shared peers themselves, the next in line.
-    """
-    heads = materialize(top_per_group(members, SEGMENT, ["userid"], PEERS, "place"))
-    shared_peers = heads.where(f"place < {PEERS}").drop("place")
-    next_in_line = heads.where(f"place = {PEERS}").select(*SEGMENT, F.col("userid").alias("stand_in"))
-    stand_ins = shared_peers.join(next_in_line, list(SEGMENT), "left").withColumn("is_shared", F.lit(True))
-
-    wanted = members if users is None else members.join(users, "userid", "semi")
-    wanted = materialize(
-        wanted.join(stand_ins, [*SEGMENT, "userid"], "left").selectExpr(
-            *SEGMENT, "userid", "if(is_shared, stand_in, userid) AS peer"
-        )
-    )
-
-    listeners = wanted.select("userid").union(heads.select("userid"))
-    newest = recent_listens(lookup_join(listens, listeners, ["userid"], "semi"), PLAYS_PER_PEER)
-    played = materialize(songs.play_totals(newest, ["userid"]))
-    pool = materialize(
-        played.join(shared_peers, "userid").groupBy(*SEGMENT, *songs.NAMES).agg(F.sum("plays").alias("plays"))
-    )
-
-    pool_top = rank_within(pool, SEGMENT, songs.by_plays(), limit).drop("rank")
-    own = wanted.join(played.withColumnRenamed("userid", "peer"), "peer")
-    own_with_pool = lookup_join(own, pool.withColumnRenamed("plays", "pooled"), [*SEGMENT, *songs.NAMES], "left")
-    candidates = stack([lookup_join(wanted, pool_top, SEGMENT), own_with_pool])
-    merged = (
-        candidates.repartition("model", "userid")
-        .groupBy("model", "userid", *songs.NAMES)
-        .agg(F.expr("max(plays + coalesce(pooled, 0)) AS plays"))
-    )
-    ranked = rank_within(merged, ["model", "userid"], songs.by_plays(), limit)
-    return ranked.select("model", "userid", "rank", *songs.NAMES, "plays")
-
-
 def song_totals(members: DataFrame, listens: DataFrame) -> DataFrame:
     """The ``plays`` and distinct ``listeners`` of every song in every segment."""
     per_user = songs.play_totals(listens, ["userid"])
@@ -120,6 +64,5 @@ def label_gaps(matrix: PlayMatrix, user_labels: DataFrame, artist_labels: DataFr
             "coalesce(total_plays, 0) AS plays",
         )
 
-    return stack(
-        [gaps("user", "userid", matrix.users, user_labels), gaps("artist", "artist_name", matrix.artists, artist_labels)]
-    )
+    users = gaps("user", "userid", matrix.users, user_labels)
+    return users.unionByName(gaps("artist", "artist_name", matrix.artists, artist_labels))

@@ -82,8 +82,9 @@ def _distance_sums(scored: DataFrame, n_scored: float, points: DataFrame, n_poin
         *points.columns, "false AS is_scored", f"row * {columns} + pmod(xxhash64(userid), {columns}) AS tile"
     )
     # A tile is little data and much work, so adaptive execution must not merge the partitions.
-    tiles = row_tiles.unionByName(column_tiles).repartition(min(4 * tasks, 4 * rows * columns - 3), "tile")
-    return tiles.groupBy("tile").applyInArrow(_sum_tile, _SUMS)
+    partitions = min(rows * columns, 4 * tasks)
+    tiles = row_tiles.unionByName(column_tiles).withColumn("task", (F.col("tile") % partitions).cast("int"))
+    return tiles.repartitionById(partitions, "task").groupBy("task", "tile").applyInArrow(_sum_tile, _SUMS)
 
 
 def _mean_scores(sums: DataFrame) -> DataFrame:

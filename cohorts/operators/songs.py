@@ -1,7 +1,7 @@
 """Songs and their charts.
 
 A song is a pair of trimmed, non-blank artist and track names. Charts keep spellings that differ in
-case apart; saved lists and recommendations treat them as one song, through the lower-cased keys.
+case apart; saved lists and recommendations treat them as one song, through the lower-cased key.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from cohorts.functions.substrings import match_terms
 from cohorts.functions.text import strip
 
 NAMES = ("artist_name", "track_name")
-KEYS = ("artist_key", "track_key")
+KEY = "song_key"
 HAS_NAMES = "artist_name != '' AND track_name != ''"
 
 
@@ -28,9 +28,9 @@ def as_songs(rows: DataFrame) -> DataFrame:
     return trim_names(rows).where(HAS_NAMES)
 
 
-def with_keys(songs: DataFrame) -> DataFrame:
-    """Add the columns that identify a song whatever its case."""
-    return songs.withColumns({key: F.lower(name) for key, name in zip(KEYS, NAMES)})
+def key() -> Column:
+    """What identifies a song whatever its case. The separator's capitals occur in no lower-cased name."""
+    return F.concat(F.lower("track_name"), F.lit(" BY "), F.lower("artist_name")).alias(KEY)
 
 
 def play_totals(listens: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -45,17 +45,26 @@ def by_plays() -> list[Column | str]:
     return [F.desc("plays"), *NAMES]
 
 
+def entry() -> Column:
+    """A song and its plays as a struct that sorts in the order of a chart."""
+    return F.struct((-F.col("plays")).alias("negated_plays"), *NAMES, key())
+
+
 def chart(totals: DataFrame, limit: int, per: Sequence[str] = ()) -> DataFrame:
     """The ``limit`` most played songs with their ``rank``, overall or ``per`` some columns."""
     ranked = top_per_group(totals, per, by_plays(), limit) if per else top_overall(totals, by_plays(), limit)
     return ranked.select(*per, "rank", *(column for column in totals.columns if column not in per))
 
 
+def pack(charts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Each chart as one array of ``entries``. The chart's limit bounds its length."""
+    return charts.groupBy(*per).agg(F.sort_array(F.collect_list(entry())).alias("entries"))
+
+
 def best_spellings(totals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Of the spellings of one song, only the one that charts highest, with its own ``plays``."""
-    best = F.expr("min(struct(-plays AS negated, artist_name, track_name)) AS best")
-    spellings = with_keys(totals).groupBy(*per, *KEYS).agg(best)
-    return spellings.selectExpr(*per, "best.artist_name", "best.track_name", "-best.negated AS plays")
+    best = totals.groupBy(*per, key()).agg(F.min(entry().dropFields(KEY)).alias("best"))
+    return best.selectExpr(*per, "best.artist_name", "best.track_name", "-best.negated_plays AS plays")
 
 
 def mentioning(songs: DataFrame, terms: DataFrame) -> DataFrame:

@@ -42,3 +42,9 @@ def account_overview(spark: SparkSession, data_dir: str, options: Options = DEFA
     """Give every account's home page figures: listener, behaviour group and number of saved songs."""
     study = Study(spark, data_dir, options)
     return accounts.overview(study.table("accounts"), study.behavior, study.saved_lists)
+
+
+def account_listening_history(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Fill every account's history page: its listener's behaviour group and 500 newest plays."""
+    study = Study(spark, data_dir, options)
+    return accounts.listening_history(study.table("accounts"), study.behavior, study.listens)

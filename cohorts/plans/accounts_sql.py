@@ -2,7 +2,7 @@
 
 from cohorts.plans.features_sql import BEHAVIOR_GROUPS
 from cohorts.plans.history_sql import SAVED_SONG_LISTS
-from cohorts.plans.log_sql import stripped
+from cohorts.plans.log_sql import RECENT_LISTENS, stripped
 
 USER_DIRECTORY = """
 SELECT row_number() OVER (ORDER BY userid)::INT AS position, userid, source
@@ -22,7 +22,8 @@ FROM (SELECT DISTINCT request_id, {stripped("typed_text")} AS userid FROM app_re
 """
 
 USER_CARDS = f"""
-SELECT userid, kmeans_cluster, bicluster, coalesce(behavior_group, 'N/A') AS behavior_group, same_cluster, same_bicluster
+SELECT userid, kmeans_cluster, bicluster, coalesce(behavior_group, 'N/A') AS behavior_group,
+       same_cluster, same_bicluster
 FROM user_segments
 LEFT JOIN ({BEHAVIOR_GROUPS}) USING (userid)
 JOIN (SELECT kmeans_cluster, min(userid, 20) AS same_cluster FROM user_segments GROUP BY ALL) USING (kmeans_cluster)
@@ -60,3 +61,11 @@ FROM accounts
 LEFT JOIN ({BEHAVIOR_GROUPS}) ON userid = nullif(source_userid, '')
 LEFT JOIN (SELECT account_id, count(*) AS saved FROM ({SAVED_SONG_LISTS}) GROUP BY ALL) USING (account_id)
 """
+
+ACCOUNT_LISTENING_HISTORY = f"""
+SELECT account_id, userid, coalesce(behavior_group, 'N/A') AS behavior_group,
+       position, played_at, artist_name, track_name
+FROM accounts
+JOIN ({RECENT_LISTENS}) ON userid = nullif(source_userid, '')
+LEFT JOIN ({BEHAVIOR_GROUPS}) USING (userid)
+"""

@@ -57,6 +57,11 @@ def bicluster_heatmap_sample(spark: SparkSession, data_dir: str, options: Option
     return Scorecard(Study(spark, data_dir, options)).biclusters.heatmap_sample(options.seed)
 
 
+def bicluster_blocks(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Total the plays between every two biclusters: a heat map for matrices too sparse to sample."""
+    return Scorecard(Study(spark, data_dir, options)).biclusters.blocks()
+
+
 def label_coverage(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Find where the labels and today's data disagree on who exists, before scores are trusted."""
     study = Study(spark, data_dir, options)

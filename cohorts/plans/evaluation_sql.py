@@ -76,6 +76,16 @@ FROM (
 QUALIFY rank <= 10
 """
 
+BICLUSTER_BLOCKS = f"""
+WITH users AS (SELECT *, count(*) OVER (PARTITION BY bicluster) AS members FROM ({MEMBER_USERS})),
+artists AS (SELECT *, count(*) OVER (PARTITION BY bicluster) AS members FROM ({MEMBER_ARTISTS}))
+SELECT users.bicluster AS user_bicluster, artists.bicluster AS artist_bicluster, sum(play_count)::BIGINT AS plays,
+       plays / sum(plays) OVER (PARTITION BY users.bicluster) AS share,
+       count(*) / any_value(users.members * artists.members) AS density
+FROM ({PLAY_COUNTS}) JOIN users USING (userid) JOIN artists USING (artist_name)
+GROUP BY users.bicluster, artists.bicluster
+"""
+
 LABEL_COVERAGE = f"""
 WITH played AS (
     SELECT side, name, count(*) AS plays

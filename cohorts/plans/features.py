@@ -24,12 +24,18 @@ def user_features(spark: SparkSession, data_dir: str, options: Options = DEFAULT
 
 def standard_scaled_features(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Standardise the numeric features to mean zero and unit variance, and save the scaler."""
-    return _scaled_features(Study(spark, data_dir, options), "standard")
+    study = Study(spark, data_dir, options)
+    study.store.put("standard_scaler", study.scaler.to_table(spark))
+    return study.scaler.transform(study.features)
 
 
 def minmax_scaled_features(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Scale the numeric features to the range zero to one, and save their extremes."""
-    return _scaled_features(Study(spark, data_dir, options), "minmax")
+    study = Study(spark, data_dir, options)
+    scaler = Scaler.fit(study.features, NUMERIC_FEATURES, "minmax")
+    extremes = scaler.to_table(spark).selectExpr("*", "offset AS minimum", "offset + scale AS maximum")
+    study.store.put("minmax_scaler", extremes)
+    return scaler.transform(study.features)
 
 
 def feature_summary(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -69,9 +75,3 @@ def behavior_groups_approx(spark: SparkSession, data_dir: str, options: Options
 def behavior_group_summary(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Give the size and typical listening of each behaviour group."""
     return behavior.group_summary(Study(spark, data_dir, options).classified())
-
-
-def _scaled_features(study: Study, method: str) -> DataFrame:
-    scaler = Scaler.fit(study.features, NUMERIC_FEATURES, method)
-    study.store.put(f"{method}_scaler", scaler.to_table(study.spark))
-    return scaler.transform(study.features)

@@ -1,8 +1,11 @@
 """Jobs that chart, search and recommend songs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohorts.operators import search, segments, songs
+from cohorts.functions.frames import stack
+from cohorts.functions.threads import concurrently
+from cohorts.operators import holdout, peers, search, segments, songs
 from cohorts.operators.recommend import RECOMMENDATIONS
 from cohorts.options import DEFAULTS, Options
 from cohorts.plans.study import Study
@@ -37,13 +40,13 @@ def saved_artist_tracks(spark: SparkSession, data_dir: str, options: Options = D
 
 def segment_peers(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Name the eight listeners whose plays feed each user's recommendations, under both models."""
-    return segments.peers(segments.memberships(Study(spark, data_dir, options).table("user_segments")))
+    return peers.list_peers(segments.memberships(Study(spark, data_dir, options).table("user_segments")))
 
 
 def peer_top_tracks(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """For every user and model, list the 120 songs that their peers played most of late."""
     study = Study(spark, data_dir, options)
-    return segments.peer_top_tracks(segments.memberships(study.table("user_segments")), study.listens)
+    return peers.PeerCharts(segments.memberships(study.table("user_segments")), study.listens).rows()
 
 
 def segment_top_tracks(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -76,6 +79,20 @@ def recommend_from_whole_segment(spark: SparkSession, data_dir: str, options: Op
     return study.store.put("segment_recommendations", picks)
 
 
+def recommendation_hit_rate(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Compare both segmentations, and history alone, by how often accounts later saved what they recommend.
+
+    The commits in ``history_events`` are held out, so they must not have been applied to the saved songs.
+    """
+    study = Study(spark, data_dir, options)
+    picks = concurrently(
+        spark,
+        lambda: study.recommender.from_peers(study.table("user_segments"), list(segments.MODELS)),
+        lambda: study.recommender.from_history().withColumn("model", F.lit("history")),
+    )
+    return holdout.hit_rates(stack(picks), study.table("history_events"))
+
+
 def _recommend_by_peers(study: Study, model: str) -> DataFrame:
     """Missing or incomplete assignments count as empty, which leaves only the fallbacks."""
     picks = study.recommender.from_peers(study.optional_table("user_segments"), [model])

@@ -4,7 +4,7 @@ These statements test every term against every song and pair every user with eve
 They define the results that the jobs have to reach without doing so.
 """
 
-from cohorts.plans.history_sql import SAVED_SONG_KEYS, trimmed
+from cohorts.plans.history_sql import SAVED_SONG_KEYS, USABLE_EVENTS, trimmed
 from cohorts.plans.log_sql import RECENT_LISTENS, stripped
 
 BY_PLAYS = "plays DESC, artist_name, track_name"
@@ -146,7 +146,24 @@ RECOMMEND_BY_CLUSTER = peer_recommendations("clustering")
 RECOMMEND_BY_BICLUSTER = peer_recommendations("biclustering")
 
 SEGMENT_CANDIDATES = f"""
-SELECT * FROM ({ACCOUNT_LISTENERS}) JOIN ({MEMBERSHIPS}) USING (userid) JOIN ({SEGMENT_SONG_TOTALS}) USING (model, segment)
+SELECT * FROM ({ACCOUNT_LISTENERS}) JOIN ({MEMBERSHIPS}) USING (userid)
+JOIN ({SEGMENT_SONG_TOTALS}) USING (model, segment)
 """
 
 RECOMMEND_FROM_WHOLE_SEGMENT = first_unsaved(SEGMENT_CANDIDATES, "model, account_id", BY_PLAYS, "plays")
+
+RECOMMENDATION_HIT_RATE = f"""
+WITH picks AS MATERIALIZED (
+    SELECT 'clustering' AS model, * FROM ({RECOMMEND_BY_CLUSTER})
+    UNION ALL SELECT 'biclustering', * FROM ({RECOMMEND_BY_BICLUSTER})
+    UNION ALL SELECT 'history', * FROM ({RECOMMEND_FROM_HISTORY})
+),
+later AS (SELECT account_id, list(song) AS committed FROM ({USABLE_EVENTS}) WHERE kind = 'commit' GROUP BY ALL)
+SELECT model, count(DISTINCT account_id) AS n_accounts, count(*) FILTER (is_hit) AS hits,
+       count(DISTINCT account_id) FILTER (is_hit) / n_accounts AS hit_rate, hits / count(*) AS precision
+FROM (
+    SELECT *, list_contains(committed, [lower(artist_name), lower(track_name)]) AS is_hit
+    FROM picks JOIN later USING (account_id)
+)
+GROUP BY model
+"""

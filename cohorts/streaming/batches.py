@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cohorts.sources.schemas import TABLES
 from cohorts.sources.store import Store, Transaction
+from cohorts.workspace import scratch_space
 
 MAX_PARTS = 64
 
@@ -30,7 +31,7 @@ def exactly_once(
             # A stateful query commits its state only when all of its output has been consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction() as changes:
+        with scratch_space(), store.transaction() as changes:
             changes.mark_batch(name, batch_id)
             apply(batch, changes)
 

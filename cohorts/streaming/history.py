@@ -63,4 +63,5 @@ def _since_last_clear(journal: DataFrame) -> DataFrame:
     """The events that can still matter, once each: an account's last clear and what follows it."""
     last_clear = F.expr("max(struct(occurred_at, event_id)) FILTER (WHERE kind = 'clear') AS cleared")
     marked = join_aggregate(journal, ["account_id"], last_clear)
-    return marked.where("cleared IS NULL OR struct(occurred_at, event_id) >= cleared").select(*journal.columns).distinct()
+    recent = marked.where("cleared IS NULL OR struct(occurred_at, event_id) >= cleared")
+    return recent.select(*journal.columns).distinct()

@@ -4,12 +4,30 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohorts.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class _TableFolder(Folder):
+    """The folder of one intermediate table. It makes up its own name, so it can remove nothing else."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "table"))
+
+    def remove(self) -> None:
+        self._system.delete(self._to_path(self.path), True)
+
+
+_scratch_tables: ContextVar[list[_TableFolder]] = ContextVar("scratch_tables")
+
+
 def is_local(master: str) -> bool:
     """Whether the Spark ``master`` runs everything in one process."""
     return master.partition("[")[0] == "local"
@@ -41,10 +59,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, write them to the shared folder and return the written table.
 
-    This cuts lineage in a way that survives lost executors. Unlike a cache it needs no release, and
-    it tells the planner the table's true size.
+    This cuts lineage in a way that survives lost executors, and it tells the planner the table's
+    true size. The table lasts until the enclosing ``scratch_space`` ends, if there is one.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _TableFolder(rows.sparkSession)
+    _scratch_tables.get([]).append(folder)
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Remove the intermediate tables of the block when it ends. Results must be stored or collected by then."""
+    tables: list[_TableFolder] = []
+    token = _scratch_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        for folder in tables:
+            folder.remove()

@@ -3,14 +3,16 @@
 import random
 import time
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cohorts import workspace
-from cohorts.functions import passes, quantiles, text
+from cohorts.functions import passes, quantiles, ranking, substrings, text
 from cohorts.functions.frames import collect_at_most
 from cohorts.functions.joins import join_aggregate, keep_groups, lookup_join
 from cohorts.functions.ranking import draw, running_total, top_per_group
@@ -74,11 +76,22 @@ def test_group_helpers_leave_out_null_keys(spark, either_join):
     assert rows(join_aggregate(given, ["key"], F.count("*").alias("n"))) == [("a", 2), ("a", 2), ("b", 1)]
 
 
-def test_top_per_group_counts_copies_and_cuts_before_the_shuffle(spark, half_copies, capsys):
+@pytest.mark.parametrize("salts", [3, 1000])
+def test_top_per_group_counts_copies_and_cuts_before_the_shuffle(spark, half_copies, capsys, monkeypatch, salts):
+    monkeypatch.setattr(ranking, "SALTS", salts)
     top = top_per_group(half_copies.selectExpr("key % 2 AS odd", "key"), ["odd"], [F.desc("key")], 2)
     assert rows(top) == [(0, 0, 1), (0, 0, 2), (1, 39_997, 2), (1, 39_999, 1)]
     top.explain()
-    assert "2, Partial" in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    assert "2, Partial" in plan
+    assert ("_slice" in plan) == (salts == 3)
+
+
+def test_top_per_group_uses_slices_for_limits_that_spark_does_not_cut_early(spark, half_copies, capsys):
+    top = top_per_group(half_copies, ["key"], ["key"], 1500)
+    assert top.count() == 20_000 + 1500
+    top.explain()
+    assert "_slice" in capsys.readouterr().out
 
 
 def test_running_total_spans_many_ranges(spark):
@@ -107,7 +120,9 @@ def test_exact_quantiles(spark, monkeypatch, small_histogram):
     assert found["absent"] == [None] * 4
 
 
-def test_match_terms_equals_testing_every_pair(spark, either_join):
+@pytest.mark.parametrize("broadcast_characters", [0, 10**6])
+def test_match_terms_equals_testing_every_pair(spark, either_join, monkeypatch, broadcast_characters):
+    monkeypatch.setattr(substrings, "MAX_BROADCAST_CHARACTERS", broadcast_characters)
     dice = random.Random(3)
 
     def word(longest):
@@ -120,7 +135,8 @@ def test_match_terms_equals_testing_every_pair(spark, either_join):
         [F.col("a"), F.col("b")],
         table(spark, "term string", [(term,) for term in [*terms, *terms, None]]),
     )
-    assert_rows(found, [(*pair, term) for pair in texts for term in terms if term and any(term in (t or "") for t in pair)])
+    expected = [(*pair, term) for pair in texts for term in terms - {""} if any(term in (text or "") for text in pair)]
+    assert_rows(found, expected)
 
 
 def test_nearest_centre_breaks_ties_towards_the_lowest_number(spark):
@@ -166,6 +182,18 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_scratch_space_removes_its_own_tables_and_no_others(spark):
+    def exists(stored):
+        return [Path(urlparse(name).path).exists() for name in stored.inputFiles()]
+
+    outside = workspace.materialize(spark.range(3))
+    with pytest.raises(ZeroDivisionError), workspace.scratch_space():
+        (inside,) = concurrently(spark, lambda: workspace.materialize(outside))
+        assert all(exists(inside))
+        raise ZeroDivisionError
+    assert all(exists(outside)) and not any(exists(inside))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
