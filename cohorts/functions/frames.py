@@ -1,4 +1,4 @@
-"""Small tables: making them, collecting them behind a size check, and combining them."""
+"""Making, combining and sizing tables, and collecting small ones behind a check."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -45,6 +45,15 @@ def as_array(rows: DataFrame) -> Column:
     return rows.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but ``value`` is worked out once per row however often filters mention it.
+
+    The planner copies a plain column's expression into every filter that it moves past the column.
+    It cannot move a filter past the generator that produces its input.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that the session is configured to run a shuffle with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

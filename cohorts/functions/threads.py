@@ -22,11 +22,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 def once(method: Callable[[Any], Any]) -> property:
     """Like ``functools.cached_property``, but threads that ask together share one computation."""
-    name = method.__name__
+    name = method.__qualname__
 
     @wraps(method)
     def get(self: Any) -> Any:
-        with vars(self).setdefault(f"_{name}_lock", Lock()):
+        with vars(self).setdefault(f"{name} lock", Lock()):
             if name not in vars(self):
                 vars(self)[name] = method(self)
             return vars(self)[name]

@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohorts.functions.frames import task_count
 from cohorts.operators.songs import KEY, key
 from cohorts.workspace import materialize
 
@@ -42,7 +41,8 @@ def surviving_saves(saves: DataFrame, limit: int) -> DataFrame:
     chunks = materialize(chunked.select(*_CHUNK).distinct())
     outcomes = changed = materialize(_play(chunked, limit))
     while not (stale := materialize(chunks.join(_handed_on(changed), _CHUNK, "semi"))).isEmpty():
-        replayed = materialize(_play(chunked.unionByName(_handed_on(outcomes)).join(stale, _CHUNK, "semi"), limit))
+        starts = materialize(_handed_on(outcomes).join(stale, _CHUNK, "semi"))
+        replayed = materialize(_play(chunked.join(stale, _CHUNK, "semi").unionByName(starts), limit))
         changed = replayed.join(outcomes, [*_CHUNK, "moment", "turn"], "anti")
         outcomes = materialize(outcomes.join(stale, _CHUNK, "anti").unionByName(replayed))
 
@@ -67,5 +67,4 @@ def _play(saves: DataFrame, limit: int) -> DataFrame:
                     del listed[queue.popleft()]
         return ordered.take(list(listed.values())).drop_columns(KEY)
 
-    spread = saves.repartition(task_count(saves.sparkSession), *_CHUNK).select("*", key())
-    return spread.groupBy(*_CHUNK).applyInArrow(play_chunk, saves.schema)
+    return saves.select("*", key()).groupBy(*_CHUNK).applyInArrow(play_chunk, saves.schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohorts.functions.frames import local_table
 from cohorts.functions.quantiles import exact_quantiles
 from cohorts.functions.vectors import mean_and_covariance
-from cohorts.operators.log import keep_frequent
+from cohorts.operators import tallies
 from cohorts.operators.scaling import Scaler
 from cohorts.workspace import materialize
 
@@ -32,56 +32,29 @@ TIME_FEATURES = ("first_listen", "last_listen")
 MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
 
-def as_tallies(listens: DataFrame) -> DataFrame:
-    """Each play as a tally of one. Tallies let the batch job and the stream share their features."""
-    return listens.selectExpr(
-        "userid",
-        "artist_name",
-        "track_name",
-        "1L AS plays",
-        "played_at AS first_listen",
-        "played_at AS last_listen",
+def listening_features(names: DataFrame, min_user_plays: int) -> DataFrame:
+    """Volume, variety, time span and concentration of every active user, from ``tallies.per_name``."""
+    per_user = names.groupBy("userid").agg(
+        F.sum("plays").alias("total_plays"),
+        F.max("plays").alias("top_artist_plays"),
+        F.count("artist_name").alias("unique_artists"),
+        F.count("track_name").alias("unique_tracks"),
+        *tallies.time_range(),
     )
-
-
-def merge_tallies(tallies: DataFrame) -> DataFrame:
-    """One tally per user, artist and track."""
-    return tallies.groupBy("userid", "artist_name", "track_name").agg(*_tally_totals())
-
-
-def listening_features(tallies: DataFrame, min_artist_plays: int, min_user_plays: int) -> DataFrame:
-    """Volume, variety, time span and concentration of every user who passes both play minimums.
-
-    One scan totals each user's artists and each user's titles side by side, and a second aggregation
-    counts both. Neither step needs a user's plays in one place.
-    """
-    per_name = (
-        keep_frequent(tallies, "artist_name", min_artist_plays, "plays")
-        .groupingSets([["userid", "artist_name"], ["userid", "track_name"]], "userid", "artist_name", "track_name")
-        .agg(*_tally_totals())
-        .withColumn("artist_plays", F.expr("if(artist_name IS NOT NULL, plays, 0)"))
-    )
-    per_user = per_name.groupBy("userid").agg(
-        F.expr("sum(artist_plays) AS total_plays"),
-        F.expr("max(artist_plays) AS top_artist_plays"),
-        F.expr("count(artist_name) AS unique_artists"),
-        F.expr("count(track_name) AS unique_tracks"),
-        F.expr("min(first_listen) AS first_listen"),
-        F.expr("max(last_listen) AS last_listen"),
-    )
-    span = f"(unix_micros(last_listen) - unix_micros(first_listen)) DIV {MICROS_PER_DAY}"
-    return per_user.where(f"total_plays >= {min_user_plays}").selectExpr(
+    plays = F.col("total_plays")
+    # Whole periods of 24 hours; calendar days would depend on the time zone.
+    span = F.expr(f"(unix_micros(last_listen) - unix_micros(first_listen)) DIV {MICROS_PER_DAY}")
+    return per_user.where(plays >= min_user_plays).select(
         "userid",
         "total_plays",
         "unique_artists",
         "unique_tracks",
-        "unique_artists / total_plays AS artist_diversity",
-        "unique_tracks / total_plays AS track_diversity",
-        f"{span} AS listening_span_days",
-        "first_listen",
-        "last_listen",
-        f"total_plays / ({span} + 1) AS plays_per_day",
-        "top_artist_plays / total_plays AS top_artist_concentration",
+        (F.col("unique_artists") / plays).alias("artist_diversity"),
+        (F.col("unique_tracks") / plays).alias("track_diversity"),
+        span.alias("listening_span_days"),
+        *TIME_FEATURES,
+        (plays / (span + 1)).alias("plays_per_day"),
+        (F.col("top_artist_plays") / plays).alias("top_artist_concentration"),
     )
 
 
@@ -138,11 +111,3 @@ def correlations(features: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES)
         for (a, b), coefficient in np.ndenumerate(coefficients)
     ]
     return local_table(features.sparkSession, rows, "feature_a string, feature_b string, correlation double")
-
-
-def _tally_totals() -> list:
-    return [
-        F.expr("sum(plays) AS plays"),
-        F.expr("min(first_listen) AS first_listen"),
-        F.expr("max(last_listen) AS last_listen"),
-    ]

@@ -1,6 +1,6 @@
 """Filtering, cutting and measuring the listening log."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohorts.functions.frames import stack
@@ -57,25 +57,27 @@ def sample_users(listens: DataFrame, size: int, seed: int) -> DataFrame:
 def first_rows(listens: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` rows in export order: by user, newest first, then by names and catalogue ids.
 
-    A sort with a limit would send ``limit`` rows of every partition to one task. Instead the users'
-    play counts locate the one user who is cut short. Earlier users pass through a filter on the
-    scan, and only that user's plays are ranked.
+    A sort with a limit would send ``limit`` rows of every partition to one task. Instead counts locate
+    the user who is cut short, and then the moment within that user's plays. Earlier rows pass through
+    a filter on the scan, and only the plays of that moment are ranked.
     """
-    users = listens.groupBy("userid").agg(F.count("*").alias("plays"))
-    ranked_users = running_total(users, ["userid"], F.col("plays"), "earlier")
-    cut = ranked_users.where(f"earlier <= {limit} AND {limit} < earlier + plays").first()
-    if cut is None:
+    user, age = F.col("userid"), -F.unix_micros("played_at")
+    last_user = _cut(listens, user, limit)
+    if last_user is None:
         return listens
-
-    room = limit - cut.earlier
-    names = ("artist_name", "track_name", "artist_mbid", "track_mbid")
-    plays = listens.where(F.col("userid") == cut.userid).groupBy(*listens.columns).agg(F.count("*").alias("copies"))
-    last_user = (
-        running_total(plays, [F.desc("played_at"), *map(F.asc_nulls_last, names)], F.col("copies"), "earlier")
-        .where(f"earlier < {room}")
-        .withColumn("copy", F.expr(f"explode(sequence(1, least(copies, {room} - earlier)))"))
+    plays = listens.where(user == last_user.value)
+    last_moment = _cut(plays, age, last_user.room)
+
+    names = map(F.asc_nulls_last, ("artist_name", "track_name", "artist_mbid", "track_mbid"))
+    tied = plays.where(age == last_moment.value).groupBy(*listens.columns).count()
+    room = last_moment.room - F.col("earlier")
+    first_tied = (
+        running_total(tied, list(names), F.col("count"), "earlier")
+        .where(room > 0)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("count", room))))
     )
-    return listens.where(F.col("userid") < cut.userid).unionByName(last_user.select(*listens.columns))
+    earlier = listens.where((user < last_user.value) | ((user == last_user.value) & (age < last_moment.value)))
+    return earlier.unionByName(first_tied.select(*listens.columns))
 
 
 def recent_listens(listens: DataFrame, limit: int = HISTORY_PAGE) -> DataFrame:
@@ -97,6 +99,12 @@ def delivery_growth(log: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def _cut(rows: DataFrame, key: Column, limit: int) -> Row | None:
+    """The ``value`` of ``key`` within which the first ``limit`` rows end, and the ``room`` left for it."""
+    ranked = running_total(rows.groupBy(key.alias("value")).count(), ["value"], F.col("count"), "earlier")
+    return ranked.withColumn("room", limit - F.col("earlier")).where("room BETWEEN 0 AND count - 1").first()
+
+
 def _estimate_distinct(column: str) -> Column:
     """Values are hashed first, because the sketch would skip empty text as it does nulls."""
     hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))

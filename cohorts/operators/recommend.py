@@ -87,7 +87,7 @@ class Recommender:
         return self._offer(1, self._skim(lookup_join(self._readers(accounts), charts, ["userid"])))
 
     def _saved_artists(self, accounts: DataFrame) -> DataFrame:
-        saved = self._saved.join(accounts, "account_id", "semi")
+        saved = materialize(self._saved.join(accounts, "account_id", "semi"))
         charts = self._charts(songs.mentioning(self._catalog, saved.select("term")), ["term"])
 
         # An account reads one chart per saved artist, and brings to each only the saved songs that it lists.

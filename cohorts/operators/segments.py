@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohorts.functions.frames import stack
 from cohorts.functions.joins import lookup_join
 from cohorts.functions.ranking import first_values
 from cohorts.operators import songs
@@ -28,9 +27,7 @@ def memberships(assignments: DataFrame, models: Sequence[str] = tuple(MODELS)) -
     unknown = set(models) - set(MODELS)
     if unknown:
         raise ValueError(f"unknown models {sorted(unknown)}; use {' or '.join(MODELS)}")
-    return stack(
-        assignments.selectExpr("userid", f"'{model}' AS model", f"{MODELS[model]} AS segment") for model in models
-    )
+    return assignments.unpivot("userid", [F.col(MODELS[model]).alias(model) for model in models], *SEGMENT)
 
 
 def song_totals(members: DataFrame, listens: DataFrame) -> DataFrame:

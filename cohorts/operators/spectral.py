@@ -6,8 +6,8 @@ together. The first singular vector is always the square root of the totals and
 
 The vectors come from a restarted block Krylov method, with every vector kept as a table. A product
 with W is a join and an aggregation. The cells are partitioned once per direction, with heavy users
-and artists split, so each product shuffles only vectors. All that is ever collected is the matrix of
-inner products between a few dozen vectors.
+and artists split, so each product shuffles only vectors and their partial sums. All that is ever
+collected is the matrix of inner products between a few dozen vectors.
 """
 
 import math
@@ -34,6 +34,7 @@ TOLERANCE = 1e-3
 KRYLOV_DEPTH = 9
 MAX_RESTARTS = 40
 SPARE_VECTORS = 2
+MIN_CELLS_PER_TASK = 50_000
 # Directions this much shorter, squared, than the vectors that span them are rounding noise.
 _NOISE = 1e-12
 
@@ -74,8 +75,11 @@ def embed(matrix: PlayMatrix, dimensions: int, seed: int, min_users: int = 0) ->
     """``side``, ``name``, ``total_plays`` and the ``vector`` of every user and artist."""
     spark = matrix.cells.sparkSession
     size = matrix.cells.count()
+    tasks = max(1, min(task_count(spark), size // MIN_CELLS_PER_TASK))
     (users, n_users), (artists, n_artists) = concurrently(
-        spark, lambda: _nodes(matrix.users, "userid", size), lambda: _nodes(matrix.artists, "artist_name", size)
+        spark,
+        lambda: _nodes(matrix.users, "userid", size / tasks),
+        lambda: _nodes(matrix.artists, "artist_name", size / tasks),
     )
     needed_users = max(min_users, dimensions + 1)
     if n_users < needed_users or n_artists <= dimensions:
@@ -84,7 +88,7 @@ def embed(matrix: PlayMatrix, dimensions: int, seed: int, min_users: int = 0) ->
             f"but there are {n_users} and {n_artists}"
         )
 
-    with _directions(matrix, users, artists) as (to_users, to_artists):
+    with _directions(matrix, users, artists, tasks) as (to_users, to_artists):
         values, right = _right_vectors(to_users, to_artists, artists, dimensions, seed)
         left = materialize(_multiply(to_users, right, dimensions))
     sides = {
@@ -98,21 +102,21 @@ def embed(matrix: PlayMatrix, dimensions: int, seed: int, min_users: int = 0) ->
     )
 
 
-def _nodes(margin: DataFrame, key: str, cells: int) -> tuple[DataFrame, int]:
+def _nodes(margin: DataFrame, key: str, cells_per_task: float) -> tuple[DataFrame, int]:
     """Number one side. ``salts`` says over how many tasks a node's cells have to be spread."""
     nodes = materialize(
-        margin.selectExpr(
-            f"{key} AS name",
+        margin.select(
+            F.col(key).alias("name"),
             "total_plays",
-            "monotonically_increasing_id() AS node",
-            f"int(ceil(degree * {task_count(margin.sparkSession)} / {max(cells, 1)})) AS salts",
+            F.monotonically_increasing_id().alias("node"),
+            F.ceil(F.col("degree") / cells_per_task).cast("int").alias("salts"),
         )
     )
     return nodes, nodes.count()
 
 
 @contextmanager
-def _directions(matrix: PlayMatrix, users: DataFrame, artists: DataFrame) -> Iterator[list[DataFrame]]:
+def _directions(matrix: PlayMatrix, users: DataFrame, artists: DataFrame, tasks: int) -> Iterator[list[DataFrame]]:
     """The cells of W, cached twice: for products that end at users, and at artists."""
     cells = matrix.cells
     for side, key, nodes in (("user", "userid", users), ("artist", "artist_name", artists)):
@@ -127,7 +131,7 @@ def _directions(matrix: PlayMatrix, users: DataFrame, artists: DataFrame) -> Ite
             f"{target}.salts AS target_salts",
             "play_count / sqrt(double(user_end.total_plays) * artist_end.total_plays) AS weight",
         )
-        return edges.repartition(task_count(cells.sparkSession), "node", "salt").persist()
+        return edges.repartition(tasks, "node", "salt").persist()
 
     directions = [direction("artist_end", "user_end"), direction("user_end", "artist_end")]
     try:

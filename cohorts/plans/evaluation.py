@@ -8,7 +8,7 @@ from cohorts.operators import agreement, clusters, report, segments, silhouette
 from cohorts.operators.features import NUMERIC_FEATURES
 from cohorts.options import DEFAULTS, Options
 from cohorts.plans.scorecard import Scorecard, write_outputs
-from cohorts.plans.study import Study
+from cohorts.plans.study import FullStudy, Study
 from cohorts.sources.artifacts import load_artifacts
 
 
@@ -141,7 +141,7 @@ def publish_results(spark: SparkSession, data_dir: str, options: Options = DEFAU
     The report has each table's number of rows and every exact number of the JSON document. The
     silhouette, an estimate, is written but not reported.
     """
-    study = Study(spark, data_dir, options)
+    study = FullStudy(spark, data_dir, options)
     with study.store.transaction() as changes:
         write_outputs(study, changes, Scorecard(study).artifacts())
 

@@ -35,7 +35,7 @@ def filter_funnel(spark: SparkSession, data_dir: str, options: Options = DEFAULT
 
 def dataset_statistics(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Measure the size and time range of the filtered log."""
-    return log.statistics(Study(spark, data_dir, options).filtered_listens)
+    return Study(spark, data_dir, options).statistics
 
 
 def dataset_statistics_approx(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

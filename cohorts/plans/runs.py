@@ -15,7 +15,7 @@ from cohorts.operators import behavior, clusters, features, k_search, kmeans, ma
 from cohorts.operators.scaling import ClusterModel
 from cohorts.options import DEFAULTS, Options
 from cohorts.plans.scorecard import Output, Scorecard, write_outputs
-from cohorts.plans.study import Study
+from cohorts.plans.study import FullStudy, Study
 from cohorts.sources.store import Transaction
 from cohorts.workspace import materialize
 
@@ -44,7 +44,7 @@ FitCenters = Callable[[Study, Transaction], np.ndarray]
 
 def segmentation_run(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Fit both segmentations, and publish their scores, result files, chart tables and models."""
-    study = Study(spark, data_dir, options)
+    study = FullStudy(spark, data_dir, options)
     with _segmenting(study, _best_of_starts) as (changes, scorecard):
         charts = {
             "projection": Output(scorecard.projection),
@@ -57,7 +57,7 @@ def segmentation_run(spark: SparkSession, data_dir: str, options: Options = DEFA
 
 def behavior_analysis_run(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Explore the features, train on mini-batches, co-cluster, compare, and publish the behaviour table."""
-    study = Study(spark, data_dir, options)
+    study = FullStudy(spark, data_dir, options)
     with _segmenting(study, _mini_batches) as (changes, scorecard):
         grouped = behavior.classify(study.features, behavior.cut_points(study.features))
         table = grouped.join(scorecard.assignments, "userid").select(
@@ -77,7 +77,7 @@ def behavior_analysis_run(spark: SparkSession, data_dir: str, options: Options =
 
 def segment_and_recommend(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Fit and publish both segmentations, and recommend 20 songs per account and model from them."""
-    study = Study(spark, data_dir, replace(options, search_k=False))
+    study = FullStudy(spark, data_dir, replace(options, search_k=False))
     with _segmenting(study, _best_of_starts) as (changes, scorecard):
         picks = Output(lambda: study.recommender.from_peers(scorecard.assignments, list(segments.MODELS)))
         _publish(changes, scorecard, {"recommendations": picks})

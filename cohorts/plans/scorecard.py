@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from cohorts.functions.threads import concurrently, once
-from cohorts.operators import agreement, biclusters, clusters, log, report, silhouette
+from cohorts.operators import agreement, biclusters, clusters, report, silhouette
 from cohorts.operators.biclusters import Biclusters
 from cohorts.operators.clusters import Geometry
 from cohorts.operators.features import NUMERIC_FEATURES
@@ -119,11 +119,7 @@ class Scorecard:
 
     def artifacts(self) -> dict[str, Output]:
         """The six result files that the app reads. Their scores are worked out by this call."""
-        scores, statistics = concurrently(
-            self.study.spark,
-            lambda: self.score_records,
-            lambda: materialize(log.statistics(self.study.filtered_listens)),
-        )
+        scores, statistics = concurrently(self.study.spark, lambda: self.score_records, lambda: self.study.statistics)
         names = ("dataset_stats", "kmeans_metrics", "bicluster_metrics", "comparison_metrics")
         records = dict(zip(names, [statistics, *scores]))
         options = self.study.options

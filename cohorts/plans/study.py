@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohorts.functions.threads import once
-from cohorts.operators import behavior, features, history, log, matrix
+from cohorts.operators import behavior, features, history, log, matrix, tallies
 from cohorts.operators.features import NUMERIC_FEATURES
 from cohorts.operators.matrix import PlayMatrix
 from cohorts.operators.recommend import Recommender
@@ -62,6 +62,11 @@ class Study:
         """The log without rare artists and inactive users."""
         return log.filter_listens(self.listens, *self.minimums)
 
+    @once
+    def statistics(self) -> DataFrame:
+        """The size and time range of the filtered log."""
+        return log.statistics(self.filtered_listens)
+
     @once
     def play_counts(self) -> DataFrame:
         """The cells of the filtered log, for jobs that read them once."""
@@ -72,10 +77,15 @@ class Study:
         """The cells of the filtered log, for jobs that read them repeatedly."""
         return PlayMatrix(self.play_counts)
 
+    @once
+    def name_tallies(self) -> DataFrame:
+        """Every user's artists and track titles, without rare artists."""
+        return tallies.per_name(tallies.of_plays(self.listens), self.options.min_artist_plays)
+
     @once
     def listening_features(self) -> DataFrame:
         """The features that come from the log alone."""
-        return features.listening_features(features.as_tallies(self.listens), *self.minimums)
+        return features.listening_features(self.name_tallies, self.options.min_user_plays)
 
     @once
     def features(self) -> DataFrame:
@@ -123,3 +133,27 @@ class Study:
     def recommender(self) -> Recommender:
         """Recommendations for all accounts from the unfiltered log."""
         return Recommender(self.table("accounts"), self.listens, self.saved_lists)
+
+
+class FullStudy(Study):
+    """A study for jobs that need features, matrix and statistics together.
+
+    All three come from one stored summary, so the log is read twice, once only for its artists,
+    instead of six times.
+    """
+
+    @once
+    def name_tallies(self) -> DataFrame:
+        return materialize(super().name_tallies)
+
+    @once
+    def play_counts(self) -> DataFrame:
+        return tallies.cells(self._active_tallies)
+
+    @once
+    def statistics(self) -> DataFrame:
+        return materialize(tallies.statistics(self._active_tallies))
+
+    @once
+    def _active_tallies(self) -> DataFrame:
+        return log.keep_frequent(self.name_tallies, "userid", self.options.min_user_plays, "plays")

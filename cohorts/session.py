@@ -11,12 +11,25 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Spark 4.1 can plan on a union keeping its inputs' partitioning, and then fail when it does not.
+    "spark.sql.unionOutputPartitioning": "false",
+    # Charts for recommendations are 1,020 songs deep; by default only up to 1,000 are cut before a shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "2000",
     # Recording the Python call site of every column costs more than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Whole runs generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# For a cluster, where the state of a stream does not fit on the executors' heaps.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # For a single machine, where tasks are small: zeroing the default 64 MB pages would dominate them.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
@@ -29,8 +42,8 @@ LOCAL_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
-    local = LOCAL_SETTINGS if master and is_local(master) else {}
-    builder = SparkSession.builder.appName("cohorts").config(map={**SETTINGS, **local, **(settings or {})})
+    sizing = LOCAL_SETTINGS if master and is_local(master) else CLUSTER_SETTINGS
+    builder = SparkSession.builder.appName("cohorts").config(map={**SETTINGS, **sizing, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

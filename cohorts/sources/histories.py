@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohorts.functions.frames import with_costly_column
 from cohorts.sources.lines import Parsed, parse_utc
 
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss"}
@@ -22,9 +23,8 @@ def parse_documents(files: DataFrame) -> Parsed:
     """
     # The parser stops after the first value and ignores what follows. The body is therefore put in
     # an array ahead of its own hash, which is only reached if the body is exactly one value.
-    documents = files.selectExpr(
-        "*", """try_parse_json(concat('[', body, ',"', md5(body), '"]')) AS wrapped"""
-    ).selectExpr(
+    wrapped = F.try_parse_json(F.format_string('[%s,"%s"]', "body", F.md5("body")))
+    documents = with_costly_column(files, "wrapped", wrapped).selectExpr(
         "*",
         "try_variant_get(wrapped, '$[1]', 'string') <=> md5(body) AS is_json",
         "try_variant_get(wrapped, '$[0]', 'map<string, variant>') AS accounts",

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohorts.functions.frames import with_costly_column
 from cohorts.functions.joins import join_aggregate
 from cohorts.functions.ranking import running_total
 
@@ -95,8 +96,9 @@ def parse_profiles(lines: DataFrame) -> Parsed:
 
 def _split(lines: DataFrame) -> DataFrame:
     """Add the ``fields`` of each line without its carriage return, and skip empty lines."""
-    text = F.regexp_replace("line", r"\r\z", "")
-    return lines.where(~F.col("line").isin("", "\r")).withColumn("fields", F.split(text, "\t"))
+    line = F.col("line")
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return with_costly_column(lines.where(~line.isin("", "\r")), "fields", F.split(text, "\t"))
 
 
 def _field(place: Column) -> Column:

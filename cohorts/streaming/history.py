@@ -51,7 +51,8 @@ def current_lists(store: Store) -> DataFrame:
         return starting_lists
     versions = tables.read(CHANGED_LISTS)
     changed = _newest_versions(versions).selectExpr("account_id", "inline(songs)")
-    return starting_lists.join(versions, "account_id", "anti").unionByName(changed)
+    unchanged = lookup_join(starting_lists, versions.select("account_id"), ["account_id"], "anti")
+    return unchanged.unionByName(changed)
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:

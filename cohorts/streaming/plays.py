@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohorts.operators import features
+from cohorts.operators import features, tallies
 from cohorts.options import DEFAULTS, Options
 from cohorts.sources.store import Store, Transaction
 from cohorts.streaming.batches import append_changes, exactly_once
@@ -41,8 +41,8 @@ def tally_plays(listens: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``current_features`` up to date. Tallies add up, so a batch needs nothing from earlier ones."""
 
     def add(batch: DataFrame, changes: Transaction) -> None:
-        tallies = features.merge_tallies(features.as_tallies(batch.where("artist_name IS NOT NULL")))
-        append_changes(changes, TALLIES, tallies, features.merge_tallies)
+        added = tallies.merge(tallies.of_plays(batch.where("artist_name IS NOT NULL")))
+        append_changes(changes, TALLIES, added, tallies.merge)
 
     return exactly_once(listens, store, "tally_plays", add)
 
@@ -57,8 +57,8 @@ def current_features(store: Store, options: Options = DEFAULTS) -> DataFrame:
         "userid string, artist_name string, track_name string, plays bigint, "
         "first_listen timestamp, last_listen timestamp"
     )
-    tallies = store.read(TALLIES, or_empty=schema)
-    return features.listening_features(tallies, options.min_artist_plays, options.min_user_plays)
+    names = tallies.per_name(store.read(TALLIES, or_empty=schema), options.min_artist_plays)
+    return features.listening_features(names, options.min_user_plays)
 
 
 def _newest_counts(versions: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cohorts.operators import behavior, features
+from cohorts.operators import behavior, features, tallies
 from cohorts.operators.features import NUMERIC_FEATURES
 from cohorts.operators.pca import PrincipalComponents
 from cohorts.operators.scaling import ClusterModel, InvalidModel, Scaler
@@ -17,7 +17,7 @@ DAY = 86_400
 def test_features_of_one_listener(spark):
     late = 100 * DAY - 1
     listens = [play("u", "A", "Intro"), play("u", "A", "Intro"), play("u", "A", None), play("u", "B", "Intro", late)]
-    found = features.listening_features(features.as_tallies(table(spark, "listens", listens)), 1, 1)
+    found = features.listening_features(tallies.per_name(tallies.of_plays(table(spark, "listens", listens)), 1), 1)
     assert rows(found) == [("u", 4, 2, 1, 0.5, 0.25, 99, at(), at(late), 0.04, 0.75)]
 
 

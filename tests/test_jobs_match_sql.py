@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,37 +11,44 @@ from cohorts.sources.schemas import TABLES
 from tests import awkward_data
 from tests.support import NO_BROADCAST, assert_matches_sql, settings, write_inputs
 
+# Jobs must also be right in a session that has Spark's own values for what ``build_session`` changes.
+SPARK_DEFAULTS = {"spark.sql.unionOutputPartitioning": "true", "spark.sql.optimizer.windowGroupLimitThreshold": "1000"}
+
 
 def statement_of(name: str) -> str | None:
     module = f"{BATCH_JOBS[name].__module__}_sql"
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
-stated_jobs = pytest.mark.parametrize("name", [name for name in BATCH_JOBS if statement_of(name)])
-
-
 @pytest.fixture(scope="module")
-def awkward(spark, tmp_path_factory):
-    return write_inputs(spark, tmp_path_factory.mktemp("awkward"), **awkward_data.tables())
+def cases(spark, medium_data, tmp_path_factory):
+    """A session and a data folder for each case. For the awkward rows, nothing fits a broadcast."""
+    awkward = awkward_data.tables()
+    empty = {**dict.fromkeys(TABLES, ()), "saved_model": awkward["saved_model"]}
+    shuffling = spark.newSession()
+    with settings(shuffling, NO_BROADCAST | SPARK_DEFAULTS):
+        yield {
+            "samples": (spark, medium_data),
+            "awkward": (shuffling, write_inputs(spark, tmp_path_factory.mktemp("awkward"), **awkward)),
+            "empty": (spark, write_inputs(spark, tmp_path_factory.mktemp("empty"), **empty)),
+        }
 
 
 @pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory):
-    tables = {**dict.fromkeys(TABLES, ()), "saved_model": awkward_data.tables()["saved_model"]}
-    return write_inputs(spark, tmp_path_factory.mktemp("empty"), **tables)
-
-
-@stated_jobs
-def test_on_sample_tables(spark, medium_data, name):
-    assert_matches_sql(BATCH_JOBS[name](spark, medium_data), statement_of(name), medium_data)
+def comparisons(request, cases):
+    """The comparisons of all selected tests. They run side by side, because each leaves most cores idle."""
 
+    def compare(case: str, name: str) -> None:
+        session, data_dir = cases[case]
+        assert_matches_sql(BATCH_JOBS[name](session, data_dir), statement_of(name), data_dir)
 
-@stated_jobs
-def test_on_awkward_rows_when_nothing_fits_a_broadcast(spark, awkward, name):
-    with settings(spark, NO_BROADCAST):
-        assert_matches_sql(BATCH_JOBS[name](spark, awkward), statement_of(name), awkward)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(params["case"], params["name"]): pool.submit(compare, **params) for params in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@stated_jobs
-def test_on_empty_tables(spark, empty, name):
-    assert_matches_sql(BATCH_JOBS[name](spark, empty), statement_of(name), empty)
+@pytest.mark.parametrize("name", [name for name in BATCH_JOBS if statement_of(name)])
+@pytest.mark.parametrize("case", ["samples", "awkward", "empty"])
+def test_job_matches_its_statement(comparisons, case, name):
+    comparisons[case, name].result()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cohorts.operators import features
+from cohorts.operators import features, tallies
 from cohorts.operators.scaling import ClusterModel, Scaler
 from cohorts.options import Options
 from cohorts.plans import history as history_jobs
@@ -83,7 +83,8 @@ def test_features_equal_the_batch_result_after_every_batch(spark, tmp_path, inbo
         deliver(spark, inbox, "listens", delivery)
         catch_up(streams.stream_listening_features(spark, str(tmp_path), inbox, options))
         arrived += delivery
-        expected = features.listening_features(features.as_tallies(table(spark, "listens", arrived)), 3, 2)
+        names = tallies.per_name(tallies.of_plays(table(spark, "listens", arrived)), 3)
+        expected = features.listening_features(names, 2)
         assert_rows(plays.current_features(store, minimums), expected)
     assert rows(expected.select("userid", "total_plays")) == [("u", 4), ("v", 2)]
 
