@@ -2,7 +2,7 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
 downstream reuses the partitioning. Joining rows to their own aggregate breaks the first condition
-and aggregating afterwards the second, so hot keys are salted explicitly here.
+and aggregating afterwards the second, so hot keys are handled explicitly here.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,8 @@ from cohorts.functions.frames import estimated_bytes, task_count
 from cohorts.workspace import materialize
 
 HOT_KEY_SAMPLE = 0.01
+# At most a million keys can each hold this share of the rows.
+COMMON_KEY_SHARE = 1e-6
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -29,10 +31,10 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     are hot in a sample of ``rows`` are spread over several tasks. The sample only steers the
     layout, never the result. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
-    if not fits_broadcast(table):
-        table = materialize(table)
-    sampled = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0)
-    return _balanced_join(rows, table, on, how, sampled.groupBy(*on).agg(F.count("*").alias("_rows")))
+    table = _measured(table)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    return _salted_join(rows, table, on, how, _group_sizes(rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0), on))
 
 
 def join_aggregate(rows: DataFrame, keys: Sequence[str], aggregate: Column) -> DataFrame:
@@ -40,44 +42,61 @@ def join_aggregate(rows: DataFrame, keys: Sequence[str], aggregate: Column) -> D
 
     Rows with a null key belong to no group and are left out.
     """
-    groups = _sized_groups(rows, keys, aggregate)
-    if not fits_broadcast(groups):
-        groups = materialize(groups)
-    return _balanced_join(rows, groups.drop("_rows"), keys, "inner", groups)
+    groups = _measured(_group_sizes(rows, keys, aggregate))
+    if fits_broadcast(groups):
+        return rows.join(F.broadcast(groups.drop("_rows")), list(keys))
+    return _salted_join(rows, groups.drop("_rows"), keys, "inner", groups)
 
 
-def keep_groups(rows: DataFrame, keys: Sequence[str], having: Column) -> DataFrame:
-    """The rows of the groups that meet the aggregate condition ``having``; null keys meet none."""
-    groups = _sized_groups(rows, keys, having.alias("_keep")).where("_keep")
-    if not fits_broadcast(groups):
-        groups = materialize(groups)
-    return _balanced_join(rows, groups.select(*keys), keys, "semi", groups).select(*rows.columns)
+def keep_frequent(rows: DataFrame, key: str, minimum: int, weight: str | None = None) -> DataFrame:
+    """The rows whose non-null ``key`` has at least ``minimum`` rows, or that much ``weight``.
 
+    Where the frequent keys are too many to broadcast, the common ones among them usually are not,
+    and hold most of the rows. Their rows pass without a shuffle, and only the long tail is shuffled.
+    """
+    total = F.sum(weight) if weight else F.count("*")
+    groups = _measured(_group_sizes(rows, [key], total.alias("_total")).where(F.col("_total") >= minimum))
+    frequent = groups.select(key)
+    if fits_broadcast(frequent):
+        kept = rows.join(F.broadcast(frequent), key, "semi")
+    elif fits_broadcast(common := materialize(groups.where(_share(groups) >= COMMON_KEY_SHARE).select(key))):
+        tail = rows.join(F.broadcast(common), key, "anti").join(frequent, key, "semi")
+        kept = rows.join(F.broadcast(common), key, "semi").unionByName(tail)
+    else:
+        kept = _salted_join(rows, frequent, [key], "semi", groups)
+    return kept.select(*rows.columns)
 
-def _sized_groups(rows: DataFrame, keys: Sequence[str], aggregate: Column) -> DataFrame:
-    return rows.groupBy(*keys).agg(aggregate, F.count("*").alias("_rows"))
 
+def _measured(table: DataFrame) -> DataFrame:
+    """Estimates after joins and aggregates run far too high, so a table that seems large is stored to see."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
+def _group_sizes(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *aggregates)
+
+
+def _share(sizes: DataFrame) -> Column:
+    return F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
 
-def _balanced_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, sizes: DataFrame) -> DataFrame:
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
 
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, sizes: DataFrame) -> DataFrame:
     hot_keys = F.broadcast(materialize(_hot_keys(sizes, on)))
+    salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key", F.xxhash64(*on)).join(hot_keys, "_key", "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_salts")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
     # The input partition is the salt: it separates even identical rows, and a retried task sends
     # every row where the first attempt did.
-    spread = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
-    repeated = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    spread = salted(rows, F.spark_partition_id() % salts)
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(sizes: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys with more than one task's share of the rows, so fewer keys than there are tasks."""
-    share = F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
-    salts = F.ceil(share * task_count(sizes.sparkSession)).cast("int")
+    salts = F.ceil(_share(sizes) * task_count(sizes.sparkSession)).cast("int")
     hot = sizes.select(F.xxhash64(*on).alias("_key"), salts.alias("_salts")).where("_salts > 1")
     return hot.groupBy("_key").agg(F.max("_salts").alias("_salts"))

@@ -7,7 +7,7 @@ are seeded on a small weighted sample, which leaves few passes to run.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -47,6 +47,13 @@ class Clustering:
         return Clustering(self.centers[order], self.sizes[order], self.means[order], self.inertia)
 
 
+class _Step(NamedTuple):
+    """The centres that a start tries next, and those that it tried before, if any."""
+
+    centers: np.ndarray
+    before: np.ndarray | None
+
+
 def fit(points: DataFrame, k: int, seed: int, key: str = "userid") -> Clustering:
     """The best of ``STARTS`` clusterings of the ``vector`` column. ``key`` must be unique."""
     with cached_points(points, key) as cached:
@@ -123,28 +130,34 @@ def _descend(points: PointSet, starts: Sequence[np.ndarray], settled_share: floa
     A start's result is the grouping that the next iteration was seen to leave settled.
     """
     results: dict[int, Clustering] = {}
-    moving = {start: (None, centers) for start, centers in enumerate(starts)}
+    moving = {start: _Step(centers, before=None) for start, centers in enumerate(starts)}
     for _ in range(MAX_ITERATIONS):
         if not moving:
             break
-        ends = np.cumsum([len(centers) for _, centers in moving.values()])
-        totals = points.total(partial(_tally, list(moving.values()))).reshape(ends[-1], -1)
-        for (start, (before, centers)), tally in zip(list(moving.items()), np.split(totals, ends[:-1])):
-            (sizes, scatter, moved), sums = tally[:, :3].T, tally[:, 3:]
-            if before is not None and moved.sum() <= settled_share * points.size:
+        for start, (clustering, moved) in zip(list(moving), _take_steps(points, list(moving.values()))):
+            if moved <= settled_share * points.size:
                 del moving[start]
             else:
-                results[start] = Clustering(centers, sizes, steps.move(centers, sums, sizes), float(scatter.sum()))
-                moving[start] = (centers, results[start].means)
+                results[start] = clustering
+                moving[start] = _Step(clustering.means, before=clustering.centers)
     return [results[start] for start in range(len(starts))]
 
 
-def _tally(moving: Sequence[tuple[np.ndarray | None, np.ndarray]], vectors: np.ndarray) -> np.ndarray:
+def _take_steps(points: PointSet, pending: Sequence[_Step]) -> list[tuple[Clustering, float]]:
+    """In one pass, the grouping of every step, and the number of points that it moves to another cluster."""
+    ends = np.cumsum([len(step.centers) for step in pending])
+    totals = points.total(lambda vectors: np.vstack([_tally(step, vectors) for step in pending]))
+    outcomes = []
+    for step, tally in zip(pending, np.split(totals.reshape(ends[-1], -1), ends[:-1])):
+        (sizes, scatter, moved), sums = tally[:, :3].T, tally[:, 3:]
+        means = steps.move(step.centers, sums, sizes)
+        outcomes.append((Clustering(step.centers, sizes, means, float(scatter.sum())), moved.sum()))
+    return outcomes
+
+
+def _tally(step: _Step, vectors: np.ndarray) -> np.ndarray:
     """For one batch, a row per centre: members, their squared distances, newcomers, vector sum."""
-    rows = []
-    for before, centers in moving:
-        labels = steps.nearest(vectors, centers)
-        moved = labels != (-1 if before is None else steps.nearest(vectors, before))
-        figures = np.column_stack([np.ones(len(vectors)), steps.squared_gaps(vectors, centers[labels]), moved, vectors])
-        rows.append(steps.sum_by_label(figures, labels, len(centers)))
-    return np.vstack(rows)
+    labels = steps.nearest(vectors, step.centers)
+    moved = labels != (-1 if step.before is None else steps.nearest(vectors, step.before))
+    gaps = steps.squared_gaps(vectors, step.centers[labels])
+    return steps.sum_by_label(np.column_stack([np.ones(len(vectors)), gaps, moved, vectors]), labels, len(step.centers))

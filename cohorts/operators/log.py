@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohorts.functions.frames import stack
-from cohorts.functions.joins import keep_groups, lookup_join
+from cohorts.functions.joins import keep_frequent, lookup_join
 from cohorts.functions.ranking import draw, running_total, top_per_group
 
 HISTORY_PAGE = 500
@@ -12,11 +12,6 @@ HISTORY_PAGE = 500
 SKETCH_BITS = 14
 
 
-def keep_frequent(plays: DataFrame, key: str, minimum: int, weight: str = "1") -> DataFrame:
-    """The rows whose non-null ``key`` has at least ``minimum`` plays; a row is ``weight`` plays."""
-    return keep_groups(plays, [key], F.expr(f"sum({weight}) >= {minimum}"))
-
-
 def filter_listens(listens: DataFrame, min_artist_plays: int, min_user_plays: int) -> DataFrame:
     """Drop rare artists, then the users left with too few plays. Each step runs once, in this order."""
     return keep_frequent(keep_frequent(listens, "artist_name", min_artist_plays), "userid", min_user_plays)
@@ -90,12 +85,14 @@ def recent_listens(listens: DataFrame, limit: int = HISTORY_PAGE) -> DataFrame:
 
 def delivery_growth(log: DataFrame, files: DataFrame) -> DataFrame:
     """Every user's plays in ``log`` without and with those whose ``file_name`` is in ``files``."""
-    marked = lookup_join(log, files.selectExpr("file_name", "true AS delivered"), ["file_name"], "left")
+    per_file = log.groupBy("userid", "file_name").agg(F.count("*").alias("plays"), F.max("played_at").alias("last"))
+    marked = lookup_join(per_file, files.withColumn("delivered", F.lit(True)), ["file_name"], "left")
+    added = F.sum(F.when(F.col("delivered"), F.col("plays")).otherwise(0))
     return marked.groupBy("userid").agg(
-        F.expr("count(*) - count(delivered) AS plays_before"),
-        F.expr("count(delivered) AS plays_added"),
-        F.expr("count(*) AS plays_after"),
-        F.expr("max(played_at) AS last_listen"),
+        (F.sum("plays") - added).alias("plays_before"),
+        added.alias("plays_added"),
+        F.sum("plays").alias("plays_after"),
+        F.max("last").alias("last_listen"),
     )
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohorts.functions.frames import as_array
-from cohorts.functions.joins import join_aggregate, lookup_join
+from cohorts.functions.joins import join_aggregate, keep_frequent, lookup_join
 from cohorts.functions.ranking import Order, running_total, top_overall, top_per_group
-from cohorts.operators.log import keep_frequent
 from cohorts.workspace import materialize
 
 TOP_ARTISTS = 10

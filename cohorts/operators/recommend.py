@@ -156,8 +156,8 @@ def _as_rows(lists: DataFrame) -> DataFrame:
     key = _list_key(lists)
     # A plain explode makes the planner test for empty lists first, which would work each out twice.
     places = lists.select(*key, F.posexplode_outer("offers").alias("place", "offer")).where("place IS NOT NULL")
-    songs_offered = places.selectExpr(*key, "place + 1 AS rank", "offer.tier", "offer.song.*")
-    return songs_offered.selectExpr(*key, "rank", *NAMES, "tier", "-negated_plays AS plays")
+    offered = places.selectExpr(*key, "place + 1 AS rank", "offer.tier", "offer.song.*")
+    return offered.selectExpr(*key, "rank", *NAMES, "tier", "-negated_plays AS plays")
 
 
 def _list_key(rows: DataFrame) -> list[str]:

@@ -6,7 +6,7 @@ Tallies add up, so batch jobs and streams can start from the same summaries of t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohorts.operators.log import keep_frequent
+from cohorts.functions.joins import keep_frequent
 
 
 def of_plays(listens: DataFrame) -> DataFrame:

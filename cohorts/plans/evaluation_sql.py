@@ -150,7 +150,8 @@ gaps AS (
     FROM ({SCALED_VALUES}) JOIN ({CLUSTER_LABELS}) USING (userid) JOIN centers USING (cluster, feature)
     GROUP BY ALL
 ),
-shapes AS (SELECT * FROM centers JOIN (SELECT cluster, avg(sqrt(squared)) AS spread FROM gaps GROUP BY ALL) USING (cluster)),
+spreads AS (SELECT cluster, avg(sqrt(squared)) AS spread FROM gaps GROUP BY ALL),
+shapes AS (SELECT * FROM centers JOIN spreads USING (cluster)),
 ratios AS (
     SELECT p.cluster, coalesce(max(p.spread + q.spread) / nullif(sqrt(sum(pow(p.center - q.center, 2))), 0), 0) AS ratio
     FROM shapes AS p JOIN shapes AS q USING (feature)

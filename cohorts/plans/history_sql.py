@@ -87,7 +87,9 @@ WHERE kind = 'commit'
 """
 
 HISTORY_IMPORT = f"""
-WITH documents AS MATERIALIZED (SELECT file_id, if(json_valid(body), body, 'null')::JSON AS document FROM history_files),
+WITH documents AS MATERIALIZED (
+    SELECT file_id, if(json_valid(body), body, 'null')::JSON AS document FROM history_files
+),
 lists AS (
     SELECT file_id, account.key AS account_id, json_extract(account.value, '$[*]') AS entries
     FROM documents, json_each(document) AS account

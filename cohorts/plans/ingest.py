@@ -8,6 +8,7 @@ from cohorts.operators import log
 from cohorts.options import DEFAULTS, Options
 from cohorts.plans.study import Study
 from cohorts.sources.lines import LISTEN_FIELDS, parse_listens, parse_profiles
+from cohorts.sources.tables import APPENDED_LOG
 from cohorts.workspace import materialize
 
 
@@ -36,13 +37,13 @@ def append_listen_delivery(spark: SparkSession, data_dir: str, options: Options
     lines = study.table("listen_lines")
     offered = materialize(lines.select("file_name").distinct())
     with study.store.transaction() as changes:
-        if "listen_log" not in changes:
-            changes.replace("listen_log", study.listens.withColumn("file_name", F.lit(None).cast("string")))
+        if APPENDED_LOG not in changes:
+            changes.replace(APPENDED_LOG, study.listens.withColumn("file_name", F.lit(None).cast("string")))
         new_files = offered.join(changes.read("taken_files", or_empty="file_name string"), "file_name", "anti")
         accepted, rejected = parse_listens(lookup_join(lines, new_files, ["file_name"], "semi"))
         changes.append("taken_files", new_files)
         changes.append("rejected_listen_lines", rejected)
-        return log.delivery_growth(changes.append("listen_log", accepted), offered)
+        return log.delivery_growth(changes.append(APPENDED_LOG, accepted), offered)
 
 
 def ingest_profile_files(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohorts.functions.joins import keep_frequent
 from cohorts.functions.threads import once
 from cohorts.operators import behavior, features, history, log, matrix, tallies
 from cohorts.operators.features import NUMERIC_FEATURES
@@ -156,4 +157,4 @@ class FullStudy(Study):
 
     @once
     def _active_tallies(self) -> DataFrame:
-        return log.keep_frequent(self.name_tallies, "userid", self.options.min_user_plays, "plays")
+        return keep_frequent(self.name_tallies, "userid", self.options.min_user_plays, "plays")

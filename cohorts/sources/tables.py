@@ -1,17 +1,25 @@
-"""The input folder: each table is ``<name>.parquet``, or for some tables raw files in ``<name>/``."""
+"""The input folder: each table is ``<name>.parquet``, or for some tables raw files in ``<name>/``.
+
+The folder may also be the output folder of ingest jobs, and then what they published comes first.
+"""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohorts.functions.frames import empty_table
 from cohorts.sources.files import Folder
 from cohorts.sources.histories import read_documents
 from cohorts.sources.lines import parse_listens, parse_profiles, read_lines
 from cohorts.sources.schemas import TABLES
+from cohorts.sources.store import Store
 from cohorts.workspace import materialize
 
+# The name under which the log is published once deliveries are appended to it.
+APPENDED_LOG = "listen_log"
+
 # Jobs scan the log and the profiles several times, so their text is parsed only once.
 _RAW_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "listens": lambda spark, path: materialize(parse_listens(read_lines(spark, path)).accepted.drop("file_name")),
@@ -24,28 +32,35 @@ _RAW_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema. A missing table is an error."""
-    folder = Folder(spark, data_dir)
-    if f"{name}.parquet" in folder:
-        return spark.read.schema(TABLES[name]).parquet(folder / f"{name}.parquet")
-    if name in _RAW_READERS and name in folder:
-        return _RAW_READERS[name](spark, folder / name)
-    raise FileNotFoundError(f"{data_dir} has no table {name}")
+    table = _find_table(spark, data_dir, name, spark.read.schema(TABLES[name]))
+    if table is None:
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
+    return table
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table that jobs can do without: empty if it is missing or lacks a column."""
-    folder = Folder(spark, data_dir)
-    if f"{name}.parquet" in folder:
-        return conform(spark.read.parquet(folder / f"{name}.parquet"), TABLES[name])
-    try:
-        return read_table(spark, data_dir, name)
-    except FileNotFoundError:
-        return empty_table(spark, TABLES[name])
+    table = _find_table(spark, data_dir, name, spark.read)
+    return empty_table(spark, TABLES[name]) if table is None else table
 
 
 def conform(table: DataFrame, schema: str) -> DataFrame:
     """The columns of ``schema`` with their types, or no rows if ``table`` lacks one of them."""
-    empty = empty_table(table.sparkSession, schema)
-    if not set(empty.columns) <= set(table.columns):
-        return empty
-    return table.select(*(F.col(field.name).cast(field.dataType) for field in empty.schema))
+    wanted = StructType.fromDDL(schema)
+    if table.schema == wanted:
+        return table
+    if not set(wanted.names) <= set(table.columns):
+        return empty_table(table.sparkSession, schema)
+    return table.select(*(F.col(field.name).cast(field.dataType) for field in wanted))
+
+
+def _find_table(spark: SparkSession, data_dir: str, name: str, reader: DataFrameReader) -> DataFrame | None:
+    published, folder = Store(spark, data_dir).snapshot(), Folder(spark, data_dir)
+    stored_name = APPENDED_LOG if name == "listens" and APPENDED_LOG in published else name
+    if stored_name in published:
+        return conform(published.read(stored_name), TABLES[name])
+    if f"{name}.parquet" in folder:
+        return conform(reader.parquet(folder / f"{name}.parquet"), TABLES[name])
+    if name in _RAW_READERS and name in folder:
+        return _RAW_READERS[name](spark, folder / name)
+    return None

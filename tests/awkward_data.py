@@ -15,6 +15,7 @@ ARTISTS += [f"The Band {number}" for number in range(12)]
 TRACKS = [None, "", "\t", "Intro", "INTRO ", '"Heroes', "ab", "the band 1 tribute", "la " * 900 + "Abba Road"]
 TRACKS += [f"Song {number}" for number in range(6)]
 ACCOUNTS = ["", "guest", *(f"account{number}" for number in range(14))]
+SOURCES = ["u1", None, "", "", "u2", "u2", "u5", "u23", "u24", "loner", "gone", "🎵"]
 
 
 def tables() -> dict[str, list[tuple]]:
@@ -38,7 +39,9 @@ def tables() -> dict[str, list[tuple]]:
         for user in [*USERS[2:], "stranger"]
     ]
     kinds = ["commit"] * 12 + ["clear", "Commit", ""]
-    events = [(number, skewed([None, *ACCOUNTS], "guest"), dice.choice(kinds), *names(), time()) for number in range(300)]
+    events = [
+        (number, skewed([None, *ACCOUNTS], "guest"), dice.choice(kinds), *names(), time()) for number in range(300)
+    ]
     typed = [*ARTISTS[:15], *USERS[:8], "u2　", "band", "THE BAND 11", "Abba Roads", "%", "?!", "a__b", "no match"]
     requests = [(kind, text) for kind in ("search", "lookup", "login", "Search") for text in typed]
     requests = [(number, at(), *request) for number, request in enumerate(requests)]
@@ -54,7 +57,7 @@ def tables() -> dict[str, list[tuple]]:
         ],
         "accounts": [
             (account, source, not source and account != "account1")
-            for account, source in zip(ACCOUNTS, ["u1", None, "", "", "u2", "u2", "u5", "u23", "u24", "loner", "gone", "🎵"])
+            for account, source in zip(ACCOUNTS, SOURCES)
         ],
         "saved_songs": [(skewed(ACCOUNTS[:-5], "guest"), *names(), time()) for _ in range(500)],
         "history_events": events + events[:20],
@@ -93,7 +96,9 @@ _PROFILE_FILES = {
 _SONG = {"artist_name": ' É "x" \\', "track_name": "🎵", "committed_at": "2024-03-10T02:30:00", "mood": [1]}
 _DOCUMENTS = [
     json.dumps({"a": [_SONG, 3, None, "text", [], {}, _SONG], "b": {"0": _SONG}, "c": None, "a.b c": [_SONG]}),
-    json.dumps({"a": [{**_SONG, "committed_at": "2024-02-30T10:00:00", "track_name": None}]}, indent=2, ensure_ascii=False),
+    json.dumps(
+        {"a": [{**_SONG, "committed_at": "2024-02-30T10:00:00", "track_name": None}]}, indent=2, ensure_ascii=False
+    ),
     json.dumps({"a": json.dumps([_SONG]), "": [{"committed_at": "2024-05-01T10:00:00Z"}, {"committed_at": 5}]}),
     json.dumps({"a": [_SONG]})[:-1],
     *(json.dumps({"a": [_SONG]}) + tail for tail in (" \n", "x", "]", ", {}", "{}")),

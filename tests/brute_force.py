@@ -13,17 +13,10 @@ def scaled_vectors(data_dir: str) -> np.ndarray:
     return np.array([row[1:] for row in rows(run_sql(STANDARD_SCALED_FEATURES, data_dir))])
 
 
-def dense_matrix(cells: list[tuple]) -> np.ndarray:
-    """Cells of user, artist and count as a matrix with both axes in order of their names."""
-    users, artists = ({name: place for place, name in enumerate(sorted({cell[side] for cell in cells}))} for side in (0, 1))
-    matrix = np.zeros((len(users), len(artists)))
-    for user, artist, count in cells:
-        matrix[users[user], artists[artist]] = count
-    return matrix
-
-
 def play_matrix(data_dir: str) -> np.ndarray:
-    return dense_matrix(rows(run_sql(PLAY_COUNTS, data_dir)))
+    """The dense play counts, with users and artists in order of their names."""
+    cells = run_sql(PLAY_COUNTS, data_dir).to_pandas()
+    return cells.pivot(index="userid", columns="artist_name", values="play_count").fillna(0).to_numpy()
 
 
 def as_points(spark: SparkSession, vectors, labels=None) -> DataFrame:
@@ -86,7 +79,8 @@ def silhouette(vectors: np.ndarray, labels: np.ndarray, power: int = 1) -> float
 
 def davies_bouldin(vectors: np.ndarray, labels: np.ndarray) -> float:
     means = group_means(vectors, labels)
-    spreads = np.array([distances(vectors[labels == label], [mean]).mean() for label, mean in zip(np.unique(labels), means)])
+    members = [vectors[labels == label] for label in np.unique(labels)]
+    spreads = np.array([distances(group, [mean]).mean() for group, mean in zip(members, means)])
     gaps = distances(means, means)
     return float(((spreads + spreads[:, None]) / np.where(gaps > 0, gaps, np.inf)).max(axis=1).mean())
 

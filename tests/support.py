@@ -87,12 +87,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def _sort_key(row: tuple) -> list:
-    exact = [(value is None, repr(value) if isinstance(value, list) else value) for value in row if not _is_vague(value)]
-    return [repr([value is None for value in row]), exact, [value for value in row if _is_vague(value)]]
-
-
-def _is_vague(value: object) -> bool:
-    return isinstance(value, float)
+    """Doubles come last, so that their rounding does not decide the order of otherwise different rows."""
+    exact = [repr(value) if isinstance(value, list) else value for value in row if not isinstance(value, float)]
+    return [[value is None for value in row], exact, [value for value in row if isinstance(value, float)]]
 
 
 def _close(found: object, wanted: object, tolerance: float) -> bool:

@@ -8,8 +8,11 @@ from cohorts.operators.features import NUMERIC_FEATURES
 from cohorts.operators.pca import PrincipalComponents
 from cohorts.operators.scaling import ClusterModel, InvalidModel, Scaler
 from cohorts.plans import features as jobs
+from cohorts.plans import features_sql, log_sql, matrix_sql
+from cohorts.plans.study import FullStudy
+from tests import awkward_data
 from tests.brute_force import as_points, scaled_vectors
-from tests.support import assert_rows, at, play, rows, table
+from tests.support import assert_matches_sql, assert_rows, at, play, rows, table, write_inputs
 
 DAY = 86_400
 
@@ -21,6 +24,21 @@ def test_features_of_one_listener(spark):
     assert rows(found) == [("u", 4, 2, 1, 0.5, 0.25, 99, at(), at(late), 0.04, 0.75)]
 
 
+def test_features_read_only_the_columns_that_they_need(spark, small_data, capsys):
+    jobs.listening_features(spark, small_data).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
+    assert sorted(line.count(",") + 1 for line in scans) == [1, 4]
+
+
+@pytest.mark.parametrize("listens", [awkward_data.tables()["listens"], []], ids=["awkward", "empty"])
+def test_one_summary_gives_features_matrix_and_statistics(spark, either_join, tmp_path, listens):
+    data = write_inputs(spark, tmp_path, listens=listens)
+    study = FullStudy(spark, data)
+    assert_matches_sql(study.listening_features, features_sql.LISTENING_FEATURES, data)
+    assert_matches_sql(study.play_counts, matrix_sql.PLAY_COUNTS, data)
+    assert_matches_sql(study.statistics, log_sql.DATASET_STATISTICS, data)
+
+
 def test_unknown_ages_become_the_median_of_these_users_only(spark):
     users = table(spark, "userid string", [(name,) for name in "abcd"])
     profiles = [("a", "m", 20.0), ("a", "m", 20.0), ("b", "F", 25.0), ("c", "f", float("nan")), ("other", "m", 90.0)]
@@ -33,9 +51,12 @@ def test_age_stays_null_if_none_is_known(spark):
     assert rows(found) == [("a", None, 0, 0)]
 
 
-@pytest.mark.parametrize(("method", "scaled"), [("standard", [-(1.5**0.5), 0.0, 1.5**0.5]), ("minmax", [0.0, 0.5, 1.0])])
+@pytest.mark.parametrize(
+    ("method", "scaled"), [("standard", [-(1.5**0.5), 0.0, 1.5**0.5]), ("minmax", [0.0, 0.5, 1.0])]
+)
 def test_scalers_skip_text_and_zero_what_does_not_vary(spark, method, scaled):
-    given = table(spark, "userid string, x int, same double, absent double", [(f"u{x}", x, 0.1, None) for x in range(3)])
+    users = [(f"u{x}", x, 0.1, None) for x in range(3)]
+    given = table(spark, "userid string, x int, same double, absent double", users)
     expected = [(f"u{x}", scaled[x], 0.0, 0.0) for x in range(3)]
     assert_rows(Scaler.fit(given, method=method).transform(given), expected)
 
@@ -69,7 +90,8 @@ def test_a_broken_model_is_refused(spark, second_row, complaint):
 
 def test_users_on_both_cuts_count_as_high(spark):
     same = table(spark, "total_plays bigint, artist_diversity double", [(30, 0.1)] * 4)
-    assert rows(behavior.classify(same, behavior.cut_points(same)).select("behavior_group")) == [("Power Explorers",)] * 4
+    classified = behavior.classify(same, behavior.cut_points(same))
+    assert rows(classified.select("behavior_group")) == [("Power Explorers",)] * 4
 
 
 def test_approximate_cuts_lie_near_the_quantiles(spark, medium_data):
@@ -91,7 +113,9 @@ def test_components_and_projection_equal_a_singular_value_decomposition(spark, m
     _, values, axes = np.linalg.svd(vectors, full_matrices=False)
     axes = np.array([axis * np.sign(axis[abs(axis).argmax()]) for axis in axes[:2]])
     ratios = values**2 / (values**2).sum()
-    expected = [(row + 1, NUMERIC_FEATURES[column], value, ratios[row]) for (row, column), value in np.ndenumerate(axes)]
+    expected = [
+        (row + 1, NUMERIC_FEATURES[column], value, ratios[row]) for (row, column), value in np.ndenumerate(axes)
+    ]
     assert_rows(jobs.pca_components(spark, medium_data), expected)
 
     projection = jobs.pca_projection(spark, medium_data).toPandas().sort_values("userid")

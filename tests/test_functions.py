@@ -12,9 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohorts import workspace
-from cohorts.functions import passes, quantiles, ranking, substrings, text
+from cohorts.functions import joins, passes, quantiles, ranking, substrings, text
 from cohorts.functions.frames import collect_at_most
-from cohorts.functions.joins import join_aggregate, keep_groups, lookup_join
+from cohorts.functions.joins import join_aggregate, keep_frequent, lookup_join
 from cohorts.functions.ranking import draw, running_total, top_per_group
 from cohorts.functions.substrings import match_terms
 from cohorts.functions.threads import concurrently, once
@@ -67,12 +67,24 @@ def test_joins_spread_a_hot_key_over_tasks(spark, half_copies):
         keys = spark.range(40_000).toDF("key")
         assert largest_share(half_copies.join(keys, "key")) > 0.5
         assert largest_share(lookup_join(half_copies, keys, ["key"])) < 0.35
-        assert largest_share(keep_groups(half_copies, ["key"], F.count("*") > 0)) < 0.35
+        assert largest_share(keep_frequent(half_copies, "key", 1)) < 0.35
+
+
+def test_rows_of_common_keys_skip_the_shuffle_when_not_all_keys_fit_a_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "COMMON_KEY_SHARE", 0.01)
+    keys = "CASE id % 4 WHEN 0 THEN 'hot' WHEN 1 THEN md5(string(id DIV 8)) WHEN 2 THEN string(id) END AS key"
+    given = workspace.materialize(spark.range(40_000).selectExpr("id", keys))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        kept = keep_frequent(given, "key", 2)
+        kept.explain()
+        assert_rows(kept, given.where("id % 4 < 2"))
+    plan = capsys.readouterr().out
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (2, 1)
 
 
 def test_group_helpers_leave_out_null_keys(spark, either_join):
     given = table(spark, "key string", [("a",), ("a",), ("b",), (None,), (None,)])
-    assert rows(keep_groups(given, ["key"], F.count("*") >= 2)) == [("a",), ("a",)]
+    assert rows(keep_frequent(given, "key", 2)) == [("a",), ("a",)]
     assert rows(join_aggregate(given, ["key"], F.count("*").alias("n"))) == [("a", 2), ("a", 2), ("b", 1)]
 
 
@@ -88,9 +100,10 @@ def test_top_per_group_counts_copies_and_cuts_before_the_shuffle(spark, half_cop
 
 
 def test_top_per_group_uses_slices_for_limits_that_spark_does_not_cut_early(spark, half_copies, capsys):
-    top = top_per_group(half_copies, ["key"], ["key"], 1500)
-    assert top.count() == 20_000 + 1500
-    top.explain()
+    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "1000"}):
+        top = top_per_group(half_copies, ["key"], ["key"], 1500)
+        assert top.count() == 20_000 + 1500
+        top.explain()
     assert "_slice" in capsys.readouterr().out
 
 

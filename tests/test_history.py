@@ -29,7 +29,8 @@ def tracks(lists) -> list[str]:
 
 def test_a_song_that_was_cut_off_can_be_saved_again(spark):
     events = [commit(number, track) for number, track in enumerate(["x", "y", "X", "z", "X", "z"])]
-    assert tracks(history.replay(table(spark, LISTS, []), table(spark, "history_events", events), limit=2)) == ["X", "z"]
+    lists = history.replay(table(spark, LISTS, []), table(spark, "history_events", events), limit=2)
+    assert tracks(lists) == ["X", "z"]
 
 
 @pytest.mark.parametrize("chunk_rows", [70, 10_000])
@@ -50,9 +51,10 @@ def test_replay_equals_applying_events_one_by_one(spark, monkeypatch, chunk_rows
 
 def test_a_merge_cuts_once_so_listed_songs_are_never_added_again(spark):
     lists = table(spark, LISTS, [("a", 1, "Artist", "kept", at()), ("a", 2, "Artist", "cut", at())])
-    events = table(spark, "history_events", [commit(1, "x"), commit(2, "y"), commit(3, "CUT"), commit(4, "X"), clear(5)])
-    merged = history.merge_commits(lists, events, limit=3).select("position", "track_name", "is_new")
-    assert rows(merged) == [(1, "y", True), (2, "x", True), (3, "kept", False)]
+    events = [commit(1, "x"), commit(2, "y"), commit(3, "CUT"), commit(4, "X"), clear(5)]
+    merged = history.merge_commits(lists, table(spark, "history_events", events), limit=3)
+    found = rows(merged.select("position", "track_name", "is_new"))
+    assert found == [(1, "y", True), (2, "x", True), (3, "kept", False)]
 
 
 def test_overlapping_deliveries_apply_each_event_once(spark, tmp_path, options):
@@ -62,7 +64,8 @@ def test_overlapping_deliveries_apply_each_event_once(spark, tmp_path, options):
     assert tracks(jobs.history_replay(spark, first, options)) == ["x", "other"]
     for job in (jobs.history_commit_merge, jobs.history_commit_merge, jobs.history_clear, jobs.history_replay):
         assert tracks(job(spark, second, options)) == ["y", "x", "other"]
-    assert tracks(jobs.saved_song_lists(spark, first, replace(options, results_dir=options.out_dir))) == ["y", "x", "other"]
+    stored = jobs.saved_song_lists(spark, first, replace(options, results_dir=options.out_dir))
+    assert tracks(stored) == ["y", "x", "other"]
 
 
 def test_a_stopped_merge_is_applied_by_the_next_run(spark, tmp_path, store, options, monkeypatch):

@@ -1,8 +1,12 @@
 """Recommendations, search and the app's pages, on cases small enough to work out by hand."""
 
+import random
+from collections import Counter
+
 import pytest
 
-from cohorts.operators import history, search, segments
+from cohorts.operators import history, holdout, search, segments
+from cohorts.operators.peers import PeerCharts
 from cohorts.operators.recommend import Recommender
 from cohorts.options import Options
 from cohorts.plans import accounts, recommendations
@@ -55,6 +59,32 @@ def test_unusable_assignments_leave_the_fallbacks(spark, tmp_path, columns):
     assert rows(accounts.user_directory(spark, data)) == [(1, "me", "listens")]
 
 
+@pytest.mark.parametrize("limit", [1, 4, 50])
+def test_peer_charts_equal_pooling_each_members_peers(spark, limit):
+    dice = random.Random(limit)
+    groups = [[f"{size:02d}-{number:02d}" for number in range(size)] for size in (1, 7, 8, 12)]
+    played = {user: dice.choices("abcdefghijkl", k=dice.randrange(6)) for group in groups for user in group}
+    expected = []
+    for group in groups:
+        for user in group:
+            peers = [user, *(other for other in group if other != user)][:8]
+            chart = Counter(sorted(track for peer in peers for track in played[peer])).most_common(limit)
+            expected += [("model", user, rank, "A", *song) for rank, song in enumerate(chart, start=1)]
+
+    members = [(user, "model", len(group)) for group in groups for user in group]
+    listens = table(spark, "listens", [play(user, "A", track) for user in played for track in played[user]])
+    charts = PeerCharts(table(spark, "userid string, model string, segment int", members), listens, limit=limit)
+    assert_rows(charts.rows(), expected)
+
+
+def test_hit_rates_count_each_later_song_once_and_only_accounts_that_saved(spark):
+    picks = [("model", account, "A", track) for account in ("hit", "miss", "idle") for track in "xy"]
+    commits = [("hit", " a", "X"), ("hit", "A", "x"), ("miss", "A", "z"), ("idle", "A", " ")]
+    events = [(number, account, "commit", *song, at()) for number, (account, *song) in enumerate(commits)]
+    recommended = table(spark, "model string, account_id string, artist_name string, track_name string", picks)
+    assert rows(holdout.hit_rates(recommended, table(spark, "history_events", events))) == [("model", 2, 1, 0.5, 0.25)]
+
+
 def test_an_unknown_model_is_refused(spark):
     with pytest.raises(ValueError, match="unknown models"):
         segments.memberships(table(spark, "user_segments", []), ["astrology"])
@@ -69,13 +99,21 @@ def test_cards_do_without_a_behaviour_table(spark, tmp_path, store):
 @pytest.mark.parametrize("limit", [1, 3, 7])
 def test_search_cuts_exactly_through_ties_and_copies(spark, either_join, limit):
     names = [(artist, track) for artist in ("Ab", "b", "c", None) for track in ("B", "x", None)]
-    listens = [play(user, *pair, seconds=(place * step) % 3) for place, pair in enumerate(names) for user, step in zip("uuv", (1, 1, 2))]
+    listens = [
+        play(user, *pair, seconds=(place * step) % 3)
+        for place, pair in enumerate(names)
+        for user, step in zip("uuv", (1, 1, 2))
+    ]
     ordered = sorted(listens, key=lambda row: (-row[1].timestamp(), row[3] or "~", row[5] or "~", row[0]))
     terms = ["", "b", "ab", "bx", "absent"]
+
+    def matches(term):
+        return [row for row in ordered if term in f"{row[3] or ''}|{row[5] or ''}".lower()]
+
     expected = [
         (term, position, row[0], row[1], row[3], row[5])
         for term in terms
-        for position, row in zip(range(1, limit + 1), (row for row in ordered if term in f"{row[3] or ''}|{row[5] or ''}".lower()))
+        for position, row in enumerate(matches(term)[:limit], start=1)
     ]
     found = search.newest_matches(table(spark, "listens", listens), table(spark, "term string", zip(terms)), limit)
     assert_rows(found, expected)

@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from cohorts import cli
-from cohorts.options import Options
-from cohorts.plans import evaluation_sql, features_sql, matrix_sql, models_sql, recommendations_sql, runs
+from cohorts.plans import evaluation_sql, features_sql, log_sql, matrix_sql, models_sql, recommendations_sql, runs
 from cohorts.plans.study import PUBLISHED_AS
 from cohorts.sources.store import Store
 from tests.support import assert_matches_sql, assert_rows, play, rows, run_sql, table, write_inputs
@@ -30,7 +29,9 @@ def assert_outputs_follow_the_fit(store: Store, fitted: str, **outputs: str) ->
     assert_rows(assignments.drop("bicluster"), run_sql(models_sql.KMEANS_PREDICT, fitted).drop_columns("distance"))
     assert_rows(assignments.drop("kmeans_cluster"), store.read("user_biclusters"))
     assert_rows(store.read("migration"), assignments)
-    assert_matches_sql(store.read("analysis").select("comparison_metrics.*"), evaluation_sql.SEGMENTATION_AGREEMENT, fitted)
+    analysis = store.read("analysis")
+    assert_matches_sql(analysis.select("dataset_stats.*"), log_sql.DATASET_STATISTICS, fitted)
+    assert_matches_sql(analysis.select("comparison_metrics.*"), evaluation_sql.SEGMENTATION_AGREEMENT, fitted)
     assert store.read("comparison_summary").count() == 25
     assert not len(run_sql(evaluation_sql.LABEL_COVERAGE, fitted))
 

@@ -85,7 +85,8 @@ def test_agreement_does_not_overflow_with_billions_of_users(spark):
     half = 10**10
     labels = [(0, 0), (1, 1), (0, None), (1, None), (None, 0), (None, 1)]
     counts = [*((*pair, half) for pair in labels), (None, None, 2 * half)]
-    assert_rows(agreement.scores(table(spark, "kmeans_cluster int, bicluster int, n_users bigint", counts)), [(2 * half, 1.0, 1.0)])
+    found = agreement.scores(table(spark, "kmeans_cluster int, bicluster int, n_users bigint", counts))
+    assert_rows(found, [(2 * half, 1.0, 1.0)])
 
 
 def test_heatmap_is_a_full_grid_of_members_in_bicluster_order(spark, medium_data):
@@ -176,7 +177,8 @@ def test_published_results_load_back(spark, small_data, store, options, expected
         + [("analysis", entry, float(value)) for entry, value in numbers.items()],
     )
     document = json.loads(only_file(store, "analysis"))
-    assert {section: list(document[section]) for section in expected} == {name: list(expected[name]) for name in expected}
+    for section, scores in expected.items():
+        assert list(document[section]) == list(scores)
     header, *_, totals = only_file(store, "crosstab").splitlines()
     assert header == "kmeans_cluster,0,1,2,3,All"
     assert totals.startswith("All,") and totals.endswith(f",{users}")

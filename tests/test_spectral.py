@@ -37,7 +37,8 @@ def test_embedding_and_fit_of_the_sample_log(spark, medium_data, store, options)
     assert [row[:2] for row in fitted] == [row[:2] for row in embedding]
     labels = np.array([row[2] for row in fitted])
     assert brute_force.scatter(coordinates, labels) <= 1.1 * brute_force.best_inertia(coordinates, 4)
-    assert_rows(spectral.Memberships(store.read("user_biclusters"), store.read("artist_biclusters")).both_sides(), fitted)
+    saved = spectral.Memberships(store.read("user_biclusters"), store.read("artist_biclusters"))
+    assert_rows(saved.both_sides(), fitted)
 
 
 @pytest.mark.parametrize(

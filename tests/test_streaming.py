@@ -11,10 +11,11 @@ from cohorts.operators.scaling import ClusterModel, Scaler
 from cohorts.options import Options
 from cohorts.plans import history as history_jobs
 from cohorts.plans import streams
+from cohorts.session import CLUSTER_SETTINGS
 from cohorts.sources.files import Folder
 from cohorts.streaming import batches, centers, history, plays
 from cohorts.streaming.batches import catch_up
-from tests.support import assert_rows, at, play, rows, table, write_inputs
+from tests.support import assert_rows, at, play, rows, settings, table, write_inputs
 from tests.test_history import clear, commit, tracks
 
 DELIVERIES = [
@@ -77,6 +78,14 @@ def test_play_counts_take_late_and_repeated_plays_once(spark, tmp_path, inbox, s
     assert rows(plays.current_play_counts(store)) == expected
 
 
+def test_play_counts_resume_from_the_state_store_of_a_cluster(spark, tmp_path, inbox, store, options):
+    with settings(spark, CLUSTER_SETTINGS):
+        for _ in range(2):
+            deliver(spark, inbox, "listens", [play("u", "A")])
+            catch_up(streams.stream_play_counts(spark, str(tmp_path), inbox, options))
+    assert rows(plays.current_play_counts(store)) == [("u", "A", 2, at())]
+
+
 def test_features_equal_the_batch_result_after_every_batch(spark, tmp_path, inbox, store, options):
     minimums, arrived = Options(min_artist_plays=3, min_user_plays=2), []
     for delivery in DELIVERIES:
@@ -98,7 +107,9 @@ def test_history_follows_event_time_not_arrival(spark, tmp_path, inbox, store, o
     ]
     for delivery, expected in steps:
         deliver(spark, inbox, "history_events", delivery)
+        scratch = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
         catch_up(streams.stream_history_events(spark, data, inbox, options))
+        assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == scratch
         assert tracks(history.current_lists(store)) == expected
     assert tracks(history_jobs.saved_song_lists(spark, data, Options(results_dir=store.path))) == expected
 
