@@ -41,14 +41,17 @@ def write_inputs(spark: SparkSession, folder: Path, **tables: Iterable[Sequence]
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of the block."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     try:
         for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def rows(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
