@@ -15,7 +15,8 @@ from cohorts.sources.artifacts import load_artifacts
 def cluster_sizes(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Publish the number and percentage of users in each cluster."""
     study = Study(spark, data_dir, options)
-    return study.store.put("cluster_sizes", Scorecard(study).cluster_sizes(), "csv")
+    with study.publishing() as changes:
+        return changes.replace("cluster_sizes", Scorecard(study).cluster_sizes(), "csv")
 
 
 def cluster_centers(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -38,7 +39,8 @@ def discriminative_features(spark: SparkSession, data_dir: str, options: Options
 def bicluster_stats(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Publish the members, plays and density of every bicluster."""
     study = Study(spark, data_dir, options)
-    return study.store.put("bicluster_stats", Scorecard(study).bicluster_stats, "csv")
+    with study.publishing() as changes:
+        return changes.replace("bicluster_stats", Scorecard(study).bicluster_stats, "csv")
 
 
 def bicluster_top_artists(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -49,7 +51,8 @@ def bicluster_top_artists(spark: SparkSession, data_dir: str, options: Options =
 def bicluster_cells(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Publish every bicluster's own block of the play matrix, each in a folder of its own."""
     study = Study(spark, data_dir, options)
-    return study.store.put("bicluster_cells", Scorecard(study).biclusters.cells(), by=["bicluster"])
+    with study.publishing() as changes:
+        return changes.replace("bicluster_cells", Scorecard(study).biclusters.cells(), by=["bicluster"])
 
 
 def bicluster_heatmap_sample(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -113,8 +116,8 @@ def segmentation_agreement(spark: SparkSession, data_dir: str, options: Options
 def migration_crosstab(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Cross-tabulate users by cluster and bicluster, and publish that with each user's two labels."""
     study = Study(spark, data_dir, options)
-    scorecard = Scorecard(study)
-    with study.store.transaction() as changes:
+    with study.publishing() as changes:
+        scorecard = Scorecard(study)
         changes.replace("migration", scorecard.assignments, "csv")
         crosstab = changes.replace("crosstab", agreement.crosstab(scorecard.contingency), "csv")
     return agreement.crosstab_cells(crosstab)
@@ -129,7 +132,7 @@ def comparison_table(spark: SparkSession, data_dir: str, options: Options = DEFA
 def comparison_report(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Publish the plain-text summary that compares both segmentations, and return its figures."""
     study = Study(spark, data_dir, options)
-    with study.store.transaction() as changes:
+    with study.publishing() as changes:
         figures = changes.replace("comparison_figures", report.summary_figures(*Scorecard(study).score_records))
         changes.replace("comparison_summary", report.summary_text(figures), "text")
     return figures
@@ -142,7 +145,7 @@ def publish_results(spark: SparkSession, data_dir: str, options: Options = DEFAU
     silhouette, an estimate, is written but not reported.
     """
     study = FullStudy(spark, data_dir, options)
-    with study.store.transaction() as changes:
+    with study.publishing() as changes:
         write_outputs(study, changes, Scorecard(study).artifacts())
 
     tables = load_artifacts(study.store)

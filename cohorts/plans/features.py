@@ -19,7 +19,8 @@ def listening_features(spark: SparkSession, data_dir: str, options: Options = DE
 def user_features(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Publish the full feature table for segmentation: listening behaviour, age and gender."""
     study = Study(spark, data_dir, options)
-    return study.store.put("user_features", study.features)
+    with study.publishing() as changes:
+        return changes.replace("user_features", study.features)
 
 
 def standard_scaled_features(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -61,8 +62,9 @@ def pca_projection(spark: SparkSession, data_dir: str, options: Options = DEFAUL
 def behavior_groups(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Publish every user's behaviour group, by exact cut points of plays and diversity."""
     study = Study(spark, data_dir, options)
-    groups = study.classified().select("userid", "total_plays", "artist_diversity", "behavior_group")
-    return study.store.put("behavior_groups", groups)
+    with study.publishing() as changes:
+        groups = study.classified().select("userid", "total_plays", "artist_diversity", "behavior_group")
+        return changes.replace("behavior_groups", groups)
 
 
 def behavior_groups_approx(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

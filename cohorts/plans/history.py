@@ -51,8 +51,8 @@ def rejected_commits(spark: SparkSession, data_dir: str, options: Options = DEFA
 def history_import(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Read JSON files of account histories into a table, and quarantine the unreadable ones."""
     study = Study(spark, data_dir, options)
-    songs, unreadable = parse_documents(study.optional_table("history_files"))
-    with study.store.transaction() as changes:
+    with study.publishing() as changes:
+        songs, unreadable = parse_documents(study.optional_table("history_files"))
         changes.replace("unreadable_history_files", unreadable)
         return changes.replace("imported_songs", songs)
 
@@ -68,7 +68,7 @@ def history_export(spark: SparkSession, data_dir: str, options: Options = DEFAUL
 @contextmanager
 def _applying(study: Study, *kinds: str) -> Iterator[tuple[Transaction, DataFrame, DataFrame]]:
     """A transaction with the stored lists and the events of some kinds that they have not yet seen."""
-    with study.store.transaction() as changes:
+    with study.publishing() as changes:
         lists = changes.read(SAVED_LISTS) if SAVED_LISTS in changes else study.saved_lists
         applied = changes.read("applied_events", or_empty="event_id bigint")
         delivered = study.table("history_events").where(F.col("kind").isin(*kinds))

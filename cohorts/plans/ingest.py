@@ -15,8 +15,8 @@ from cohorts.workspace import materialize
 def ingest_listen_files(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Load the delivery ``listen_lines`` as the table ``listens``, and quarantine its bad lines."""
     study = Study(spark, data_dir, options)
-    accepted, rejected = parse_listens(study.table("listen_lines"))
-    with study.store.transaction() as changes:
+    with study.publishing() as changes:
+        accepted, rejected = parse_listens(study.table("listen_lines"))
         changes.replace("rejected_listen_lines", rejected)
         return changes.replace("listens", accepted).select(*LISTEN_FIELDS)
 
@@ -24,7 +24,8 @@ def ingest_listen_files(spark: SparkSession, data_dir: str, options: Options = D
 def rejected_listen_lines(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List the lines of a delivery that cannot be loaded, and why, so that senders can repair them."""
     study = Study(spark, data_dir, options)
-    return study.store.put("rejected_listen_lines", parse_listens(study.table("listen_lines")).rejected)
+    with study.publishing() as changes:
+        return changes.replace("rejected_listen_lines", parse_listens(study.table("listen_lines")).rejected)
 
 
 def append_listen_delivery(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -49,8 +50,8 @@ def append_listen_delivery(spark: SparkSession, data_dir: str, options: Options
 def ingest_profile_files(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Load the exports ``profile_lines`` as one profile per user, and quarantine bad lines and files."""
     study = Study(spark, data_dir, options)
-    accepted, rejected = parse_profiles(study.table("profile_lines"))
-    with study.store.transaction() as changes:
+    with study.publishing() as changes:
+        accepted, rejected = parse_profiles(study.table("profile_lines"))
         changes.replace("rejected_profile_lines", rejected)
         return changes.replace("profiles", accepted)
 
@@ -58,4 +59,5 @@ def ingest_profile_files(spark: SparkSession, data_dir: str, options: Options =
 def rejected_profile_lines(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List the lines of profile exports that cannot be loaded, and why."""
     study = Study(spark, data_dir, options)
-    return study.store.put("rejected_profile_lines", parse_profiles(study.table("profile_lines")).rejected)
+    with study.publishing() as changes:
+        return changes.replace("rejected_profile_lines", parse_profiles(study.table("profile_lines")).rejected)

@@ -24,7 +24,8 @@ def sample_users(spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 def filtered_listens(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Publish the log without rare artists and inactive users, which features and models start from."""
     study = Study(spark, data_dir, options)
-    return study.store.put("filtered_listens", study.filtered_listens)
+    with study.publishing() as changes:
+        return changes.replace("filtered_listens", study.filtered_listens)
 
 
 def filter_funnel(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

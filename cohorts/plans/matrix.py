@@ -25,7 +25,7 @@ def artist_index(spark: SparkSession, data_dir: str, options: Options = DEFAULTS
 def user_artist_vectors(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Publish each user's row as a sparse vector, together with the artist numbering that it uses."""
     study = Study(spark, data_dir, options)
-    with study.store.transaction() as changes:
+    with study.publishing() as changes:
         index = changes.replace("artist_index", matrix.artist_index(study.matrix.cells))
         return changes.replace("user_artist_vectors", matrix.sparse_rows(study.matrix.cells, index))
 
@@ -33,7 +33,7 @@ def user_artist_vectors(spark: SparkSession, data_dir: str, options: Options = D
 def top_artist_matrix(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Publish every user's plays of the ten most played artists, and which artist each column is."""
     study = Study(spark, data_dir, options)
-    with study.store.transaction() as changes:
+    with study.publishing() as changes:
         legend = changes.replace("top_artist_columns", matrix.column_legend(study.matrix))
         return changes.replace("top_artist_matrix", matrix.wide_table(study.matrix, legend))
 

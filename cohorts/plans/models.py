@@ -27,9 +27,9 @@ def kmeans_k_search(spark: SparkSession, data_dir: str, options: Options = DEFAU
 def kmeans_minibatch(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Train centres on small random batches, report every epoch, and save the model and clusters."""
     study = Study(spark, data_dir, options)
-    training = minibatch.train(study.points, options.k, options.seed)
-    model = ClusterModel(study.scaler, training.centers)
-    with study.store.transaction() as changes:
+    with study.publishing() as changes:
+        training = minibatch.train(study.points, options.k, options.seed)
+        model = ClusterModel(study.scaler, training.centers)
         changes.replace("kmeans_model", model.to_table(spark))
         changes.replace("user_clusters", model.predict(study.features))
     return training.history
@@ -38,7 +38,8 @@ def kmeans_minibatch(spark: SparkSession, data_dir: str, options: Options = DEFA
 def kmeans_predict(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Assign today's users to clusters with a saved scaler and saved centres, without refitting."""
     study = Study(spark, data_dir, options)
-    return study.store.put("user_clusters", study.saved_model.predict(study.features))
+    with study.publishing() as changes:
+        return changes.replace("user_clusters", study.saved_model.predict(study.features))
 
 
 def kmeans_resume(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -67,8 +68,8 @@ def cocluster_embedding(spark: SparkSession, data_dir: str, options: Options = D
 def cocluster_fit(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Find communities of users and the artists they play, and save both memberships."""
     study = Study(spark, data_dir, options)
-    model = spectral.cocluster(study.matrix, options.biclusters, options.seed)
-    with study.store.transaction() as changes:
+    with study.publishing() as changes:
+        model = spectral.cocluster(study.matrix, options.biclusters, options.seed)
         users = changes.replace("user_biclusters", model.users)
         artists = changes.replace("artist_biclusters", model.artists)
     return spectral.Memberships(users, artists).both_sides()

@@ -59,7 +59,8 @@ def segment_top_tracks(spark: SparkSession, data_dir: str, options: Options = DE
 def recommend_from_history(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Publish 20 unsaved songs per account: own favourites, then saved artists, then popular songs."""
     study = Study(spark, data_dir, options)
-    return study.store.put("history_recommendations", study.recommender.from_history())
+    with study.publishing() as changes:
+        return changes.replace("history_recommendations", study.recommender.from_history())
 
 
 def recommend_by_cluster(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -75,8 +76,9 @@ def recommend_by_bicluster(spark: SparkSession, data_dir: str, options: Options
 def recommend_from_whole_segment(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Publish 20 unsaved songs per account and model from all plays of its listener's segment."""
     study = Study(spark, data_dir, options)
-    picks = study.recommender.from_whole_segments(study.table("user_segments"))
-    return study.store.put("segment_recommendations", picks)
+    with study.publishing() as changes:
+        picks = study.recommender.from_whole_segments(study.table("user_segments"))
+        return changes.replace("segment_recommendations", picks)
 
 
 def recommendation_hit_rate(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -95,5 +97,6 @@ def recommendation_hit_rate(spark: SparkSession, data_dir: str, options: Options
 
 def _recommend_by_peers(study: Study, model: str) -> DataFrame:
     """Missing or incomplete assignments count as empty, which leaves only the fallbacks."""
-    picks = study.recommender.from_peers(study.optional_table("user_segments"), [model])
-    return study.store.put(f"{model}_recommendations", picks.drop("model"))
+    with study.publishing() as changes:
+        picks = study.recommender.from_peers(study.optional_table("user_segments"), [model])
+        return changes.replace(f"{model}_recommendations", picks.drop("model"))

@@ -87,7 +87,7 @@ def segment_and_recommend(spark: SparkSession, data_dir: str, options: Options =
 @contextmanager
 def _segmenting(study: Study, fit_centers: FitCenters) -> Iterator[tuple[Transaction, Scorecard]]:
     """A transaction that holds both freshly fitted models, and the scorecard of their labels."""
-    with study.store.transaction() as changes:
+    with study.publishing() as changes:
         changes.forget(OPTIONAL_OUTPUTS)
         user_clusters, (user_biclusters, artist_biclusters) = concurrently(
             study.spark, lambda: _cluster(study, changes, fit_centers), lambda: _cocluster(study, changes)

@@ -1,5 +1,8 @@
 """The inputs of a job, and the derived tables that many jobs share. Each is worked out at most once."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohorts.functions.joins import keep_frequent
@@ -11,10 +14,10 @@ from cohorts.operators.recommend import Recommender
 from cohorts.operators.scaling import ClusterModel, Scaler
 from cohorts.options import DEFAULTS, Options
 from cohorts.sources.schemas import TABLES
-from cohorts.sources.store import Store
+from cohorts.sources.store import Store, Transaction
 from cohorts.sources.tables import conform, read_optional_table, read_table
 from cohorts.streaming import history as live_history
-from cohorts.workspace import materialize
+from cohorts.workspace import materialize, scratch_space
 
 SAVED_LISTS = "saved_lists"
 # The inputs that an earlier run's results can stand in for, and their names among those results.
@@ -36,6 +39,15 @@ class Study:
         """Where the job publishes."""
         return Store(self.spark, self.options.out_dir)
 
+    @contextmanager
+    def publishing(self) -> Iterator[Transaction]:
+        """Publish the block's changes together, then remove its intermediate tables.
+
+        This ends the study: afterwards only what was published can be read.
+        """
+        with scratch_space(), self.store.transaction() as changes:
+            yield changes
+
     def table(self, name: str) -> DataFrame:
         """An input table. A missing one is an error."""
         if self._results and name in PUBLISHED_AS:
