@@ -10,6 +10,7 @@ against all points is an unbiased estimate whose cost is linear in the number of
 
 import math
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ TOLERANCE = 0.01
 # The tolerance must be at least this many standard errors of the estimate.
 STANDARD_ERRORS = 4
 
-_DISTANCES_AT_ONCE = 2**17
+# A tile is worked through in squares of this side, which stay in the processor's cache.
+_SQUARE = 256
 _SUMS = "userid string, labeling int, own int, cluster int, total double, members bigint"
 _SCORES = "labeling string, n_users bigint, n_clusters int, silhouette double"
 
@@ -111,11 +113,7 @@ def _sum_tile(tile: pa.Table) -> pa.Table:
     labeling, cluster = np.array(found, dtype=np.int32).reshape(-1, 2).T
     membership = (labels[~is_scored][:, labeling] == cluster).astype(float)
 
-    step = max(1, _DISTANCES_AT_ONCE // max(1, len(others)))
-    lengths = (others**2).sum(axis=1)
-    totals = np.empty((len(scored), len(cluster)))
-    for start in range(0, len(scored), step):
-        totals[start : start + step] = _distances(scored[start : start + step], others, lengths) @ membership
+    totals = _summed_distances(scored, others, membership)
     return pa.table(
         {
             "userid": tile["userid"].take(np.flatnonzero(is_scored).repeat(len(cluster))),
@@ -128,11 +126,19 @@ def _sum_tile(tile: pa.Table) -> pa.Table:
     )
 
 
-def _distances(some: np.ndarray, others: np.ndarray, other_lengths: np.ndarray) -> np.ndarray:
-    lengths = (some**2).sum(axis=1, keepdims=True)
-    squared = -2 * some @ others.T
-    squared += lengths
-    squared += other_lengths
-    # What is left between equal vectors is rounding, which the square root would magnify.
-    squared[squared < 1e-14 * lengths] = 0
-    return np.sqrt(squared, out=squared)
+def _summed_distances(scored: np.ndarray, others: np.ndarray, membership: np.ndarray) -> np.ndarray:
+    """Each scored vector's total distance to the ``others`` that each column of ``membership`` marks."""
+    # One product gives |x|² - 2xy + |y|². Shrinking |x|² a little takes the rounding between equal
+    # vectors below zero, where the square root cannot magnify it.
+    left = np.column_stack([(scored**2).sum(axis=1) * (1 - 1e-14), -2 * scored, np.ones(len(scored))])
+    right = np.column_stack([np.ones(len(others)), others, (others**2).sum(axis=1)])
+    totals = np.zeros((len(scored), membership.shape[1]))
+    for rows, columns in product(_squares(len(scored)), _squares(len(others))):
+        squared = left[rows] @ right[columns].T
+        squared[squared < 0] = 0
+        totals[rows] += np.sqrt(squared, out=squared) @ membership[columns]
+    return totals
+
+
+def _squares(size: int) -> list[slice]:
+    return [slice(start, start + _SQUARE) for start in range(0, size, _SQUARE)]
