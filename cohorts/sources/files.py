@@ -13,6 +13,11 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._system.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
+
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
