@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohorts.functions.frames import estimated_bytes, task_count
+from cohorts.functions.frames import estimated_bytes, stack, task_count
 from cohorts.workspace import materialize
 
 HOT_KEY_SAMPLE = 0.01
@@ -49,22 +49,41 @@ def join_aggregate(rows: DataFrame, keys: Sequence[str], aggregate: Column) -> D
 
 
 def keep_frequent(rows: DataFrame, key: str, minimum: int, weight: str | None = None) -> DataFrame:
-    """The rows whose non-null ``key`` has at least ``minimum`` rows, or that much ``weight``.
+    """The rows whose non-null ``key`` has at least ``minimum`` rows, or that much ``weight``."""
+    total = F.sum(weight) if weight else F.count("*")
+    groups = _group_sizes(rows, [key], total.alias("_total")).where(F.col("_total") >= minimum)
+    return keep_listed(rows, groups.drop("_total"))
+
+
+def keep_listed(rows: DataFrame, *lists: DataFrame) -> DataFrame:
+    """The rows whose keys are on all ``lists``, in at most two scans.
 
-    Where the frequent keys are too many to broadcast, the common ones among them usually are not,
-    and hold most of the rows. Their rows pass without a shuffle, and only the long tail is shuffled.
+    A list has two columns: a key column of ``rows``, and about how many rows have that key. Where the
+    keys are too many to broadcast, the common ones among them usually are not, and hold most of the
+    rows. Their rows pass without a shuffle, and only the long tail is shuffled.
     """
-    total = F.sum(weight) if weight else F.count("*")
-    groups = _measured(_group_sizes(rows, [key], total.alias("_total")).where(F.col("_total") >= minimum))
-    frequent = groups.select(key)
-    if fits_broadcast(frequent):
-        kept = rows.join(F.broadcast(frequent), key, "semi")
-    elif fits_broadcast(common := materialize(groups.where(_share(groups) >= COMMON_KEY_SHARE).select(key))):
-        tail = rows.join(F.broadcast(common), key, "anti").join(frequent, key, "semi")
-        kept = rows.join(F.broadcast(common), key, "semi").unionByName(tail)
-    else:
-        kept = _salted_join(rows, frequent, [key], "semi", groups)
-    return kept.select(*rows.columns)
+    columns, long_lists = rows.columns, {}
+    for listed in lists:
+        key = listed.columns[0]
+        sizes = _measured(listed.toDF(key, "_rows"))
+        if fits_broadcast(sizes.select(key)):
+            rows = rows.join(F.broadcast(sizes.select(key)), key, "semi")
+        else:
+            long_lists[key] = sizes
+
+    passed = []
+    common = list(map(_common_keys, long_lists.values()))
+    if common and all(map(fits_broadcast, common)):
+        for key, keys in zip(long_lists, common):
+            rows = rows.join(F.broadcast(keys.withColumn(f"_common_{key}", F.lit(True))), key, "left")
+        is_common = F.expr(" AND ".join(f"_common_{key} IS NOT NULL" for key in long_lists))
+        passed, rows = [rows.where(is_common)], rows.where(~is_common)
+    # The tail of a single list has no hot key, but a row can be in the tail of one list and hot in another.
+    is_even = passed and len(long_lists) == 1
+    for key, sizes in long_lists.items():
+        keys = sizes.select(key)
+        rows = rows.join(keys, key, "semi") if is_even else _salted_join(rows, keys, [key], "semi", sizes)
+    return stack(part.select(*columns) for part in [*passed, rows])
 
 
 def _measured(table: DataFrame) -> DataFrame:
@@ -80,6 +99,10 @@ def _share(sizes: DataFrame) -> Column:
     return F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
 
 
+def _common_keys(sizes: DataFrame) -> DataFrame:
+    return materialize(sizes.where(_share(sizes) >= COMMON_KEY_SHARE).drop("_rows"))
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, sizes: DataFrame) -> DataFrame:
     hot_keys = F.broadcast(materialize(_hot_keys(sizes, on)))
     salts = F.coalesce("_salts", F.lit(1))

@@ -1,24 +1,25 @@
 """Find which of many terms occur in which of many texts, without testing every term against every text.
 
-Terms of a checked total length are broadcast as an Aho-Corasick automaton, with which each task reads
-its texts once. Beyond that length the same matches come from equi-joins.
+The terms become Aho-Corasick automata, with which each task reads its texts once. They are dealt into
+shards of a checked size, and one shard is broadcast at a time, so texts are never shuffled however many
+terms there are.
 """
 
+import math
 from collections.abc import Sequence
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohorts.functions.frames import task_count
-from cohorts.functions.joins import lookup_join
+from cohorts.functions.frames import stack
+from cohorts.functions.ranking import running_total
 from cohorts.workspace import materialize
 
 # An automaton of this many characters takes up to 200 MB in each Python worker.
-MAX_BROADCAST_CHARACTERS = 4_000_000
-# A term's anchor has the greatest of these widths, in bytes, that the term can fill.
-ANCHOR_WIDTHS = (1, 4, 8)
+SHARD_CHARACTERS = 4_000_000
 
 
 def match_terms(rows: DataFrame, texts: Sequence[Column], terms: DataFrame) -> DataFrame:
@@ -31,67 +32,34 @@ def match_terms(rows: DataFrame, texts: Sequence[Column], terms: DataFrame) -> D
     (characters,) = terms.agg(F.sum(F.length("term"))).first()
     if not characters:
         return rows.limit(0).withColumn("term", F.lit(""))
-    match = _match_by_automaton if characters <= MAX_BROADCAST_CHARACTERS else _match_by_joins
-    return match(rows, texts, terms)
+    if characters <= SHARD_CHARACTERS:
+        return _match(rows, texts, _broadcast_automaton(terms))
 
+    rows, matches = materialize(rows), []
+    placed = materialize(running_total(terms, ["term"], F.length("term"), "start"))
+    for shard in range(math.ceil(characters / SHARD_CHARACTERS)):
+        starts_here = F.col("start").between(shard * SHARD_CHARACTERS, (shard + 1) * SHARD_CHARACTERS - 1)
+        automaton = _broadcast_automaton(placed.where(starts_here))
+        matches.append(materialize(_match(rows, texts, automaton)))
+        automaton.destroy()
+    return stack(matches)
 
-def _match_by_automaton(rows: DataFrame, texts: Sequence[Column], terms: DataFrame) -> DataFrame:
+
+def _broadcast_automaton(terms: DataFrame) -> Broadcast:
     automaton = ahocorasick.Automaton()
     for term in terms.toArrow()["term"].to_numpy():
         automaton.add_word(term, term)
     automaton.make_automaton()
-    shared = rows.sparkSession.sparkContext.broadcast(automaton)
+    return terms.sparkSession.sparkContext.broadcast(automaton)
+
 
+def _match(rows: DataFrame, texts: Sequence[Column], automaton: Broadcast) -> DataFrame:
     @F.arrow_udf("array<string>")
     def terms_in(*columns: pa.Array) -> pa.Array:
-        scan = shared.value.iter
+        # A shard is empty if one long term spans it, and an empty automaton refuses to scan.
+        scan = automaton.value.iter if len(automaton.value) else lambda text: ()
         batch = zip(*(column.to_numpy(zero_copy_only=False) for column in columns))
         found = [{term for text in row if text for _, term in scan(text)} for row in batch]
         return pa.array(found, pa.list_(pa.string()))
 
     return rows.withColumn("term", F.explode(terms_in(*texts)))
-
-
-def _match_by_joins(rows: DataFrame, texts: Sequence[Column], terms: DataFrame) -> DataFrame:
-    rows = materialize(rows)
-    found = materialize(_terms_per_text(rows.select(F.explode(F.array(*texts)).alias("_text")), terms))
-    matched = rows.withColumn("_so_far", F.array())
-    for text in texts:
-        matched = lookup_join(matched.withColumn("_text", text), found, ["_text"], "left").select(
-            *rows.columns, F.array_union("_so_far", F.coalesce("_terms", F.array())).alias("_so_far")
-        )
-    return matched.select(*rows.columns, F.explode("_so_far").alias("term"))
-
-
-def _terms_per_text(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """The ``_terms`` in each distinct ``_text`` that has any, found through their first bytes: their anchors.
-
-    Every position of a text is looked up among the anchors, which says how long a term that starts
-    there could be, and the pieces of those lengths are looked up among the terms. The work per
-    position is bounded by the number of term lengths, however many terms share an anchor. UTF-8
-    bytes match exactly where characters do, and can be cut without counting from the start.
-    """
-    terms = terms.withColumn("piece", F.col("term").cast("binary"))
-    (longest,) = terms.agg(F.max(F.length("piece"))).first()
-    width = f"array_max(filter(array{ANCHOR_WIDTHS}, width -> width <= length(piece)))"
-    anchors = terms.groupBy(F.expr(f"substr(piece, 1, {width}) AS anchor")).agg(
-        F.collect_set(F.length("piece")).alias("lengths")
-    )
-
-    numbered = materialize(texts.where("_text != ''").distinct().withColumn("id", F.monotonically_increasing_id()))
-    positions = (
-        numbered.selectExpr("id", "binary(_text) AS bytes")
-        .repartition(task_count(texts.sparkSession), "id")
-        .selectExpr("*", f"explode(array{ANCHOR_WIDTHS}) AS width")
-        .where("width <= length(bytes)")
-        .selectExpr("*", "explode(sequence(1, length(bytes) - width + 1)) AS start")
-        .selectExpr("id", "substr(bytes, start, width) AS anchor", f"substr(bytes, start, {longest}) AS rest")
-    )
-    pieces = (
-        lookup_join(positions, anchors, ["anchor"])
-        .selectExpr("id", "rest", "explode(lengths) AS length")
-        .where("length <= length(rest)")
-        .selectExpr("id", "substr(rest, 1, length) AS piece")
-    )
-    found = lookup_join(pieces, terms, ["piece"]).groupBy("id").agg(F.collect_set("term").alias("_terms"))
-    return numbered.join(found, "id").drop("id")

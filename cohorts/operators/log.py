@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohorts.functions.frames import stack
-from cohorts.functions.joins import keep_frequent, lookup_join
+from cohorts.functions.joins import keep_listed, lookup_join
 from cohorts.functions.ranking import draw, running_total, top_per_group
+from cohorts.workspace import materialize
 
 HISTORY_PAGE = 500
 # Sketches of 2^14 buckets have a standard error of 0.8%, so that 5% is six standard errors.
@@ -13,8 +14,17 @@ SKETCH_BITS = 14
 
 
 def filter_listens(listens: DataFrame, min_artist_plays: int, min_user_plays: int) -> DataFrame:
-    """Drop rare artists, then the users left with too few plays. Each step runs once, in this order."""
-    return keep_frequent(keep_frequent(listens, "artist_name", min_artist_plays), "userid", min_user_plays)
+    """Drop rare artists, then the users left with too few plays. Each step runs once, in this order.
+
+    One count per user and artist decides both, and the log is then filtered in a single step.
+    """
+    cells = materialize(listens.groupBy("userid", "artist_name").count())
+
+    def frequent(counts: DataFrame, key: str, minimum: int) -> DataFrame:
+        return materialize(counts.groupBy(key).agg(F.sum("count").alias("plays")).where(F.col("plays") >= minimum))
+
+    artists = frequent(cells, "artist_name", min_artist_plays)
+    return keep_listed(listens, artists, frequent(keep_listed(cells, artists), "userid", min_user_plays))
 
 
 def funnel(stages: dict[str, DataFrame]) -> DataFrame:

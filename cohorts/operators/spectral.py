@@ -35,6 +35,8 @@ KRYLOV_DEPTH = 9
 MAX_RESTARTS = 40
 SPARE_VECTORS = 2
 MIN_CELLS_PER_TASK = 50_000
+# A task hashes one vector per node of its cells, so this also bounds its hash table.
+MAX_CELLS_PER_TASK = 1_000_000
 # Directions this much shorter, squared, than the vectors that span them are rounding noise.
 _NOISE = 1e-12
 
@@ -75,7 +77,7 @@ def embed(matrix: PlayMatrix, dimensions: int, seed: int, min_users: int = 0) ->
     """``side``, ``name``, ``total_plays`` and the ``vector`` of every user and artist."""
     spark = matrix.cells.sparkSession
     size = matrix.cells.count()
-    tasks = max(1, min(task_count(spark), size // MIN_CELLS_PER_TASK))
+    tasks = max(1, math.ceil(size / MAX_CELLS_PER_TASK), min(task_count(spark), size // MIN_CELLS_PER_TASK))
     (users, n_users), (artists, n_artists) = concurrently(
         spark,
         lambda: _nodes(matrix.users, "userid", size / tasks),

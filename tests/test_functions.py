@@ -133,9 +133,9 @@ def test_exact_quantiles(spark, monkeypatch, small_histogram):
     assert found["absent"] == [None] * 4
 
 
-@pytest.mark.parametrize("broadcast_characters", [0, 10**6])
-def test_match_terms_equals_testing_every_pair(spark, either_join, monkeypatch, broadcast_characters):
-    monkeypatch.setattr(substrings, "MAX_BROADCAST_CHARACTERS", broadcast_characters)
+@pytest.mark.parametrize("shard_characters", [150, 10**6])
+def test_match_terms_equals_testing_every_pair(spark, either_join, monkeypatch, shard_characters):
+    monkeypatch.setattr(substrings, "SHARD_CHARACTERS", shard_characters)
     dice = random.Random(3)
 
     def word(longest):
