@@ -5,9 +5,9 @@ every earlier save. No window or aggregate expresses this, yet a shared account
 than one task can hold.
 
 So an account's saves are cut into consecutive chunks of bounded size, and all chunks are played in
-parallel from an empty list. Then each chunk whose predecessor's outcome has changed is played again,
-starting from that outcome, until nothing changes. After n passes the first n chunks are right, so the
-result is always exact. A list tends to forget how it began, so far fewer passes usually suffice.
+parallel from an empty list, and then once more from their predecessor's outcome. That settles a list
+that has forgotten how it began. After that only each account's first unsettled chunk is played, whose
+start is final. So the result is exact, and no chunk is played more than three times.
 """
 
 import math
@@ -39,12 +39,18 @@ def surviving_saves(saves: DataFrame, limit: int) -> DataFrame:
     ranged = saves.distinct().repartitionByRange(ranges, "account_id", "moment", "turn")
     chunked = materialize(ranged.withColumn("chunk", F.spark_partition_id()))
     chunks = materialize(chunked.select(*_CHUNK).distinct())
-    outcomes = changed = materialize(_play(chunked, limit))
-    while not (stale := materialize(chunks.join(_handed_on(changed), _CHUNK, "semi"))).isEmpty():
-        starts = materialize(_handed_on(outcomes).join(stale, _CHUNK, "semi"))
-        replayed = materialize(_play(chunked.join(stale, _CHUNK, "semi").unionByName(starts), limit))
+    outcomes = materialize(_play(chunked, limit))
+    stale = due = materialize(chunks.join(_handed_on(chunks), _CHUNK, "semi"))
+    # Each stored file holds one range, so naming the due ranges skips the files of all others.
+    while due_ranges := [row.chunk for row in due.select("chunk").distinct().collect()]:
+        own_saves = chunked.where(F.col("chunk").isin(due_ranges)).join(due, _CHUNK, "semi")
+        starts = materialize(_handed_on(outcomes).join(due, _CHUNK, "semi"))
+        replayed = materialize(_play(own_saves.unionByName(starts), limit))
         changed = replayed.join(outcomes, [*_CHUNK, "moment", "turn"], "anti")
-        outcomes = materialize(outcomes.join(stale, _CHUNK, "anti").unionByName(replayed))
+        outcomes = materialize(outcomes.join(due, _CHUNK, "anti").unionByName(replayed))
+        unsettled = stale.join(due, _CHUNK, "anti").unionByName(chunks.join(_handed_on(changed), _CHUNK, "semi"))
+        stale = materialize(unsettled)
+        due = materialize(stale.groupBy("account_id").agg(F.min("chunk").alias("chunk")))
 
     last_chunks = chunks.groupBy("account_id").agg(F.max("chunk").alias("chunk"))
     return outcomes.join(last_chunks, _CHUNK, "semi").drop("chunk")
