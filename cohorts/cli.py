@@ -2,12 +2,14 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from types import ModuleType
 
 from pyspark.sql import SparkSession
 
+from cohorts.operators.scaling import METHODS as SCALING_METHODS
 from cohorts.options import DEFAULTS, Options
 from cohorts.plans import (
     accounts,
@@ -39,13 +41,20 @@ def _jobs_of(*modules: ModuleType) -> dict[str, Callable]:
 
 BATCH_JOBS = _jobs_of(runs, ingest, log, matrix, features, models, evaluation, recommendations, history, accounts)
 STREAM_JOBS = _jobs_of(streams)
+LIST_SUPERSEDED = "superseded_parts"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job."""
     arguments = _parser().parse_args(argv)
-    options = Options(**{field.name: getattr(arguments, field.name) for field in fields(Options)})
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("cohorts").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(arguments.master)
+    if arguments.job == LIST_SUPERSEDED:
+        for folder in Store(spark, arguments.out_dir).superseded_parts():
+            print(folder)
+        return
+    options = Options(**{field.name: getattr(arguments, field.name) for field in fields(Options)})
     run = _run_batch if arguments.job in BATCH_JOBS else _run_stream
     with scratch_space():
         run(spark, arguments, options)
@@ -75,10 +84,13 @@ def _run_stream(spark: SparkSession, arguments: argparse.Namespace, options: Opt
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--out", dest="out_dir", required=True, help="folder that results are published to")
+    session.add_argument("--master", help="Spark master, when not started by spark-submit")
+
+    common = argparse.ArgumentParser(add_help=False, parents=[session])
     common.set_defaults(**vars(DEFAULTS))
     common.add_argument("--data", required=True, help="folder of input tables")
-    common.add_argument("--out", dest="out_dir", required=True, help="folder that results are published to")
     common.add_argument("--results", dest="results_dir", help="earlier results to take labels and models from")
     common.add_argument("--min-artist-plays", type=int, help="drop artists with fewer plays (%(default)s)")
     common.add_argument("--min-user-plays", type=int, help="then drop users with fewer plays (%(default)s)")
@@ -88,7 +100,15 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--row-limit", type=int, help="trial run: use only this many rows of the log")
     common.add_argument("--user-sample", type=int, help="trial run: use only this many random users")
     common.add_argument("--skip-k-search", dest="search_k", action="store_false", help="do not score other k")
-    common.add_argument("--master", help="Spark master, when not started by spark-submit")
+    common.add_argument("--k-range", type=int, nargs=2, metavar=("FROM", "TO"), help="the k to score (3 10)")
+    common.add_argument("--scaling", choices=SCALING_METHODS, help="how features are scaled (%(default)s)")
+    common.add_argument("--mini-batch", action="store_true", help="train centres on small random batches")
+    common.add_argument("--epochs", type=int, help="number of mini-batches (%(default)s)")
+    common.add_argument("--batch-size", type=int, help="users in a mini-batch (%(default)s)")
+    common.add_argument("--components", type=int, help="principal components to project on (%(default)s)")
+    common.add_argument("--top-artists", type=int, help="length of artist lists (%(default)s)")
+    common.add_argument("--recommendations", type=int, help="songs per account (%(default)s)")
+    common.add_argument("--silhouette-tolerance", type=float, help="allowed error; 0 is exact (%(default)s)")
 
     batch = argparse.ArgumentParser(add_help=False, parents=[common])
     batch.add_argument("--show", type=int, default=10, help="number of result rows to print (%(default)s)")
@@ -103,4 +123,6 @@ def _parser() -> argparse.ArgumentParser:
         for name, job in jobs.items():
             text = inspect.getdoc(job)
             commands.add_parser(name, parents=[parent], help=text.splitlines()[0], description=text)
+    text = "Print the folders of an output folder that no current table needs. Nothing is removed."
+    commands.add_parser(LIST_SUPERSEDED, parents=[session], help=text, description=text)
     return parser

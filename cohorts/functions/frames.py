@@ -30,6 +30,14 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def hold(rows: DataFrame, limit: int, what: str) -> DataFrame:
+    """Compute a table that ought to be small once, and keep it at hand instead of writing it to storage."""
+    collected = rows.limit(limit + 1).toArrow()
+    if len(collected) > limit:
+        raise ValueError(f"more than {limit} {what}")
+    return rows.sparkSession.createDataFrame(collected, rows.schema).coalesce(1)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name; absent columns are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

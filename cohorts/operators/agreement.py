@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohorts.functions.frames import collect_at_most, local_table
+from cohorts.functions.frames import collect_at_most, hold, local_table
 from cohorts.operators.behavior import NO_GROUP
 from cohorts.operators.clusters import MAX_CLUSTERS
-from cohorts.workspace import materialize
 
 ALL = "All"
 
@@ -14,7 +13,8 @@ ALL = "All"
 def contingency(assignments: DataFrame) -> DataFrame:
     """``n_users`` per ``kmeans_cluster`` and ``bicluster``, with totals where a label is null."""
     cells = assignments.groupBy("kmeans_cluster", "bicluster").count()
-    return materialize(cells.cube("kmeans_cluster", "bicluster").agg(F.expr("sum(count) AS n_users")))
+    counts = cells.cube("kmeans_cluster", "bicluster").agg(F.expr("sum(count) AS n_users"))
+    return hold(counts, (MAX_CLUSTERS + 1) ** 2, "pairs of labels")
 
 
 def scores(counts: DataFrame) -> DataFrame:

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from cohorts.functions.frames import stack
 from cohorts.functions.joins import lookup_join
-from cohorts.functions.ranking import draw, top_per_group
+from cohorts.functions.ranking import draw, running_total, top_per_group
 from cohorts.functions.threads import concurrently
 from cohorts.operators.matrix import TOP_ARTISTS, PlayMatrix, chart_axis, chart_grid
+from cohorts.workspace import materialize
 
 HEATMAP_SIZE = 150
+# A long run of chart places is generated in pieces of this length, never as one array.
+_STRIDE = 10_000
 
 
 class Biclusters:
@@ -73,11 +76,56 @@ class Biclusters:
 
     def top_artists(self, limit: int = TOP_ARTISTS) -> DataFrame:
         """The member artists that each bicluster's own users play most; unplayed ones compete with 0."""
-        facts = stack([self.artists, self.cells().drop("userid")])
-        plays = facts.groupBy("bicluster", "artist_name").agg(F.expr("coalesce(sum(play_count), 0) AS plays"))
-        ranked = top_per_group(plays, ["bicluster"], [F.desc("plays"), "artist_name"], limit)
+        ranked = top_per_group(self._artist_plays(self.cells()), ["bicluster"], [F.desc("plays"), "artist_name"], limit)
         return ranked.select("bicluster", "rank", "artist_name", "plays")
 
+    def unplayed_artists(self, limit: int = TOP_ARTISTS) -> DataFrame:
+        """For every member user, the ``limit`` first artists of their bicluster's chart that they never played.
+
+        A user who has played n of the chart's artists finds these among its first n + ``limit`` places. So
+        the work grows with the cells of the matrix, and not with users times artists.
+        """
+        cells = materialize(self.cells())
+        in_order = ["bicluster", F.desc("plays"), "artist_name"]
+        chart = materialize(running_total(self._artist_plays(cells), in_order, F.lit(1), "place"))
+        played = lookup_join(cells, chart.select("artist_name", "place"), ["artist_name"])
+
+        # Each user's own row is counted too.
+        depth = F.expr(f"count(*) - 1 + {limit} AS depth")
+        depths = materialize(stack([self.users, cells]).groupBy("userid", "bicluster").agg(depth))
+        tops = chart.groupBy("bicluster").agg(F.min("place").alias("top"))
+        places = (
+            lookup_join(depths, tops, ["bicluster"])
+            .selectExpr("*", f"explode(sequence(top, top + depth - 1, {_STRIDE})) AS start")
+            .withColumn("place", F.expr(f"explode(sequence(start, least(start + {_STRIDE}, top + depth) - 1))"))
+            .select("userid", "bicluster", "place")
+        )
+        first = top_per_group(places.join(played, ["userid", "place"], "anti"), ["userid"], ["place"], limit)
+        named = lookup_join(materialize(first), chart, ["bicluster", "place"])
+        return named.select("userid", "rank", "bicluster", "artist_name", "plays")
+
+    def member_profiles(self, top_artists: DataFrame) -> DataFrame:
+        """Every member's plays in all and inside its bicluster, and its ``top_rank`` among ``top_artists``."""
+        cells = materialize(self.cells())
+        totals = {"inside_plays": F.sum("play_count"), "inside_cells": F.count("*")}
+
+        def profiles(side: str, key: str, margin: DataFrame, labels: DataFrame) -> DataFrame:
+            inside = cells.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+            members = margin.join(labels, key).join(inside, key, "left").fillna(0, list(totals))
+            return members.withColumnRenamed(key, "name").withColumn("side", F.lit(side))
+
+        ranks = top_artists.selectExpr("artist_name", "rank AS top_rank")
+        ranked = self._artist_labels.join(ranks, "artist_name", "left")
+        sides = [
+            profiles("user", "userid", self._matrix.users, self._user_labels),
+            profiles("artist", "artist_name", self._matrix.artists, ranked),
+        ]
+        return stack(sides).select("side", "name", "bicluster", "total_plays", *totals, "top_rank")
+
+    def _artist_plays(self, cells: DataFrame) -> DataFrame:
+        facts = stack([self.artists, cells.drop("userid")])
+        return facts.groupBy("bicluster", "artist_name").agg(F.expr("coalesce(sum(play_count), 0) AS plays"))
+
     def heatmap_sample(self, seed: int, size: int = HEATMAP_SIZE) -> DataFrame:
         """The cells, zeros included, of randomly drawn members, with both axes ordered by bicluster."""
 

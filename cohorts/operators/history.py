@@ -77,6 +77,52 @@ def replay(lists: DataFrame, events: DataFrame, limit: int = LIST_LIMIT) -> Data
     return _as_lists(rank_within(survivors, ["account_id"], _newest_first(), limit, "position"))
 
 
+def last_events(events: DataFrame) -> DataFrame:
+    """Each account's ``last_event``, as a struct that sorts in the order in which events apply."""
+    return events.groupBy("account_id").agg(F.max(_event_order()).alias("last_event"))
+
+
+def late_accounts(events: DataFrame, progress: DataFrame) -> DataFrame:
+    """The accounts with one of ``events`` that does not come after their ``last_event`` in ``progress``."""
+    earliest = events.groupBy("account_id").agg(F.min(_event_order()).alias("earliest"))
+    return earliest.join(progress, "account_id").where("earliest <= last_event").select("account_id")
+
+
+def advance(
+    lists: DataFrame, events: DataFrame, late: DataFrame, starting_lists: DataFrame, journal: DataFrame
+) -> DataFrame:
+    """The ``lists`` after new ``events``, where the ``late`` accounts have already applied later ones.
+
+    Only those accounts go back: they replay their ``journal``, which includes the new events, from their
+    ``starting_lists``. Without any, neither table is read.
+    """
+    late = materialize(late)
+    if late.isEmpty():
+        return replay(lists, events)
+
+    def rewound(current: DataFrame, complete: DataFrame) -> DataFrame:
+        in_order = lookup_join(current, late, ["account_id"], "anti")
+        return in_order.unionByName(lookup_join(complete.select(*current.columns), late, ["account_id"], "semi"))
+
+    return replay(rewound(lists, starting_lists), materialize(rewound(events, journal)))
+
+
+def without_cleared_names(journal: DataFrame) -> DataFrame:
+    """The ``journal`` without the names in commits that a later clear has erased. It replays the same."""
+    marked = lookup_join(journal, last_events(journal.where("kind = 'clear'")), ["account_id"], "left")
+    is_erased = _event_order() < F.col("last_event")
+    return erase_names(marked, is_erased).select(*journal.columns)
+
+
+def erase_names(events: DataFrame, condition: Column) -> DataFrame:
+    """Blank the events that meet ``condition``. They save nothing any more, but still count as seen."""
+    return events.withColumns({name: F.when(condition, None).otherwise(F.col(name)) for name in NAMES})
+
+
+def _event_order() -> Column:
+    return F.struct("occurred_at", "event_id")
+
+
 def _timed(events: DataFrame, kind: str) -> DataFrame:
     usable = events.where(f"kind = '{kind}' AND account_id != ''")
     return usable.selectExpr("account_id", "unix_micros(occurred_at) AS moment", "event_id AS turn", *NAMES)

@@ -1,6 +1,6 @@
 """Choosing the number of clusters: the figures behind the elbow and silhouette curves."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -11,18 +11,18 @@ from cohorts.operators import kmeans, silhouette
 from cohorts.operators.clusters import Geometry
 from cohorts.workspace import materialize
 
-CANDIDATES = range(3, 11)
-
 _SCHEMA = (
     "k int, inertia double, silhouette double, davies_bouldin double, calinski_harabasz double, "
     "is_best boolean, centers array<array<double>>"
 )
 
 
-def search(points: DataFrame, seed: int, candidates: Sequence[int] = CANDIDATES) -> DataFrame:
-    """Fit and score each candidate k. The highest silhouette ``is_best``, the smallest k on a tie."""
+def score(
+    points: DataFrame, clusterings: Mapping[int, kmeans.Clustering], seed: int, tolerance: float = silhouette.TOLERANCE
+) -> DataFrame:
+    """Score the clustering of each k. The highest silhouette ``is_best``, the smallest k on a tie."""
     spark = points.sparkSession
-    fits = {f"k{k}": fit for k, fit in sorted(kmeans.fit_each(points, candidates, seed).items())}
+    fits = {f"k{k}": fit for k, fit in sorted(clusterings.items())}
     if not fits:
         return empty_table(spark, _SCHEMA)
 
@@ -31,10 +31,8 @@ def search(points: DataFrame, seed: int, candidates: Sequence[int] = CANDIDATES)
         labeled = with_nearest(labeled, fit.centers).drop("distance").withColumnRenamed("cluster", name)
     labeled = materialize(labeled)
     geometry = Geometry(labeled, fit.centers.shape[1], tuple(fits))
-    silhouettes, separations = (
-        {row.labeling: row for row in scores.collect()}
-        for scores in concurrently(spark, lambda: silhouette.estimate(labeled, seed, list(fits)), geometry.separation)
-    )
+    tables = concurrently(spark, lambda: silhouette.estimate(labeled, seed, list(fits), tolerance), geometry.separation)
+    silhouettes, separations = ({row.labeling: row for row in scores.collect()} for scores in tables)
 
     scored = [name for name in fits if silhouettes[name].silhouette is not None]
     best = max(scored, key=lambda name: silhouettes[name].silhouette, default=None)

@@ -1,30 +1,36 @@
 """K-means with many starts, for several numbers of clusters at once.
 
 Spark ML fits one start per job, so a search over eight values of k with ten starts each would read
-the users thousands of times. Here one pass over the users advances every start together. The starts
-are seeded on a small weighted sample, which leaves few passes to run.
+the users thousands of times. Here one pass over the users advances every start together, and a start
+runs until no point changes cluster, or for ``MAX_ITERATIONS``.
+
+Starts are seeded by k-means|| (Bahmani et al., 2012), whose passes they share too: a few rounds draw
+candidates from all points, every point then joins its nearest candidate, and each start clusters those
+weighted groups in its own random way.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohorts.functions.passes import PointSet, cached_points
+from cohorts.functions.passes import PointSet, as_matrix, cached_points
 from cohorts.functions.ranking import uniform
 from cohorts.functions.vectors import squared_distances, with_nearest
 from cohorts.operators import centers as steps
 
 STARTS = 10
 MAX_ITERATIONS = 300
-# A start has settled when an iteration moves at most this share of the points to another cluster.
-SETTLED_SHARE = 0.005
-SEED_SAMPLE = 2000
-SEED_ITERATIONS = 50
-MAX_SEED_ATTEMPTS = 4
+CANDIDATE_ROUNDS = 4
+# Candidates drawn in a round, or twice the largest k if that is more.
+OVERSAMPLING = 128
+# A start keeps the best of this many ways to cluster the candidates.
+SEEDINGS = 3
 
 
 @dataclass(frozen=True)
@@ -58,7 +64,7 @@ def fit(points: DataFrame, k: int, seed: int, key: str = "userid") -> Clustering
     """The best of ``STARTS`` clusterings of the ``vector`` column. ``key`` must be unique."""
     with cached_points(points, key) as cached:
         require_points(cached.size, k)
-        return _best_of_starts(cached, _seed_sample(cached, k, seed), [k], seed)[k]
+        return _best_of_starts(cached, _weighted_candidates(cached, k, seed), [k], seed)[k]
 
 
 def fit_each(points: DataFrame, ks: Sequence[int], seed: int, key: str = "userid") -> dict[int, Clustering]:
@@ -66,14 +72,14 @@ def fit_each(points: DataFrame, ks: Sequence[int], seed: int, key: str = "userid
     with cached_points(points, key) as cached:
         if not cached.size:
             return {}
-        vectors, weights = _seed_sample(cached, max(ks) + 1, seed)
+        vectors, weights = _weighted_candidates(cached, max(ks) + 1, seed)
         return _best_of_starts(cached, (vectors, weights), [k for k in ks if k < len(vectors)], seed)
 
 
 def refit(points: DataFrame, centers: np.ndarray, key: str = "userid") -> np.ndarray:
     """``centers``, in their order, moved until no point changes cluster. Nothing is random."""
     with cached_points(points, key) as cached:
-        return _descend(cached, [centers], settled_share=0)[0].means if cached.size else centers
+        return _descend(cached, [centers])[0].means if cached.size else centers
 
 
 def require_points(size: int, k: int) -> None:
@@ -82,41 +88,54 @@ def require_points(size: int, k: int) -> None:
         raise ValueError(f"{k} clusters need at least {k} points, but there are {size}")
 
 
-def _seed_sample(points: PointSet, distinct: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """About ``SEED_SAMPLE`` distinct vectors, and how many points each stands for.
+def _weighted_candidates(points: PointSet, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the number of the points around each candidate. There are ``k`` if so many vectors differ."""
+    wanted = max(OVERSAMPLING, 2 * k)
+    candidates: set[tuple[float, ...]] = set()
+    for number in count(1):
+        drawn = _draw_far_points(points, np.array(sorted(candidates)), wanted, uniform(seed, F.lit(number), "id"))
+        candidates.update(drawn)
+        if len(drawn) < wanted or (number >= CANDIDATE_ROUNDS and len(candidates) >= k):
+            break
+    ((groups, _),) = _take_steps(points, [_Step(np.array(sorted(candidates)), before=None)])
+    return groups.means, groups.sizes
+
+
+def _draw_far_points(points: PointSet, candidates: np.ndarray, wanted: int, lot: Column) -> list[tuple[float, ...]]:
+    """Up to ``wanted`` points, drawn in proportion to their squared distance from the nearest candidate.
 
-    This is a lightweight coreset (Bachem, Lucic and Krause, 2018). A point's chance grows with its
-    squared distance from the mean, so the lone heavy listener who needs a cluster of their own is
-    never missed. The sample has ``distinct`` different vectors if the data does.
+    The points with the smallest exponential lot over that distance are such a draw, so one pass suffices.
     """
-    moments = points.total(lambda vectors: np.append(vectors.sum(axis=0), (vectors**2).sum()))
-    mean = moments[:-1] / points.size
-    scatter = max(moments[-1] - points.size * mean @ mean, 1e-12 * moments[-1]) or 1.0
-    importance = 1 / points.size + squared_distances(mean[None])[0] / float(scatter)
-    sampled = points.rows.withColumn("chance", F.least(importance * (SEED_SAMPLE / 2), F.lit(1.0)))
-    rows = sampled.where(uniform(seed, "id") < F.col("chance")).select("vector", "chance").collect()
-    if len({tuple(row.vector) for row in rows}) < distinct:
-        rare = points.rows.select("vector").distinct().orderBy("vector").limit(distinct)
-        rows += rare.withColumn("chance", F.lit(1.0)).collect()
-    vectors, copy_of = np.unique([row.vector for row in rows], axis=0, return_inverse=True)
-    return vectors, np.bincount(copy_of.ravel(), [1 / row.chance for row in rows])
+
+    def with_waits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, gaps = as_matrix(batch["vector"]), np.ones(len(batch))
+            if len(candidates):
+                gaps = steps.squared_gaps(vectors, candidates[steps.nearest(vectors, candidates)])
+            far = batch.filter(gaps > 0)
+            yield pa.record_batch({"wait": far["lot"].to_numpy() / gaps[gaps > 0], "vector": far["vector"]})
+
+    lots = points.rows.select("vector", (-F.log1p(-lot)).alias("lot"))
+    waits = lots.mapInArrow(with_waits, "wait double, vector array<double>")
+    return [tuple(row.vector) for row in waits.orderBy("wait").limit(wanted).collect()]
 
 
 def _seed(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """First centres for one start. Small samples have more poor optima, and afford more attempts."""
-    attempts = min(MAX_SEED_ATTEMPTS, max(1, SEED_SAMPLE // len(vectors)))
+    """First centres for one start."""
     settled = [
-        steps.settle(vectors, weights, steps.spread_seeds(vectors, weights, k, random), SEED_ITERATIONS)
-        for _ in range(attempts)
+        steps.settle(vectors, weights, steps.spread_seeds(vectors, weights, k, random), MAX_ITERATIONS)
+        for _ in range(SEEDINGS)
     ]
     return min(settled, key=lambda centers: steps.inertia(vectors, centers, weights))
 
 
 def _best_of_starts(
-    points: PointSet, sample: tuple[np.ndarray, np.ndarray], ks: Sequence[int], seed: int
+    points: PointSet, candidates: tuple[np.ndarray, np.ndarray], ks: Sequence[int], seed: int
 ) -> dict[int, Clustering]:
-    starts = [_seed(*sample, k, np.random.default_rng([seed, k, start])) for k in ks for start in range(STARTS)]
-    results = _descend(points, starts, SETTLED_SHARE)
+    seeds = (_seed(*candidates, k, np.random.default_rng([seed, k, start])) for k in ks for start in range(STARTS))
+    # Starts with the same centres would take the same steps.
+    starts = dict.fromkeys(tuple(sorted(map(tuple, centers))) for centers in seeds)
+    results = _descend(points, list(map(np.array, starts)))
 
     def flaws(result: Clustering) -> tuple[int, float]:
         return (result.sizes == 0).sum(), result.inertia
@@ -124,10 +143,10 @@ def _best_of_starts(
     return {k: min((result for result in results if len(result.centers) == k), key=flaws).largest_first() for k in ks}
 
 
-def _descend(points: PointSet, starts: Sequence[np.ndarray], settled_share: float) -> list[Clustering]:
+def _descend(points: PointSet, starts: Sequence[np.ndarray]) -> list[Clustering]:
     """Lloyd's algorithm over all points from each start, in one Spark job per iteration.
 
-    A start's result is the grouping that the next iteration was seen to leave settled.
+    A start's result is the grouping that the next iteration was seen to leave unchanged.
     """
     results: dict[int, Clustering] = {}
     moving = {start: _Step(centers, before=None) for start, centers in enumerate(starts)}
@@ -135,7 +154,7 @@ def _descend(points: PointSet, starts: Sequence[np.ndarray], settled_share: floa
         if not moving:
             break
         for start, (clustering, moved) in zip(list(moving), _take_steps(points, list(moving.values()))):
-            if moved <= settled_share * points.size:
+            if not moved:
                 del moving[start]
             else:
                 results[start] = clustering

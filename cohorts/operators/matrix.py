@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohorts.functions.frames import as_array
+from cohorts.functions.frames import as_array, hold
 from cohorts.functions.joins import join_aggregate, keep_frequent, lookup_join
 from cohorts.functions.ranking import Order, running_total, top_overall, top_per_group
 from cohorts.workspace import materialize
@@ -111,7 +111,7 @@ def corner(matrix: PlayMatrix, size: int = CORNER_SIZE) -> DataFrame:
 
 def chart_axis(members: DataFrame, order: Order, size: int, number: str) -> DataFrame:
     """At most ``size`` users or artists, numbered from 0 in the column ``number``."""
-    return materialize(top_overall(members, order, size, number).withColumn(number, F.expr(f"{number} - 1")))
+    return hold(top_overall(members, order, size, number).withColumn(number, F.expr(f"{number} - 1")), size, "labels")
 
 
 def chart_grid(matrix: PlayMatrix, users: DataFrame, artists: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ Scoring every point is exact, and its arithmetic is quadratic by definition. Sco
 against all points is an unbiased estimate whose cost is linear in the number of users.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from itertools import product
@@ -21,7 +22,8 @@ from cohorts.functions.frames import local_table, task_count
 from cohorts.functions.passes import as_matrix
 from cohorts.functions.ranking import uniform
 
-MAX_BLOCK = 16_384
+# Two blocks of this many points take about 70 MB. The shuffle shrinks in proportion as blocks grow.
+MAX_BLOCK = 262_144
 MIN_BLOCK = 512
 FIRST_SAMPLE = 10_000
 TOLERANCE = 0.01
@@ -36,12 +38,18 @@ _SCORES = "labeling string, n_users bigint, n_clusters int, silhouette double"
 
 def exact(points: DataFrame, labelings: Sequence[str] = ("cluster",)) -> DataFrame:
     """One row of ``labeling, n_users, n_clusters, silhouette`` per label column of ``points``."""
-    return _score(points, labelings, sample_size=math.inf, seed=0)
+    return _score(points, labelings, tolerance=0, seed=0)
 
 
-def estimate(points: DataFrame, seed: int, labelings: Sequence[str] = ("cluster",)) -> DataFrame:
-    """Like ``exact``, to within ``TOLERANCE``. The sample grows until its standard error allows that."""
-    return _score(points, labelings, FIRST_SAMPLE, seed)
+def estimate(
+    points: DataFrame, seed: int, labelings: Sequence[str] = ("cluster",), tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Like ``exact``, to within ``tolerance``.
+
+    The sample starts at ``FIRST_SAMPLE`` points and grows until its standard error allows that. Both
+    figures are logged.
+    """
+    return _score(points, labelings, tolerance, seed)
 
 
 def point_score(own_mean: str, other_mean: str) -> str:
@@ -49,22 +57,24 @@ def point_score(own_mean: str, other_mean: str) -> str:
     return f"coalesce(try_divide({other_mean} - {own_mean}, greatest({own_mean}, {other_mean})), 0)"
 
 
-def _score(points: DataFrame, labelings: Sequence[str], sample_size: float, seed: int) -> DataFrame:
+def _score(points: DataFrame, labelings: Sequence[str], tolerance: float, seed: int) -> DataFrame:
     spark = points.sparkSession
     size = points.count()
     if not size:
         return local_table(spark, [(name, 0, 0, None) for name in labelings], _SCORES)
 
     labeled = points.select("userid", "vector", F.array(*labelings).alias("labels"))
+    sample_size = min(FIRST_SAMPLE, size) if tolerance else size
     while True:
-        share = min(1.0, sample_size / size)
-        scored = labeled.where(uniform(seed, F.lit("silhouette"), "userid") < share)
-        results = _mean_scores(_distance_sums(scored, share * size, labeled, size)).collect()
-        unlimited = (STANDARD_ERRORS * max(result.deviation for result in results) / TOLERANCE) ** 2
-        needed = unlimited / (1 + unlimited / size)
-        if share * size >= needed:
+        scored = labeled.where(uniform(seed, F.lit("silhouette"), "userid") < sample_size / size)
+        results = _mean_scores(_distance_sums(scored, sample_size, labeled, size)).collect()
+        deviation = max(result.deviation for result in results)
+        error = deviation * math.sqrt(1 / sample_size - 1 / size)
+        if STANDARD_ERRORS * error <= tolerance:
             break
-        sample_size = 1.2 * needed
+        needed = 1 / ((tolerance / STANDARD_ERRORS / deviation) ** 2 + 1 / size)
+        sample_size = min(math.ceil(1.2 * needed), size)
+    logging.getLogger(__name__).info("scored %d of %d users, standard error %.5f", results[0].scored, size, error)
     rows = [
         (labelings[result.labeling], size, result.n_clusters, result.mean if 1 < result.n_clusters < size else None)
         for result in results
@@ -102,6 +112,7 @@ def _mean_scores(sums: DataFrame) -> DataFrame:
         F.expr(f"avg({point_score('a', 'b')}) AS mean"),
         F.expr(f"stddev_pop({point_score('a', 'b')}) AS deviation"),
         F.expr("max(n_clusters) AS n_clusters"),
+        F.expr("count(*) AS scored"),
     )
 
 

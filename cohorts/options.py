@@ -1,7 +1,10 @@
 """The settings that jobs share."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+_COUNTS = "k biclusters row_limit user_sample epochs batch_size components top_artists recommendations".split()
+
 
 @dataclass(frozen=True)
 class Options:
@@ -9,8 +12,8 @@ class Options:
 
     Attributes:
         out_dir: Store that outputs are published to. By default a new folder in the workspace.
-        results_dir: Store of earlier jobs. Its labels, model and behaviour table are used in place
-            of those in the data folder, and so are its saved songs if it has any.
+        results_dir: Store of earlier jobs. Whichever of labels, model, behaviour groups and saved
+            songs it has are used in place of those that come from the data folder.
         min_artist_plays: Artists with fewer plays are filtered out first.
         min_user_plays: Users with fewer remaining plays are filtered out next.
         k: Number of k-means clusters.
@@ -19,6 +22,17 @@ class Options:
         row_limit: Use only this many rows of the log, in export order, for a trial run.
         user_sample: Use only this many randomly drawn users, for a trial run.
         search_k: Whether whole runs also score other numbers of clusters.
+        k_range: The least and the greatest number of clusters that a search scores, by default 3 and 10.
+            Giving it makes ``cluster_and_profile`` search too.
+        scaling: How features are scaled for clustering: ``standard`` or ``minmax``.
+        mini_batch: Train the centres of runs on small random batches instead of on all users.
+        epochs: Number of mini-batches.
+        batch_size: Number of users in a mini-batch.
+        components: Number of principal components that users are projected on.
+        top_artists: Length of the artist lists of users and biclusters.
+        recommendations: Number of songs recommended to each account.
+        silhouette_tolerance: The error allowed where a silhouette is estimated from a sample of users
+            that are scored against all users. With 0 every user is scored.
     """
 
     out_dir: str | None = None
@@ -31,14 +45,32 @@ class Options:
     row_limit: int | None = None
     user_sample: int | None = None
     search_k: bool = True
+    k_range: Sequence[int] | None = None
+    scaling: str = "standard"
+    mini_batch: bool = False
+    epochs: int = 30
+    batch_size: int = 256
+    components: int = 2
+    top_artists: int = 10
+    recommendations: int = 20
+    silhouette_tolerance: float = 0.01
 
     def __post_init__(self) -> None:
-        for name in ("k", "biclusters", "row_limit", "user_sample"):
+        for name in _COUNTS:
             value = getattr(self, name)
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}")
-        if self.seed < 0:
-            raise ValueError(f"seed must not be negative, not {self.seed}")
+        for name in ("seed", "silhouette_tolerance"):
+            if getattr(self, name) < 0:
+                raise ValueError(f"{name} must not be negative, not {getattr(self, name)}")
+        if not self.k_candidates or self.k_candidates[0] < 2:
+            raise ValueError(f"k_range must rise from at least 2, unlike {self.k_range}")
+
+    @property
+    def k_candidates(self) -> range:
+        """The numbers of clusters that a search scores."""
+        least, greatest = self.k_range or (3, 10)
+        return range(least, greatest + 1)
 
 
 DEFAULTS = Options()

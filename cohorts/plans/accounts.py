@@ -10,22 +10,22 @@ from cohorts.plans.study import Study
 def user_directory(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List the first 1,500 segmented users for the user picker, or those of the log if there are none."""
     study = Study(spark, data_dir, options)
-    assignments = study.optional_table("user_segments")
-    if assignments.isEmpty():
-        return accounts.directory(study.optional_table("listens"), "listens")
-    return accounts.directory(assignments, "user_segments")
+    segmented = study.segmented_users(optional=True)
+    if segmented.isEmpty():
+        return accounts.directory(study.optional_table("listens", ["userid"]), "listens")
+    return accounts.directory(segmented, "user_segments")
 
 
 def validate_user_lookups(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Check every looked-up user id against the segmented users and the log."""
     study = Study(spark, data_dir, options)
-    return accounts.validate_lookups(study.table("app_requests"), study.table("user_segments"), study.listens)
+    return accounts.validate_lookups(study.table("app_requests"), study.segmented_users(), study.listens)
 
 
 def user_cards(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Build every segmented user's card: both labels, behaviour group and fellow members."""
     study = Study(spark, data_dir, options)
-    return segments.user_cards(study.table("user_segments"), study.behavior)
+    return segments.user_cards(study.user_labels(), study.behavior)
 
 
 def representative_accounts(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

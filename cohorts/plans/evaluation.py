@@ -7,7 +7,8 @@ from cohorts.functions.frames import stack
 from cohorts.operators import agreement, clusters, report, segments, silhouette
 from cohorts.operators.features import NUMERIC_FEATURES
 from cohorts.options import DEFAULTS, Options
-from cohorts.plans.scorecard import Scorecard, write_outputs
+from cohorts.plans.fits import ARTIST_LABELS
+from cohorts.plans.scorecard import Output, Scorecard, write_outputs
 from cohorts.plans.study import FullStudy, Study
 from cohorts.sources.artifacts import load_artifacts
 
@@ -45,7 +46,7 @@ def bicluster_stats(spark: SparkSession, data_dir: str, options: Options = DEFAU
 
 def bicluster_top_artists(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List the ten artists that characterise each bicluster."""
-    return Scorecard(Study(spark, data_dir, options)).biclusters.top_artists()
+    return Scorecard(Study(spark, data_dir, options)).biclusters.top_artists(options.top_artists)
 
 
 def bicluster_cells(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -68,7 +69,7 @@ def bicluster_blocks(spark: SparkSession, data_dir: str, options: Options = DEFA
 def label_coverage(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Find where the labels and today's data disagree on who exists, before scores are trusted."""
     study = Study(spark, data_dir, options)
-    return segments.label_gaps(study.matrix, study.table("user_segments"), study.table("artist_segments"))
+    return segments.label_gaps(study.matrix, study.segmented_users(), study.artist_labels())
 
 
 def segment_drift(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -85,7 +86,7 @@ def silhouette_exact(spark: SparkSession, data_dir: str, options: Options = DEFA
 def silhouette_estimate(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Estimate the clusters' Euclidean silhouette to within 0.01, with work linear in the users."""
     points = Scorecard(Study(spark, data_dir, options)).labeled_points
-    return silhouette.estimate(points, options.seed).drop("labeling")
+    return silhouette.estimate(points, options.seed, tolerance=options.silhouette_tolerance).drop("labeling")
 
 
 def silhouette_squared(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -146,7 +147,9 @@ def publish_results(spark: SparkSession, data_dir: str, options: Options = DEFAU
     """
     study = FullStudy(spark, data_dir, options)
     with study.publishing() as changes:
-        write_outputs(study, changes, Scorecard(study).artifacts())
+        scorecard = Scorecard(study)
+        # Jobs that build on these assignments need the artists' labels of the same fit.
+        write_outputs(study, changes, {**scorecard.artifacts(), ARTIST_LABELS: Output(lambda: scorecard.artist_labels)})
 
     tables = load_artifacts(study.store)
     numbers = report.numeric_entries(tables.pop("analysis")).where("entry != 'kmeans_metrics.silhouette_score'")

@@ -1,5 +1,7 @@
 """Jobs that describe users by features, and sort them into behaviour groups."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohorts.operators import behavior, features
@@ -25,7 +27,7 @@ def user_features(spark: SparkSession, data_dir: str, options: Options = DEFAULT
 
 def standard_scaled_features(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Standardise the numeric features to mean zero and unit variance, and save the scaler."""
-    study = Study(spark, data_dir, options)
+    study = Study(spark, data_dir, replace(options, scaling="standard"))
     study.store.put("standard_scaler", study.scaler.to_table(spark))
     return study.scaler.transform(study.features)
 
@@ -51,7 +53,8 @@ def feature_correlations(spark: SparkSession, data_dir: str, options: Options =
 
 def pca_components(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Find the two main directions in which users differ, and how much each explains."""
-    return PrincipalComponents.fit(Study(spark, data_dir, options).points, NUMERIC_FEATURES).loadings(spark)
+    points = Study(spark, data_dir, options).points
+    return PrincipalComponents.fit(points, NUMERIC_FEATURES, options.components).loadings(spark)
 
 
 def pca_projection(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

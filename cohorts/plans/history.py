@@ -1,23 +1,28 @@
 """Jobs that maintain the accounts' saved songs.
 
 The jobs that apply events keep the table ``saved_lists`` in their store, starting it from the input
-the first time. The ids of applied events are published together with the lists, so neither a stop
-nor a rerun nor an overlapping delivery applies an event twice.
+the first time. A journal of the applied events is published together with the lists, so neither a stop
+nor a rerun nor an overlapping delivery applies an event twice, and a late event finds its place in time.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohorts.functions.joins import lookup_join
+from cohorts.functions.threads import concurrently
 from cohorts.operators import history
 from cohorts.options import DEFAULTS, Options
 from cohorts.plans.study import SAVED_LISTS, Study
-from cohorts.sources.histories import format_documents, parse_documents
+from cohorts.sources.histories import bundle_documents, format_documents, parse_documents
+from cohorts.sources.schemas import TABLES
 from cohorts.sources.store import Transaction
 from cohorts.workspace import materialize
 
+STARTING_LISTS = "starting_lists"
+JOURNAL = "applied_events"
+
 
 def saved_song_lists(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List every account's saved songs as the app keeps them: clean, distinct and newest first."""
@@ -25,22 +30,45 @@ def saved_song_lists(spark: SparkSession, data_dir: str, options: Options = DEFA
 
 
 def history_replay(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """Bring the stored lists up to date by applying commits and clears in order, as the app does."""
-    with _applying(Study(spark, data_dir, options), "commit", "clear") as (changes, lists, events):
-        return changes.replace(SAVED_LISTS, history.replay(lists, events))
+    """Bring the stored lists up to date by applying commits and clears in order, as the app does.
+
+    However the events are split into deliveries, and in whatever order those come, the lists end the same.
+    Events that a merge or a clear has applied out of order are put in their place too.
+    """
+    study = Study(spark, data_dir, options)
+    with study.publishing() as changes:
+        stored = _StoredHistory(study, changes, "commit", "clear")
+        journal = stored.journal_with_events().withColumn("in_order", F.lit(True))
+
+        def replayed() -> DataFrame:
+            if stored.is_new:
+                return history.replay(stored.lists, stored.events)
+            late = history.late_accounts(stored.events, history.last_events(stored.journal))
+            unordered = late.union(stored.journal.where("NOT in_order").select("account_id")).distinct()
+            return history.advance(stored.lists, stored.events, unordered, stored.starting_lists, journal)
+
+        return stored.publish(replayed, journal)
 
 
 def history_commit_merge(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """Merge a batch of commits into the stored lists, marking what this run adds, and report the rejected."""
-    with _applying(Study(spark, data_dir, options), "commit") as (changes, lists, events):
-        changes.append("rejected_commits", history.rejected_commits(events))
-        return changes.replace(SAVED_LISTS, history.merge_commits(lists, events))
+    """Merge a batch of commits into the stored lists, marking what it adds, and report the rejected."""
+    study = Study(spark, data_dir, options)
+    with study.publishing() as changes:
+        stored = _StoredHistory(study, changes, "commit")
+        if not stored.is_new and "is_new" in changes.read(SAVED_LISTS).columns and stored.events.isEmpty():
+            return changes.read(SAVED_LISTS)
+        changes.append("rejected_commits", history.rejected_commits(stored.events))
+        return stored.publish(lambda: history.merge_commits(stored.lists, stored.events), stored.journal_with_events())
 
 
 def history_clear(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """Empty the stored list of every account that asked for it."""
-    with _applying(Study(spark, data_dir, options), "clear") as (changes, lists, events):
-        return changes.replace(SAVED_LISTS, history.clear(lists, events))
+    """Empty the stored list of every account that asked for it, and erase its songs from the journal."""
+    study = Study(spark, data_dir, options)
+    with study.publishing() as changes:
+        stored = _StoredHistory(study, changes, "clear")
+        marked = lookup_join(stored.journal_with_events(), history.last_events(stored.events), ["account_id"], "left")
+        journal = history.erase_names(marked, F.col("last_event").isNotNull()).drop("last_event")
+        return stored.publish(lambda: history.clear(stored.lists, stored.events), journal)
 
 
 def rejected_commits(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -58,20 +86,37 @@ def history_import(spark: SparkSession, data_dir: str, options: Options = DEFAUL
 
 
 def history_export(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """Publish every account's saved songs as JSON in the app's format, one document per line."""
+    """Publish every account's saved songs as files in the app's format, each one JSON object of many accounts."""
     study = Study(spark, data_dir, options)
     documents = materialize(format_documents(study.saved_lists))
-    study.store.put("history_export", documents.selectExpr("document AS value"), "text")
+    study.store.put("history_export", bundle_documents(documents), "text")
     return documents
 
 
-@contextmanager
-def _applying(study: Study, *kinds: str) -> Iterator[tuple[Transaction, DataFrame, DataFrame]]:
-    """A transaction with the stored lists and the events of some kinds that they have not yet seen."""
-    with study.publishing() as changes:
-        lists = changes.read(SAVED_LISTS) if SAVED_LISTS in changes else study.saved_lists
-        applied = changes.read("applied_events", or_empty="event_id bigint")
+class _StoredHistory:
+    """The lists and the journal in a store, and the delivered ``events`` of some kinds that it has not seen."""
+
+    def __init__(self, study: Study, changes: Transaction, *kinds: str):
+        self._changes = changes
+        self.is_new = SAVED_LISTS not in changes
+        self.journal = changes.read(JOURNAL, or_empty=f"{TABLES['history_events']}, in_order boolean")
         delivered = study.table("history_events").where(F.col("kind").isin(*kinds))
-        events = materialize(delivered.distinct().join(applied, "event_id", "anti"))
-        changes.append("applied_events", events.select("event_id"))
-        yield changes, lists.select(*history.LIST_COLUMNS), events
+        self.starting_lists, self.events = concurrently(
+            study.spark,
+            lambda: materialize(study.saved_lists) if self.is_new else changes.read(STARTING_LISTS),
+            lambda: materialize(delivered.distinct().join(self.journal, "event_id", "anti")),
+        )
+        self.lists = self.starting_lists if self.is_new else changes.read(SAVED_LISTS).select(*history.LIST_COLUMNS)
+
+    def journal_with_events(self) -> DataFrame:
+        return self.journal.unionByName(self.events.withColumn("in_order", F.lit(False)))
+
+    def publish(self, lists: Callable[[], DataFrame], journal: DataFrame) -> DataFrame:
+        """Store and return the new ``lists``. Cleared songs stay neither in the journal nor in the starting lists."""
+        stored, *_ = concurrently(
+            journal.sparkSession,
+            lambda: self._changes.replace(SAVED_LISTS, lists()),
+            lambda: self._changes.replace(JOURNAL, history.without_cleared_names(journal)),
+            lambda: self._changes.replace(STARTING_LISTS, history.clear(self.starting_lists, self.events)),
+        )
+        return stored

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohorts.functions.joins import lookup_join
-from cohorts.operators import log
+from cohorts.functions.threads import concurrently
+from cohorts.operators import behavior, log
 from cohorts.options import DEFAULTS, Options
+from cohorts.plans.fits import publish_clusters
 from cohorts.plans.study import Study
+from cohorts.sources.deliveries import take_delivery
 from cohorts.sources.lines import LISTEN_FIELDS, parse_listens, parse_profiles
-from cohorts.sources.tables import APPENDED_LOG
+from cohorts.sources.store import Transaction
+from cohorts.sources.tables import APPENDED_LOG, MERGED_PROFILES
 from cohorts.workspace import materialize
 
 
@@ -31,20 +34,42 @@ def rejected_listen_lines(spark: SparkSession, data_dir: str, options: Options =
 def append_listen_delivery(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Add a delivery to the stored log and report each user's growth.
 
-    The first run copies the input log to the store; later runs write only their delivery. The names
-    of the files taken are published together with their rows, so no file is ever taken twice.
+    The first run copies the input log to the store; later runs write only their delivery. The files
+    taken are published together with their rows, so no file is ever taken twice.
     """
     study = Study(spark, data_dir, options)
-    lines = study.table("listen_lines")
-    offered = materialize(lines.select("file_name").distinct())
     with study.store.transaction() as changes:
-        if APPENDED_LOG not in changes:
-            changes.replace(APPENDED_LOG, study.listens.withColumn("file_name", F.lit(None).cast("string")))
-        new_files = offered.join(changes.read("taken_files", or_empty="file_name string"), "file_name", "anti")
-        accepted, rejected = parse_listens(lookup_join(lines, new_files, ["file_name"], "semi"))
-        changes.append("taken_files", new_files)
-        changes.append("rejected_listen_lines", rejected)
-        return log.delivery_growth(changes.append(APPENDED_LOG, accepted), offered)
+        files = _append_listens(study, changes)
+        return log.delivery_growth(changes.read(APPENDED_LOG), files)
+
+
+def refresh_from_delivery(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Take in new listening and profile files, label all users with the saved model, and show who moved.
+
+    This is the run between two fits. It updates the stored log and profiles, and publishes every user's
+    features, cluster and behaviour group. The previous ones are those of the input tables alone.
+    """
+    study = Study(spark, data_dir, options)
+    model = study.saved_model
+    with study.publishing() as changes:
+
+        def previous() -> DataFrame:
+            groups = behavior.classify(study.features, behavior.cut_points(study.features))
+            labeled = groups.join(model.predict(study.features), "userid")
+            return labeled.selectExpr("userid", "behavior_group AS previous_group", "cluster AS previous_cluster")
+
+        def refreshed() -> DataFrame:
+            concurrently(spark, lambda: _append_listens(study, changes), lambda: _merge_profiles(study, changes))
+            listens, profiles = changes.read(APPENDED_LOG).drop("file_name"), changes.read(MERGED_PROFILES)
+            updated = Study(spark, data_dir, options, listens=listens, profiles=profiles)
+            features = changes.replace("user_features", updated.features)
+            groups = behavior.classify(features, behavior.cut_points(features))
+            changes.replace("behavior_groups", groups.select(*features.columns, "behavior_group"))
+            users = groups.select("userid", "total_plays", "age", "behavior_group")
+            return users.join(publish_clusters(changes, model, model.predict(features)), "userid")
+
+        after, before = concurrently(spark, refreshed, previous)
+        return changes.replace("refreshed_users", after.join(before, "userid", "left"))
 
 
 def ingest_profile_files(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -61,3 +86,25 @@ def rejected_profile_lines(spark: SparkSession, data_dir: str, options: Options
     study = Study(spark, data_dir, options)
     with study.publishing() as changes:
         return changes.replace("rejected_profile_lines", parse_profiles(study.table("profile_lines")).rejected)
+
+
+def _append_listens(study: Study, changes: Transaction) -> DataFrame:
+    """Add the new listening files to the stored log, and return all offered files."""
+    if APPENDED_LOG not in changes:
+        changes.replace(APPENDED_LOG, study.listens.withColumn("file_name", F.lit(None).cast("string")))
+    delivery = take_delivery(changes, "taken_files", study.table("listen_lines"), study.origin("listen_lines"))
+    accepted, rejected = parse_listens(delivery.new_lines)
+    changes.append(APPENDED_LOG, accepted)
+    changes.append("rejected_listen_lines", rejected)
+    return delivery.files
+
+
+def _merge_profiles(study: Study, changes: Transaction) -> None:
+    """Let the profiles in new files replace the stored ones of the same users, whole."""
+    stored = changes.read(MERGED_PROFILES) if MERGED_PROFILES in changes else study.table("profiles")
+    lines = study.table("profile_lines")
+    delivery = take_delivery(changes, "taken_profile_files", lines, study.origin("profile_lines"))
+    accepted, rejected = parse_profiles(materialize(delivery.new_lines))
+    accepted = materialize(accepted)
+    changes.replace(MERGED_PROFILES, stored.join(accepted, "userid", "anti").unionByName(accepted))
+    changes.append("rejected_profile_lines", rejected)

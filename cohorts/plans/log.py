@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohorts.operators import log, matrix
 from cohorts.options import DEFAULTS, Options
-from cohorts.plans.study import Study
+from cohorts.plans.study import FullStudy, Study
 
 TRIAL_ROWS = 1_000_000
 TRIAL_USERS = 500
@@ -36,7 +36,7 @@ def filter_funnel(spark: SparkSession, data_dir: str, options: Options = DEFAULT
 
 def dataset_statistics(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Measure the size and time range of the filtered log."""
-    return Study(spark, data_dir, options).statistics
+    return FullStudy(spark, data_dir, options).statistics
 
 
 def dataset_statistics_approx(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

@@ -50,4 +50,4 @@ def sparsity_block(spark: SparkSession, data_dir: str, options: Options = DEFAUL
 
 def top_artists_per_user(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List every user's ten most played artists."""
-    return matrix.top_artists_per_user(Study(spark, data_dir, options).play_counts)
+    return matrix.top_artists_per_user(Study(spark, data_dir, options).play_counts, options.top_artists)

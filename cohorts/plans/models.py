@@ -8,30 +8,33 @@ from cohorts.functions.vectors import with_nearest
 from cohorts.operators import k_search, kmeans, minibatch, spectral
 from cohorts.operators.scaling import ClusterModel
 from cohorts.options import DEFAULTS, Options
+from cohorts.plans.fits import publish_biclusters, publish_clusters
 from cohorts.plans.study import Study
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """Cluster all users by their standardised features, and save the scaler and centres."""
+    """Cluster all users by their scaled features, and publish their labels with the scaler and centres."""
     study = Study(spark, data_dir, options)
-    clustering = kmeans.fit(study.points, options.k, options.seed)
-    study.store.put("kmeans_model", ClusterModel(study.scaler, clustering.centers).to_table(spark))
-    return clustering.assign(study.points).drop("vector")
+    with study.publishing() as changes:
+        clustering = kmeans.fit(study.points, options.k, options.seed)
+        model = ClusterModel(study.scaler, clustering.centers)
+        return publish_clusters(changes, model, clustering.assign(study.points).drop("vector"))
 
 
 def kmeans_k_search(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Fit and score 3 to 10 clusters, for the elbow and silhouette curves, and name the best."""
-    return k_search.search(Study(spark, data_dir, options).points, options.seed)
+    points = Study(spark, data_dir, options).points
+    fits = kmeans.fit_each(points, options.k_candidates, options.seed)
+    return k_search.score(points, fits, options.seed, options.silhouette_tolerance)
 
 
 def kmeans_minibatch(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Train centres on small random batches, report every epoch, and save the model and clusters."""
     study = Study(spark, data_dir, options)
     with study.publishing() as changes:
-        training = minibatch.train(study.points, options.k, options.seed)
+        training = minibatch.train(study.points, options.k, options.seed, options.epochs, options.batch_size)
         model = ClusterModel(study.scaler, training.centers)
-        changes.replace("kmeans_model", model.to_table(spark))
-        changes.replace("user_clusters", model.predict(study.features))
+        publish_clusters(changes, model, model.predict(study.features))
     return training.history
 
 
@@ -39,7 +42,7 @@ def kmeans_predict(spark: SparkSession, data_dir: str, options: Options = DEFAUL
     """Assign today's users to clusters with a saved scaler and saved centres, without refitting."""
     study = Study(spark, data_dir, options)
     with study.publishing() as changes:
-        return changes.replace("user_clusters", study.saved_model.predict(study.features))
+        return publish_clusters(changes, study.saved_model, study.saved_model.predict(study.features))
 
 
 def kmeans_resume(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -48,15 +51,15 @@ def kmeans_resume(spark: SparkSession, data_dir: str, options: Options = DEFAULT
     The new model goes to another store than the old one. A run that is restarted therefore begins
     from the same centres and ends at the same result.
     """
-    if options.results_dir and options.results_dir.rstrip("/") == (options.out_dir or "").rstrip("/"):
-        raise ValueError("refitting would replace the old model; choose another output folder")
     study = Study(spark, data_dir, options)
-    model = study.saved_model
-    points = model.scaler.points(study.features)
-    centers = kmeans.refit(points, model.centers)
-    study.store.put("kmeans_model", replace(model, centers=centers).to_table(spark))
-    before = with_nearest(points, model.centers).selectExpr("userid", "vector", "cluster AS first_cluster")
-    return with_nearest(before, centers).drop("vector")
+    if study.builds_on_own_store:
+        raise ValueError("refitting would replace the old model; choose another output folder")
+    with study.publishing() as changes:
+        model = study.saved_model
+        points = model.scaler.points(study.features)
+        centers = kmeans.refit(points, model.centers)
+        before = with_nearest(points, model.centers).selectExpr("userid", "vector", "cluster AS first_cluster")
+        return publish_clusters(changes, replace(model, centers=centers), with_nearest(before, centers).drop("vector"))
 
 
 def cocluster_embedding(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -69,7 +72,5 @@ def cocluster_fit(spark: SparkSession, data_dir: str, options: Options = DEFAULT
     """Find communities of users and the artists they play, and save both memberships."""
     study = Study(spark, data_dir, options)
     with study.publishing() as changes:
-        model = spectral.cocluster(study.matrix, options.biclusters, options.seed)
-        users = changes.replace("user_biclusters", model.users)
-        artists = changes.replace("artist_biclusters", model.artists)
-    return spectral.Memberships(users, artists).both_sides()
+        model = publish_biclusters(changes, spectral.cocluster(study.matrix, options.biclusters, options.seed))
+    return model.both_sides()

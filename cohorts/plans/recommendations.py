@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cohorts.functions.frames import stack
 from cohorts.functions.threads import concurrently
 from cohorts.operators import holdout, peers, search, segments, songs
-from cohorts.operators.recommend import RECOMMENDATIONS
 from cohorts.options import DEFAULTS, Options
+from cohorts.plans.scorecard import Scorecard
 from cohorts.plans.study import Study
 
 POPULAR_TRACKS = 100
@@ -27,15 +27,15 @@ def popular_tracks(spark: SparkSession, data_dir: str, options: Options = DEFAUL
 def user_top_tracks(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List every user's 20 most played songs."""
     totals = songs.play_totals(Study(spark, data_dir, options).listens, per=["userid"])
-    return songs.chart(totals, RECOMMENDATIONS, per=["userid"])
+    return songs.chart(totals, options.recommendations, per=["userid"])
 
 
 def saved_artist_tracks(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """For every artist that someone saved, list the 20 most played songs that mention the name."""
     study = Study(spark, data_dir, options)
     artists = study.saved_lists.selectExpr("lower(artist_name) AS term")
-    matches = songs.mentioning(songs.play_totals(study.listens), artists)
-    return songs.chart(matches.withColumnRenamed("term", "saved_artist"), RECOMMENDATIONS, per=["saved_artist"])
+    matches = songs.mentioning(songs.play_totals(study.listens), artists).withColumnRenamed("term", "saved_artist")
+    return songs.chart(matches, options.recommendations, per=["saved_artist"])
 
 
 def segment_peers(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -46,13 +46,13 @@ def segment_peers(spark: SparkSession, data_dir: str, options: Options = DEFAULT
 def peer_top_tracks(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """For every user and model, list the 120 songs that their peers played most of late."""
     study = Study(spark, data_dir, options)
-    return peers.PeerCharts(segments.memberships(study.table("user_segments")), study.listens).rows()
+    return peers.PeerCharts(segments.memberships(study.user_labels()), study.listens).rows()
 
 
 def segment_top_tracks(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List the 120 most played songs of each whole segment, under both models."""
     study = Study(spark, data_dir, options)
-    totals = segments.song_totals(segments.memberships(study.table("user_segments")), study.listens)
+    totals = segments.song_totals(segments.memberships(study.user_labels()), study.listens)
     return songs.chart(totals, segments.TOP_TRACKS, per=segments.SEGMENT)
 
 
@@ -77,10 +77,15 @@ def recommend_from_whole_segment(spark: SparkSession, data_dir: str, options: Op
     """Publish 20 unsaved songs per account and model from all plays of its listener's segment."""
     study = Study(spark, data_dir, options)
     with study.publishing() as changes:
-        picks = study.recommender.from_whole_segments(study.table("user_segments"))
+        picks = study.recommender.from_whole_segments(study.user_labels())
         return changes.replace("segment_recommendations", picks)
 
 
+def artist_discovery(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Suggest to every user the ten most played artists of their own bicluster that they have never played."""
+    return Scorecard(Study(spark, data_dir, options)).biclusters.unplayed_artists(options.top_artists)
+
+
 def recommendation_hit_rate(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Compare both segmentations, and history alone, by how often accounts later saved what they recommend.
 
@@ -89,7 +94,7 @@ def recommendation_hit_rate(spark: SparkSession, data_dir: str, options: Options
     study = Study(spark, data_dir, options)
     picks = concurrently(
         spark,
-        lambda: study.recommender.from_peers(study.table("user_segments"), list(segments.MODELS)),
+        lambda: study.recommender.from_peers(study.user_labels(), list(segments.MODELS)),
         lambda: study.recommender.from_history().withColumn("model", F.lit("history")),
     )
     return holdout.hit_rates(stack(picks), study.table("history_events"))
@@ -98,5 +103,5 @@ def recommendation_hit_rate(spark: SparkSession, data_dir: str, options: Options
 def _recommend_by_peers(study: Study, model: str) -> DataFrame:
     """Missing or incomplete assignments count as empty, which leaves only the fallbacks."""
     with study.publishing() as changes:
-        picks = study.recommender.from_peers(study.optional_table("user_segments"), [model])
+        picks = study.recommender.from_peers(study.user_labels(model, optional=True), [model])
         return changes.replace(f"{model}_recommendations", picks.drop("model"))

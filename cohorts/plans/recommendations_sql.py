@@ -4,6 +4,7 @@ These statements test every term against every song and pair every user with eve
 They define the results that the jobs have to reach without doing so.
 """
 
+from cohorts.plans.evaluation_sql import BICLUSTER_CELLS, MEMBER_ARTISTS, MEMBER_USERS
 from cohorts.plans.history_sql import SAVED_SONG_KEYS, USABLE_EVENTS, trimmed
 from cohorts.plans.log_sql import RECENT_LISTENS, stripped
 
@@ -167,3 +168,16 @@ FROM (
 )
 GROUP BY model
 """
+
+ARTIST_DISCOVERY = f"""
+WITH cells AS ({BICLUSTER_CELLS}),
+chart AS (
+    SELECT bicluster, artist_name, coalesce(sum(play_count), 0)::BIGINT AS plays
+    FROM ({MEMBER_ARTISTS}) LEFT JOIN cells USING (bicluster, artist_name)
+    GROUP BY ALL
+)
+SELECT userid, row_number() OVER (PARTITION BY userid ORDER BY plays DESC, artist_name)::INT AS rank,
+       bicluster, artist_name, plays
+FROM ({MEMBER_USERS}) JOIN chart USING (bicluster) ANTI JOIN cells USING (userid, artist_name)
+QUALIFY rank <= 10
+"""

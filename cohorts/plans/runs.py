@@ -3,49 +3,27 @@
 A run publishes in a single transaction. Until it ends, and if it fails, readers see the previous run.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from cohorts.functions.threads import concurrently
 from cohorts.operators import behavior, clusters, features, k_search, kmeans, matrix, minibatch, segments, spectral
 from cohorts.operators.scaling import ClusterModel
 from cohorts.options import DEFAULTS, Options
+from cohorts.plans.fits import publish_biclusters, publish_clusters
 from cohorts.plans.scorecard import Output, Scorecard, write_outputs
 from cohorts.plans.study import FullStudy, Study
 from cohorts.sources.store import Transaction
 from cohorts.workspace import materialize
 
-# Tables that follow from a fit but that not every run writes. Each run withdraws them first, so
-# that none is left over from another fit.
-OPTIONAL_OUTPUTS = (
-    "k_search",
-    "training_history",
-    "user_clusters",
-    "projection",
-    "discriminative_features",
-    "heatmap_sample",
-    "bicluster_cells",
-    "bicluster_top_artists",
-    "comparison_figures",
-    "matrix_sparsity",
-    "feature_summary",
-    "feature_correlations",
-    "behavior_groups",
-    "behavior_group_summary",
-    "recommendations",
-)
-
-FitCenters = Callable[[Study, Transaction], np.ndarray]
-
 
 def segmentation_run(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Fit both segmentations, and publish their scores, result files, chart tables and models."""
     study = FullStudy(spark, data_dir, options)
-    with _segmenting(study, _best_of_starts) as (changes, scorecard):
+    with _segmenting(study) as (changes, scorecard):
         charts = {
             "projection": Output(scorecard.projection),
             "discriminative_features": Output(lambda: clusters.discriminative_features(scorecard.labeled_features)),
@@ -57,8 +35,8 @@ def segmentation_run(spark: SparkSession, data_dir: str, options: Options = DEFA
 
 def behavior_analysis_run(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Explore the features, train on mini-batches, co-cluster, compare, and publish the behaviour table."""
-    study = FullStudy(spark, data_dir, options)
-    with _segmenting(study, _mini_batches) as (changes, scorecard):
+    study = FullStudy(spark, data_dir, replace(options, mini_batch=True))
+    with _segmenting(study) as (changes, scorecard):
         grouped = behavior.classify(study.features, behavior.cut_points(study.features))
         table = grouped.join(scorecard.assignments, "userid").select(
             *study.features.columns, "kmeans_cluster", "behavior_group"
@@ -67,7 +45,7 @@ def behavior_analysis_run(spark: SparkSession, data_dir: str, options: Options =
             "feature_summary": Output(lambda: features.summary(study.features)),
             "feature_correlations": Output(lambda: features.correlations(study.features)),
             "matrix_sparsity": Output(lambda: matrix.sparsity(study.matrix.cells)),
-            "bicluster_top_artists": Output(scorecard.biclusters.top_artists),
+            "bicluster_top_artists": Output(lambda: scorecard.biclusters.top_artists(options.top_artists)),
             "behavior_group_summary": Output(lambda: behavior.group_summary(grouped)),
             "behavior_groups": Output(lambda: table, "csv"),
         }
@@ -78,53 +56,85 @@ def behavior_analysis_run(spark: SparkSession, data_dir: str, options: Options =
 def segment_and_recommend(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Fit and publish both segmentations, and recommend 20 songs per account and model from them."""
     study = FullStudy(spark, data_dir, replace(options, search_k=False))
-    with _segmenting(study, _best_of_starts) as (changes, scorecard):
+    with _segmenting(study) as (changes, scorecard):
         picks = Output(lambda: study.recommender.from_peers(scorecard.assignments, list(segments.MODELS)))
         _publish(changes, scorecard, {"recommendations": picks})
         return changes.read("recommendations")
 
 
+def cluster_and_profile(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Fit the behaviour clusters alone, publish their labels, and describe each by its size and features."""
+    study = Study(spark, data_dir, replace(options, search_k=options.search_k and options.k_range is not None))
+    with study.publishing() as changes:
+        model, labels = _cluster(study, changes)
+        scorecard = Scorecard(study, labels)
+        descriptions = {
+            "cluster_profiles": Output(lambda: scorecard.cluster_profiles(model)),
+            "evaluate_clustering": Output(lambda: scorecard.cluster_scores),
+            "discriminative_features": Output(lambda: clusters.discriminative_features(scorecard.labeled_features)),
+            "pca_projection": Output(scorecard.projection),
+        }
+        write_outputs(study, changes, descriptions)
+        return changes.read("cluster_profiles")
+
+
+def cocluster_and_profile(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Fit the communities alone, publish their labels, and describe each by its members' plays and top artists."""
+    study = Study(spark, data_dir, options)
+    with study.publishing() as changes:
+        scorecard = Scorecard(study, *_cocluster(study, changes))
+
+        def profiles() -> DataFrame:
+            top_artists = scorecard.biclusters.top_artists(options.top_artists)
+            return scorecard.biclusters.member_profiles(changes.replace("bicluster_top_artists", top_artists))
+
+        descriptions = {
+            "bicluster_profiles": Output(profiles),
+            "bicluster_stats": Output(lambda: scorecard.bicluster_stats, "csv"),
+            "evaluate_biclustering": Output(lambda: scorecard.bicluster_scores),
+        }
+        write_outputs(study, changes, descriptions)
+        return changes.read("bicluster_profiles")
+
+
 @contextmanager
-def _segmenting(study: Study, fit_centers: FitCenters) -> Iterator[tuple[Transaction, Scorecard]]:
+def _segmenting(study: Study) -> Iterator[tuple[Transaction, Scorecard]]:
     """A transaction that holds both freshly fitted models, and the scorecard of their labels."""
     with study.publishing() as changes:
-        changes.forget(OPTIONAL_OUTPUTS)
-        user_clusters, (user_biclusters, artist_biclusters) = concurrently(
-            study.spark, lambda: _cluster(study, changes, fit_centers), lambda: _cocluster(study, changes)
+        (_, user_clusters), (user_biclusters, artist_biclusters) = concurrently(
+            study.spark, lambda: _cluster(study, changes), lambda: _cocluster(study, changes)
         )
         assignments = materialize(user_clusters.join(user_biclusters, "userid"))
         yield changes, Scorecard(study, assignments, artist_biclusters)
 
 
-def _cluster(study: Study, changes: Transaction, fit_centers: FitCenters) -> DataFrame:
-    model = ClusterModel(study.scaler, fit_centers(study, changes))
-    changes.replace("standard_scaler", study.scaler.to_table(study.spark))
-    changes.replace("kmeans_model", model.to_table(study.spark))
-    if study.options.search_k:
-        changes.replace("k_search", k_search.search(study.points, study.options.seed))
-    return model.predict(study.features).selectExpr("userid", "cluster AS kmeans_cluster")
+def _cluster(study: Study, changes: Transaction) -> tuple[ClusterModel, DataFrame]:
+    """Fit and publish the clusters as the options say. A search that includes k supplies that fit too."""
+    options, points = study.options, study.points
+    searched = kmeans.fit_each(points, options.k_candidates, options.seed) if options.search_k else {}
+    if options.mini_batch:
+        fit = minibatch.train(points, options.k, options.seed, options.epochs, options.batch_size)
+    else:
+        fit = searched.get(options.k) or kmeans.fit(points, options.k, options.seed)
 
+    model = ClusterModel(study.scaler, fit.centers)
+    labels = publish_clusters(changes, model, model.predict(study.features))
+    changes.replace(f"{options.scaling}_scaler", study.scaler.to_table(study.spark))
+    if options.mini_batch:
+        changes.replace("training_history", fit.history)
+    if options.search_k:
+        changes.replace("k_search", k_search.score(points, searched, options.seed, options.silhouette_tolerance))
+    return model, labels.selectExpr("userid", "cluster AS kmeans_cluster")
 
-def _cocluster(study: Study, changes: Transaction) -> spectral.Memberships:
-    users, artists = spectral.cocluster(study.matrix, study.options.biclusters, study.options.seed)
-    return spectral.Memberships(
-        changes.replace("user_biclusters", users), changes.replace("artist_biclusters", artists)
-    )
 
-
-def _best_of_starts(study: Study, _: Transaction) -> np.ndarray:
-    return kmeans.fit(study.points, study.options.k, study.options.seed).centers
-
-
-def _mini_batches(study: Study, changes: Transaction) -> np.ndarray:
-    training = minibatch.train(study.points, study.options.k, study.options.seed)
-    changes.replace("training_history", training.history)
-    return training.centers
+def _cocluster(study: Study, changes: Transaction) -> spectral.Memberships:
+    return publish_biclusters(changes, spectral.cocluster(study.matrix, study.options.biclusters, study.options.seed))
 
 
 def _publish(changes: Transaction, scorecard: Scorecard, extras: dict[str, Output]) -> None:
     """Write the results that every run has, and side by side with them this run's ``extras``."""
     study = scorecard.study
+    extras = {**extras, "cluster_feature_stats": Output(lambda: clusters.feature_stats(scorecard.labeled_features))}
 
     def write_results() -> None:
         results = scorecard.artifacts()

@@ -5,12 +5,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from cohorts.functions.frames import hold
 from cohorts.functions.threads import concurrently, once
 from cohorts.operators import agreement, biclusters, clusters, report, silhouette
 from cohorts.operators.biclusters import Biclusters
-from cohorts.operators.clusters import Geometry
+from cohorts.operators.clusters import MAX_CLUSTERS, Geometry
 from cohorts.operators.features import NUMERIC_FEATURES
 from cohorts.operators.pca import PrincipalComponents
+from cohorts.operators.scaling import ClusterModel
 from cohorts.plans.study import Study
 from cohorts.sources.store import Transaction
 from cohorts.workspace import materialize
@@ -40,12 +42,29 @@ def one_file(summary: DataFrame) -> DataFrame:
 class Scorecard:
     """Scores and summaries of labels on a study's data. Labels that are not given are the stored ones."""
 
-    def __init__(self, study: Study, assignments: DataFrame | None = None, artist_labels: DataFrame | None = None):
+    def __init__(self, study: Study, user_labels: DataFrame | None = None, artist_labels: DataFrame | None = None):
         self.study = study
-        self.assignments = study.table("user_segments") if assignments is None else assignments
-        self.cluster_labels = self.assignments.selectExpr("userid", "kmeans_cluster AS cluster")
+        self._user_labels = user_labels
         self._artist_labels = artist_labels
 
+    @once
+    def assignments(self) -> DataFrame:
+        """The users who have both a ``kmeans_cluster`` and a ``bicluster``."""
+        return self._labels()
+
+    @once
+    def cluster_labels(self) -> DataFrame:
+        """The users who have a ``cluster``."""
+        return self._labels("clustering").selectExpr("userid", "kmeans_cluster AS cluster")
+
+    @once
+    def artist_labels(self) -> DataFrame:
+        """The artists who have a ``bicluster``."""
+        return self.study.artist_labels() if self._artist_labels is None else self._artist_labels
+
+    def _labels(self, *models: str) -> DataFrame:
+        return self.study.user_labels(*models) if self._user_labels is None else self._user_labels
+
     @once
     def labeled_features(self) -> DataFrame:
         """The unscaled features of the users who have a ``cluster``."""
@@ -64,24 +83,23 @@ class Scorecard:
     @once
     def cluster_scores(self) -> DataFrame:
         """The one-row score record of the clustering."""
-        geometry = self.geometry
+        geometry, options = self.geometry, self.study.options
         separation, estimate = concurrently(
             self.study.spark,
             geometry.separation,
-            lambda: silhouette.estimate(self.labeled_points, self.study.options.seed),
+            lambda: silhouette.estimate(self.labeled_points, options.seed, tolerance=options.silhouette_tolerance),
         )
         return clusters.score_record(geometry.clusters, separation, estimate, self.study.features)
 
     @once
     def biclusters(self) -> Biclusters:
         """The play matrix with its labels."""
-        artist_labels = self.study.table("artist_segments") if self._artist_labels is None else self._artist_labels
-        return Biclusters(self.study.matrix, self.assignments, artist_labels)
+        return Biclusters(self.study.matrix, self._labels("biclustering"), self.artist_labels)
 
     @once
     def bicluster_stats(self) -> DataFrame:
         """One row per bicluster."""
-        return materialize(one_file(self.biclusters.stats(self.study.options.biclusters)))
+        return hold(self.biclusters.stats(self.study.options.biclusters).sort("bicluster"), MAX_CLUSTERS, "biclusters")
 
     @once
     def bicluster_scores(self) -> DataFrame:
@@ -107,11 +125,18 @@ class Scorecard:
         """The number and percentage of assigned users in each cluster."""
         return one_file(clusters.size_shares(self.cluster_labels))
 
+    def cluster_profiles(self, model: ClusterModel) -> DataFrame:
+        """For each cluster and feature, the ``center`` in ``model``, the unscaled statistics and the cluster's size."""
+        centers = model.to_table(self.study.spark).selectExpr("feature", "posexplode(centers) AS (cluster, center)")
+        stats = clusters.feature_stats(self.labeled_features).join(centers, ["cluster", "feature"], "left")
+        profiles = stats.join(clusters.size_shares(self.cluster_labels), "cluster")
+        return profiles.select("cluster", "feature", "center", "mean", "std", "n", "size", "percentage")
+
     def projection(self) -> DataFrame:
-        """Every user on the first two principal components, with their cluster if they have one."""
+        """Every user on the first principal components, with their cluster if they have one."""
         points = self.study.points
-        placed = PrincipalComponents.fit(points, NUMERIC_FEATURES).project(points)
-        return placed.join(self.assignments.select("userid", "kmeans_cluster"), "userid", "left")
+        placed = PrincipalComponents.fit(points, NUMERIC_FEATURES, self.study.options.components).project(points)
+        return placed.join(self.cluster_labels.withColumnRenamed("cluster", "kmeans_cluster"), "userid", "left")
 
     def summary_text(self) -> DataFrame:
         """The plain-text comparison of both segmentations."""

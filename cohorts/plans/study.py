@@ -1,10 +1,12 @@
 """The inputs of a job, and the derived tables that many jobs share. Each is worked out at most once."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohorts.functions.frames import empty_table, hold, stack
 from cohorts.functions.joins import keep_frequent
 from cohorts.functions.threads import once
 from cohorts.operators import behavior, features, history, log, matrix, tallies
@@ -12,27 +14,30 @@ from cohorts.operators.features import NUMERIC_FEATURES
 from cohorts.operators.matrix import PlayMatrix
 from cohorts.operators.recommend import Recommender
 from cohorts.operators.scaling import ClusterModel, Scaler
+from cohorts.operators.segments import MODELS
 from cohorts.options import DEFAULTS, Options
-from cohorts.sources.schemas import TABLES
+from cohorts.plans import fits
+from cohorts.sources.files import Folder
 from cohorts.sources.store import Store, Transaction
-from cohorts.sources.tables import conform, read_optional_table, read_table
+from cohorts.sources.tables import read_optional_table, read_table
 from cohorts.streaming import history as live_history
 from cohorts.workspace import materialize, scratch_space
 
 SAVED_LISTS = "saved_lists"
-# The inputs that an earlier run's results can stand in for, and their names among those results.
-PUBLISHED_AS = {"user_segments": "assignments", "artist_segments": "artist_biclusters", "saved_model": "kmeans_model"}
 
 
 class Study:
-    """The tables of ``data_dir`` as ``options`` say to read them."""
+    """The tables of ``data_dir`` as ``options`` say to read them. ``given`` tables stand in for those of the folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, options: Options = DEFAULTS):
+    def __init__(self, spark: SparkSession, data_dir: str, options: Options = DEFAULTS, **given: DataFrame):
         self.spark = spark
         self.options = options
         self.minimums = (options.min_artist_plays, options.min_user_plays)
         self._data_dir = data_dir
-        self._results = Store(spark, options.results_dir) if options.results_dir else None
+        self._given = given
+        self._results = Store(spark, options.results_dir).snapshot() if options.results_dir else ()
+        if options.results_dir and not self._results.manifest["tables"]:
+            raise FileNotFoundError(f"{options.results_dir} holds no results")
 
     @once
     def store(self) -> Store:
@@ -48,17 +53,64 @@ class Study:
         with scratch_space(), self.store.transaction() as changes:
             yield changes
 
-    def table(self, name: str) -> DataFrame:
-        """An input table. A missing one is an error."""
-        if self._results and name in PUBLISHED_AS:
-            return self._results.read(PUBLISHED_AS[name])
-        return read_table(self.spark, self._data_dir, name)
+    def table(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """An input table. A missing table or column is an error."""
+        return self._given[name] if name in self._given else read_table(self.spark, self._data_dir, name, columns)
 
-    def optional_table(self, name: str) -> DataFrame:
+    def optional_table(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """An input table, without rows if it is missing or lacks a column."""
-        if self._results and name in PUBLISHED_AS:
-            return conform(self._results.read(PUBLISHED_AS[name], or_empty=TABLES[name]), TABLES[name])
-        return read_optional_table(self.spark, self._data_dir, name)
+        return read_optional_table(self.spark, self._data_dir, name, columns)
+
+    def origin(self, name: str) -> str:
+        """The full address of the folder that holds an input's raw files."""
+        return f"{Folder(self.spark, self._data_dir).uri}/{name}"
+
+    def user_labels(self, *models: str, optional: bool = False) -> DataFrame:
+        """The users who have a label of all ``models``, by default both, in the columns of ``user_segments``.
+
+        Each model's labels come from the earlier results if they have them, and else from the data
+        folder. With ``optional``, a missing or incomplete table there counts as empty.
+        """
+        published = {model: self._published_labels(model) for model in models or MODELS}
+        sources = [labels for labels in published.values() if labels is not None]
+        if stored := [MODELS[model] for model, labels in published.items() if labels is None]:
+            columns = ["userid", *stored]
+            table = self.optional_table("user_segments") if optional else self.table("user_segments", columns)
+            sources.append(table.select(*columns))
+        labels = reduce(lambda left, right: left.join(right, "userid"), sources)
+        return labels.select("userid", *(MODELS[model] for model in published))
+
+    def segmented_users(self, optional: bool = False) -> DataFrame:
+        """Every ``userid`` with a label of either model: in the earlier results, or else in the data folder."""
+        published = [labels.select("userid") for labels in map(self._published_labels, MODELS) if labels is not None]
+        if published:
+            return stack(published).distinct()
+        return (self.optional_table if optional else self.table)("user_segments", ["userid"])
+
+    def artist_labels(self) -> DataFrame:
+        """Every artist's ``bicluster``, always from the same place as those of the users."""
+        if self._published_labels("biclustering") is None:
+            return self.table("artist_segments")
+        return self._results.read(fits.ARTIST_LABELS)
+
+    def _published_labels(self, model: str) -> DataFrame | None:
+        table, column = fits.USER_LABELS[model]
+        if self.options.out_dir and not self.builds_on_own_store and table in self.store.snapshot():
+            raise ValueError(
+                f"{self.store.path} holds another {model} than the one this job reads; "
+                "name it as the results to build on, or choose another output folder"
+            )
+        if table in self._results:
+            return self._results.read(table).selectExpr("userid", f"{column} AS {MODELS[model]}")
+        if fits.ASSIGNMENTS in self._results:
+            return self._results.read(fits.ASSIGNMENTS).select("userid", MODELS[model])
+        return None
+
+    @property
+    def builds_on_own_store(self) -> bool:
+        """Whether the earlier results are in the folder that the job publishes to."""
+        folders = (self.options.results_dir, self.options.out_dir)
+        return all(folders) and len({Folder(self.spark, folder).uri for folder in folders}) == 1
 
     @once
     def listens(self) -> DataFrame:
@@ -75,11 +127,6 @@ class Study:
         """The log without rare artists and inactive users."""
         return log.filter_listens(self.listens, *self.minimums)
 
-    @once
-    def statistics(self) -> DataFrame:
-        """The size and time range of the filtered log."""
-        return log.statistics(self.filtered_listens)
-
     @once
     def play_counts(self) -> DataFrame:
         """The cells of the filtered log, for jobs that read them once."""
@@ -107,18 +154,20 @@ class Study:
 
     @once
     def scaler(self) -> Scaler:
-        """The standard scaler of today's features."""
-        return Scaler.fit(self.features, NUMERIC_FEATURES)
+        """The scaler of today's features."""
+        return Scaler.fit(self.features, NUMERIC_FEATURES, self.options.scaling)
 
     @once
     def points(self) -> DataFrame:
-        """Every user's standardised ``vector``."""
+        """Every user's scaled ``vector``."""
         return self.scaler.points(self.features)
 
     @once
     def saved_model(self) -> ClusterModel:
         """The scaler and centres of an earlier fit, checked."""
-        return ClusterModel.from_table(self.table("saved_model"), NUMERIC_FEATURES)
+        is_published = fits.CLUSTER_MODEL in self._results
+        stored = self._results.read(fits.CLUSTER_MODEL) if is_published else self.table("saved_model")
+        return ClusterModel.from_table(stored, NUMERIC_FEATURES)
 
     def classified(self, approximate: bool = False) -> DataFrame:
         """The listening features with today's cut points and behaviour groups."""
@@ -127,25 +176,27 @@ class Study:
 
     @once
     def behavior(self) -> DataFrame:
-        """The behaviour groups that the app shows: those of the earlier results, or else today's."""
-        if self._results:
-            return self._results.read("behavior_groups", or_empty="userid string, behavior_group string")
-        return self.classified()
+        """The groups that the app shows: those of the earlier results, else today's, or none without a log."""
+        if "behavior_groups" in self._results:
+            return self._results.read("behavior_groups")
+        try:
+            return self.classified()
+        except FileNotFoundError:
+            return empty_table(self.spark, "userid string, behavior_group string")
 
     @once
     def saved_lists(self) -> DataFrame:
         """The accounts' lists: as the history stream or jobs left them, or else from ``saved_songs``."""
-        published = self._results.snapshot() if self._results else ()
-        if live_history.STARTING_LISTS in published:
-            return live_history.current_lists(self._results)
-        if SAVED_LISTS in published:
-            return published.read(SAVED_LISTS).select(*history.LIST_COLUMNS)
+        if live_history.STARTING_LISTS in self._results:
+            return live_history.current_lists(Store(self.spark, self.options.results_dir))
+        if SAVED_LISTS in self._results:
+            return self._results.read(SAVED_LISTS).select(*history.LIST_COLUMNS)
         return history.saved_lists(self.table("saved_songs"))
 
     @once
     def recommender(self) -> Recommender:
         """Recommendations for all accounts from the unfiltered log."""
-        return Recommender(self.table("accounts"), self.listens, self.saved_lists)
+        return Recommender(self.table("accounts"), self.listens, self.saved_lists, self.options.recommendations)
 
 
 class FullStudy(Study):
@@ -165,7 +216,8 @@ class FullStudy(Study):
 
     @once
     def statistics(self) -> DataFrame:
-        return materialize(tallies.statistics(self._active_tallies))
+        """The size and time range of the filtered log."""
+        return hold(tallies.statistics(self._active_tallies), 1, "rows of statistics")
 
     @once
     def _active_tallies(self) -> DataFrame:

@@ -1,8 +1,10 @@
 """Small file operations on any file system that the session's Hadoop configuration can reach."""
 
 import uuid
+from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -24,6 +26,18 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._system.exists(self._to_path(self / name))
 
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly inside."""
+        entries = self._system.listStatus(self._to_path(self.path))
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+    def scanned_file_name(self) -> Column:
+        """In a scan of this folder, the path of each row's file from here. It tells sub-folders apart."""
+        depth = urlsplit(self.uri).path.rstrip("/").count("/")
+        within = F.regexp_extract("_metadata.file_path", f"^[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/(.+)", 1)
+        encoded = F.when(within != "", within).otherwise(F.col("_metadata.file_name"))
+        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
     def read(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._to_path(self / name))

@@ -1,51 +1,52 @@
 """The app's JSON format for saved songs: an object from account ids to lists, newest song first."""
 
+import math
+from collections.abc import Iterator, Sequence
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohorts.functions.frames import with_costly_column
+from cohorts.functions.frames import stack
+from cohorts.functions.joins import lookup_join
+from cohorts.sources.files import Folder
+from cohorts.sources.json_walk import Unreadable, list_entries
 from cohorts.sources.lines import Parsed, parse_utc
+from cohorts.workspace import materialize
+
+EXPORT_FILE_BYTES = 16 * 2**20
 
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss"}
-_SONG = "struct<artist_name: string, track_name: string, committed_at: string>"
+_SONG_FIELDS = ("artist_name", "track_name", "committed_at")
+_ENTRIES = "file_id bigint, position int, texts array<string>, reason string"
+_BATCH_ROWS = 10_000
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at ``path``, with a ``file_id`` that is a hash of its name."""
-    files = spark.read.text(path, wholetext=True)
-    return files.selectExpr("xxhash64(_metadata.file_name) AS file_id", "_metadata.file_name", "value AS body")
+    """One row per file in and below ``path``, with a ``file_id`` that is a hash of its path from there."""
+    name = Folder(spark, path).scanned_file_name()
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return files.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), F.col("value").alias("body"))
 
 
 def parse_documents(files: DataFrame) -> Parsed:
-    """The songs in every ``body`` that is a JSON object, and the files that are not.
+    """The songs in every ``body`` that is a JSON object, and the files that are not. Each is parsed once.
 
     Accounts without a list and entries that are not objects are skipped without harming the rest.
     """
-    # The parser stops after the first value and ignores what follows. The body is therefore put in
-    # an array ahead of its own hash, which is only reached if the body is exactly one value.
-    wrapped = F.try_parse_json(F.format_string('[%s,"%s"]', "body", F.md5("body")))
-    documents = with_costly_column(files, "wrapped", wrapped).selectExpr(
-        "*",
-        "try_variant_get(wrapped, '$[1]', 'string') <=> md5(body) AS is_json",
-        "try_variant_get(wrapped, '$[0]', 'map<string, variant>') AS accounts",
-    )
-    entries = (
-        documents.selectExpr("file_id", "explode(if(is_json, accounts, NULL)) AS (account_id, songs)")
-        .selectExpr("file_id", "account_id", f"posexplode(try_cast(songs AS array<{_SONG}>)) AS (place, song)")
-        .where("song IS NOT NULL")
-    )
-    songs = entries.select(
+    entries = materialize(files.selectExpr("file_id", "binary(body) AS body").mapInArrow(_read_entries, _ENTRIES))
+    account_id, artist_name, track_name, committed_at = (F.col("texts")[place] for place in range(4))
+    songs = entries.where("reason IS NULL").select(
         "file_id",
-        "account_id",
-        F.expr("place + 1 AS position"),
-        "song.artist_name",
-        "song.track_name",
-        parse_utc(F.concat("song.committed_at", F.lit("Z"))).alias("committed_at"),
+        account_id.alias("account_id"),
+        "position",
+        artist_name.alias("artist_name"),
+        track_name.alias("track_name"),
+        parse_utc(F.concat(committed_at, F.lit("Z"))).alias("committed_at"),
     )
-    unreadable = documents.where("NOT is_json OR accounts IS NULL").selectExpr(
-        *files.columns, "if(is_json, 'not_an_object', 'invalid_json') AS reason"
-    )
-    return Parsed(songs, unreadable)
+    reasons = entries.where("reason IS NOT NULL").select("file_id", "reason")
+    return Parsed(songs, lookup_join(files, reasons, ["file_id"]))
 
 
 def format_documents(lists: DataFrame) -> DataFrame:
@@ -60,3 +61,45 @@ def format_documents(lists: DataFrame) -> DataFrame:
             F.to_json(F.create_map("account_id", "songs.song"), _JSON_OPTIONS).alias("document"),
         )
     )
+
+
+def bundle_documents(documents: DataFrame) -> DataFrame:
+    """The accounts' documents merged into objects of about ``EXPORT_FILE_BYTES``, as the column ``value``.
+
+    Every partition holds exactly one object, so each file written from it is valid JSON by itself.
+    """
+    (total,) = documents.agg(F.sum(F.octet_length("document"))).first()
+    files = max(1, math.ceil((total or 0) / EXPORT_FILE_BYTES))
+    members = documents.selectExpr(
+        f"int(pmod(xxhash64(account_id), {files})) AS file", "substr(document, 2, length(document) - 2) AS member"
+    )
+    every_file = documents.sparkSession.range(files).selectExpr("int(id) AS file")
+    merged = F.expr("concat('{', array_join(sort_array(collect_list(member)), ','), '}') AS value")
+    return stack([members, every_file]).repartitionById(files, "file").groupBy("file").agg(merged).drop("file")
+
+
+def _read_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``_ENTRIES``. A file's songs are held back until its end has shown that it is valid."""
+    for batch in batches:
+        parts = []
+        for file_id, body in zip(batch["file_id"].to_pylist(), batch["body"]):
+            songs = (
+                (file_id, place, [_utf8(text) for text in (account, *map(entry.get, _SONG_FIELDS))], None)
+                for account, place, entry in list_entries((body.as_py() or b"").decode(errors="replace"))
+                if isinstance(entry, dict)
+            )
+            try:
+                parts += [_as_batch(some) for some in batched(songs, _BATCH_ROWS)]
+            except Unreadable as reason:
+                parts.append(_as_batch([(file_id, None, None, str(reason))]))
+        yield from parts
+
+
+def _utf8(value: object) -> bytes | None:
+    """JSON can escape half of a surrogate pair, which UTF-8 cannot hold."""
+    return value.encode(errors="replace") if isinstance(value, str) else None
+
+
+def _as_batch(rows: Sequence[tuple]) -> pa.RecordBatch:
+    types = {"file_id": pa.int64(), "position": pa.int32(), "texts": pa.list_(pa.string()), "reason": pa.string()}
+    return pa.record_batch(list(map(list, zip(*rows))), pa.schema(types))

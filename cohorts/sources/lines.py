@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohorts.functions.frames import with_costly_column
 from cohorts.functions.joins import join_aggregate
 from cohorts.functions.ranking import running_total
+from cohorts.sources.files import Folder
 
 LISTEN_FIELDS = ("userid", "played_at", "artist_mbid", "artist_name", "track_mbid", "track_name")
 PROFILE_FIELDS = ("gender", "age", "country", "registered")
@@ -35,16 +36,16 @@ def parse_utc(text: Column) -> Column:
 
 
 def read_lines(spark: SparkSession, path: str, in_order: bool = False) -> DataFrame:
-    """The ``line_id``, ``file_name`` and ``line`` of every line of the UTF-8 files at ``path``.
+    """The ``line_id``, ``file_name`` and ``line`` of every line of the UTF-8 files in and below ``path``.
 
-    Ids are unique. With ``in_order``, which costs a sort, they also rise within each file and from
-    one file name to the next.
+    A file's name is its path from there. Ids are unique. With ``in_order``, which costs a sort, they
+    also rise within each file and from one file name to the next.
     """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "monotonically_increasing_id() AS line_id",
-        "_metadata.file_name",
-        "value AS line",
-        "_metadata.file_block_start AS offset",
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        Folder(spark, path).scanned_file_name().alias("file_name"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("offset"),
     )
     if in_order:
         numbered = running_total(lines, ["file_name", "offset", "line_id"], F.lit(1), "earlier_lines")

@@ -8,9 +8,10 @@ A store takes one writer at a time.
 """
 
 import json
+import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from cohorts.functions.frames import empty_table
 from cohorts.sources.files import Folder
 from cohorts.workspace import new_folder
 
+_PART_NAME = re.compile("[0-9]{8}-[0-9a-f]{12}")
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CSV = {
     **_TIMES,
@@ -81,11 +83,18 @@ class Transaction(Snapshot):
         self._write(name, rows, file_format, by, earlier_parts=[])
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a Parquet table and return all of it."""
-        earlier_parts = self.manifest["tables"].get(name, {}).get("parts", [])
-        self._write(name, rows, "parquet", (), earlier_parts)
-        return self.read(name)
+    def append(self, name: str, rows: DataFrame) -> int:
+        """Add ``rows`` to a Parquet table, and return how often that has been done since it was replaced."""
+        before = self.manifest["tables"].get(name, {})
+        appends = before.get("appends", 0) + 1
+        self._write(name, rows, "parquet", (), before.get("parts", []), appends)
+        return appends
+
+    def merge_newest(self, name: str, parts: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the newest so many ``parts`` of a Parquet table as one, with their rows passed through ``merge``."""
+        before = self.manifest["tables"][name]
+        newest = self._spark.read.schema(StructType.fromJson(before["schema"])).parquet(*self.folders(name)[-parts:])
+        self._write(name, merge(newest), "parquet", (), before["parts"][:-parts], before["appends"])
 
     def forget(self, names: Iterable[str]) -> None:
         """Take tables out of the manifest."""
@@ -96,11 +105,14 @@ class Transaction(Snapshot):
         """Record that these changes are those of one micro-batch."""
         self.manifest["batches"][stream] = batch_id
 
-    def _write(self, name: str, rows: DataFrame, file_format: str, by: Sequence[str], earlier_parts: list) -> None:
+    def _write(
+        self, name: str, rows: DataFrame, file_format: str, by: Sequence[str], earlier_parts: list, appends: int = 0
+    ) -> None:
         part = f"{self.manifest['version']:08d}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
         writer.save(f"{self._path}/{name}/{part}", partitionBy=list(by) or None)
         self.manifest["tables"][name] = {
+            "appends": appends,
             "format": file_format,
             "parts": [*earlier_parts, part],
             "schema": rows.schema.jsonValue(),
@@ -139,6 +151,21 @@ class Store:
         with self.transaction() as changes:
             return changes.replace(name, rows, file_format, by)
 
+    def superseded_parts(self) -> list[str]:
+        """The folders of replaced and withdrawn tables and of failed writes.
+
+        No current table needs them, so the store's owner can remove them while no job is using it.
+        """
+        if "_manifests" not in (root := Folder(self.spark, self.path)):
+            raise FileNotFoundError(f"{self.path} is not an output folder")
+        current = self.snapshot()
+        return [
+            folder
+            for name in root.subfolders()
+            for part in Folder(self.spark, root / name).subfolders()
+            if _PART_NAME.fullmatch(part) and (folder := root / f"{name}/{part}") not in current.folders(name)
+        ]
+
     def _newest_version(self) -> int:
         """Found by bisection: versions have no gaps, and a long-lived stream leaves too many to list."""
 

@@ -3,9 +3,9 @@
 The folder may also be the output folder of ingest jobs, and then what they published comes first.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,8 +17,10 @@ from cohorts.sources.schemas import TABLES
 from cohorts.sources.store import Store
 from cohorts.workspace import materialize
 
-# The name under which the log is published once deliveries are appended to it.
+# The names under which the log and the profiles are published once deliveries are added to them.
 APPENDED_LOG = "listen_log"
+MERGED_PROFILES = "merged_profiles"
+_MAINTAINED_AS = {"listens": APPENDED_LOG, "profiles": MERGED_PROFILES}
 
 # Jobs scan the log and the profiles several times, so their text is parsed only once.
 _RAW_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -30,37 +32,36 @@ _RAW_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema. A missing table is an error."""
-    table = _find_table(spark, data_dir, name, spark.read.schema(TABLES[name]))
-    if table is None:
-        raise FileNotFoundError(f"{data_dir} has no table {name}")
-    return table
+class MissingColumn(ValueError):
+    """An input table lacks a column that a job reads."""
 
 
-def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table that jobs can do without: empty if it is missing or lacks a column."""
-    table = _find_table(spark, data_dir, name, spark.read)
-    return empty_table(spark, TABLES[name]) if table is None else table
+def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """An input table, or some of its ``columns``, with the declared types. A missing table or column is an error."""
+    published, folder = Store(spark, data_dir).snapshot(), Folder(spark, data_dir)
+    for stored_name in (_MAINTAINED_AS.get(name), name):
+        if stored_name in published:
+            return _as_declared(published.read(stored_name), name, columns)
+    if f"{name}.parquet" in folder:
+        return _as_declared(spark.read.parquet(folder / f"{name}.parquet"), name, columns)
+    if name in _RAW_READERS and name in folder:
+        return _RAW_READERS[name](spark, folder / name).select(*(columns or "*"))
+    raise FileNotFoundError(f"{data_dir} has no table {name}")
 
 
-def conform(table: DataFrame, schema: str) -> DataFrame:
-    """The columns of ``schema`` with their types, or no rows if ``table`` lacks one of them."""
-    wanted = StructType.fromDDL(schema)
-    if table.schema == wanted:
-        return table
-    if not set(wanted.names) <= set(table.columns):
-        return empty_table(table.sparkSession, schema)
-    return table.select(*(F.col(field.name).cast(field.dataType) for field in wanted))
+def read_optional_table(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """An input table that jobs can do without: empty if it is missing or lacks one of the ``columns``."""
+    try:
+        return read_table(spark, data_dir, name, columns)
+    except (FileNotFoundError, MissingColumn):
+        return empty_table(spark, TABLES[name]).select(*(columns or "*"))
 
 
-def _find_table(spark: SparkSession, data_dir: str, name: str, reader: DataFrameReader) -> DataFrame | None:
-    published, folder = Store(spark, data_dir).snapshot(), Folder(spark, data_dir)
-    stored_name = APPENDED_LOG if name == "listens" and APPENDED_LOG in published else name
-    if stored_name in published:
-        return conform(published.read(stored_name), TABLES[name])
-    if f"{name}.parquet" in folder:
-        return conform(reader.parquet(folder / f"{name}.parquet"), TABLES[name])
-    if name in _RAW_READERS and name in folder:
-        return _RAW_READERS[name](spark, folder / name)
-    return None
+def _as_declared(table: DataFrame, name: str, columns: Sequence[str] | None) -> DataFrame:
+    schema = StructType.fromDDL(TABLES[name])
+    columns = columns or schema.names
+    if missing := [column for column in columns if column not in table.columns]:
+        raise MissingColumn(f"the table {name} has no column {', '.join(missing)}")
+    return table.select(*(F.col(column).cast(schema[column].dataType) for column in columns))

@@ -9,12 +9,12 @@ from cohorts.sources.schemas import TABLES
 from cohorts.sources.store import Store, Transaction
 from cohorts.workspace import scratch_space
 
-MAX_PARTS = 64
+PARTS_PER_TIER = 16
 
 
 def arriving_rows(spark: SparkSession, inbox: str, table: str, **options: str | int) -> DataFrame:
-    """A stream of the Parquet files that arrive in ``inbox``, with the schema of the input ``table``."""
-    return spark.readStream.schema(TABLES[table]).options(**options).parquet(inbox)
+    """A stream of the Parquet files that arrive below ``inbox``, with the schema of the input ``table``."""
+    return spark.readStream.schema(TABLES[table]).options(**options).parquet(inbox, recursiveFileLookup=True)
 
 
 def exactly_once(
@@ -43,14 +43,20 @@ def checkpoint_folder(store: Store, name: str) -> str:
     return f"{store.path}/_checkpoints/{name}"
 
 
-def append_changes(changes: Transaction, table: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+def append_changes(
+    changes: Transaction, table: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
     """Append to a table that is read through ``merge``, so that a batch writes only what it changed.
 
-    Every ``MAX_PARTS`` batches the table is replaced by its merged form, which keeps reads cheap.
+    Parts are merged in tiers, like the digits of a counter: ``PARTS_PER_TIER`` parts of one tier become
+    one part of the next. Both the number of parts and the times a row is rewritten stay logarithmic.
     """
-    stored = changes.append(table, rows)
-    if len(changes.folders(table)) >= MAX_PARTS:
-        changes.replace(table, merge(stored))
+    appends, parts = changes.append(table, rows), 1
+    while appends % PARTS_PER_TIER == 0:
+        appends //= PARTS_PER_TIER
+        parts += PARTS_PER_TIER - 1
+    if parts > 1:
+        changes.merge_newest(table, parts, merge)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

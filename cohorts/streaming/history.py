@@ -1,7 +1,8 @@
 """Saved songs, kept current as commits and clears arrive late, twice or out of order.
 
-A late event can change everything after it, so events are kept in a journal. Each batch replays the
-journal of the accounts that it touches and writes a new version of only their lists.
+Each batch writes a new version of only the lists that it touches, and advances them from their last
+version. A late event can change everything after it, so events are also kept in a journal, which is
+replayed for just the accounts that get one.
 """
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,11 @@ JOURNAL = "live_history_events"
 CHANGED_LISTS = "live_changed_lists"
 
 _STREAM = "follow_history"
+_VERSIONS = (
+    "account_id string, last_event struct<occurred_at: timestamp, event_id: bigint>, "
+    "songs array<struct<position: int, artist_name: string, track_name: string, committed_at: timestamp>>, "
+    "version bigint"
+)
 
 
 def follow_history(events: DataFrame, starting_lists: DataFrame, store: Store) -> DataStreamWriter:
@@ -27,18 +33,24 @@ def follow_history(events: DataFrame, starting_lists: DataFrame, store: Store) -
         store.put(STARTING_LISTS, starting_lists)
 
     def merge(batch: DataFrame, changes: Transaction) -> None:
-        append_changes(changes, JOURNAL, batch, _since_last_clear)
-        touched = materialize(batch.select("account_id").distinct())
-        lists = history.replay(
-            lookup_join(changes.read(STARTING_LISTS), touched, ["account_id"], "semi"),
-            lookup_join(changes.read(JOURNAL), touched, ["account_id"], "semi"),
-        )
+        events = materialize(batch)
+        append_changes(changes, JOURNAL, events, _since_last_clear)
+        touched = materialize(history.last_events(events))
+
+        def of_touched(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows, touched.select("account_id"), ["account_id"], "semi")
+
+        starting = changes.read(STARTING_LISTS)
+        before = materialize(_newest_versions(of_touched(changes.read(CHANGED_LISTS, or_empty=_VERSIONS))))
+        late = history.late_accounts(events, before)
+        lists = history.advance(_lists(of_touched(starting), before), events, late, starting, changes.read(JOURNAL))
+
         packed = lists.groupBy("account_id").agg(F.collect_list(F.struct(*history.LIST_COLUMNS[1:])).alias("songs"))
+        progress = touched.union(before.select(*touched.columns)).groupBy("account_id")
         # An emptied list gets a version too, without songs, which hides its earlier ones.
-        versions = touched.join(packed, "account_id", "left").selectExpr(
-            "*", f"bigint({changes.last_batch(_STREAM)}) AS version"
-        )
-        append_changes(changes, CHANGED_LISTS, versions, _newest_versions)
+        versions = progress.agg(F.max("last_event").alias("last_event")).join(packed, "account_id", "left")
+        number = F.lit(changes.last_batch(_STREAM)).cast("bigint")
+        append_changes(changes, CHANGED_LISTS, versions.withColumn("version", number), _newest_versions)
 
     return exactly_once(events.where("account_id != ''"), store, _STREAM, merge)
 
@@ -46,17 +58,16 @@ def follow_history(events: DataFrame, starting_lists: DataFrame, store: Store) -
 def current_lists(store: Store) -> DataFrame:
     """Every account's saved list as of the last batch."""
     tables = store.snapshot()
-    starting_lists = tables.read(STARTING_LISTS)
-    if CHANGED_LISTS not in tables:
-        return starting_lists
-    versions = tables.read(CHANGED_LISTS)
-    changed = _newest_versions(versions).selectExpr("account_id", "inline(songs)")
-    unchanged = lookup_join(starting_lists, versions.select("account_id"), ["account_id"], "anti")
-    return unchanged.unionByName(changed)
+    return _lists(tables.read(STARTING_LISTS), _newest_versions(tables.read(CHANGED_LISTS, or_empty=_VERSIONS)))
+
+
+def _lists(starting_lists: DataFrame, newest: DataFrame) -> DataFrame:
+    unchanged = lookup_join(starting_lists, newest.select("account_id"), ["account_id"], "anti")
+    return unchanged.unionByName(newest.selectExpr("account_id", "inline(songs)"))
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:
-    newest = versions.groupBy("account_id").agg(F.expr("max_by(struct(songs, version), version) AS newest"))
+    newest = versions.groupBy("account_id").agg(F.expr("max_by(struct(last_event, songs, version), version) AS newest"))
     return newest.select("account_id", "newest.*")
 
 

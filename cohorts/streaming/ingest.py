@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cohorts.sources.files import Folder
 from cohorts.sources.lines import parse_listens
 from cohorts.sources.store import Store, Transaction
-from cohorts.streaming.batches import exactly_once
+from cohorts.streaming.batches import append_changes, exactly_once
 
 
 def arriving_lines(spark: SparkSession, inbox: str, **options: str | int) -> DataFrame:
-    """A stream of the ``file_name`` and ``line`` of every line in the files that arrive in ``inbox``."""
-    lines = spark.readStream.options(**options).text(inbox, lineSep="\n")
-    return lines.selectExpr("_metadata.file_name", "value AS line")
+    """A stream of the ``file_name`` and ``line`` of every line in the files that arrive below ``inbox``."""
+    lines = spark.readStream.options(**options).text(inbox, lineSep="\n", recursiveFileLookup=True)
+    return lines.select(Folder(spark, inbox).scanned_file_name().alias("file_name"), F.col("value").alias("line"))
 
 
 def ingest_listens(lines: DataFrame, store: Store) -> DataStreamWriter:
@@ -22,7 +23,7 @@ def ingest_listens(lines: DataFrame, store: Store) -> DataStreamWriter:
         if "line_id" not in batch.columns:
             batch = batch.withColumn("line_id", F.monotonically_increasing_id())
         accepted, rejected = parse_listens(batch)
-        changes.append("listens", accepted)
-        changes.append("rejected_listen_lines", rejected)
+        append_changes(changes, "listens", accepted)
+        append_changes(changes, "rejected_listen_lines", rejected)
 
     return exactly_once(lines, store, "ingest_listens", load)

@@ -2,12 +2,17 @@
 
 import json
 import random
+import shutil
+from collections import ChainMap
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from cohorts.operators import eviction, history
 from cohorts.plans import history as jobs
+from cohorts.sources import histories
+from cohorts.sources.json_walk import Unreadable, list_entries
 from tests import awkward_data
 from tests.brute_force import replayed_lists
 from tests.support import assert_rows, at, rows, table, write_inputs
@@ -68,6 +73,48 @@ def test_overlapping_deliveries_apply_each_event_once(spark, tmp_path, options):
     assert tracks(stored) == ["y", "x", "other"]
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_any_split_into_deliveries_ends_like_one_run(spark, tmp_path, options, seed):
+    dice = random.Random(seed)
+    saved = [(account, "Artist", "old", at()) for account in "abcdef"]
+    events = [
+        clear(number, account) if dice.random() < 0.1 else commit(number, dice.choice(["old", *"vwxyz"]), account)
+        for number, account in enumerate(dice.choices("aaaabbbcdefgh", k=60))
+    ]
+    dice.shuffle(events)
+    for start in range(0, 60, 20):
+        data = write_inputs(spark, tmp_path / str(start), saved_songs=saved, history_events=events[start : start + 24])
+        found = jobs.history_replay(spark, data, options)
+    assert_rows(found, replayed_lists([(account, 1, *song) for account, *song in saved], events, limit=1000))
+
+
+def test_a_repeated_merge_changes_nothing_and_a_later_replay_loses_nothing(spark, tmp_path, store, options):
+    events = [commit(1, "cleared"), clear(5), commit(9, "kept")]
+    data = write_inputs(spark, tmp_path, saved_songs=[("a", "Artist", "old", at())], history_events=events)
+    for _ in range(2):
+        merged = jobs.history_commit_merge(spark, data, options)
+        assert rows(merged.select("track_name", "is_new")) == [("cleared", True), ("kept", True), ("old", False)]
+    assert tracks(jobs.history_replay(spark, data, options)) == ["kept"]
+    assert rows(store.read(jobs.JOURNAL).select("event_id", "track_name")) == [(9, "kept"), (1, None), (5, None)]
+    assert store.read(jobs.STARTING_LISTS).isEmpty()
+
+
+def test_no_chunk_of_a_hot_account_is_played_more_than_three_times(spark, monkeypatch):
+    play_chunks, played = eviction._play, []
+
+    def counting(saves, limit):
+        played.extend(rows(saves.select("chunk").distinct()))
+        return play_chunks(saves, limit)
+
+    monkeypatch.setattr(eviction, "CHUNK_ROWS", 100)
+    monkeypatch.setattr(eviction, "_play", counting)
+    songs = random.Random(0).choices(range(40), [1 / rank for rank in range(1, 41)], k=800)
+    events = [commit(number, str(song)) for number, song in enumerate(songs)]
+    found = history.replay(table(spark, LISTS, []), table(spark, "history_events", events), limit=25)
+    assert_rows(found, replayed_lists([], events, limit=25))
+    assert len(set(played)) == 8 and max(map(played.count, played)) == 3
+
+
 def test_a_stopped_merge_is_applied_by_the_next_run(spark, tmp_path, store, options, monkeypatch):
     data = write_inputs(spark, tmp_path, saved_songs=[], history_events=[commit(1, "x"), commit(2, "")])
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
@@ -77,23 +124,60 @@ def test_a_stopped_merge_is_applied_by_the_next_run(spark, tmp_path, store, opti
     assert rows(store.read("rejected_commits").select("event_id", "reason")) == [(2, "missing_track")]
 
 
-def test_exported_documents_import_as_the_same_lists(spark, tmp_path, store, options):
+def test_exported_files_load_untouched(spark, tmp_path, store, options, monkeypatch):
+    monkeypatch.setattr(histories, "EXPORT_FILE_BYTES", 300)
     data = write_inputs(spark, tmp_path, saved_songs=awkward_data.tables()["saved_songs"])
     exported = jobs.history_export(spark, data, options).collect()
-    assert rows(store.read("history_export")) == sorted((row.document,) for row in exported)
     assert any("É" in row.document for row in exported)
+    for account, count, document in exported:
+        fields = [list(song) for song in json.loads(document)[account]]
+        assert fields == [["artist_name", "track_name", "committed_at"]] * count
 
-    (tmp_path / "history_files").mkdir()
-    for number, (account, count, document) in enumerate(exported):
-        parsed = json.loads(document)
-        assert [list(song) for song in parsed[account]] == [["artist_name", "track_name", "committed_at"]] * count
-        (tmp_path / "history_files" / f"{number}.json").write_text(json.dumps(parsed, indent=2))
-    # A file cut short, made up for this test.
-    (tmp_path / "history_files" / "cut.json").write_text('{"a": [')
+    folder = shutil.copytree(*store.snapshot().folders("history_export"), tmp_path / "history_files")
+    files = [json.loads(path.read_bytes()) for path in folder.glob("part-*")]
+    assert len(files) > 1
+    assert ChainMap(*files) == ChainMap(*(json.loads(row.document) for row in exported))
 
+    # A file cut short, made up for this test.
+    (folder / "cut.json").write_text('{"a": [{"artist_name": "lost"}')
     assert_rows(jobs.history_import(spark, data, options).drop("file_id"), jobs.saved_song_lists(spark, data))
     assert rows(store.read("unreadable_history_files").select("file_name", "reason")) == [("cut.json", "invalid_json")]
 
 
+def test_an_empty_export_is_valid_json(spark, tmp_path, store, options):
+    jobs.history_export(spark, write_inputs(spark, tmp_path, saved_songs=[]), options)
+    assert [path.read_text() for path in Path(*store.snapshot().folders("history_export")).glob("part-*")] == ["{}\n"]
+
+
+def test_a_file_of_200_megabytes_imports_whole(spark, tmp_path):
+    song = json.dumps({"artist_name": "A" * 1000, "track_name": "t" * 1000, "committed_at": "2024-01-01T00:00:00"})
+    (tmp_path / "history_files").mkdir()
+    (tmp_path / "history_files" / "all.json").write_text(f'{{"hot": [{",".join([song] * 100_000)}], "b": [{song}]}}')
+    imported = jobs.history_import(spark, str(tmp_path))
+    assert rows(imported.groupBy("account_id").count()) == [("b", 1), ("hot", 100_000)]
+
+
+def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
+    for folder in ("site=0", "site=1", "plain/deeper"):
+        (tmp_path / "history_files" / folder).mkdir(parents=True)
+        (tmp_path / "history_files" / folder / "h.json").write_text('{"a": [{"artist_name": "\\ud800"}]}')
+    assert jobs.history_import(spark, str(tmp_path)).select("file_id").distinct().count() == 3
+
+
+# Made-up bodies, each broken on purpose.
+@pytest.mark.parametrize(
+    ("body", "reason"),
+    [
+        *((body, "invalid_json") for body in ["", "{", '{"a": [],}', '{"a": [1,]}', "{1: []}", '{"a": NaN}', "{} {}"]),
+        ("[]", "not_an_object"),
+        ('{"a": [], "a": []}', "repeated_key"),
+        pytest.param('{"a": ' + "[" * 100_000, "nested_too_deeply", id="deep"),
+    ],
+)
+def test_unreadable_bodies_get_a_reason(body, reason):
+    with pytest.raises(Unreadable, match=reason):
+        list(list_entries(body))
+
+
 def test_a_missing_folder_imports_as_empty(spark, tmp_path):
     assert jobs.history_import(spark, str(tmp_path / "absent")).isEmpty()

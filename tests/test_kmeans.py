@@ -26,7 +26,7 @@ def test_fit_is_near_the_best_and_its_saved_model_predicts_it(spark, medium_data
 
     assert set(labels) == set(range(5))
     np.testing.assert_allclose(found, distances[np.arange(len(labels)), labels], atol=1e-9)
-    assert (distances.argmin(axis=1) == labels).mean() >= 0.99
+    assert (distances.argmin(axis=1) == labels).all()
     assert (found**2).sum() <= 1.1 * brute_force.best_inertia(vectors, 5)
     predicted = models.kmeans_predict(spark, medium_data, replace(options, results_dir=options.out_dir))
     assert_rows(predicted.drop("distance"), fitted.drop("distance"))
@@ -76,7 +76,8 @@ def test_search_scores_every_k(spark, medium_data):
 @pytest.mark.parametrize(("distinct", "ks"), [(0, []), (3, []), (5, [3, 4])])
 def test_search_stays_below_the_number_of_distinct_vectors(spark, distinct, ks):
     points = points_of(spark, [[number**2] for number in range(distinct)] * 4)
-    assert [row.k for row in k_search.search(points, seed=42).collect()] == ks
+    fits = kmeans.fit_each(points, range(3, 11), seed=42)
+    assert [row.k for row in k_search.score(points, fits, seed=42).collect()] == ks
 
 
 def test_resuming_equals_plain_lloyd_and_keeps_the_old_model(spark, medium_data, store, options):

@@ -56,7 +56,7 @@ def test_unusable_assignments_leave_the_fallbacks(spark, tmp_path, columns):
     if columns:
         table(spark, columns, [("me", 0)]).write.parquet(f"{data}/user_segments.parquet")
     assert rows(recommendations.recommend_by_cluster(spark, data)) == [("a", 1, "A", "track", 1)]
-    assert rows(accounts.user_directory(spark, data)) == [(1, "me", "listens")]
+    assert rows(accounts.user_directory(spark, data)) == [(1, "me", "user_segments" if columns else "listens")]
 
 
 @pytest.mark.parametrize("limit", [1, 4, 50])

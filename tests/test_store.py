@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from cohorts import cli
 from cohorts.sources.artifacts import load_artifacts
 from tests.support import assert_rows, at, rows, table
 
@@ -56,6 +57,16 @@ def test_one_partition_can_be_read_alone(spark, store):
     assert rows(spark.read.parquet(str(Path(folder, "odd=1")))) == [(1,), (3,), (5,)]
 
 
+def test_superseded_parts_are_listed_but_left_in_place(spark, store, capsys):
+    store.put("numbers", spark.range(1))
+    old = store.snapshot()
+    store.put("numbers", spark.range(5))
+    Path(store.path, "numbers", "notes").mkdir()
+    cli.main(["superseded_parts", "--out", store.path])
+    assert capsys.readouterr().out.split() == old.folders("numbers")
+    assert old.read("numbers").count() == 1
+
+
 def test_missing_tables(store):
     with pytest.raises(FileNotFoundError, match="no table absent"):
         store.read("absent")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohorts.operators import features, tallies
+from cohorts.operators import history as lists
 from cohorts.operators.scaling import ClusterModel, Scaler
 from cohorts.options import Options
 from cohorts.plans import history as history_jobs
@@ -33,7 +34,7 @@ def inbox(tmp_path) -> str:
 
 @pytest.fixture(autouse=True)
 def frequent_compaction(monkeypatch):
-    monkeypatch.setattr(batches, "MAX_PARTS", 2)
+    monkeypatch.setattr(batches, "PARTS_PER_TIER", 2)
 
 
 def deliver(spark, inbox: str, schema: str, delivery: list[tuple]) -> None:
@@ -127,3 +128,35 @@ def test_centres_are_running_means_and_a_replayed_batch_changes_nothing(spark, i
     catch_up(writer())
     catch_up(writer())
     assert_rows(centers.current_centers(store), [(0, "x", 5.0, 3), (1, "x", 12.0, 1), (2, "x", 99.0, 0)])
+
+
+def test_a_batch_replays_old_events_only_for_accounts_with_a_late_one(spark, tmp_path, inbox, options, monkeypatch):
+    data, replay, replayed = write_inputs(spark, tmp_path, saved_songs=[]), lists.replay, []
+
+    def recording(starting, events):
+        replayed.append([number for (number,) in rows(events.select("event_id"))])
+        return replay(starting, events)
+
+    monkeypatch.setattr(lists, "replay", recording)
+    for numbers in [(2, 3), (4, 5), (6, 1)]:
+        deliver(spark, inbox, "history_events", [commit(n, f"song {n}", account) for n, account in zip(numbers, "ab")])
+        catch_up(streams.stream_history_events(spark, data, inbox, options))
+    assert replayed == [[2, 3], [4, 5], [1, 3, 5, 6]]
+
+
+def test_parts_are_merged_in_tiers(spark, store, monkeypatch):
+    monkeypatch.setattr(batches, "PARTS_PER_TIER", 3)
+    for number in range(14):
+        with store.transaction() as changes:
+            batches.append_changes(changes, "numbers", spark.range(number, number + 1))
+    parts = [rows(spark.read.parquet(folder)) for folder in store.snapshot().folders("numbers")]
+    assert list(map(len, parts)) == [9, 3, 1, 1]
+    assert sum(parts, []) == [(number,) for number in range(14)]
+
+
+def test_files_in_sub_folders_arrive_too(spark, tmp_path, inbox, store, options):
+    for day in ("day=1", "other"):
+        Path(inbox, day).mkdir()
+        Path(inbox, day, "plays.tsv").write_text("u\t2024-01-01T00:00:00Z\n")
+    catch_up(streams.stream_listen_ingest(spark, str(tmp_path), inbox, options))
+    assert rows(store.read("listens").select("file_name")) == [("day=1/plays.tsv",), ("other/plays.tsv",)]
