@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 IMPACT_BITS = 4
+MAX_SCORE = 2**63 - 1
 # A search stops when this many possible members per wanted result, or fewer, remain.
 RESCORES_PER_RESULT = 32
 
@@ -34,11 +35,12 @@ class ImpactIndex:
     """The rows of the integer matrix ``vectors``, known by their distinct ``ids``."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self._ids, self._vectors = ids, vectors
+        lengths = np.linalg.norm(vectors, axis=1)
+        self._ids, self._vectors, self._longest = ids, vectors, lengths.max()
         fraction, exponent = np.frexp(vectors)
         impacts = np.ldexp(np.round(fraction * 2**IMPACT_BITS), exponent - IMPACT_BITS)
         # Scores are summed in single precision; counting its worst error as remainder keeps the bounds true.
-        rounding = 2 * (vectors.shape[1] + 8) * np.finfo(np.float32).eps * np.linalg.norm(vectors, axis=1)
+        rounding = 2 * (vectors.shape[1] + 8) * np.finfo(np.float32).eps * lengths
 
         self._tiers = []
         for bits, segments in groupby(_segments(impacts), lambda segment: int(abs(segment.impact)).bit_length()):
@@ -47,9 +49,12 @@ class ImpactIndex:
 
     def search(self, own_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
         """Rows of (query id, id, score): each query's ``k`` best but for its own id, with ties to the smaller id."""
+        # Scores that might not fit into 64 bits have no usable bounds. A query of zeros rules out no row.
+        is_huge = np.linalg.norm(queries, axis=1) * self._longest >= MAX_SCORE / 2
         found = {}
-        for query, rows in self.possible_members(own_ids, queries, k):
-            scores = self._vectors[rows] @ queries[query]
+        for query, rows in self.possible_members(own_ids, np.where(is_huge[:, None], 0, queries), k):
+            scores = self._vectors[rows] @ queries[query].astype(object if is_huge[query] else np.int64)
+            scores = scores.clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
             best = np.lexsort((self._ids[rows], -scores))[:k]
             found[query] = np.stack([np.full(len(best), own_ids[query]), self._ids[rows[best]], scores[best]], axis=1)
         return np.concatenate([found[query] for query in range(len(queries))])

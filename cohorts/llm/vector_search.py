@@ -17,8 +17,6 @@ from cohorts.llm.impact_index import ImpactIndex
 from cohorts.workspace import materialize
 
 SCALE = 256
-# Within this squared length, every inner product fits into 64 bits.
-MAX_SQUARED_LENGTH = 2.0**62
 BLOCK_COMPONENTS = 2**22
 # The scores of this many rows for this many queries stay within a processor's cache.
 INDEX_ROWS = 4096
@@ -28,17 +26,15 @@ BATCH_QUERIES = 256
 def quantize(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     """A stored table of ``vec_id`` and ``vector``, in which each component x of ``embedding`` is floor(scale * x).
 
-    Rows take no part if their id or vector is null, if a component is null or not finite, or if the
-    vector is so long that scores could overflow. An id stands for one vector: of rows that share it the
-    greatest vector counts, so repeated rows count once. Other columns are ignored.
+    Rows take no part if their id or vector is null, or a component is null or not finite. A component
+    beyond 64 bits stops at their limit. An id stands for one vector: of rows that share it the greatest
+    vector counts, so repeated rows count once. Other columns are ignored.
     """
-    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda component: component * scale)
-    squared_length = F.aggregate("scaled", F.lit(0.0), lambda total, component: total + component * component)
-    usable = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), scaled.alias("scaled")).where(
-        F.col("vec_id").isNotNull() & (squared_length < MAX_SQUARED_LENGTH)
-    )
-    vector = F.transform("scaled", lambda component: F.floor(component))
-    return materialize(usable.groupBy("vec_id").agg(F.max(vector).alias("vector")))
+    components = F.col("embedding").cast("array<double>")
+    is_finite = F.forall(components, lambda component: F.abs(component) < math.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
+    vector = F.transform(components, lambda component: F.floor(component * scale))
+    return materialize(usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(vector).alias("vector")))
 
 
 def top_inner_products(
@@ -48,7 +44,8 @@ def top_inner_products(
 
     Both tables come from ``quantize``. A query never finds the vector with its own id, ties go to the
     smaller id, and a query with fewer than ``k`` candidates gets them all. Shorter vectors, empty ones
-    included, are padded with zeros. If either table has no rows, neither has the result.
+    included, are padded with zeros. A score beyond 64 bits stops at their limit. If either table has no
+    rows, neither has the result.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")

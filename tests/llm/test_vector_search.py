@@ -59,11 +59,17 @@ def test_blocks_of_any_size_give_the_same_result(spark, block_components):
 
 def test_odd_rows(spark, tmp_path):
     usable = [(0, [1.0, 0.5]), (1, [-0.001, 0.0]), (2, [0.5]), (2, [0.5]), (3, []), (4, [0.0, 1.0, 9.0])]
-    unusable = [(50, None), (100, [1.0, None]), (5, [math.nan]), (6, [-math.inf]), (7, [1e30]), (None, [1.0, 1.0])]
+    unusable = [(50, None), (100, [1.0, None]), (5, [math.nan]), (6, [-math.inf]), (None, [1.0, 1.0])]
     data = as_data_folder(with_clashing_columns(table(spark, SCHEMA, usable + unusable)), tmp_path, "embeddings")
     assert rows(nearest_vectors(spark, data)) == [(0, 1, 2, 32768), (0, 2, 4, 32768), (0, 3, 3, 0), (0, 4, 1, -256)]
 
 
+def test_huge_vectors_take_part_and_only_their_scores_stop_at_the_limit(spark, tmp_path):
+    given = [(0, [2.0**30, 0.0]), (1, [1.0, 1e30]), (2, [1e30, 0.0]), (3, [-1e30, 0.0]), (4, [0.5, 0.0])]
+    found = nearest_vectors(spark, as_data_folder(table(spark, SCHEMA, given), tmp_path, "embeddings"))
+    assert rows(found) == [(0, 1, 2, 2**63 - 1), (0, 2, 1, 2**46), (0, 3, 4, 2**45), (0, 4, 3, 1 - 2**63)]
+
+
 @pytest.mark.parametrize("given", [[], [(0, [1.0])], [(1, [1.0]), (2, [1.0])]])
 def test_without_queries_or_candidates_there_are_no_rows(spark, tmp_path, given):
     assert rows(nearest_vectors(spark, as_data_folder(table(spark, SCHEMA, given), tmp_path, "embeddings"))) == []
