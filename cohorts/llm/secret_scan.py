@@ -28,7 +28,7 @@ class KnownFormat:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``alphabet`` is suspect if some ``window`` of it has ``min_entropy`` bits per character or more."""
+    """A run of the ASCII ``alphabet`` is suspect if a ``window`` of it has ``min_entropy`` bits per character."""
 
     alphabet: str
     window: int
@@ -138,8 +138,13 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
         empty = state(F.array_repeat(F.lit(0), len(characters.alphabet)), F.lit(0), F.lit(None))
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, slide)["lowest"]
 
-    symbols = F.transform(F.split(run, ""), lambda character: F.instr(F.lit(characters.alphabet), character) - 1)
-    return math.log2(window) - _let(symbols, lowest_total) / (window * _UNIT)
+    def as_symbols(octets: Column) -> Column:
+        def symbol(place: Column) -> Column:
+            return F.instr(F.lit(characters.alphabet), F.substring(octets, place, 1).cast("string")) - 1
+
+        return F.transform(F.sequence(F.lit(1), F.length(octets)), symbol)
+
+    return math.log2(window) - _let(_let(run.cast("binary"), as_symbols), lowest_total) / (window * _UNIT)
 
 
 def _secrets(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Column:

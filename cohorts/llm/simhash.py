@@ -18,6 +18,7 @@ MAX_DISTANCE = 2
 HASH_SEED = 42
 
 _CONTENT = ("text",)
+_HASHES_AT_ONCE = 2**15
 
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -34,7 +35,10 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
         words = text.lower().split()
         shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        votes = np.zeros(64, np.int64)
+        for start in range(0, len(hashes), _HASHES_AT_ONCE):
+            bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
+            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
         return (int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0]),)
 
     return per_text(lambda: simhash, "fingerprint long")["fingerprint"]
