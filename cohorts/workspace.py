@@ -24,6 +24,9 @@ class _TableFolder(Folder):
     def remove(self) -> None:
         self._system.delete(self._to_path(self.path), True)
 
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._to_path(self.path))
+
 
 _scratch_tables: ContextVar[list[_TableFolder]] = ContextVar("scratch_tables")
 
@@ -60,11 +63,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, write them to the shared folder and return the written table.
 
     This cuts lineage in a way that survives lost executors, and it tells the planner the table's
-    true size. The table lasts until the enclosing ``scratch_space`` ends, if there is one.
+    true size. The table lasts until the enclosing ``scratch_space`` ends, or else as long as the application.
     """
     folder = _TableFolder(rows.sparkSession)
     _scratch_tables.get([]).append(folder)
     rows.write.parquet(folder.path)
+    if _scratch_tables.get(None) is None:
+        folder.remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
