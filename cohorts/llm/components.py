@@ -11,22 +11,22 @@ from cohorts.workspace import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node in the ``links`` between the long columns ``a`` and ``b``.
 
-    A component is named after one of its nodes. In each round every node merges into the first of
-    itself and its neighbours, and only links between different merged nodes go on. Rounds alternate
+    A component is named after one of its nodes. In each step every node merges into the first of
+    itself and its neighbours, and only links between different merged nodes go on. Steps alternate
     between the nodes' own order, which collapses a star around its smallest node at once, and a
-    pseudo-random order, which shrinks any graph by a constant factor. So the number of rounds is
+    pseudo-random order, which shrinks any graph by a constant factor. So the number of steps is
     logarithmic even for long chains. Links from a node to itself are ignored.
     """
-    rounds = []
+    steps = []
     while not (links := _distinct_links(links)).isEmpty():
-        leader = F.least(_precedence("a", len(rounds)), _precedence("b", len(rounds)))
+        leader = F.least(_precedence("a", len(steps)), _precedence("b", len(steps)))
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), leader.alias("leader"))
         merged = materialize(ends.groupBy("node").agg(F.min("leader")["node"].alias("component")))
         links = relabel(relabel(links, "a", merged), "b", merged)
-        rounds.append(merged)
+        steps.append(merged)
 
-    components = rounds.pop() if rounds else empty_table(links.sparkSession, "node long, component long")
-    for merged in reversed(rounds):
+    components = steps.pop() if steps else empty_table(links.sparkSession, "node long, component long")
+    for merged in reversed(steps):
         components = relabel(merged, "component", components)
     return components.select("node", "component")
 
@@ -42,6 +42,6 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _precedence(node: str, round_number: int) -> Column:
-    order = F.xxhash64(F.lit(round_number), node) if round_number % 2 else F.col(node)
+def _precedence(node: str, step: int) -> Column:
+    order = F.xxhash64(F.lit(step), node) if step % 2 else F.col(node)
     return F.struct(order.alias("order"), F.col(node).alias("node"))

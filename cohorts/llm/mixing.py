@@ -60,8 +60,9 @@ def plan_mixture(
 
     A null source is a source like any other. A null or negative size is 0, as for a null or empty text,
     and a source of size 0 gives nothing. Documents without a positive quality are sampled last. Ties go
-    by id, and ids may be null or shared; repeated rows count separately. Reruns agree whatever the
-    layout of the input. Other columns are ignored, and a table without rows gives no rows.
+    by id, and ids may be null or shared; repeated rows count separately. A long document is taken whole
+    or not at all. Reruns agree whatever the layout of the input. Other columns are ignored, and a table
+    without rows gives no rows.
     """
     rows = measure(
         docs,

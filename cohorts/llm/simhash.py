@@ -53,9 +53,9 @@ def group_near_duplicates(
     is named after the smallest id that links reach. Equal fingerprints are merged before the search, so
     a group of copies of any size is a single entry in it. No link is missed.
 
-    Null and empty texts have the fingerprint 0 and link like any other. Repeated rows each get their
-    result. A null id never names a component, so ``component_id`` is null only if all its ids are.
-    Other columns are ignored, and a table without rows gives no rows.
+    Null and empty texts have the fingerprint 0 and link like any other, and long ones count whole.
+    Repeated rows each get their result. A null id never names a component, so ``component_id`` is null
+    only if all its ids are. Other columns are ignored, and a table without rows gives no rows.
     """
     rows = measure(docs, _CONTENT, fingerprint=fingerprint(shingle_words))
     members = _members(rows, max_distance)
