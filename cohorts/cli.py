@@ -65,8 +65,11 @@ def _run_batch(spark: SparkSession, arguments: argparse.Namespace, options: Opti
     store = Store(spark, options.out_dir)
     before = store.snapshot()
     result = BATCH_JOBS[arguments.job](spark, arguments.data, options)
-    written = store.snapshot().changed_since(before)
-    if arguments.job not in written and not any(result.sameSemantics(store.read(name)) for name in written):
+    tables = store.snapshot()
+    written = tables.changed_since(before)
+    # A job that found nothing to do writes no table, and returns one that an earlier run wrote.
+    own = written or tables.manifest["tables"]
+    if arguments.job not in written and not any(result.sameSemantics(tables.read(name)) for name in own):
         result = store.put(arguments.job, result)
     result.show(arguments.show, truncate=40)
     after = store.snapshot()

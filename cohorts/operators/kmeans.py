@@ -4,7 +4,7 @@ Spark ML fits one start per job, so a search over eight values of k with ten sta
 the users thousands of times. Here one pass over the users advances every start together, and a start
 runs until no point changes cluster, or for ``MAX_ITERATIONS``.
 
-Starts are seeded by k-means|| (Bahmani et al., 2012), whose passes they share too: a few rounds draw
+Starts are seeded by k-means|| (Bahmani et al., 2012), whose passes they share too: a few of them draw
 candidates from all points, every point then joins its nearest candidate, and each start clusters those
 weighted groups in its own random way.
 """
@@ -26,8 +26,8 @@ from cohorts.operators import centers as steps
 
 STARTS = 10
 MAX_ITERATIONS = 300
-CANDIDATE_ROUNDS = 4
-# Candidates drawn in a round, or twice the largest k if that is more.
+CANDIDATE_PASSES = 4
+# Candidates drawn in a pass, or twice the largest k if that is more.
 OVERSAMPLING = 128
 # A start keeps the best of this many ways to cluster the candidates.
 SEEDINGS = 3
@@ -95,7 +95,7 @@ def _weighted_candidates(points: PointSet, k: int, seed: int) -> tuple[np.ndarra
     for number in count(1):
         drawn = _draw_far_points(points, np.array(sorted(candidates)), wanted, uniform(seed, F.lit(number), "id"))
         candidates.update(drawn)
-        if len(drawn) < wanted or (number >= CANDIDATE_ROUNDS and len(candidates) >= k):
+        if len(drawn) < wanted or (number >= CANDIDATE_PASSES and len(candidates) >= k):
             break
     ((groups, _),) = _take_steps(points, [_Step(np.array(sorted(candidates)), before=None)])
     return groups.means, groups.sizes
