@@ -65,11 +65,11 @@ class Recommender:
 
     def _cascade(self, first: Tier, later: Sequence[Tier], models: Sequence[str] = ()) -> DataFrame:
         """The lists of the ``first`` tier, which makes one per model if there are ``models``, topped up."""
-        lists, _, _ = concurrently(
-            self._spark, lambda: materialize(first(self._accounts)), lambda: self._saved, lambda: self._catalog
-        )
+        lists, _ = concurrently(self._spark, lambda: materialize(first(self._accounts)), lambda: self._saved)
         full_lists = lists.where(F.size("offers.tier") == self._limit).groupBy("account_id").count()
         short = materialize(self._accounts.join(full_lists.where(F.col("count") >= len(models)), "account_id", "anti"))
+        if short.isEmpty():
+            return _as_rows(lists).drop("plays")
 
         fallbacks = stack(concurrently(self._spark, *(partial(tier, short) for tier in later)))
         if models:

@@ -31,7 +31,8 @@ from cohorts.workspace import materialize
 
 # The largest accepted length of (W transposed) u - s v for a singular triple (s, u, v).
 TOLERANCE = 1e-3
-KRYLOV_DEPTH = 9
+# Convergence is tested after so many double products. After the last, the method restarts.
+TESTED_DEPTHS = (7, 9)
 MAX_RESTARTS = 40
 SPARE_VECTORS = 2
 MIN_CELLS_PER_TASK = 50_000
@@ -164,13 +165,15 @@ def _right_vectors(
     block = artists.select("node", "salts", F.array(*_random_entries(width, seed)).alias("vector"))
     for _ in range(MAX_RESTARTS):
         powers = [artists.selectExpr("node", "salts", "array(sqrt(total_plays)) AS vector"), block]
-        for _ in range(KRYLOV_DEPTH):
+        for depth in range(1, max(TESTED_DEPTHS) + 1):
             powers.append(materialize(_multiply(to_artists, _multiply(to_users, powers[-1], width), width)))
-        basis = materialize(_side_by_side(powers))
-        ritz = _rayleigh_ritz(_inner_products(basis), width)
-        block = basis.withColumn("vector", F.array(*map(dot, ritz.mixes.T)))
-        if (ritz.residuals[:count] <= TOLERANCE * np.maximum(ritz.values[:count], TOLERANCE)).all():
-            return ritz.values[:count], block
+            if depth not in TESTED_DEPTHS:
+                continue
+            basis = materialize(_side_by_side(powers))
+            ritz = _rayleigh_ritz(_inner_products(basis), width)
+            block = basis.withColumn("vector", F.array(*map(dot, ritz.mixes.T)))
+            if (ritz.residuals[:count] <= TOLERANCE * np.maximum(ritz.values[:count], TOLERANCE)).all():
+                return ritz.values[:count], block
         width = len(ritz.values)
     raise RuntimeError(f"the singular vectors did not converge in {MAX_RESTARTS} restarts")
 

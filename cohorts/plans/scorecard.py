@@ -116,9 +116,9 @@ class Scorecard:
         """The score records of the clustering, of the biclusters and of their agreement."""
         return concurrently(
             self.study.spark,
-            lambda: self.cluster_scores,
-            lambda: self.bicluster_scores,
-            lambda: agreement.scores(self.contingency),
+            lambda: hold(self.cluster_scores, 1, "score records"),
+            lambda: hold(self.bicluster_scores, 1, "score records"),
+            lambda: hold(agreement.scores(self.contingency), 1, "score records"),
         )
 
     def cluster_sizes(self) -> DataFrame:
