@@ -19,13 +19,16 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 ID_TYPE = np.dtype("<u4")
 BYTES_AT_ONCE = 2**22
 CACHED_BYTES = 2**25
-CHUNKS_PER_CALL = 256
+CHUNKS_AT_ONCE = 256
 
 _BYTE = np.arange(256)
 _IS_LETTER = (_BYTE | 0x20 >= ord("a")) & (_BYTE | 0x20 <= ord("z"))
 _IS_OTHER_ASCII = (_BYTE < 0x80) & ~_IS_LETTER
 # White space beyond ASCII starts with one of these four bytes in UTF-8.
 _STARTS_VISIBLE = (_BYTE > 0x20) & ~np.isin(_BYTE, [0xC2, 0xE1, 0xE2, 0xE3])
+# Latin, Greek and Cyrillic lie below this code point, and all recent versions of Unicode agree on their letters.
+_SETTLED_CHARACTERS = 0x530
+_PLAIN_WORD = rf"^ ?[^\PL\x{{{_SETTLED_CHARACTERS:x}}}-\x{{10ffff}}]+$"
 
 
 class ChunkEncoder:
@@ -37,12 +40,12 @@ class ChunkEncoder:
     """
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._encode = tokenizer.encode_batch_fast
+        self._model = tokenizer.model
         self._added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._cuts_at_words = _cuts_at_words(tokenizer)
+        self._spelling = _byte_level_spelling(tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +60,7 @@ class ChunkEncoder:
 
     def _cuts(self, texts: pa.Array, bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(bounds[-1] + 1, bool)
-        if self._cuts_at_words and bounds[-1]:
+        if self._spelling and bounds[-1]:
             data = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1])
             is_cut[:-2] = (data[:-1] == ord(" ")) & _STARTS_VISIBLE[data[1:]]
             # What follows a text's last byte is another text.
@@ -76,13 +79,17 @@ class ChunkEncoder:
         is_new = places < 0
         places[is_new] = len(self._chunks) + np.arange(is_new.sum())
         new = chunks.filter(is_new)
-        ids = [
-            pa.array([encoding.ids for encoding in self._encode(some, add_special_tokens=False)], self._ids.type)
-            for some in batched(new.to_pylist(), CHUNKS_PER_CALL)
-        ]
+        encoded = map(self._encode, new.to_pylist(), pc.match_substring_regex(new, _PLAIN_WORD).to_pylist())
+        ids = [pa.array(some, self._ids.type) for some in batched(encoded, CHUNKS_AT_ONCE)]
         self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), pa.concat_arrays([self._ids, *ids])
         return self._ids.take(places)
 
+    def _encode(self, chunk: str, is_plain_word: bool) -> list[int]:
+        """A plain word needs no splitting, so it goes straight to the model, in the model's spelling of bytes."""
+        if is_plain_word and self._spelling:
+            return [token.id for token in self._model.tokenize(chunk.translate(self._spelling))]
+        return self._tokenizer.encode(chunk, add_special_tokens=False).ids
+
     def _forget(self) -> None:
         self._chunks, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
@@ -114,10 +121,13 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     return texts.mapInArrow(cut, PIECE_SCHEMA)
 
 
-def _cuts_at_words(tokenizer: Tokenizer) -> bool:
+def _byte_level_spelling(tokenizer: Tokenizer) -> list[str] | None:
+    """How a plain byte-level tokenizer spells each settled character, by code point; nothing for any other."""
     splitter = tokenizer.pre_tokenizer
     is_byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    return is_byte_level and tokenizer.normalizer is None
+    if not is_byte_level or tokenizer.normalizer is not None:
+        return None
+    return [splitter.pre_tokenize_str(chr(code))[0][0] for code in range(_SETTLED_CHARACTERS)]
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -68,6 +68,13 @@ def test_encoding_in_chunks_equals_encoding_whole_texts(name, monkeypatch):
         assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
 
 
+def test_every_character_is_encoded_as_the_tokenizer_does():
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    text = "".join(f" th{chr(code)}e{chr(code)} {chr(code)}  {chr(code)}" for code in range(0x3100))
+    ids, _ = ChunkEncoder(tokenizer.to_str()).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @example_settings(max_examples=300, deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 9) | st.integers(1, 10**12)))
 def test_patterns_hold_every_piece_once(counts):
