@@ -83,7 +83,9 @@ def fetch(docs: DataFrame, content: Sequence[str], decisions: DataFrame) -> Data
     keys any one stands for all; they are merged before the shuffle, which the join then reuses.
     """
     key, decision = spare_name(docs, "key"), spare_name(docs, "decision")
-    distinct = docs.withColumn(key, _key(content)).select(key, F.struct(docs["*"]).alias("doc")).dropDuplicates([key])
+    # If the two keys' types differed even in nullability, the join would cast one and shuffle the texts again.
+    own_key = _key(content).cast(decisions.schema["key"].dataType)
+    distinct = docs.select(own_key.alias(key), F.struct("*").alias("doc")).dropDuplicates([key])
     wanted = decisions.select(F.col("key").alias(key), F.struct("*").alias(decision))
     found = distinct.join(wanted.hint("merge"), key).select("doc.*", decision)
     added = {name: F.col(decision)[name] for name in decisions.columns if name != "key"}

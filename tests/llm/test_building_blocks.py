@@ -1,4 +1,4 @@
-"""Running totals and connected components against plain Python."""
+"""Fetching documents, and running totals and connected components against plain Python."""
 
 import random
 from collections import Counter, defaultdict
@@ -7,12 +7,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohorts.llm.components import connected_components
+from cohorts.llm.documents import fetch, measure
 from cohorts.llm.prefix_sums import prefix_sums
+from cohorts.llm.queries import read_corpus_table
+from tests.llm.support import physical_plan
 from tests.support import assert_rows, rows, settings, table
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}
 
 
+def test_fetching_shuffles_texts_and_decisions_once_each(spark, small_data):
+    docs = read_corpus_table(spark, small_data)
+    fetched = fetch(docs, ["text"], measure(docs, ["text"]).select("key"))
+    assert physical_plan(fetched).count("Exchange") == 2
+    assert_rows(fetched, docs)
+
+
 @pytest.mark.parametrize("size", [0, 5, 600])
 def test_prefix_sums_continue_across_ranges(spark, size):
     chance = random.Random(size)
