@@ -77,16 +77,18 @@ def plan_patterns(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     if not all(0 < length <= capacity for length in counts):
         raise ValueError(f"the lengths of pieces must be from 1 to {capacity}")
     index = SumIndex(counts, capacity)
-    exact = [*_exact_fills(index, capacity, [0, 1]), *_exact_fills(index, capacity, [2, 3])]
+    exact = [fill for pieces in range(MOST_COMPLEMENTS + 1) for fill in _exact_fills(index, capacity, pieces)]
     residue = {length: pieces for length, pieces in enumerate(index.stock.tolist()) if pieces}
     return exact + _best_fit(residue, capacity)
 
 
-def _exact_fills(index: SumIndex, capacity: int, complements: list[int]) -> Iterator[Pattern]:
+def _exact_fills(index: SumIndex, capacity: int, pieces: int) -> Iterator[Pattern]:
+    """Full sequences whose gap takes so many ``pieces``. A short piece opens one with several of its kind."""
     for length in range(capacity, 0, -1):
-        for pieces in complements:
-            while index.stock[length] and (found := index.complete(Counter([length]), capacity - length, pieces)):
-                yield index.consume(found)
+        copies = max(1, capacity // length - 2) if pieces == MOST_COMPLEMENTS else 1
+        opening, gap = Counter({length: copies}), capacity - copies * length
+        while index.stock[length] >= copies and (found := index.complete(opening, gap, pieces)):
+            yield index.consume(found)
 
 
 def _best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
