@@ -39,6 +39,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """A file in the tokenizer folder, which by default the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's findings as ``kind:start:end``, their numbers by kind, and a digest of the known formats."""
 
@@ -66,7 +71,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's numbers of words, word-piece tokens and unknown words."""
-    vocabulary = word_pieces_from_sentencepiece(_tokenizer_file(tokenizer_dir, COUNTING_VOCABULARY))
+    vocabulary = word_pieces_from_sentencepiece(tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir))
     counted = count_tokens(read_corpus_table(spark, data_dir), vocabulary)
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
@@ -106,13 +111,9 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
-    return packing_layout(read_corpus_table(spark, data_dir), tokenizer_dir)
-
-
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of ``docs``, with a checksum in place of their token ids."""
-    pieces = cut_into_pieces(docs, _tokenizer_file(tokenizer_dir, PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    """Where every piece of every document lies in the training sequences, with a checksum in place of its ids."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = cut_into_pieces(read_corpus_table(spark, data_dir), tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -128,7 +129,3 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is a multiple of 50, the five others with the highest inner product."""
     vectors = quantize(read_corpus_table(spark, data_dir, "embeddings"))
     return top_inner_products(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), vectors, NEIGHBOURS)
-
-
-def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

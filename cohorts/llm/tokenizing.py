@@ -16,7 +16,6 @@ from tokenizers.pre_tokenizers import ByteLevel
 from cohorts.llm.documents import text_or_empty
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
-ID_TYPE = np.dtype("<u4")
 BYTES_AT_ONCE = 2**22
 CACHED_BYTES = 2**25
 CHUNKS_AT_ONCE = 256
@@ -94,12 +93,13 @@ class ChunkEncoder:
         self._chunks, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
-    """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, and ``ids`` as little-endian 32-bit numbers.
+def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, id_bytes: int = 4) -> DataFrame:
+    """One row per piece: ``doc_id``, ``piece``, ``start``, ``length`` and the token ``ids``.
 
     A document is the ids of its whole ``text``, without special tokens, followed by ``end_id``. Only one
     longer than ``capacity`` is cut: all its pieces are full but the first. ``tokenizer_path`` names a
     JSON file of the ``tokenizers`` library on the machine that submits the job. Nothing is shuffled.
+    Ids are unsigned little-endian numbers of ``id_bytes``; a vocabulary too large for that is an error.
 
     A null or empty text is one piece of just ``end_id``, and bytes that are not UTF-8 read as U+FFFD.
     Ids may be null or shared, and repeated rows are cut separately. Other columns are ignored, and a
@@ -107,7 +107,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     """
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, not {capacity}")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    definition, id_type = Path(tokenizer_path).read_text(encoding="utf-8"), np.dtype(f"<u{id_bytes}")
+    if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) > np.iinfo(id_type).max:
+        raise ValueError(f"the ids of {tokenizer_path} do not fit into {id_bytes} bytes")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
@@ -115,7 +117,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
         encoder = ChunkEncoder(definition)
         for batch in chain.from_iterable(map(_slices, batches)):
             ids, bounds = encoder.encode(batch["text"])
-            yield _pieces(batch["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
+            ended = np.insert(ids.astype(id_type), bounds[1:], end_id)
+            yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(text_or_empty()).alias("text"))
     return texts.mapInArrow(cut, PIECE_SCHEMA)
@@ -143,8 +146,8 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     piece = np.arange(len(row)) - (counts.cumsum() - counts)[row]
     end = sizes[row] - (counts[row] - 1 - piece) * capacity
     start = np.maximum(end - capacity, 0)
-    offsets = np.append(0, (end - start).cumsum() * ID_TYPE.itemsize)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype(ID_TYPE, copy=False))]
+    offsets = np.append(0, (end - start).cumsum() * ids.itemsize)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(row),

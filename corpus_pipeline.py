@@ -8,11 +8,13 @@ are treated as each operator describes, and a table without rows stays empty thr
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohorts.llm import queries
 from cohorts.llm.language import identify_languages, learn_languages
 from cohorts.llm.mixing import mix_sources
-from cohorts.llm.queries import MIXTURE, packing_layout, read_corpus_table
+from cohorts.llm.packing import pack_pieces
 from cohorts.llm.secret_scan import redact_secrets
 from cohorts.llm.simhash import drop_near_duplicates
+from cohorts.llm.tokenizing import cut_into_pieces
 from cohorts.workspace import materialize, new_folder, scratch_space
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -33,18 +35,22 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker and set ``n_chars`` to the text's length. Every document stays."""
-    return redact_secrets(docs.select(DOCUMENT_COLUMNS)).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace credentials by a marker and correct ``n_chars``. Documents without any stay as they are."""
+    redacted = redact_secrets(docs.select(*DOCUMENT_COLUMNS, F.col("text").alias("original")))
+    n_chars = F.when(F.col("text") != F.col("original"), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents until the sources meet their targets. A repeated document keeps its id."""
-    return mix_sources(docs.select(DOCUMENT_COLUMNS), MIXTURE)
+    return mix_sources(docs.select(DOCUMENT_COLUMNS), queries.MIXTURE)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, each repeat included, and say where its pieces lie in the training sequences."""
-    return packing_layout(docs)
+    """Tokenize every row, each repeat included, and place the pieces, with their 16-bit ids, in sequences."""
+    tokenizer = queries.tokenizer_file(queries.PACKING_TOKENIZER)
+    pieces = cut_into_pieces(docs, tokenizer, queries.SEQUENCE_TOKENS, queries.END_OF_DOCUMENT, id_bytes=2)
+    return pack_pieces(pieces, queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -56,16 +62,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply ``STAGES`` to the documents of the data folder ``sf_dir``.
 
     Each stage's result is written as Parquet to the shared folder and read back, so a lost executor
-    repeats only its own tasks. Only the last result is left there when the run ends.
+    repeats only its own tasks. Only the last result outlasts the run, in ``out_dir`` if that is given.
     """
     *document_stages, (_, last_stage) = STAGES
-    result = new_folder(spark, "sequences")
+    result = out_dir or new_folder(spark, "sequences")
     with scratch_space():
-        docs = read_corpus_table(spark, sf_dir)
+        docs = queries.read_corpus_table(spark, sf_dir)
         for _, stage in document_stages:
             docs = materialize(stage(spark, docs, sf_dir))
         last_stage(spark, docs, sf_dir).write.parquet(result)

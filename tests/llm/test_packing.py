@@ -1,10 +1,8 @@
 """Pieces hold the tokenizer's ids, and packing places all of them in few sequences."""
 
-import os
 import zlib
 from collections import Counter, defaultdict
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,20 +15,17 @@ from tokenizers import Tokenizer
 from cohorts.llm import tokenizing
 from cohorts.llm.packing import assemble_sequences, pack_pieces
 from cohorts.llm.packing_plan import SumIndex, plan_patterns
-from cohorts.llm.queries import PACKING_TOKENIZER, packed_sequences
+from cohorts.llm.queries import PACKING_TOKENIZER, packed_sequences, tokenizer_file
 from cohorts.llm.tokenizing import ChunkEncoder, cut_into_pieces
 from tests.llm.support import ODD_ROWS, documents, sample_rows, with_clashing_columns
 from tests.support import assert_rows, rows, table
 
+TOKENIZER = tokenizer_file(PACKING_TOKENIZER)
 FRAGMENTS = [*"aZé1.'<_ \n\t\r\x1c\x85\xa0\u1680\u2003\u3000я中😀", " ", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
-def tokenizer_file(name: str = PACKING_TOKENIZER) -> str:
-    return str(Path(os.environ["TOKENIZER_DIR"], name))
-
-
 def plain_pieces(docs: list[tuple], capacity: int) -> list[tuple]:
-    tokenizer, pieces = Tokenizer.from_file(tokenizer_file()), []
+    tokenizer, pieces = Tokenizer.from_file(TOKENIZER), []
     for doc_id, text, *_ in docs:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         for piece, (start, end) in enumerate(pairwise([0, *reversed(range(len(ids), 0, -capacity))])):
@@ -69,7 +64,7 @@ def test_encoding_in_chunks_equals_encoding_whole_texts(name, monkeypatch):
 
 
 def test_every_character_is_encoded_as_the_tokenizer_does():
-    tokenizer = Tokenizer.from_file(tokenizer_file())
+    tokenizer = Tokenizer.from_file(TOKENIZER)
     text = "".join(f" th{chr(code)}e{chr(code)} {chr(code)}  {chr(code)}" for code in range(0x3100))
     ids, _ = ChunkEncoder(tokenizer.to_str()).encode(pa.array([text]))
     assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
@@ -98,8 +93,13 @@ def test_exact_complements_beat_best_fit(counts):
     assert planned < best_fit_sequences(list(Counter(counts).elements()), 100)
 
 
+def test_short_pieces_are_packed_close_to_the_bound():
+    lengths = np.random.default_rng(0).integers(250, 450, 50_000).tolist()
+    assert sum(pattern.sequences for pattern in plan_patterns(Counter(lengths), 2048)) <= 1.01 * sum(lengths) / 2048
+
+
 def test_odd_rows_come_back_out_of_their_sequences(spark, either_join):
-    pieces = cut_into_pieces(with_clashing_columns(documents(spark, ODD_ROWS)), tokenizer_file(), 128, 0)
+    pieces = cut_into_pieces(with_clashing_columns(documents(spark, ODD_ROWS)), TOKENIZER, 128, 0)
     packed = pack_pieces(with_clashing_columns(pieces), 128)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     placed = packed.collect()
@@ -110,12 +110,20 @@ def test_odd_rows_come_back_out_of_their_sequences(spark, either_join):
 
 def test_only_longer_documents_are_cut(spark):
     docs = documents(spark, [(size, " a" * (size - 1)) for size in (4, 5, 8)])
-    pieces = cut_into_pieces(docs, tokenizer_file(), 4, 0).drop("ids")
+    pieces = cut_into_pieces(docs, TOKENIZER, 4, 0).drop("ids")
     assert rows(pieces) == [(4, 0, 0, 4), (5, 0, 0, 1), (5, 1, 1, 4), (8, 0, 0, 4), (8, 1, 4, 4)]
 
 
+def test_ids_can_be_as_narrow_as_the_vocabulary_allows(spark):
+    docs = documents(spark, [(1, "The informants gazed<|endoftext|>")])
+    narrow, wide = (cut_into_pieces(docs, TOKENIZER, 99, 0, id_bytes).first().ids for id_bytes in (2, 4))
+    assert np.frombuffer(narrow, "<u2").tolist() == np.frombuffer(wide, "<u4").tolist()
+    with pytest.raises(ValueError, match="do not fit"):
+        cut_into_pieces(docs, TOKENIZER, 99, 0, id_bytes=1)
+
+
 def test_no_rows(spark):
-    assert rows(pack_pieces(cut_into_pieces(documents(spark, []), tokenizer_file(), 8, 0), 8)) == []
+    assert rows(pack_pieces(cut_into_pieces(documents(spark, []), TOKENIZER, 8, 0), 8)) == []
 
 
 @pytest.mark.parametrize("length", [None, 9])

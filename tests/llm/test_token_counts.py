@@ -1,14 +1,11 @@
 """The automaton against greedy matching by brute force, and against a word-piece tokenizer."""
 
-import os
-from pathlib import Path
-
 from hypothesis import given
 from hypothesis import settings as example_settings
 from hypothesis import strategies as st
 from tokenizers.models import WordPiece
 
-from cohorts.llm.queries import COUNTING_VOCABULARY, word_piece_counts
+from cohorts.llm.queries import COUNTING_VOCABULARY, tokenizer_file, word_piece_counts
 from cohorts.llm.token_counts import LongestMatchAutomaton, count_tokens, word_pieces_from_sentencepiece
 from tests.llm.support import ODD_ROWS, documents, sample_rows, with_clashing_columns, words
 from tests.support import assert_rows, rows
@@ -60,7 +57,7 @@ def test_odd_rows(spark):
 
 
 def test_query_equals_a_word_piece_tokenizer(spark, small_data):
-    vocabulary = word_pieces_from_sentencepiece(str(Path(os.environ["TOKENIZER_DIR"], COUNTING_VOCABULARY)))
+    vocabulary = word_pieces_from_sentencepiece(tokenizer_file(COUNTING_VOCABULARY))
     numbered = {piece: number for number, piece in enumerate(["[UNK]", *vocabulary])}
     model = WordPiece(numbered, unk_token="[UNK]", max_input_chars_per_word=10**6)
     docs = sample_rows(small_data)
