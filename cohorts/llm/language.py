@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohorts.functions.frames import collect_at_most
-from cohorts.functions.ranking import top_per_group, uniform
+from cohorts.functions.ranking import uniform
 from cohorts.llm.documents import TextReader, per_text, text_or_empty, with_fields
 
 UNDETERMINED = "und"
@@ -16,6 +16,7 @@ MIN_MARGIN = 0.01
 # Texts are compressed in blocks. Further into a text, its own past would outweigh the dictionary.
 BLOCK_BYTES = 4096
 
+_SPARE_DRAWS = 100
 _ASCII_NON_LETTERS_TO_SPACE = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 # Without padding the compressor would store a short text raw, and skip the last word of any.
 _PADDING = b" " * 64
@@ -30,20 +31,25 @@ def learn_languages(
     ``sample_rows`` randomly drawn texts per language. Equal excerpts are used once. Rows whose ``lang``
     is null or whose ``text`` has no letter teach nothing. More than ``MAX_LANGUAGES`` are an error.
     """
-    text = text_or_empty()
-    middle = F.greatest(((F.length(text) - excerpt_chars) / 2).cast("int"), F.lit(0)) + 1
-    examples = docs.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}")).select(
-        F.col("lang").cast("string").alias("lang"),
-        F.make_valid_utf8(F.substring(text, middle, excerpt_chars)).alias("excerpt"),
-        uniform(seed, "doc_id", text).alias("draw"),
-    )
-    sample = top_per_group(examples, ["lang"], ["draw", "excerpt"], sample_rows)
-    excerpts = F.array_distinct(F.sort_array(F.collect_list(F.struct("rank", "excerpt")))["excerpt"])
-    # The more texts a language has, the closer together are its lowest draws.
-    rarity = F.max("draw") / F.count("*")
-    samples = sample.groupBy("lang").agg(rarity.alias("rarity"), excerpts.alias("excerpts"))
-    languages = collect_at_most(samples.select("rarity", "lang", "excerpts"), MAX_LANGUAGES, "languages")
-    return {lang: _fold(" ".join(texts))[:dictionary_bytes] for _, lang, texts in sorted(languages)}
+    labelled = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), text_or_empty().alias("text"))
+    labelled = labelled.where("lang IS NOT NULL")
+    counts = dict(collect_at_most(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
+    if not counts:
+        return {}
+
+    # Little more than the sample passes the draw, so next to nothing is searched for letters or shuffled.
+    expected = sample_rows + _SPARE_DRAWS
+    chances = F.map_from_arrays(F.lit(list(counts)), F.lit([expected / count for count in counts.values()]))
+    drawn = labelled.withColumn("draw", uniform(seed, "doc_id", "text")).where(F.col("draw") < chances[F.col("lang")])
+    middle = F.greatest(((F.length("text") - excerpt_chars) / 2).cast("int"), F.lit(0)) + 1
+    excerpt = F.make_valid_utf8(F.substring("text", middle, excerpt_chars))
+    examples = drawn.where(F.col("text").rlike(r"\p{L}")).select("draw", "lang", excerpt).distinct()
+
+    samples = {lang: [] for lang in sorted(counts, key=lambda lang: (-counts[lang], lang))}
+    for _, lang, text in sorted(collect_at_most(examples, 2 * expected * len(counts), "drawn texts")):
+        samples[lang].append(text)
+    contents = {lang: " ".join(dict.fromkeys(texts[:sample_rows])) for lang, texts in samples.items() if texts}
+    return {lang: _fold(content)[:dictionary_bytes] for lang, content in contents.items()}
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
