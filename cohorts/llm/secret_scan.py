@@ -18,12 +18,16 @@ from cohorts.llm.documents import text_or_empty, with_fields
 
 @dataclass(frozen=True)
 class KnownFormat:
-    """A credential that is ``group`` of ``pattern``, ends the match, and has ``min_length`` characters or more."""
+    """A credential that is ``group`` of ``pattern``, ends the match, and has ``min_length`` characters or more.
+
+    ``hint`` is a pattern that is quicker to search for and is found wherever ``pattern`` is.
+    """
 
     kind: str
     pattern: str
     group: int
     min_length: int
+    hint: str | None = None
 
 
 @dataclass(frozen=True)
@@ -43,10 +47,14 @@ class CharacterClass:
 
 KNOWN_FORMATS = (
     KnownFormat(
-        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+        hint="[PSTApsta](?i:assw|ecret|oken|pi_?key)",
     ),
-    KnownFormat("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
-    KnownFormat("hex", r"[0-9a-f]{24,}", 0, 24),
+    KnownFormat("access", "AKIA[A-Z0-9]{16,}", group=0, min_length=20),
+    KnownFormat("hex", "[0-9a-f]{24,}", group=0, min_length=24),
 )
 ENTROPY_KIND = "entropy"
 
@@ -151,14 +159,16 @@ def _secrets(text: Column, classes: Sequence[CharacterClass], allow_list: Sequen
     kinds = F.lit([*(known.kind for known in KNOWN_FORMATS), ENTROPY_KIND])
 
     def by_format(rank: int, known: KnownFormat) -> Column:
-        return _matches(text, known.pattern, known.group, rank, lambda value: F.length(value) >= known.min_length)
+        spans = _matches(text, known.pattern, known.group, rank, lambda value: F.length(value) >= known.min_length)
+        return _only_if_found(text, known.hint or known.pattern, spans)
 
     def by_entropy(characters: CharacterClass) -> Column:
         def is_suspect(run: Column) -> Column:
             is_allowed = run.rlike("|".join(f"(?:{pattern})" for pattern in allow_list)) if allow_list else F.lit(False)
             return F.when(is_allowed, False).otherwise(peak_entropy(run, characters) >= characters.min_entropy)
 
-        return _matches(text, characters.pattern, 0, len(KNOWN_FORMATS), is_suspect)
+        spans = _matches(text, characters.pattern, 0, len(KNOWN_FORMATS), is_suspect)
+        return _only_if_found(text, characters.pattern, spans)
 
     def without_repeats(spans: Column) -> Column:
         return F.filter(spans, lambda span, index: ~span.eqNullSafe(F.get(spans, index - 1)))
@@ -166,8 +176,16 @@ def _secrets(text: Column, classes: Sequence[CharacterClass], allow_list: Sequen
     def named(span: Column) -> Column:
         return F.struct(kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
-    found = F.concat(*(by_format(*ranked) for ranked in enumerate(KNOWN_FORMATS)), *map(by_entropy, classes))
-    return F.transform(_let(F.sort_array(found), without_repeats), named)
+    found = [by_format(rank, known) for rank, known in enumerate(KNOWN_FORMATS)]
+    if classes:
+        any_class = CharacterClass("".join(own.alphabet for own in classes), min(own.window for own in classes), 0)
+        found.append(_only_if_found(text, any_class.pattern, F.concat(*map(by_entropy, classes))))
+    return F.transform(_let(F.sort_array(F.concat(*found)), without_repeats), named)
+
+
+def _only_if_found(text: Column, pattern: str, spans: Column) -> Column:
+    """Most texts hold no secret, and one search shows that."""
+    return F.when(text.rlike(pattern), spans).otherwise(F.array())
 
 
 def _matches(text: Column, pattern: str, group: int, rank: int, accept: Callable[[Column], Column]) -> Column:
@@ -183,7 +201,7 @@ def _matches(text: Column, pattern: str, group: int, rank: int, accept: Callable
         return F.when(accept(value), F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end")))
 
     spans = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), group), _running(strides, lambda a, b: a + b), span)
-    return F.when(text.rlike(pattern), F.array_compact(spans)).otherwise(F.array())
+    return F.array_compact(spans)
 
 
 def _text_between(text: Column, spans: Column) -> Column:
