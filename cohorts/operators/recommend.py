@@ -65,7 +65,9 @@ class Recommender:
 
     def _cascade(self, first: Tier, later: Sequence[Tier], models: Sequence[str] = ()) -> DataFrame:
         """The lists of the ``first`` tier, which makes one per model if there are ``models``, topped up."""
-        lists, _ = concurrently(self._spark, lambda: materialize(first(self._accounts)), lambda: self._saved)
+        lists, _, _ = concurrently(
+            self._spark, lambda: materialize(first(self._accounts)), lambda: self._saved, self._prepare_fallback
+        )
         full_lists = lists.where(F.size("offers.tier") == self._limit).groupBy("account_id").count()
         short = materialize(self._accounts.join(full_lists.where(F.col("count") >= len(models)), "account_id", "anti"))
         if short.isEmpty():
@@ -77,6 +79,10 @@ class Recommender:
         topped_up = self._merge(lists.join(short, "account_id", "semi").unionByName(fallbacks))
         return _as_rows(topped_up.unionByName(lists.join(short, "account_id", "anti"))).drop("plays")
 
+    def _prepare_fallback(self) -> DataFrame | None:
+        """Build the catalogue early if it is sure to be needed: an account without a listener has no first tier."""
+        return None if self._accounts.where("userid IS NULL").isEmpty() else self._catalog
+
     def _peers(self, members: DataFrame, accounts: DataFrame) -> DataFrame:
         charts = PeerCharts(members, self._listens, accounts)
         return self._offer(0, charts.attach(self._readers(accounts)))

@@ -14,14 +14,13 @@ USER_LABELS = {"clustering": ("user_clusters", "cluster"), "biclustering": ("use
 
 # The tables that jobs derive from the clusters, from the biclusters, and from both.
 FROM_CLUSTERS = """
-    cluster_and_profile cluster_centers cluster_feature_stats cluster_profiles cluster_separation cluster_sizes
-    clustering_recommendations discriminative_features evaluate_clustering k_search kmeans_fit kmeans_minibatch
-    kmeans_predict kmeans_resume pca_projection projection refreshed_users segment_drift silhouette_estimate
-    silhouette_exact silhouette_squared training_history
+    cluster_centers cluster_feature_stats cluster_profiles cluster_separation cluster_sizes clustering_recommendations
+    discriminative_features evaluate_clustering k_search kmeans_minibatch pca_projection projection refreshed_users
+    segment_drift silhouette_estimate silhouette_exact silhouette_squared training_history
 """.split()
 FROM_BICLUSTERS = """
-    bicluster_blocks bicluster_cells bicluster_heatmap_sample bicluster_profiles bicluster_stats bicluster_top_artists
-    biclustering_recommendations artist_discovery cocluster_fit evaluate_biclustering heatmap_sample
+    artist_discovery bicluster_blocks bicluster_cells bicluster_heatmap_sample bicluster_profiles bicluster_stats
+    bicluster_top_artists biclustering_recommendations cocluster_fit evaluate_biclustering heatmap_sample
 """.split()
 FROM_BOTH = """
     analysis assignments comparison_figures comparison_summary comparison_table crosstab label_coverage migration
