@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohorts.functions.frames import collect_at_most
-from cohorts.functions.ranking import uniform
+from cohorts.functions.ranking import top_per_group, uniform
 from cohorts.llm.documents import TextReader, per_text, text_or_empty, with_fields
 
 UNDETERMINED = "und"
@@ -27,29 +27,24 @@ def learn_languages(
 ) -> dict[str, bytes]:
     """A raw-content dictionary of at most ``dictionary_bytes`` for every ``lang``, the most common first.
 
-    It is made from a bounded sample: ``excerpt_chars`` characters from the middle of at most
-    ``sample_rows`` randomly drawn texts per language. Equal excerpts are used once. Rows whose ``lang``
-    is null or whose ``text`` has no letter teach nothing. More than ``MAX_LANGUAGES`` are an error.
+    It is made from a bounded sample: at most ``sample_rows`` different excerpts per language, each
+    ``excerpt_chars`` characters from the middle of a randomly drawn text. Rows whose ``lang`` is null or
+    whose ``text`` has no letter teach nothing. Where such texts or copies leave under half a sample, the
+    language is drawn from more widely, so a single usable text among any number is enough to learn it.
+    More than ``MAX_LANGUAGES`` are an error.
     """
     labelled = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), text_or_empty().alias("text"))
     labelled = labelled.where("lang IS NOT NULL")
     counts = dict(collect_at_most(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
-    if not counts:
-        return {}
 
-    # Little more than the sample passes the draw, so next to nothing is searched for letters or shuffled.
     expected = sample_rows + _SPARE_DRAWS
-    chances = F.map_from_arrays(F.lit(list(counts)), F.lit([expected / count for count in counts.values()]))
-    drawn = labelled.withColumn("draw", uniform(seed, "doc_id", "text")).where(F.col("draw") < chances[F.col("lang")])
-    middle = F.greatest(((F.length("text") - excerpt_chars) / 2).cast("int"), F.lit(0)) + 1
-    excerpt = F.make_valid_utf8(F.substring("text", middle, excerpt_chars))
-    examples = drawn.where(F.col("text").rlike(r"\p{L}")).select("draw", "lang", excerpt).distinct()
-
-    samples = {lang: [] for lang in sorted(counts, key=lambda lang: (-counts[lang], lang))}
-    for _, lang, text in sorted(collect_at_most(examples, 2 * expected * len(counts), "drawn texts")):
-        samples[lang].append(text)
-    contents = {lang: " ".join(dict.fromkeys(texts[:sample_rows])) for lang, texts in samples.items() if texts}
-    return {lang: _fold(content)[:dictionary_bytes] for lang, content in contents.items()}
+    chances = {lang: expected / counts[lang] for lang in sorted(counts, key=lambda lang: (-counts[lang], lang))}
+    samples: dict[str, list[str]] = {}
+    while chances:
+        samples |= _draw_excerpts(labelled, chances, sample_rows, excerpt_chars, seed)
+        short = [lang for lang, chance in chances.items() if chance < 1 and 2 * len(samples[lang]) < sample_rows]
+        chances = {lang: chances[lang] * expected / max(len(samples[lang]), 1) for lang in short}
+    return {lang: _fold(" ".join(excerpts))[:dictionary_bytes] for lang, excerpts in samples.items() if excerpts}
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
@@ -84,6 +79,26 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     return with_fields(docs, per_text(make_classifier, "lang_pred string, score double, rejected boolean"))
 
 
+def _draw_excerpts(
+    labelled: DataFrame, chances: Mapping[str, float], sample_rows: int, excerpt_chars: int, seed: int
+) -> dict[str, list[str]]:
+    """Up to ``sample_rows`` different excerpts for each language of ``chances``, in the order of their draws.
+
+    Little more than the sample passes the draw, so next to nothing is searched for letters or shuffled.
+    """
+    chance = F.try_element_at(F.map_from_arrays(F.lit(list(chances)), F.lit(list(chances.values()))), "lang")
+    drawn = labelled.withColumn("draw", uniform(seed, "doc_id", "text")).where(F.col("draw") < chance)
+    middle = F.greatest(((F.length("text") - excerpt_chars) / 2).cast("int"), F.lit(0)) + 1
+    excerpt = F.make_valid_utf8(F.substring("text", middle, excerpt_chars)).alias("excerpt")
+    examples = drawn.where(F.col("text").rlike(r"\p{L}")).groupBy("lang", excerpt).agg(F.min("draw").alias("draw"))
+
+    samples = {lang: [] for lang in chances}
+    first = top_per_group(examples, ["lang"], ["draw", "excerpt"], sample_rows)
+    for _, lang, text in sorted(first.select("rank", "lang", "excerpt").collect()):
+        samples[lang].append(text)
+    return samples
+
+
 def _fold(text: str) -> bytes:
     """Case, digits and markup say nothing about the language, but would match by accident."""
     return b" ".join(text.lower().encode().translate(_ASCII_NON_LETTERS_TO_SPACE).split())

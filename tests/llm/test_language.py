@@ -68,6 +68,14 @@ def test_the_sample_is_bounded(spark, small_data):
     assert all(0 < len(content.decode()) <= 3 * 51 for content in learned.values())
 
 
+def test_copies_and_empty_texts_do_not_crowd_a_language_out_of_the_sample(spark):
+    copies = [(None, "again and again", "web", "copied")] * 20_000 + [(1, "something else", "web", "copied")]
+    blanks = [(n, None, "web", "sparse") for n in range(20_000)] + [(-1, "the only text", "web", "sparse")]
+    learned = learn_languages(documents(spark, copies + blanks), sample_rows=8)
+    assert learned["sparse"] == b"the only text"
+    assert sorted(learned["copied"].split()) == sorted(b"again and again something else".split())
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (9, "123", "web", "digits"), (10, "x", "web", "tiny")]))
     learned = learn_languages(docs)
