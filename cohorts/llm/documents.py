@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from cohorts.functions.frames import with_costly_column
+from cohorts.functions.frames import task_count, with_costly_column
+from cohorts.functions.joins import lookup_join
 from cohorts.workspace import materialize
 
 # A word is a run of anything but ASCII white space, which is also where ``bytes.split`` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
 # Characters that are frequent in markup and spam but rare in prose.
 SYMBOLS = "#*$%&|<>"
+# A row that is wanted more often than this is not left to a single task.
+HOT_REPEATS = 10_000
 
 TextReader = Callable[[bytes], tuple]
 
@@ -77,19 +80,46 @@ def measure(docs: DataFrame, content: Sequence[str], **facts: Column) -> DataFra
 
 
 def fetch(docs: DataFrame, content: Sequence[str], decisions: DataFrame) -> DataFrame:
-    """One document for every row of ``decisions``, found by the ``key`` from ``measure``.
+    """One document for every row of ``decisions``, which has few rows for any ``key`` from ``measure``.
 
     The other columns of ``decisions`` are added, and replace columns of their names. Of rows with equal
     keys any one stands for all; they are merged before the shuffle, which the join then reuses.
     """
-    key, decision = spare_name(docs, "key"), spare_name(docs, "decision")
+    distinct = _keyed(docs, content, decisions).dropDuplicates(["key"])
+    return _decided(distinct.join(_wanted(decisions).hint("merge"), "key"), docs, decisions)
+
+
+def fetch_with_repeats(
+    docs: DataFrame, content: Sequence[str], decisions: DataFrame, hot_repeats: int = HOT_REPEATS
+) -> DataFrame:
+    """Like ``fetch``, for any number of decisions per key, as a large group of copies without ids has.
+
+    The decisions for a key with more than ``hot_repeats`` are dealt over all tasks and its document is
+    sent to them. That affects how the work is spread, never the rows.
+    """
+    decisions = materialize(decisions)
+    hot = materialize(decisions.groupBy("key").count().where(F.col("count") > hot_repeats).select("key"))
+    if hot.isEmpty():
+        return fetch(docs, content, decisions)
+    others = fetch(docs, content, lookup_join(decisions, hot, ["key"], "anti"))
+    originals = lookup_join(_keyed(docs, content, decisions), hot, ["key"], "semi").dropDuplicates(["key"])
+    dealt = lookup_join(_wanted(decisions), hot, ["key"], "semi").repartition(task_count(docs.sparkSession))
+    return others.union(_decided(lookup_join(dealt, originals, ["key"]), docs, decisions))
+
+
+def _keyed(docs: DataFrame, content: Sequence[str], decisions: DataFrame) -> DataFrame:
     # If the two keys' types differed even in nullability, the join would cast one and shuffle the texts again.
-    own_key = _key(content).cast(decisions.schema["key"].dataType)
-    distinct = docs.select(own_key.alias(key), F.struct("*").alias("doc")).dropDuplicates([key])
-    wanted = decisions.select(F.col("key").alias(key), F.struct("*").alias(decision))
-    found = distinct.join(wanted.hint("merge"), key).select("doc.*", decision)
+    return docs.select(_key(content).cast(decisions.schema["key"].dataType).alias("key"), F.struct("*").alias("doc"))
+
+
+def _wanted(decisions: DataFrame) -> DataFrame:
+    return decisions.select("key", F.struct("*").alias("decision"))
+
+
+def _decided(found: DataFrame, docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    decision = spare_name(docs, "decision")
     added = {name: F.col(decision)[name] for name in decisions.columns if name != "key"}
-    return found.withColumns(added).drop(decision)
+    return found.select("doc.*", F.col("decision").alias(decision)).withColumns(added).drop(decision)
 
 
 def _key(content: Sequence[str]) -> Column:

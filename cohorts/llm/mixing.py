@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohorts.functions.joins import lookup_join
 from cohorts.functions.ranking import uniform
-from cohorts.llm.documents import SYMBOLS, fetch, measure, spare_name, text_or_empty, word_count
+from cohorts.llm.documents import SYMBOLS, fetch_with_repeats, measure, spare_name, text_or_empty, word_count
 from cohorts.llm.prefix_sums import prefix_sums
 from cohorts.workspace import materialize
 
@@ -95,7 +95,7 @@ def mix_sources(
     """The mix itself: every document, with all its columns, as often as ``plan_mixture`` takes it."""
     copies = spare_name(docs, "copies")
     plan = plan_mixture(docs, mixture, size, quality)
-    taken = fetch(docs, _CONTENT, plan.where("copies > 0").groupBy("key").agg(F.sum("copies").alias(copies)))
+    taken = fetch_with_repeats(docs, _CONTENT, plan.where("copies > 0").select("key", F.col("copies").alias(copies)))
     return taken.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohorts.functions.joins import lookup_join
 from cohorts.functions.ranking import uniform
-from cohorts.llm.documents import fetch, measure
+from cohorts.llm.documents import fetch_with_repeats, measure
 from cohorts.llm.prefix_sums import prefix_sums
 
 SLOTS_PER_TASK = 50_000
@@ -55,7 +55,7 @@ def plan_shards(docs: DataFrame, shards: int, seed: int = 42, **notes: Column) -
 
 def shard_documents(docs: DataFrame, shards: int, seed: int = 42) -> DataFrame:
     """The documents with the ``shard`` and ``slot`` of ``plan_shards``, which replace columns of those names."""
-    return fetch(docs, _CONTENT, plan_shards(docs, shards, seed).select("key", "shard", "slot"))
+    return fetch_with_repeats(docs, _CONTENT, plan_shards(docs, shards, seed).select("key", "shard", "slot"))
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int, seed: int = 42) -> None:

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohorts.llm.components import connected_components
-from cohorts.llm.documents import fetch, measure
+from cohorts.llm.documents import fetch, fetch_with_repeats, measure
 from cohorts.llm.prefix_sums import prefix_sums
 from cohorts.llm.queries import read_corpus_table
-from tests.llm.support import physical_plan
+from tests.llm.support import ODD_ROWS, documents, physical_plan, with_clashing_columns
 from tests.support import assert_rows, rows, settings, table
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}
@@ -23,6 +23,18 @@ def test_fetching_shuffles_texts_and_decisions_once_each(spark, small_data):
     assert_rows(fetched, docs)
 
 
+def test_a_much_repeated_row_is_fetched_by_many_tasks(spark, either_join):
+    given = [*ODD_ROWS, *[(None, "a copy without an id")] * 900]
+    docs = with_clashing_columns(documents(spark, given))
+    with settings(spark, MANY_TASKS):
+        fetched = fetch_with_repeats(docs, ["text"], measure(docs, ["text"]), hot_repeats=50)
+        found = fetched.select("doc_id", "text", "row", F.spark_partition_id().alias("task")).collect()
+    assert fetched.columns == docs.columns
+    assert Counter((row.doc_id, row.text) for row in found) == Counter(row[:2] for row in given)
+    assert len({row.row for row in found}) == len(given)
+    assert max(Counter(row.task for row in found).values()) < len(given) / 3
+
+
 @pytest.mark.parametrize("size", [0, 5, 600])
 def test_prefix_sums_continue_across_ranges(spark, size):
     chance = random.Random(size)

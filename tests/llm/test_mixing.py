@@ -6,6 +6,7 @@ from itertools import cycle
 import pytest
 from pyspark.sql import functions as F
 
+from cohorts.llm.documents import HOT_REPEATS
 from cohorts.llm.mixing import Mixture, mix_sources, plan_mixture
 from cohorts.llm.queries import MIXTURE, source_mixture
 from tests.llm.support import ODD_ROWS, documents, prose, sample_rows, with_clashing_columns, words
@@ -67,6 +68,13 @@ def test_named_weights_leave_out_other_sources(spark):
     assert_rows(mixed.groupBy("source").count(), [("a", 60), (None, 30)])
 
 
+def test_a_large_group_of_copies_without_ids_is_mixed_whole(spark):
+    copies = 2 * HOT_REPEATS
+    docs = documents(spark, [(None, "copy", "hot")] * copies + [(n, "word", "cold") for n in range(10)])
+    mixed = mix_sources(docs, Mixture((1,), budget=1.5))
+    assert_rows(mixed.groupBy("source").count(), [("cold", 20), ("hot", (copies + 10) * 3 // 2 - 20)])
+
+
 def test_odd_rows_in_any_layout(spark, either_join):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     plan = plan_mixture(docs.coalesce(1), MIXTURE).collect()
