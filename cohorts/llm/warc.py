@@ -29,6 +29,8 @@ from cohorts.sources.files import Folder
 _DESCRIPTION = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
 INDEX_SCHEMA = f"{_DESCRIPTION}, file string, offset long, length long"
 RECORD_SCHEMA = f"{_DESCRIPTION}, payload binary"
+PAGE_SCHEMA = "page_id long, url string, html string"
+_PLACE = ("file", "offset", "offset + length AS end")
 
 ARCHIVE_BYTES = 2**30
 # A task holds the index entries of its open archive, so their number is limited too.
@@ -92,27 +94,41 @@ def read_records(selection: DataFrame, folder: str, max_gap_bytes: int = MAX_GAP
     uri, schema = Folder(spark, folder).uri, _arrow_schema(RECORD_SCHEMA)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, archives = _archive_folder(uri)
-        for name, places in groupby(_rows(batches), itemgetter(0)):
-            with system.open_input_file(f"{archives}/{name}") as archive:
-                for run in coalesce_ranges((place[1:] for place in places), max_gap_bytes):
-                    origin = run[0][0]
-                    data = archive.read_at(run[-1][1] - origin, origin)
-                    yield _as_batch([decode_record(data[start - origin : end - origin]) for start, end in run], schema)
+        for records in _read_runs(uri, _rows(batches), max_gap_bytes):
+            yield _as_batch(records, schema)
 
-    places = selection.select("file", "offset", (F.col("offset") + F.col("length")).alias("end"))
-    in_order = places.repartitionByRange(task_count(spark), "file", "offset").sortWithinPartitions("file", "offset")
-    return in_order.mapInArrow(read, RECORD_SCHEMA)
+    return _in_reading_order(selection.selectExpr(*_PLACE)).mapInArrow(read, RECORD_SCHEMA)
 
 
-def read_pages(selection: DataFrame, folder: str) -> DataFrame:
-    """``page_id``, ``url`` and ``html`` for every row of ``selection``. Revisits get the html of their response."""
+def read_pages(selection: DataFrame, folder: str, max_gap_bytes: int = MAX_GAP_BYTES) -> DataFrame:
+    """``page_id``, ``url`` and ``html`` for every row of ``selection``. Revisits get the html of their response.
+
+    Revisits are resolved in the index, so no payload is shuffled. The pages of a much-revisited
+    response are spread over many tasks, which each read it once per batch of pages.
+    """
+    spark = selection.sparkSession
+    uri, schema = Folder(spark, folder).uri, _arrow_schema(PAGE_SCHEMA)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sharing = {place: list(group) for place, group in groupby(_rows([batch]), itemgetter(0, 1, 2))}
+            pages, size = [], 0
+            for record, group in zip(chain.from_iterable(_read_runs(uri, sharing, max_gap_bytes)), sharing.values()):
+                for *_, page_id, url in group:
+                    if size >= MAX_READ_BYTES:
+                        yield _as_batch(pages, schema)
+                        pages, size = [], 0
+                    pages.append((page_id, url, record.payload))
+                    size += record.payload_bytes
+            if pages:
+                yield _as_batch(pages, schema)
+
     holder = F.struct(F.coalesce("refers_to", "page_id").alias("page_id"), "payload_digest").alias("holder")
     wanted = selection.select("page_id", "url", holder)
-    responses = read_index(selection.sparkSession, folder).where(F.col("record_type") == RESPONSE).select("*", holder)
-    needed = responses.dropDuplicates(["holder"]).join(wanted.select("holder").distinct(), "holder", "semi")
-    payloads = read_records(needed, folder).select(holder, F.col("payload").cast("string").alias("html"))
-    return wanted.join(payloads.hint("merge"), "holder").drop("holder")
+    responses = read_index(spark, folder).where(F.col("record_type") == RESPONSE).select("*", holder)
+    places = responses.selectExpr("holder", *_PLACE).dropDuplicates(["holder"])
+    located = lookup_join(wanted, places.join(wanted.select("holder").distinct(), "holder", "semi"), ["holder"])
+    return _in_reading_order(located.select("file", "offset", "end", "page_id", "url")).mapInArrow(read, PAGE_SCHEMA)
 
 
 def coalesce_ranges(
@@ -173,6 +189,23 @@ def _write_archive(uri: str, records: Iterator[Record], date: str, archive_bytes
     return ((*description, name, start, length) for description, start, length in entries)
 
 
+def _in_reading_order(places: DataFrame) -> DataFrame:
+    """Cut into even ranges of all columns. A row is small but stands for a whole record, so their number is fixed."""
+    in_ranges = places.repartitionByRange(task_count(places.sparkSession), *places.columns)
+    return in_ranges.sortWithinPartitions("file", "offset")
+
+
+def _read_runs(uri: str, places: Iterable[tuple[str, int, int]], max_gap_bytes: int) -> Iterator[list[Record]]:
+    """The records at the sorted ``places`` of (file, start, end), as one list per request."""
+    system, archives = _archive_folder(uri)
+    for name, in_file in groupby(places, itemgetter(0)):
+        with system.open_input_file(f"{archives}/{name}") as archive:
+            for run in coalesce_ranges((place[1:] for place in in_file), max_gap_bytes):
+                origin = run[0][0]
+                data = archive.read_at(run[-1][1] - origin, origin)
+                yield [decode_record(data[start - origin : end - origin]) for start, end in run]
+
+
 def _archive_folder(uri: str) -> tuple[FileSystem, str]:
     """The file system and path of a collection's archives. Arrow knows Hadoop's ``s3a`` as ``s3``."""
     scheme, _, rest = uri.partition(":")

@@ -2,6 +2,7 @@
 
 import gzip
 import re
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import AnalysisException, PythonException
 from cohorts.llm.queries import warc_round_trip
 from cohorts.llm.queries_sql import WARC_ROUND_TRIP
 from cohorts.llm.warc import coalesce_ranges, read_index, read_pages, read_records, write_archives
-from tests.llm.support import prose, sql_over, with_clashing_columns
+from tests.llm.support import physical_plan, prose, sql_over, with_clashing_columns
 from tests.support import assert_rows, rows, table
 
 SCHEMA = "page_id long, url string, html string"
@@ -97,3 +98,14 @@ def test_an_empty_collection_is_readable_and_never_overwritten(spark, tmp_path):
 
 def test_query_matches_its_sql(spark, medium_data):
     assert_rows(warc_round_trip(spark, medium_data), sql_over(medium_data, "pages", WARC_ROUND_TRIP))
+
+
+def test_a_much_revisited_page_is_read_by_many_tasks_and_no_payload_is_shuffled(spark, tmp_path, either_join):
+    given = [(n, f"http://a.example/{n}", "é" * 40_000 if n % 4 else f"<p>{n}</p>") for n in range(800)]
+    folder = str(tmp_path / "collection")
+    pages = read_pages(write_archives(table(spark, SCHEMA, given), folder), folder)
+    assert physical_plan(pages).index("MapInArrow") < physical_plan(pages).index("Exchange")
+
+    found = pages.selectExpr("page_id", "url", "length(html) AS chars", "spark_partition_id() AS task").collect()
+    assert sorted(row[:3] for row in found) == [(n, url, len(html)) for n, url, html in given]
+    assert max(Counter(row.task for row in found).values()) < len(given) / 3
