@@ -27,6 +27,7 @@ from cohorts.plans import (
 from cohorts.session import build_session
 from cohorts.sources.store import Store
 from cohorts.streaming.batches import catch_up
+from cohorts.streaming.history import compact_history
 from cohorts.workspace import scratch_space
 
 
@@ -39,9 +40,15 @@ def _jobs_of(*modules: ModuleType) -> dict[str, Callable]:
     }
 
 
+def _print_superseded_parts(store: Store) -> None:
+    """Print the folders of an output folder that no current table needs. Nothing is removed."""
+    for folder in store.superseded_parts():
+        print(folder)
+
+
 BATCH_JOBS = _jobs_of(runs, ingest, log, matrix, features, models, evaluation, recommendations, history, accounts)
 STREAM_JOBS = _jobs_of(streams)
-LIST_SUPERSEDED = "superseded_parts"
+STORE_JOBS = {"superseded_parts": _print_superseded_parts, "compact_history": compact_history}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -50,9 +57,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("cohorts").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(arguments.master)
-    if arguments.job == LIST_SUPERSEDED:
-        for folder in Store(spark, arguments.out_dir).superseded_parts():
-            print(folder)
+    if arguments.job in STORE_JOBS:
+        STORE_JOBS[arguments.job](Store(spark, arguments.out_dir))
         return
     options = Options(**{field.name: getattr(arguments, field.name) for field in fields(Options)})
     run = _run_batch if arguments.job in BATCH_JOBS else _run_stream
@@ -122,10 +128,8 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="cohorts", description="Segment listeners and recommend songs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for jobs, parent in ((BATCH_JOBS, batch), (STREAM_JOBS, stream)):
+    for jobs, parent in ((BATCH_JOBS, batch), (STREAM_JOBS, stream), (STORE_JOBS, session)):
         for name, job in jobs.items():
             text = inspect.getdoc(job)
             commands.add_parser(name, parents=[parent], help=text.splitlines()[0], description=text)
-    text = "Print the folders of an output folder that no current table needs. Nothing is removed."
-    commands.add_parser(LIST_SUPERSEDED, parents=[session], help=text, description=text)
     return parser

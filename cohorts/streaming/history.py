@@ -13,7 +13,7 @@ from cohorts.functions.joins import join_aggregate, lookup_join
 from cohorts.operators import history
 from cohorts.sources.store import Store, Transaction
 from cohorts.streaming.batches import append_changes, exactly_once
-from cohorts.workspace import materialize
+from cohorts.workspace import materialize, scratch_space
 
 STARTING_LISTS = "live_starting_lists"
 JOURNAL = "live_history_events"
@@ -61,6 +61,21 @@ def current_lists(store: Store) -> DataFrame:
     return _lists(tables.read(STARTING_LISTS), _newest_versions(tables.read(CHANGED_LISTS, or_empty=_VERSIONS)))
 
 
+def compact_history(store: Store) -> None:
+    """Rewrite the tables of a stopped history stream without the songs that clears have erased.
+
+    Those songs then remain only in the store's superseded parts. The current lists stay as they are,
+    and the stream resumes with the same results, since no late event can undo a clear.
+    """
+    with scratch_space(), store.transaction() as changes:
+        starting = changes.read(STARTING_LISTS)
+        if JOURNAL in changes:
+            journal = changes.replace(JOURNAL, _since_last_clear(changes.read(JOURNAL)))
+            cleared = journal.where("kind = 'clear'").select("account_id")
+            changes.replace(STARTING_LISTS, lookup_join(starting, cleared, ["account_id"], "anti"))
+            changes.replace(CHANGED_LISTS, _newest_versions(changes.read(CHANGED_LISTS)))
+
+
 def _lists(starting_lists: DataFrame, newest: DataFrame) -> DataFrame:
     unchanged = lookup_join(starting_lists, newest.select("account_id"), ["account_id"], "anti")
     return unchanged.unionByName(newest.selectExpr("account_id", "inline(songs)"))

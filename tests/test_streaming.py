@@ -3,9 +3,11 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cohorts import cli
 from cohorts.operators import features, tallies
 from cohorts.operators import history as lists
 from cohorts.operators.scaling import ClusterModel, Scaler
@@ -115,6 +117,32 @@ def test_history_follows_event_time_not_arrival(spark, tmp_path, inbox, store, o
     assert tracks(history_jobs.saved_song_lists(spark, data, Options(results_dir=store.path))) == expected
 
 
+def test_compacting_leaves_cleared_songs_only_in_superseded_parts(spark, tmp_path, inbox, store, options):
+    def needed_content() -> str:
+        superseded = store.superseded_parts()
+        files = [file for file in Path(store.path).rglob("*.parquet") if str(file.parent) not in superseded]
+        return str([pq.read_table(file).to_pylist() for file in files])
+
+    data = write_inputs(spark, tmp_path, saved_songs=[("a", "Artist", "erased", at()), ("b", "Artist", "old", at())])
+    deliver(spark, inbox, "history_events", [commit(2, "erased too"), clear(5), commit(8, "after")])
+    catch_up(streams.stream_history_events(spark, data, inbox, options))
+    assert "erased" in needed_content()
+
+    cli.main(["compact_history", "--out", store.path])
+    assert "erased" not in needed_content()
+    assert tracks(history.current_lists(store)) == ["after", "old"]
+
+    deliver(spark, inbox, "history_events", [commit(3, "too late"), commit(7, "between"), commit(9, "new", "b")])
+    catch_up(streams.stream_history_events(spark, data, inbox, options))
+    assert tracks(history.current_lists(store)) == ["after", "between", "new", "old"]
+
+
+def test_only_the_folder_of_a_history_stream_is_compacted(store):
+    with pytest.raises(FileNotFoundError, match=history.STARTING_LISTS):
+        history.compact_history(store)
+    assert not Path(store.path).exists()
+
+
 def test_centres_are_running_means_and_a_replayed_batch_changes_nothing(spark, inbox, store):
     model = ClusterModel(Scaler(("x",), (10.0,), (2.0,)), np.array([[0.0], [10.0], [99.0]]))
     schema = "userid string, x double"
