@@ -53,7 +53,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def number_of(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    return find_secrets(read_corpus_table(spark, data_dir)).select(
+    return find_secrets(read_corpus_table(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(number_of(known.kind) for known in KNOWN_FORMATS),
         F.sha2(listed(F.filter("secrets", lambda span: span.kind != ENTROPY_KIND)), 256).alias("base_sha256"),

@@ -85,19 +85,23 @@ _UNIT = 2**32
 
 
 def find_secrets(
-    docs: DataFrame, classes: Sequence[CharacterClass] = CHARACTER_CLASSES, allow_list: Sequence[str] = ALLOW_LIST
+    docs: DataFrame,
+    classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
+    allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every finding in the whole ``text``.
 
     Places count code points from 0, with the end excluded. Findings are sorted by start, then by kind in
     the order of ``KNOWN_FORMATS`` with ``entropy`` last, and those of different kinds may overlap. An
     entropy finding covers the whole run in which a window reached its class's threshold, unless a regular
-    expression of ``allow_list`` is found in that run. Known formats are never suppressed.
+    expression of ``allow_list`` is found in that run. Known formats are never suppressed. Their findings
+    cover the credential alone, or with ``whole_matches`` also what introduces it, such as ``token=``.
 
     Every row is scanned on its own, so repeated rows and null ids stay as they are, and a table without
     rows stays empty. A null or empty text has no findings. An existing ``secrets`` column is replaced.
     """
-    return with_fields(docs, F.struct(_secrets(text_or_empty(), classes, allow_list).alias("secrets")))
+    return with_fields(docs, F.struct(_secrets(text_or_empty(), classes, allow_list, whole_matches).alias("secrets")))
 
 
 def redact_secrets(
@@ -155,11 +159,17 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
     return math.log2(window) - _let(_let(run.cast("binary"), as_symbols), lowest_total) / (window * _UNIT)
 
 
-def _secrets(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Column:
+def _secrets(
+    text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str], whole_matches: bool = False
+) -> Column:
     kinds = F.lit([*(known.kind for known in KNOWN_FORMATS), ENTROPY_KIND])
 
     def by_format(rank: int, known: KnownFormat) -> Column:
-        spans = _matches(text, known.pattern, known.group, rank, lambda value: F.length(value) >= known.min_length)
+        def is_long_enough(found: Column) -> Column:
+            credential = F.regexp_extract(found, known.pattern, known.group) if whole_matches else found
+            return F.length(credential) >= known.min_length
+
+        spans = _matches(text, known.pattern, 0 if whole_matches else known.group, rank, is_long_enough)
         return _only_if_found(text, known.hint or known.pattern, spans)
 
     def by_entropy(characters: CharacterClass) -> Column:

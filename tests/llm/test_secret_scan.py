@@ -29,9 +29,9 @@ def highest_entropy(run: str, width: int) -> float:
     return max(-sum(n / width * math.log2(n / width) for n in counts.values()) for counts in windows)
 
 
-def scan(text: str, classes=CHARACTER_CLASSES) -> list[tuple[str, int, int]]:
+def scan(text: str, classes=CHARACTER_CLASSES, whole_matches=False) -> list[tuple[str, int, int]]:
     found = {
-        (match.start(group), rank, match.end(group))
+        (match.start(0 if whole_matches else group), rank, match.end(group))
         for rank, (pattern, group, least) in enumerate(FORMATS)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -129,7 +129,7 @@ def test_odd_rows_pass_unchanged(spark):
 
 def test_query_on_the_sample_needs_no_python_and_no_shuffle(spark, medium_data):
     def report(doc: dict) -> tuple:
-        spans = scan(doc["text"], classes=())
+        spans = scan(doc["text"], classes=(), whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in KINDS[:3])
         return doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest()
@@ -138,3 +138,13 @@ def test_query_on_the_sample_needs_no_python_and_no_shuffle(spark, medium_data):
     assert_rows(result.drop("spans", "n_entropy"), map(report, sample_rows(medium_data)))
     assert result.where("n_entropy > n_hex").isEmpty()
     assert not re.search("Python|Exchange", physical_plan(result))
+
+
+def test_the_report_covers_an_assignment_from_its_keyword(spark, tmp_path):
+    texts = ["😀 Password: 'hunter22'", f"token={HEX_KEY}", "password = short", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(0, 1, 0, 0, "assign:2:21"), (1, 1, 0, 1, "assign:0:38,hex:6:38"), (2, 0, 0, 0, ""), (3, 0, 0, 0, "")]
+    assert_rows(
+        secret_spans(spark, str(tmp_path)).drop("spans", "n_entropy"),
+        [(*counts, hashlib.sha256(listed.encode()).hexdigest()) for *counts, listed in expected],
+    )
