@@ -1,9 +1,11 @@
 """Cluster scores, agreement, and the reports that present them."""
 
 import json
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohorts.operators import agreement, clusters, silhouette
@@ -11,7 +13,7 @@ from cohorts.operators.clusters import Geometry
 from cohorts.plans import evaluation, evaluation_sql, log_sql, matrix_sql
 from tests import brute_force
 from tests.brute_force import as_points
-from tests.support import assert_rows, rows, run_sql, table
+from tests.support import assert_rows, rows, run_sql, settings, table
 
 
 def record(sql: str, data_dir: str) -> dict:
@@ -32,6 +34,35 @@ def test_exact_silhouette_across_many_tiles(spark, monkeypatch):
     assert_rows(found, [("cluster", 36, 4, brute_force.silhouette(vectors, labels))], tolerance=1e-12)
 
 
+def test_exact_silhouette_when_batches_end_within_tiles(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "MAX_BLOCK", 9)
+    dice = np.random.default_rng(1)
+    vectors, labels = dice.normal(size=(100, 3)), dice.choice(4, 100)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        found = silhouette.exact(as_points(spark, vectors, labels))
+    assert_rows(found, [("cluster", 100, 4, brute_force.silhouette(vectors, labels))], tolerance=1e-12)
+
+
+def test_a_tile_needs_no_more_memory_for_more_points_to_measure_against():
+    def batch(size: int, is_scored: bool) -> pa.RecordBatch:
+        point = {"userid": "u", "vector": [float(is_scored)], "tile": 0, "is_scored": is_scored}
+        return pa.RecordBatch.from_pylist([{**point, "labels": [n % k for k in range(3, 11)]} for n in range(size)])
+
+    def peak_bytes(batches: int) -> int:
+        tile = [batch(10, True), *[batch(1000, False)] * batches]
+        tracemalloc.start()
+        try:
+            sums = pa.Table.from_batches(silhouette._sum_tiles(tile))
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        assert sum(sums["total"].to_pylist()) == pytest.approx(10 * 8 * 1000 * batches)
+        return peak
+
+    few, many = peak_bytes(3), peak_bytes(100)
+    assert many < 1.5 * few
+
+
 @pytest.mark.parametrize("first_sample", [50, 3000])
 def test_estimate_is_close_on_lopsided_clusters(spark, monkeypatch, first_sample):
     monkeypatch.setattr(silhouette, "FIRST_SAMPLE", first_sample)
