@@ -24,6 +24,19 @@ def test_features_of_one_listener(spark):
     assert rows(found) == [("u", 4, 2, 1, 0.5, 0.25, 99, at(), at(late), 0.04, 0.75)]
 
 
+def test_name_tallies_carry_each_figure_once(spark):
+    listens = [play("u", "A", "Intro", 1), play("u", "A", None, 2), play("u", "B", "Intro", 3)]
+    assert_rows(
+        tallies.per_name(tallies.of_plays(table(spark, "listens", listens)), 1),
+        [
+            ("u", "A", None, 2, None, None),
+            ("u", "B", None, 1, None, None),
+            ("u", None, "Intro", None, None, None),
+            ("u", None, None, None, at(1), at(3)),
+        ],
+    )
+
+
 def test_features_read_only_the_columns_that_they_need(spark, small_data, capsys):
     jobs.listening_features(spark, small_data).explain("formatted")
     scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]

@@ -62,6 +62,12 @@ def test_lookup_join_equals_a_plain_join(spark, either_join, how):
     assert_rows(lookup_join(left, right, ["key"], how), left.join(right, ["key"], how))
 
 
+def test_lookup_join_does_not_store_a_stored_table_again(spark):
+    stored = workspace.materialize(spark.range(10))
+    with settings(spark, NO_BROADCAST):
+        assert set(stored.inputFiles()) <= set(lookup_join(spark.range(5), stored, ["id"]).inputFiles())
+
+
 def test_joins_spread_a_hot_key_over_tasks(spark, half_copies):
     with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
         keys = spark.range(40_000).toDF("key")

@@ -38,6 +38,14 @@ def test_a_full_saved_list_at_the_top_of_a_chart_hides_nothing(spark, listener,
     assert rows(found) == [("a", rank, "A", str(999 + rank), tier) for rank in range(1, 21)]
 
 
+def test_saved_artists_after_one_that_fills_the_list_make_no_offers(spark, either_join):
+    tracks = {"A": 2, "B": 3, "C": 9}
+    listens = [play("x", artist, str(number)) for artist, count in tracks.items() for number in range(count)]
+    tested = recommender(spark, listens, [(artist, "0") for artist in tracks], limit=2)
+    assert rows(tested._saved_artists(tested._accounts).select("offers.song.artist_name")) == [(["A"],), (["B", "B"],)]
+    assert rows(tested.from_history()) == [("a", 1, "A", "1", 2), ("a", 2, "B", "1", 2)]
+
+
 def test_each_model_is_topped_up_on_its_own(spark):
     listens = [play("me", "A", "own"), play("peer", "B", "peer"), *[play("x", "C", "hit")] * 2]
     assignments = table(spark, "user_segments", [("me", 0, 0), ("peer", 0, 1)])
