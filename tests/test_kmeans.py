@@ -1,10 +1,12 @@
 """Fitting, searching, resuming and mini-batch training, against brute force and planted clusters."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from cohorts.operators import centers as steps
 from cohorts.operators import k_search, kmeans, minibatch
 from cohorts.operators.features import NUMERIC_FEATURES
 from cohorts.operators.scaling import ClusterModel
@@ -95,6 +97,19 @@ def test_resuming_equals_plain_lloyd_and_keeps_the_old_model(spark, medium_data,
         models.kmeans_resume(spark, medium_data, replace(options, results_dir=options.out_dir))
 
 
+def test_an_iteration_compares_points_with_centres_once_and_leaves_inertia_to_the_end(monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(2000, 3))
+    points = Mock(total=Mock(side_effect=lambda kernel: kernel(vectors).ravel()))
+    for name in ("squared_gaps", "_is_nearest"):
+        monkeypatch.setattr(steps, name, Mock(wraps=getattr(steps, name)))
+    (found,) = kmeans._descend(points, [vectors[:5]])
+
+    assert steps._is_nearest.call_count == points.total.call_count > 10
+    assert steps.squared_gaps.call_count == 1
+    np.testing.assert_allclose(found.means, brute_force.lloyd(vectors, vectors[:5]))
+    assert found.inertia == pytest.approx(brute_force.inertia(vectors, found.centers))
+
+
 def test_a_centre_without_users_stays_and_ties_go_to_the_lowest(spark):
     centers = kmeans.refit(points_of(spark, [[0], [2], [4]]), np.array([[1.0], [3.0], [99.0]]))
     assert centers.tolist() == [[1], [4], [99]]
