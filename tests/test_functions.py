@@ -88,6 +88,17 @@ def test_rows_of_common_keys_skip_the_shuffle_when_not_all_keys_fit_a_broadcast(
     assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (2, 1)
 
 
+@pytest.mark.parametrize(("words", "most_moved"), [(2**19, 0.05), (1, 1)])
+def test_rows_of_frequent_keys_stay_in_their_tasks_when_no_list_fits_a_broadcast(spark, monkeypatch, words, most_moved):
+    monkeypatch.setattr("cohorts.functions.sieve.MAX_WORDS", words)
+    keys = "CASE WHEN id < 30000 THEN id % 5000 WHEN id < 39000 THEN id END AS key"
+    given = spark.range(0, 40_000, 1, 4).selectExpr("id", keys)
+    with settings(spark, NO_BROADCAST):
+        kept = rows(keep_frequent(given, "key", 2).select("id", F.spark_partition_id()))
+    assert [number for number, _ in kept] == list(range(30_000))
+    assert sum(task != number // 10_000 for number, task in kept) <= most_moved * len(kept)
+
+
 def test_group_helpers_leave_out_null_keys(spark, either_join):
     given = table(spark, "key string", [("a",), ("a",), ("b",), (None,), (None,)])
     assert rows(keep_frequent(given, "key", 2)) == [("a",), ("a",)]
