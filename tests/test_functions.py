@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from cohorts import workspace
 from cohorts.functions import joins, passes, quantiles, ranking, substrings, text
 from cohorts.functions.frames import collect_at_most
-from cohorts.functions.joins import join_aggregate, keep_frequent, lookup_join
+from cohorts.functions.joins import join_aggregate, keep_frequent, keep_matching, lookup_join
 from cohorts.functions.ranking import draw, running_total, top_per_group
 from cohorts.functions.substrings import match_terms
 from cohorts.functions.threads import concurrently, once
@@ -68,6 +69,16 @@ def test_lookup_join_does_not_store_a_stored_table_again(spark):
         assert set(stored.inputFiles()) <= set(lookup_join(spark.range(5), stored, ["id"]).inputFiles())
 
 
+def test_few_rows_without_a_match_reach_the_shuffle(spark, monkeypatch):
+    joined = Mock(wraps=lookup_join)
+    monkeypatch.setattr(joins, "lookup_join", joined)
+    keys = spark.range(0, 40_000, 40)
+    with settings(spark, NO_BROADCAST):
+        assert_rows(keep_matching(spark.range(40_000), keys), keys)
+        assert joined.call_args.args[0].count() < 3000
+        assert_rows(keep_matching(spark.range(40_000), keys.selectExpr("int(id) AS id")), keys)
+
+
 def test_joins_spread_a_hot_key_over_tasks(spark, half_copies):
     with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
         keys = spark.range(40_000).toDF("key")
