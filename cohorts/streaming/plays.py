@@ -15,6 +15,8 @@ from cohorts.streaming.batches import append_changes, exactly_once
 
 COUNTS = "live_play_counts"
 TALLIES = "live_play_tallies"
+# A batch is worth a shuffle of its own if that merges at least so many plays into a tally.
+PLAYS_WORTH_MERGING = 2
 
 
 def count_plays(listens: DataFrame, store: Store) -> DataStreamWriter:
@@ -38,10 +40,18 @@ def current_play_counts(store: Store) -> DataFrame:
 
 
 def tally_plays(listens: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep ``current_features`` up to date. Tallies add up, so a batch needs nothing from earlier ones."""
+    """Keep ``current_features`` up to date. Tallies add up, so a batch needs nothing from earlier ones.
+
+    A batch with few repeats is stored as it is, and merged when its part is merged with others.
+    """
 
     def add(batch: DataFrame, changes: Transaction) -> None:
-        added = tallies.merge(tallies.of_plays(batch.where("artist_name IS NOT NULL")))
+        added = tallies.of_plays(batch.where("artist_name IS NOT NULL"))
+        plays, distinct = added.selectExpr(
+            "count(*)", "approx_count_distinct(xxhash64(userid, artist_name, track_name))"
+        ).first()
+        if plays >= PLAYS_WORTH_MERGING * distinct:
+            added = tallies.merge(added)
         append_changes(changes, TALLIES, added, tallies.merge)
 
     return exactly_once(listens, store, "tally_plays", add)

@@ -101,6 +101,15 @@ def test_features_equal_the_batch_result_after_every_batch(spark, tmp_path, inbo
     assert rows(expected.select("userid", "total_plays")) == [("u", 4), ("v", 2)]
 
 
+@pytest.mark.parametrize(("tracks", "stored"), [(90, 100), (10, 10)])
+def test_only_a_batch_with_many_repeats_is_shuffled_on_arrival(spark, tmp_path, inbox, store, options, tracks, stored):
+    deliver(spark, inbox, "listens", [play("u", "A", str(number % tracks), number) for number in range(100)])
+    catch_up(streams.stream_listening_features(spark, str(tmp_path), inbox, options))
+    assert store.read(plays.TALLIES).count() == stored
+    found = plays.current_features(store).select("total_plays", "unique_tracks", "first_listen", "last_listen")
+    assert rows(found) == [(100, tracks, at(), at(99))]
+
+
 def test_history_follows_event_time_not_arrival(spark, tmp_path, inbox, store, options):
     data = write_inputs(spark, tmp_path, saved_songs=[(account, "Artist", f"old {account}", at()) for account in "abc"])
     steps = [
