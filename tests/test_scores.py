@@ -63,6 +63,13 @@ def test_a_tile_needs_no_more_memory_for_more_points_to_measure_against():
     assert many < 1.5 * few
 
 
+@pytest.mark.parametrize("n_points", [500_000, 50_000_000])
+def test_a_small_sample_meets_one_copy_of_the_points_in_bounded_blocks(n_points):
+    copies, blocks = silhouette._grid(10_000, n_points, cores=12)
+    assert copies == 1
+    assert blocks >= max(12, n_points / silhouette.MAX_BLOCK)
+
+
 @pytest.mark.parametrize("first_sample", [50, 3000])
 def test_estimate_is_close_on_lopsided_clusters(spark, monkeypatch, first_sample):
     monkeypatch.setattr(silhouette, "FIRST_SAMPLE", first_sample)
