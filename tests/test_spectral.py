@@ -1,9 +1,11 @@
 """The co-clustering embedding against a dense decomposition, and the fit against planted communities."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
-from cohorts.operators import spectral
+from cohorts.operators import biclusters, spectral
 from cohorts.operators.matrix import PlayMatrix
 from cohorts.plans import models
 from tests import brute_force
@@ -71,3 +73,14 @@ def test_planted_communities_are_recovered_despite_a_user_who_plays_everything(s
 def test_too_small_a_matrix_is_an_error(spark, shape):
     with pytest.raises(ValueError, match="at least 4 users and 3 artists"):
         spectral.cocluster(matrix_of(spark, np.ones(shape)), 4, seed=42)
+
+
+def test_all_descriptions_of_biclusters_share_one_labelling_of_the_cells(spark, monkeypatch):
+    monkeypatch.setattr(biclusters, "lookup_join", Mock(wraps=biclusters.lookup_join))
+    labels = table(spark, "name string, bicluster int", [("0000", 0), ("0001", 1)])
+    sides = (labels.withColumnRenamed("name", key) for key in ("userid", "artist_name"))
+    found = biclusters.Biclusters(matrix_of(spark, np.array([[5, 1], [2, 7]])), *sides)
+
+    assert rows(found.stats(2).select("bicluster", "total_plays")) == [(0, 5), (1, 7)]
+    assert rows(found.member_profiles(found.top_artists()).select("inside_plays")) == [(5,), (5,), (7,), (7,)]
+    assert biclusters.lookup_join.call_count == 2
