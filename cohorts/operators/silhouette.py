silhouette_exact: measure each pair of users once

Symptom: The all-pairs stage grows with the square of the users, in CPU and in shuffle.
Evidence: Every two blocks met twice, and each block returned a sum for every cluster it held. For 43,623 users that shuffled 305,361 vectors (21 MB) and 567,099 sums (11 MB) and took 5.0 s of Python CPU.
Fix: Two blocks now meet once and each distance counts for both users. Blocks are cut evenly along the clusters, so a user gets few sums from each.
Effect: at 1 GB of input CPU 1052 -> 808 s, shuffle 2.61 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.04 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 19200 -> 12872 s, shuffle 24.44 -> 21.08 GB, spill 0.00 -> 0.00 GB, read 11.22 -> 11.14 GB, longest task 196 -> 237 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 958 -> 808 s, shuffle 2.55 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.02 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -4,15 +4,17 @@ A point's score needs its distance to every point. The points to score and the p
 against are each cut into blocks of bounded size. A task holds one block to score, reads the other
 batch by batch, and returns only a sum per scored point and cluster, so no pair of points ever becomes a row.
 
-Scoring every point is exact, and its arithmetic is quadratic by definition. Scoring a random sample
-against all points is an unbiased estimate whose cost is linear in the number of users.
+Scoring every point is exact, and its arithmetic is quadratic by definition. There two blocks meet only
+once, and each distance counts for both of its points. Scoring a random sample against all points is an
+unbiased estimate whose cost is linear in the number of users.
 """
 
 import logging
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise, product
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohorts.functions.frames import local_table, task_count
+from cohorts.functions.joins import lookup_join
 from cohorts.functions.passes import as_matrix
 from cohorts.functions.ranking import uniform
 
@@ -33,6 +36,8 @@ STANDARD_ERRORS = 4
 
 # A tile is worked through in squares of this side, which stay in the processor's cache.
 _SQUARE = 256
+# Within so few points, measuring every pair twice is cheaper than returning more sums.
+_SMALL_TRIANGLE = 8 * _SQUARE
 _SUMS = "userid string, labeling int, own int, cluster int, total double, members bigint"
 _SCORES = "labeling string, n_users bigint, n_clusters int, silhouette double"
 
@@ -68,7 +73,7 @@ def _score(points: DataFrame, labelings: Sequence[str], tolerance: float, seed:
     sample_size = min(FIRST_SAMPLE, size) if tolerance else size
     while True:
         scored = labeled.where(uniform(seed, F.lit("silhouette"), "userid") < sample_size / size)
-        results = _mean_scores(_distance_sums(scored, sample_size, labeled, size)).collect()
+        results = _mean_scores(_distance_sums(scored, sample_size, labeled, size, both_ways=not tolerance)).collect()
         deviation = max(result.deviation for result in results)
         error = deviation * math.sqrt(1 / sample_size - 1 / size)
         if STANDARD_ERRORS * error <= tolerance:
@@ -83,21 +88,53 @@ def _score(points: DataFrame, labelings: Sequence[str], tolerance: float, seed:
     return local_table(spark, rows, _SCORES)
 
 
-def _distance_sums(scored: DataFrame, n_scored: float, points: DataFrame, n_points: int) -> DataFrame:
-    """For every scored point and block of ``points``, the summed distance to each cluster's members."""
-    tasks = task_count(points.sparkSession)
-    rows, columns = _grid(n_scored, n_points, points.sparkSession.sparkContext.defaultParallelism)
+def _distance_sums(scored: DataFrame, n_scored: float, points: DataFrame, n_points: int, both_ways: bool) -> DataFrame:
+    """For every scored point and block of ``points``, the summed distance to each cluster's members.
+
+    If all points are scored, distances can count ``both_ways``, and half of the grid is left out.
+    """
+    spark = points.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if both_ways:
+        blocks, _ = _grid(n_scored, n_points, 2 * cores)
+        tiles, n_tiles = _triangle_tiles(points, n_points, blocks), blocks * (blocks + 1) // 2
+        diagonal = {block * (block + 1) // 2 + block for block in range(blocks)}
+    else:
+        rows, columns = _grid(n_scored, n_points, cores)
+        tiles, n_tiles, diagonal = _rectangle_tiles(scored, points, rows, columns), rows * columns, ()
+    # A tile is little data and much work, so adaptive execution must not merge the partitions.
+    partitions = min(n_tiles, 4 * task_count(spark))
+    tiles = tiles.withColumn("task", (F.col("tile") % partitions).cast("int"))
+    in_order = tiles.repartitionById(partitions, "task").sortWithinPartitions("tile", F.desc("is_scored"))
+    return in_order.mapInArrow(partial(_sum_tiles, both_ways=both_ways, diagonal=diagonal), _SUMS)
+
+
+def _rectangle_tiles(scored: DataFrame, points: DataFrame, rows: int, columns: int) -> DataFrame:
+    """One tile for every block of ``scored`` with every block of ``points``."""
     row_tiles = scored.selectExpr("*", f"explode(sequence(0, {columns - 1})) AS column").selectExpr(
         *points.columns, "true AS is_scored", f"pmod(xxhash64(userid), {rows}) * {columns} + column AS tile"
     )
     column_tiles = points.selectExpr("*", f"explode(sequence(0L, {rows - 1})) AS row").selectExpr(
         *points.columns, "false AS is_scored", f"row * {columns} + pmod(xxhash64(userid), {columns}) AS tile"
     )
-    # A tile is little data and much work, so adaptive execution must not merge the partitions.
-    partitions = min(rows * columns, 4 * tasks)
-    tiles = row_tiles.unionByName(column_tiles).withColumn("task", (F.col("tile") % partitions).cast("int"))
-    in_order = tiles.repartitionById(partitions, "task").sortWithinPartitions("tile", F.desc("is_scored"))
-    return in_order.mapInArrow(_sum_tiles, _SUMS)
+    return row_tiles.unionByName(column_tiles)
+
+
+def _triangle_tiles(points: DataFrame, n_points: int, blocks: int) -> DataFrame:
+    """One tile for every two blocks of ``points``, and one on the diagonal for every block alone.
+
+    The clusters are laid end to end and cut into even blocks. So a large cluster spreads over many blocks,
+    while a block holds few clusters, and a point gets few sums from it.
+    """
+    sizes = points.groupBy("labels").agg(F.count("*").alias("size"))
+    spans = sizes.selectExpr("*", "sum(size) OVER (ORDER BY labels) - size AS start")
+    placed = lookup_join(points, spans, ["labels"]).selectExpr(
+        *points.columns,
+        f"(start + pmod(xxhash64(userid), size)) * {blocks} DIV {n_points} AS block",
+        f"explode(sequence(0L, {blocks - 1})) AS partner",
+    )
+    tile = "greatest(block, partner) * (greatest(block, partner) + 1) DIV 2 + least(block, partner) AS tile"
+    return placed.selectExpr(*points.columns, "block <= partner AS is_scored", tile)
 
 
 def _grid(n_scored: float, n_points: int, cores: int) -> tuple[int, int]:
@@ -128,14 +165,18 @@ def _mean_scores(sums: DataFrame) -> DataFrame:
     )
 
 
-def _sum_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_tiles(
+    batches: Iterable[pa.RecordBatch], both_ways: bool = False, diagonal: Collection[int] = ()
+) -> Iterator[pa.RecordBatch]:
     """The sums of a task's tiles, which arrive one after another, each with its scored points first."""
     scored_tile, scored = None, None
     for (tile, is_scored), parts in groupby(_cut_at_blocks(batches), key=_block_of):
         if is_scored:
             scored_tile, scored = tile, pa.Table.from_batches(parts)
+            if tile in diagonal:
+                yield from _sum_within(scored)
         elif tile == scored_tile:
-            yield from _sum_tile(scored, parts)
+            yield from _sum_tile(scored, parts, both_ways)
 
 
 def _cut_at_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,45 +190,81 @@ def _block_of(part: pa.RecordBatch) -> tuple[int, bool]:
     return part["tile"][0].as_py(), part["is_scored"][0].as_py()
 
 
-def _sum_tile(scored: pa.Table, others: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One batch of sums per cluster. Only one batch of ``others`` is in memory at a time."""
+def _sum_within(block: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The sums among the points of one block: between its halves, and then within each half."""
+    if len(block) <= _SMALL_TRIANGLE:
+        yield from _sum_tile(block, block.to_batches(), both_ways=False)
+        return
+    first, second = block[: len(block) // 2], block[len(block) // 2 :]
+    yield from _sum_tile(first, second.to_batches(), both_ways=True)
+    yield from _sum_within(first)
+    yield from _sum_within(second)
+
+
+def _sum_tile(scored: pa.Table, others: Iterable[pa.RecordBatch], both_ways: bool) -> Iterator[pa.RecordBatch]:
+    """The sums of ``scored``, and if ``both_ways`` of ``others``. Only one batch of those is in memory at a time."""
     vectors, totals, members = as_matrix(scored["vector"]), defaultdict(float), Counter()
+    scored_groups, scored_membership = _membership(scored) if both_ways else ([], np.zeros((len(scored), 0), bool))
+    scored_members = scored_membership.sum(axis=0)
     for batch in others:
-        labels = as_matrix(batch["labels"])
-        found = [(index, int(label)) for index, column in enumerate(labels.T) for label in np.unique(column)]
-        labeling, cluster = np.array(found).T
-        membership = (labels[:, labeling] == cluster).astype(float, order="C")
-        sums = _summed_distances(vectors, as_matrix(batch["vector"]), membership)
-        for group, total, size in zip(found, sums.T, membership.sum(axis=0)):
+        groups, membership = _membership(batch)
+        sums, sums_back = _summed_distances(vectors, as_matrix(batch["vector"]), membership, scored_membership)
+        for group, total, size in zip(groups, sums.T, membership.sum(axis=0)):
             totals[group] += total
             members[group] += int(size)
+        if both_ways:
+            yield from _as_sums(pa.Table.from_batches([batch]), zip(scored_groups, sums_back.T, scored_members))
+    yield from _as_sums(scored, ((group, total, members[group]) for group, total in totals.items()))
 
-    userids, own = scored["userid"].combine_chunks(), as_matrix(scored["labels"])
-    for (labeling, cluster), total in totals.items():
+
+def _membership(points: pa.Table | pa.RecordBatch) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Every labeling and cluster among ``points``, and for each a column that marks its members."""
+    labels = as_matrix(points["labels"])
+    groups = [(index, int(label)) for index, column in enumerate(labels.T) for label in np.unique(column)]
+    labeling, cluster = np.array(groups).T
+    return groups, labels[:, labeling] == cluster
+
+
+def _as_sums(points: pa.Table, sums: Iterable[tuple[tuple[int, int], np.ndarray, int]]) -> Iterator[pa.RecordBatch]:
+    """One batch per cluster, from the points' total distances to so many of its members."""
+    userids, own = points["userid"].combine_chunks(), as_matrix(points["labels"])
+    for (labeling, cluster), total, members in sums:
         yield pa.record_batch(
             {
                 "userid": userids,
-                "labeling": np.full(len(scored), labeling, np.int32),
+                "labeling": np.full(len(points), labeling, np.int32),
                 "own": own[:, labeling].astype(np.int32),
-                "cluster": np.full(len(scored), cluster, np.int32),
+                "cluster": np.full(len(points), cluster, np.int32),
                 "total": total,
-                "members": np.full(len(scored), members[labeling, cluster], np.int64),
+                "members": np.full(len(points), members, np.int64),
             }
         )
 
 
-def _summed_distances(scored: np.ndarray, others: np.ndarray, membership: np.ndarray) -> np.ndarray:
-    """Each scored vector's total distance to the ``others`` that each column of ``membership`` marks."""
-    # One product gives |x|² - 2xy + |y|². Shrinking |x|² a little takes the rounding between equal
-    # vectors below zero, where the square root cannot magnify it.
-    left = np.column_stack([(scored**2).sum(axis=1) * (1 - 1e-14), -2 * scored, np.ones(len(scored))])
+def _summed_distances(
+    scored: np.ndarray, others: np.ndarray, membership: np.ndarray, scored_membership: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each scored vector's total distance to the ``others`` that each column of ``membership`` marks.
+
+    The second result is the reverse, for the columns of ``scored_membership``, of which there may be none.
+    """
     right = np.column_stack([np.ones(len(others)), others, (others**2).sum(axis=1)])
+    weights = membership.astype(float, order="C")
     totals = np.zeros((len(scored), membership.shape[1]))
-    for rows, columns in product(_squares(len(scored)), _squares(len(others))):
-        squared = left[rows] @ right[columns].T
-        squared[squared < 0] = 0
-        totals[rows] += np.sqrt(squared, out=squared) @ membership[columns]
-    return totals
+    totals_back = np.zeros((len(others), scored_membership.shape[1]))
+    for rows in _squares(len(scored)):
+        part, scored_weights = scored[rows], scored_membership[rows].astype(float, order="C")
+        # One product gives |x|² - 2xy + |y|². Shrinking |x|² a little takes the rounding between equal
+        # vectors below zero, where the square root cannot magnify it.
+        left = np.column_stack([(part**2).sum(axis=1) * (1 - 1e-14), -2 * part, np.ones(len(part))])
+        for columns in _squares(len(others)):
+            squared = left @ right[columns].T
+            squared[squared < 0] = 0
+            distances = np.sqrt(squared, out=squared)
+            totals[rows] += distances @ weights[columns]
+            if scored_weights.size:
+                totals_back[columns] += distances.T @ scored_weights
+    return totals, totals_back
 
 
 def _squares(size: int) -> list[slice]:

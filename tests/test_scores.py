@@ -43,6 +43,53 @@ def test_exact_silhouette_when_batches_end_within_tiles(spark, monkeypatch):
     assert_rows(found, [("cluster", 100, 4, brute_force.silhouette(vectors, labels))], tolerance=1e-12)
 
 
+def test_exact_silhouette_gets_one_sum_per_block_not_one_per_block_and_cluster(spark, monkeypatch):
+    mean_scores, counted = silhouette._mean_scores, []
+
+    def counting(sums):
+        counted.append(sums.count())
+        return mean_scores(sums)
+
+    monkeypatch.setattr(silhouette, "MAX_BLOCK", 20)
+    monkeypatch.setattr(silhouette, "_mean_scores", counting)
+    vectors, labels = np.random.default_rng(2).normal(size=(160, 3)), np.arange(160) % 4
+    found = silhouette.exact(as_points(spark, vectors, labels))
+    assert_rows(found, [("cluster", 160, 4, brute_force.silhouette(vectors, labels))], tolerance=1e-12)
+    assert counted == [160 * 8]
+
+
+def test_two_blocks_meet_once_and_a_dominant_cluster_is_spread(spark):
+    points = table(spark, "userid string, labels array<int>", [(f"u{n}", [int(n < 1900)]) for n in range(2000)])
+    sizes = rows(silhouette._triangle_tiles(points, 2000, blocks=4).groupBy("tile", "is_scored").count())
+    assert {tile for tile, *_ in sizes} == set(range(10))
+    assert sum(size for *_, size in sizes) == 4 * 2000
+    assert all(400 < size < 600 for *_, size in sizes)
+
+
+def test_sums_within_a_block_cover_every_pair(monkeypatch):
+    monkeypatch.setattr(silhouette, "_SMALL_TRIANGLE", 5)
+    monkeypatch.setattr(silhouette, "_SQUARE", 4)
+    dice = np.random.default_rng(3)
+    vectors, labels = dice.normal(size=(57, 3)), dice.choice(3, (57, 2))
+    block = pa.table({"userid": list(map(str, range(57))), "vector": vectors.tolist(), "labels": labels.tolist()})
+    sums = pa.Table.from_batches(silhouette._sum_within(pa.Table.from_batches(block.to_batches(7))))
+    totals, members = np.zeros((2, 57, 2, 3))
+    for userid, labeling, _, cluster, total, size in rows(sums):
+        totals[int(userid), labeling, cluster] += total
+        members[int(userid), labeling, cluster] += size
+    membership = labels[:, :, None] == np.arange(3)
+    assert totals == pytest.approx(np.tensordot(np.linalg.norm(vectors[:, None] - vectors, axis=2), membership, 1))
+    assert (members == membership.sum(axis=0)).all()
+
+
+@pytest.mark.parametrize("userids", [[], ["a", "a", None, None, "", "b", "c", "c", "d"]])
+def test_odd_ids_score_as_when_every_point_is_measured_on_its_own(spark, monkeypatch, either_join, userids):
+    monkeypatch.setattr(silhouette, "MAX_BLOCK", 3)
+    given = [(userid, [float(n * n % 7), float(n % 2)], n % 3) for n, userid in enumerate(userids)]
+    points = table(spark, "userid string, vector array<double>, cluster int", given + given[:2])
+    assert_rows(silhouette.exact(points), silhouette.estimate(points, seed=0), tolerance=1e-12)
+
+
 def test_a_tile_needs_no_more_memory_for_more_points_to_measure_against():
     def batch(size: int, is_scored: bool) -> pa.RecordBatch:
         point = {"userid": "u", "vector": [float(is_scored)], "tile": 0, "is_scored": is_scored}
